@@ -16,7 +16,7 @@ from duecast.operators.buckets import NUM_BUCKETS, edges_below, fit_discrete_edg
 from duecast.operators.histories import MAX_LENGTH
 from duecast.operators.ordering import sort_key, with_position
 from duecast.operators.splits import SEED
-from duecast.runtime import materialize, shuffle_partitions, small_table
+from duecast.runtime import materialize, small_table, spread_by
 
 BATCH_SIZE = 128
 PAD_MODES = ("variable", "fixed", "bucket")
@@ -113,12 +113,7 @@ def with_padded_length(batched: DataFrame, batch: Sequence[str] = ("batch_id",))
         .orderBy("batch_pos")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    return _gather(batched, batch).withColumn("padded_length", F.max("seq_length").over(whole_batch))
-
-
-def _gather(batched: DataFrame, batch: Sequence[str]) -> DataFrame:
-    """Rows grow many times over after this shuffle, so its partitions must not be coalesced."""
-    return batched.repartition(shuffle_partitions(batched.sparkSession), *batch)
+    return spread_by(batched, batch).withColumn("padded_length", F.max("seq_length").over(whole_batch))
 
 
 def pad(examples: DataFrame, size: Column, width: int, pad_value: float = 0.0) -> DataFrame:
@@ -184,7 +179,7 @@ def collate(
 
     names = {id_column: f"{id_column}s", **_STACKED_NAMES}
     stacked = (
-        _gather(batched, ["batch_id"])
+        spread_by(batched, ["batch_id"])
         .groupBy("batch_id")
         .agg(ordered_list("batch_pos", F.struct(*examples.columns)).alias("rows"))
         .select("batch_id", *[F.col("rows")[name].alias(names.get(name, name)) for name in examples.columns])

@@ -55,7 +55,8 @@ class StepReader:
     def embed(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's vector and its number of known tokens."""
         row_of_token, weights, weighted_dimensions = self.word_vectors.value
-        pieces = pc.utf8_split_whitespace(texts.fill_null(""))
+        # Arrow's splitter looks past the end of a text that ends in white space, so trim first.
+        pieces = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts.fill_null("")))
         distinct = pieces.flatten().dictionary_encode()
         rows = [row_of_token.get(word.lower(), -1) for word in distinct.dictionary.to_pylist()]
         rows = np.array(rows, np.int64)[distinct.indices.to_numpy()]

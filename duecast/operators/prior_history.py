@@ -5,7 +5,7 @@ every one of their transactions. Instead a client's transactions are gathered in
 bounded size, and each application is joined to the single page that holds its whole history:
 
 * An ordinary client has one page, which costs one shuffle.
-* A very long client's transactions and applications are numbered on a common timeline that is
+* A very busy client's transactions and applications are numbered on a common timeline that is
   split across tasks. Their pages overlap by half, so any ``max_length`` rows in a row lie on one.
 """
 
@@ -20,9 +20,11 @@ from duecast.functions.sequences import newest
 from duecast.operators.histories import MAX_LENGTH, newest_rows
 from duecast.operators.joins import HotKeys, Lookup
 from duecast.operators.ordering import running_sum, with_running
-from duecast.runtime import materialize
+from duecast.runtime import materialize, spread_by
 
-PAGE_ROWS = 2048
+# A client fits on one page up to this many rows, and this many rows times applications.
+PAGE_ROWS = 50_000
+PAGE_WORK = 1_000_000
 _PAGE = ["client_id", "_page"]
 
 
@@ -41,56 +43,58 @@ def with_prior_transactions(
     dated = transactions.select("client_id", "txn_date", "txn_id", *fields).dropna(
         subset=["client_id", "txn_date"]
     )
-    requests, rows = _assign_pages(applications, dated, max_length, page_rows)
-
-    keys = _PAGE
-    if crowded := HotKeys.find(requests, _PAGE):
-        # A page that very many applications ask for is built once per salt.
-        requests = crowded.scatter(requests, F.xxhash64("application_id"))
-        rows, keys = crowded.replicate(rows), [*_PAGE, "_salt"]
+    busy = _busy_clients(applications, dated, page_rows)
+    requests, rows, keys = applications, dated, ["client_id"]
+    if busy.rows:
+        (requests, rows), keys = _assign_pages(applications, dated, busy, max_length), _PAGE
+        if crowded := HotKeys.find(requests, _PAGE):
+            # A page that very many applications ask for is built once per salt.
+            requests = crowded.scatter(requests, F.xxhash64("application_id"))
+            rows, keys = crowded.replicate(rows), [*_PAGE, "_salt"]
 
     record = F.struct("txn_date", "txn_id", *fields)
-    pages = rows.groupBy(keys).agg(F.sort_array(F.collect_list(record)).alias("page"))
+    pages = spread_by(rows, keys).groupBy(keys).agg(F.sort_array(F.collect_list(record)).alias("page"))
     earlier = F.filter("page", lambda row: row["txn_date"] < F.col("applied_at"))
     return (
-        requests.join(pages.hint("merge"), keys, "left")
+        spread_by(requests, keys)
+        .join(pages.hint("merge"), keys, "left")
         .select(*applications.columns, earlier.alias("transactions"))
         .withColumn("transactions", newest("transactions", max_length))
     )
 
 
-def _assign_pages(
-    applications: DataFrame, dated: DataFrame, max_length: int, page_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Both inputs with a ``_page`` column. Rows of long clients appear once per page."""
-    activity = dated.select("client_id", "txn_date").unionByName(
-        applications.select("client_id", "applied_at"), allowMissingColumns=True
+def _busy_clients(applications: DataFrame, dated: DataFrame, page_rows: int) -> Lookup:
+    """The clients that are too much for one page, with the time of their last application."""
+    activity = dated.select("client_id").unionByName(
+        applications.select("client_id", "application_id", "applied_at"), allowMissingColumns=True
     )
-    long_clients = (
-        activity.groupBy("client_id")
-        .agg(F.count("txn_date").alias("_rows"), F.max("applied_at").alias("_last_applied"))
-        .where(F.col("_rows") > page_rows)
+    sizes = activity.groupBy("client_id").agg(
+        F.expr("count_if(application_id IS NULL) AS rows"),
+        F.expr("count(application_id) AS requests"),
+        F.expr("max(applied_at) AS _last_applied"),
     )
-    long_clients = Lookup.build(long_clients)
-    first_page = F.lit(0).cast("long")
-    if not long_clients.rows:
-        return applications.withColumn("_page", first_page), dated.withColumn("_page", first_page)
+    too_much = f"rows > {page_rows} OR requests > {PAGE_WORK} / (rows + 1)"
+    return Lookup.build(sizes.where(too_much).select("client_id", "_last_applied"))
+
+
+def _assign_pages(
+    applications: DataFrame, dated: DataFrame, busy: Lookup, max_length: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both inputs with a ``_page`` column. Rows of busy clients appear once per page."""
 
     def on_first_page(frame: DataFrame) -> DataFrame:
-        return long_clients.join(frame, ["client_id"], "anti").withColumn("_page", first_page)
+        return busy.join(frame, ["client_id"], "anti").withColumn("_page", F.lit(0).cast("long"))
 
-    long_requests, long_rows = _page_long_clients(
-        long_clients.join(applications, ["client_id"], "semi"),
-        long_clients.join(dated, ["client_id"], "inner")
-        .where(F.col("txn_date") < F.col("_last_applied"))
-        .select(dated.columns),
+    busy_requests, busy_rows = _page_busy_clients(
+        busy.join(applications, ["client_id"], "semi"),
+        busy.join(dated, ["client_id"], "inner").where("txn_date < _last_applied").select(dated.columns),
         max_length,
     )
-    requests = materialize(on_first_page(applications).unionByName(long_requests))
-    return requests, on_first_page(dated).unionByName(long_rows)
+    requests = materialize(on_first_page(applications).unionByName(busy_requests))
+    return requests, on_first_page(dated).unionByName(busy_rows)
 
 
-def _page_long_clients(
+def _page_busy_clients(
     applications: DataFrame, dated: DataFrame, max_length: int
 ) -> tuple[DataFrame, DataFrame]:
     """Page ``p`` holds the rows numbered from ``(p - 1) * max_length`` to before ``(p + 1) *``."""

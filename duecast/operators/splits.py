@@ -50,12 +50,15 @@ def split_in_order(
 ) -> DataFrame:
     """Add ``split``: the first ``floor(n * train)`` rows, the next ``floor(n * val)``, the rest.
 
+    With a test share of 0, the rest goes to validation instead.
+
     Only the sort keys at the two cuts are searched for. Rows are then labelled by comparing their
     key to those, so the table itself is neither sorted nor shuffled.
     """
     rows = frame.count()
-    train, val, _ = ratios.exact()
-    cuts = [math.floor(rows * train), math.floor(rows * train) + math.floor(rows * val)]
+    train, val, test = ratios.exact()
+    train_rows = math.floor(rows * train)
+    cuts = [train_rows, train_rows + math.floor(rows * val) if test else rows]
     at_cut = keys_at(frame, order, [cut for cut in cuts if cut < rows], rows)
 
     key = sort_key(order)

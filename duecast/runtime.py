@@ -54,6 +54,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_by(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by ``keys`` into partitions that adaptive execution will not merge.
+
+    It merges by shuffled bytes, which misjudges rows that grow, or cost a lot, after the shuffle.
+    """
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's size estimate. It runs no job, and is huge when the size is unknown."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

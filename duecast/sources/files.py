@@ -38,19 +38,19 @@ def read_parquet(spark: SparkSession, path: str, columns: Sequence[str] | None =
 
 
 def read_csv(
-    spark: SparkSession, path: str, row_limit: int | None = None, multi_line: bool = False
+    spark: SparkSession, path: str, row_limit: int | None = None, multi_line: bool | None = None
 ) -> DataFrame:
     """Read CSV that has one header throughout, typing each column by all of its values.
 
     Columns become bigint, double or string, and the usual spellings of a missing value become
-    null. ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
+    null. Files with line breaks inside quotes cannot be split among tasks, so unless
+    ``multi_line`` says whether there are any, the lines are first searched for an unclosed quote.
     """
-    text = spark.read.csv(
-        literal_path(current_version(spark, path)),
-        multiLine=multi_line,
-        enforceSchema=False,
-        **CSV_DIALECT,
-    )
+    source = literal_path(current_version(spark, path))
+    if multi_line is None:
+        unclosed = F.regexp_count("value", F.lit('"')) % 2 == 1
+        multi_line = not spark.read.text(source).where(unclosed).isEmpty()
+    text = spark.read.csv(source, multiLine=multi_line, enforceSchema=False, **CSV_DIALECT)
     text = text.replace(list(csv_fields.MISSING_WORDS), None)
     breadths = text.agg(*[F.max(exports.type_breadth(as_column(name))) for name in text.columns])
     typed = text.select(

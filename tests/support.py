@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 TABLES = (
     "bank_txns",
@@ -86,3 +87,9 @@ def physical_plan(frame: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         frame.explain()
     return text.getvalue()
+
+
+def largest_partition_share(frame: DataFrame) -> float:
+    """The part of the rows that the busiest task of the frame's last stage produces."""
+    tasks = frame.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_numpy()
+    return np.bincount(tasks).max() / len(tasks)
