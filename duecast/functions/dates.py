@@ -9,6 +9,7 @@ from duecast.functions.columns import ColumnLike, as_column, whole_quotient
 
 MICROS_PER_DAY = 86_400_000_000
 _AFTER_ALL_TIMES = 2**63 - 1
+_ALL_DAYS = 366 * 10_000
 
 
 def timestamp(moment: date | str) -> Column:
@@ -30,10 +31,11 @@ def time_order(moment: ColumnLike) -> Column:
     return F.coalesce(epoch_micros(moment), F.lit(_AFTER_ALL_TIMES))
 
 
-def age_days(moment: ColumnLike, now_micros: Column | int | None) -> Column:
+def age_days(moment: ColumnLike, now: ColumnLike) -> Column:
     """Elapsed days of 24 hours, floored: two hours ago is 0, two hours ahead is -1."""
-    elapsed = F.lit(now_micros).cast("long") - epoch_micros(moment)
-    return whole_quotient(elapsed - F.pmod(elapsed, F.lit(MICROS_PER_DAY)), MICROS_PER_DAY)
+    # Division truncates toward zero, so the time is first shifted to be positive for any dates.
+    shifted = as_column(now) - as_column(moment).cast("timestamp_ntz") + F.expr(f"INTERVAL {_ALL_DAYS} DAYS")
+    return whole_quotient(shifted, F.expr("INTERVAL 1 DAY")) - _ALL_DAYS
 
 
 def month_start(moment: ColumnLike) -> Column:

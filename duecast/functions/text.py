@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from duecast.functions.columns import ColumnLike, as_column
 
 # Unicode white space and the four ASCII separators, as the inside of a character class.
-WHITE_SPACE = (
-    r"\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
-)
+WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 # What cleaning keeps besides white space: lower-case Russian and Latin letters, and digits.
 KEPT_CHARACTERS = "а-яa-z0-9"
 
@@ -20,7 +18,7 @@ def lowered(text: ColumnLike) -> Column:
 
 def words(text: ColumnLike) -> Column:
     """The pieces of the text between white space, as written."""
-    return F.array_remove(F.split(as_column(text), f"[{WHITE_SPACE}]+"), "")
+    return F.array_remove(F.split(as_column(text), f"[{WHITE_SPACE}]"), "")
 
 
 def tokens(text: ColumnLike) -> Column:
@@ -30,7 +28,7 @@ def tokens(text: ColumnLike) -> Column:
 
 def without_special(text: ColumnLike) -> Column:
     """The text with nothing but ``KEPT_CHARACTERS`` and white space."""
-    return F.regexp_replace(as_column(text), f"[^{KEPT_CHARACTERS}{WHITE_SPACE}]+", "")
+    return F.regexp_replace(as_column(text), f"[^{KEPT_CHARACTERS}{WHITE_SPACE}]", "")
 
 
 def clean_text(text: ColumnLike, lowercase: bool = True, remove_special: bool = True) -> Column:

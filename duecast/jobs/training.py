@@ -11,8 +11,9 @@ from duecast.models.settings import Config, ModelSettings, preset_names
 from duecast.models.training import metric_history
 from duecast.operators.splits import SEED, TRAIN, VAL, only
 from duecast.operators.transactions import standardize_columns
+from duecast.runtime import materialize
 from duecast.sources.files import read_data, read_parquet
-from duecast.sources.outputs import materialize_columns, publish
+from duecast.sources.outputs import publish
 
 
 def train(
@@ -62,7 +63,7 @@ def client_search_features(
 
 def _labelled_clients(train_rows: DataFrame, val_rows: DataFrame, settings: ModelSettings) -> DataFrame:
     parts = [client_subjects(standardize_columns(rows), settings, labelled=True) for rows in (train_rows, val_rows)]
-    return materialize_columns(_as_splits(*parts).where(is_labelled()))
+    return materialize(_as_splits(*parts).where(is_labelled()))
 
 
 def _as_splits(train_rows: DataFrame, val_rows: DataFrame) -> DataFrame:

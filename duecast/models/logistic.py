@@ -6,18 +6,24 @@ Examples have a ``target`` of 0 or 1 and ``features``, an array of numbers.
 import json
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from duecast.models.network import sigmoid
 from duecast.operators.metrics import evaluate_probabilities
+from duecast.operators.tensors import map_slices, to_matrix, to_vectors
 from duecast.sources.outputs import current_version, new_version
 from duecast.sources.storage import Storage
 
 WEIGHT_DECAY = 1e-4
+# Every step of the optimizer is a Spark job, so a task should have this many values to work on.
+VALUES_PER_TASK = 1_000_000
 
 
 def fit_logistic(
@@ -26,11 +32,12 @@ def fit_logistic(
     weight_decay: float = WEIGHT_DECAY,
     weight_column: str | None = None,
     tolerance: float = 1e-6,
+    rows: int | None = None,
 ) -> PipelineModel:
     """Fit on the given ``positions`` of ``features``, which stay unscaled.
 
     The loss is the weighted mean cross-entropy plus ``weight_decay / 2`` times the squared
-    coefficients; the intercept is free.
+    coefficients; the intercept is free. Passing the number of ``rows`` saves counting them.
     """
     slicer = VectorSlicer(inputCol="features", outputCol="chosen_features", indices=list(positions))
     regression = LogisticRegression(
@@ -44,16 +51,25 @@ def fit_logistic(
     )
     if weight_column:
         regression.setWeightCol(weight_column)
-    return Pipeline(stages=[slicer, regression]).fit(_vectorized(train))
+    tasks = 1 + (train.count() if rows is None else rows) * len(positions) // VALUES_PER_TASK
+    vectors = train.withColumn("features", array_to_vector(F.col("features")))
+    return Pipeline(stages=[slicer, regression]).fit(vectors.coalesce(tasks))
 
 
 def score_logistic(examples: DataFrame, models: Sequence[PipelineModel]) -> DataFrame:
     """One row per example and ``model_no`` with its ``score``, from a single pass."""
-    scored = _vectorized(examples).withColumn("scores", F.array().cast("array<double>"))
-    for model in models:
-        appended = F.array_append("scores", vector_to_array(F.col("probability"))[1])
-        scored = model.transform(scored).select(*examples.columns, appended.alias("scores"))
-    return scored.select("*", F.posexplode("scores").alias("model_no", "score")).drop("features", "scores")
+    fitted = [
+        (slicer.getIndices(), regression.coefficients.toArray(), regression.intercept)
+        for slicer, regression in (model.stages for model in models)
+    ]
+
+    def apply_all(batch: pa.RecordBatch) -> list[pa.Array]:
+        features = to_matrix(batch["features"], len(batch["features"][0]))
+        logits = [(features[:, positions] * weights).sum(axis=1) + bias for positions, weights, bias in fitted]
+        return [to_vectors(sigmoid(np.column_stack(logits)), np.float64)]
+
+    scored = map_slices(examples, ["features"], apply_all, "scores array<double>")
+    return scored.select("*", F.posexplode("scores").alias("model_no", "score")).drop("scores")
 
 
 def evaluate_logistic(examples: DataFrame, models: Sequence[PipelineModel]) -> list[Row]:
@@ -73,7 +89,3 @@ def save_logistic(spark: SparkSession, model: PipelineModel, settings: dict, fol
 def load_logistic(spark: SparkSession, folder: str) -> tuple[PipelineModel, dict]:
     path = current_version(spark, folder)
     return PipelineModel.load(f"{path}/pipeline"), json.loads(Storage(spark).read(f"{path}/settings.json"))
-
-
-def _vectorized(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("features", array_to_vector(F.col("features")))

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from duecast.operators.tensors import POOLINGS, pool
+from duecast.operators.tensors import POOLINGS, pool, reduce_sequences, time_major
 
 # The most parameters that may be sent to every task: 64 MB as 32-bit floats.
 MAX_PARAMETERS = 2**24
@@ -111,7 +111,7 @@ class Network:
     def forward(self, inputs: Inputs, dropout: Callable = lambda shape: 1) -> tuple[np.ndarray, Callable]:
         """The logits, and ``backward(d_logits, gradient)``.
 
-        That adds the parameters' gradients to the network ``gradient`` and returns those of the
+        That adds the parameters' gradients to ``gradient``, if given, and returns those of the
         steps and the numbers. ``dropout`` gives the factors for an activation of some shape.
         """
         tables = self.architecture.categories
@@ -124,13 +124,13 @@ class Network:
             weights, bias = self.layers[f"d{number}"]
             values = trace[-1][1] @ weights.T + bias
 
-        def backward(d_logits: np.ndarray, gradient: Network) -> tuple[np.ndarray, np.ndarray]:
+        def backward(d_logits: np.ndarray, gradient: Network | None) -> tuple[np.ndarray, np.ndarray]:
             d_values = d_logits[:, None].astype(values.dtype)
             for name, layer_input, passes in reversed(trace):
-                gradient._add(name, d_values, layer_input)
+                _add_layer_gradient(gradient, name, d_values, layer_input)
                 d_values = np.multiply(d_values @ self.layers[name][0], passes, dtype=values.dtype)
             d_encoded, d_numbers, *d_vectors = _split_like(d_values, parts)
-            gradient._add_vectors(tables, inputs.codes, d_vectors)
+            _add_vector_gradients(gradient, tables, inputs.codes, d_vectors)
             return encoder_backward(d_encoded, gradient), d_numbers
 
         return values[:, 0], backward
@@ -149,72 +149,94 @@ class Network:
             states = np.hstack([output for output, _ in runs])
         encoded = pool(states, lengths, shape.pooling)
 
-        def backward(d_encoded: np.ndarray, gradient: Network) -> np.ndarray:
-            kinds, starts, d_states = POOLINGS[shape.pooling], np.cumsum(lengths) - lengths, 0
-            for kind, top, d_half in zip(kinds, np.hsplit(encoded, len(kinds)), np.hsplit(d_encoded, len(kinds))):
-                shares = np.ones_like(states[:, :1])
-                if kind == "max":
-                    shares = (states == top.repeat(lengths, axis=0)).astype(states.dtype)
-                d_states = d_states + shares * (d_half / np.add.reduceat(shares, starts)).repeat(lengths, axis=0)
+        def backward(d_encoded: np.ndarray, gradient: Network | None) -> np.ndarray:
+            d_states = _unpool(d_encoded, encoded, states, lengths, shape.pooling)
             for kept, runs in reversed(trace):
                 d_outputs = np.hsplit(d_states, len(runs))
                 d_states = kept * sum(run(d_output, gradient) for run, d_output in zip(runs, d_outputs))
             d_steps, *d_vectors = _split_like(d_states, parts)
-            gradient._add_vectors(shape.step_categories, inputs.step_codes, d_vectors)
+            _add_vector_gradients(gradient, shape.step_categories, inputs.step_codes, d_vectors)
             return d_steps
 
         return encoded, backward
 
     def _recur(self, suffix: str, steps: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, Callable]:
         """Run one direction of one recurrent level over all sequences at once."""
-        order, moments = _time_major(lengths, suffix.endswith("_back"))
-        steps, size, restore = steps[order], self.architecture.hidden_size, np.argsort(order)
-        (from_step, step_bias), (from_state, state_bias) = (
-            map(np.concatenate, zip(*(self.layers[f"{side}{gate}{suffix}"] for gate in GATES))) for side in "xh"
-        )
-        gates = steps @ from_step.T + step_bias
-        reset, update, candidate = np.hsplit(gates, 3)
-        states, previous, recalled = (np.empty((len(steps), size), steps.dtype) for _ in range(3))
-        state = np.zeros((len(lengths), size), steps.dtype)
+        order, moments = time_major(lengths, suffix.endswith("_back"))
+        steps, restore = steps.take(order, axis=0), np.argsort(order)
+        (from_step, step_bias), (from_state, state_bias) = self._gates("x", suffix), self._gates("h", suffix)
+        gates = steps @ from_step
+        gates += step_bias
+        reset, update, candidate = gates
+        states = np.empty_like(candidate)
+        state = np.zeros_like(states[moments[0]])
         for now in moments:
-            state = previous[now] = state[: now.stop - now.start]
-            signal = state @ from_state.T + state_bias
-            recalled[now] = signal[:, 2 * size :]
-            gates[now, : 2 * size] = sigmoid(gates[now, : 2 * size] + signal[:, : 2 * size])
-            proposal = candidate[now] = np.tanh(candidate[now] + reset[now] * recalled[now])
-            state = states[now] = proposal + update[now] * (state - proposal)
-
-        def backward(d_outputs: np.ndarray, gradient: Network) -> np.ndarray:
+            state = state[: now.stop - now.start]
+            signal = state @ from_state + state_bias
+            gates[:2, now] = _squash(gates[:2, now] + signal[:2])
+            proposal = np.tanh(candidate[now] + reset[now] * signal[2], out=candidate[now])
+            state = np.add(proposal, update[now] * (state - proposal), out=states[now])
+
+        def backward(d_outputs: np.ndarray, gradient: Network | None) -> np.ndarray:
+            previous = np.zeros_like(states)
+            for before, now in pairwise(moments):
+                previous[now] = states[before][: now.stop - now.start]
             via_candidate = (1 - update) * (1 - candidate * candidate)
-            via_reset = via_candidate * recalled * reset * (1 - reset)
-            via_update = (previous - candidate) * update * (1 - update)
-            d_signals = np.stack([via_reset, via_update, via_candidate * reset], axis=1)
-            d_states, carried = d_outputs[order], np.zeros((0, size), steps.dtype)
+            d_signals = np.empty_like(gates)
+            d_signals[2] = via_candidate * reset
+            d_signals[1] = (previous - candidate) * update * (1 - update)
+            d_signals[0] = d_signals[2] * (1 - reset) * (previous @ from_state[2] + state_bias[2])
+            d_states, carried, to_state = d_outputs.take(order, axis=0), previous[:0], from_state.mT.copy()
             for now in reversed(moments):
                 d_state = d_states[now]
                 d_state[: len(carried)] += carried
-                d_signals[now] *= d_state[:, None]
-                carried = d_state * update[now] + d_signals[now].reshape(len(d_state), -1) @ from_state
-            for at, gate in enumerate(GATES):
-                gradient._add(f"h{gate}{suffix}", d_signals[:, at], previous)
-            d_signals[:, 2] = d_states * via_candidate
-            for at, gate in enumerate(GATES):
-                gradient._add(f"x{gate}{suffix}", d_signals[:, at], steps)
-            return (d_signals.reshape(len(steps), -1) @ from_step)[restore]
-
-        return states[restore], backward
+                d_signals[:, now] *= d_state
+                carried = d_state * update[now] + (d_signals[:, now] @ to_state).sum(axis=0)
+            for gate, d_signal in zip(GATES, d_signals):
+                _add_layer_gradient(gradient, f"h{gate}{suffix}", d_signal, previous)
+            d_signals[2] = d_states * via_candidate
+            for gate, d_signal in zip(GATES, d_signals):
+                _add_layer_gradient(gradient, f"x{gate}{suffix}", d_signal, steps)
+            return (d_signals @ from_step.mT).sum(axis=0).take(restore, axis=0)
+
+        return states.take(restore, axis=0), backward
+
+    def _gates(self, side: str, suffix: str) -> tuple[np.ndarray, np.ndarray]:
+        """The three gates' layers, stacked so that ``rows @ weights + bias`` applies them all."""
+        weights, biases = zip(*(self.layers[f"{side}{gate}{suffix}"] for gate in GATES))
+        return np.array(weights).mT.copy(), np.array(biases)[:, None]
 
     def _vectors(self, tables: tuple[CategoryShape, ...], codes: np.ndarray) -> list[np.ndarray]:
         return [self.layers[f"vectors:{table.column}"][0][at] for table, at in zip(tables, codes.T)]
 
-    def _add(self, name: str, d_outputs: np.ndarray, layer_input: np.ndarray) -> None:
-        weights, bias = self.layers[name]
-        weights += d_outputs.T @ layer_input
+
+def _unpool(
+    d_pooled: np.ndarray, pooled: np.ndarray, states: np.ndarray, lengths: np.ndarray, pooling: str
+) -> np.ndarray:
+    """Share a mean's gradient among all steps, and a maximum's among the steps that reach it."""
+    kinds, d_states = POOLINGS[pooling], np.zeros_like(states)
+    for kind, value, d_value in zip(kinds, np.hsplit(pooled, len(kinds)), np.hsplit(d_pooled, len(kinds))):
+        takes_part = np.ones_like(states[:, :1])
+        if kind == "max":
+            takes_part = (states == value.repeat(lengths, axis=0)).astype(states.dtype)
+        share = d_value / reduce_sequences(np.add, takes_part, lengths)
+        d_states += takes_part * share.repeat(lengths, axis=0)
+    return d_states
+
+
+def _add_layer_gradient(gradient: Network | None, name: str, d_outputs: np.ndarray, inputs: np.ndarray) -> None:
+    if gradient:
+        weights, bias = gradient.layers[name]
+        weights += d_outputs.T @ inputs
         bias += d_outputs.sum(axis=0)
 
-    def _add_vectors(self, tables: tuple[CategoryShape, ...], codes: np.ndarray, d_vectors: list) -> None:
+
+def _add_vector_gradients(
+    gradient: Network | None, tables: tuple[CategoryShape, ...], codes: np.ndarray, d_vectors: list
+) -> None:
+    if gradient:
         for table, at, d_vector in zip(tables, codes.T, d_vectors):
-            np.add.at(self.layers[f"vectors:{table.column}"][0], at, d_vector)
+            np.add.at(gradient.layers[f"vectors:{table.column}"][0], at, d_vector)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -222,21 +244,14 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-logits))
 
 
-def _split_like(matrix: np.ndarray, parts: list[np.ndarray]) -> list[np.ndarray]:
-    return np.hsplit(matrix, np.cumsum([part.shape[1] for part in parts])[:-1])
+def _squash(values: np.ndarray) -> np.ndarray:
+    """The sigmoid, in place. It is quick, but unlike ``sigmoid`` imprecise very close to 0."""
+    values *= 0.5
+    np.tanh(values, out=values)
+    values *= 0.5
+    values += 0.5
+    return values
 
 
-def _time_major(lengths: np.ndarray, backwards: bool) -> tuple[np.ndarray, list[slice]]:
-    """An order of all steps by time, longest sequence first, and the slice of each moment.
-
-    The sequences still running at a moment are then the first ones of the moment before, so
-    finished sequences simply drop off the end and need neither padding nor a mask.
-    """
-    longest_first = np.argsort(-lengths, kind="stable")
-    running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    bounds = np.append(0, np.cumsum(running))
-    moment = np.arange(len(running)).repeat(running)
-    sequence = longest_first[np.arange(bounds[-1]) - bounds[moment]]
-    ends = np.cumsum(lengths)[sequence]
-    order = ends - 1 - moment if backwards else ends - lengths[sequence] + moment
-    return order, [slice(*pair) for pair in pairwise(bounds.tolist())]
+def _split_like(matrix: np.ndarray, parts: list[np.ndarray]) -> list[np.ndarray]:
+    return np.hsplit(matrix, np.cumsum([part.shape[1] for part in parts])[:-1])

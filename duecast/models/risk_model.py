@@ -81,7 +81,9 @@ class RiskModel:
         """``embedding``, the encoder's vector for the history."""
         return scoring.embed(self._examples(subjects, keep), self.reader, self.network)
 
-    def explain(self, subjects: DataFrame, keep: tuple[str, ...] = (), path_points: int = 8) -> DataFrame:
+    def explain(
+        self, subjects: DataFrame, keep: tuple[str, ...] = (), path_points: int = scoring.PATH_POINTS
+    ) -> DataFrame:
         """``score``, and what each transaction's text and each feature adds to its logit.
 
         ``step_importance`` follows the history's order and ``feature_importance`` that of

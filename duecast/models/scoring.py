@@ -12,6 +12,7 @@ from duecast.operators.embedding import StepReader
 from duecast.operators.tensors import list_lengths, map_slices, to_lists, to_matrix, to_vectors
 
 SCORING_BATCH_SIZE = 256
+PATH_POINTS = 4
 
 
 def predict(
@@ -47,7 +48,7 @@ def attribute(
     examples: DataFrame,
     reader: InputReader,
     network: Network,
-    path_points: int = 8,
+    path_points: int = PATH_POINTS,
     batch_size: int = SCORING_BATCH_SIZE,
 ) -> DataFrame:
     """Share out each logit among the steps and numbers, by integrated gradients.
@@ -61,7 +62,7 @@ def attribute(
 
     def compute(batch: pa.RecordBatch) -> list:
         exact = Network(architecture, parameters.astype(np.float64))
-        quick, unused = Network(architecture, parameters), Network(architecture, np.zeros_like(parameters))
+        quick = Network(architecture, parameters)
         inputs = reader(batch)
         logits, blank_logits = np.empty((2, len(batch)))
         step_shares, number_shares = np.zeros(len(inputs.steps)), np.zeros_like(inputs.numbers)
@@ -70,7 +71,7 @@ def attribute(
             logits[rows], blank_logits[rows] = exact.forward(part)[0], quick.forward(_faded(part, 0))[0]
             for share, weight in zip((nodes + 1) / 2, node_weights / 2):
                 _, backward = quick.forward(_faded(part, share))
-                d_steps, d_numbers = backward(np.full(len(rows), weight), unused)
+                d_steps, d_numbers = backward(np.full(len(rows), weight), None)
                 step_shares[step_rows] += (d_steps * part.steps).sum(axis=1)
                 number_shares[rows] += d_numbers * part.numbers
         step_lists = to_lists(pa.array(step_shares), inputs.lengths)

@@ -115,11 +115,11 @@ class Trial:
 def run_search(examples: DataFrame, layout: FeatureLayout, tried: Sequence[Candidate], folder: str) -> list[Trial]:
     """Fit each candidate on ``split`` 'train', and save the best on 'val' to ``folder``."""
     spark, train = examples.sparkSession, only(examples, TRAIN)
-    balancing.class_sizes(train)
+    rows = sum(balancing.class_sizes(train))
     models = concurrently(
         spark,
         [
-            partial(fit_logistic, train, layout.positions(one.pooling, one.use_tfidf), one.weight_decay)
+            partial(fit_logistic, train, layout.positions(one.pooling, one.use_tfidf), one.weight_decay, rows=rows)
             for one in tried
         ],
     )

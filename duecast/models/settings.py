@@ -8,12 +8,12 @@ from importlib import resources
 
 from pyspark.sql import SparkSession
 
-from duecast.operators import weights
 from duecast.operators.histories import MAX_LENGTH
 from duecast.operators.splits import SEED
 from duecast.operators.tensors import POOLINGS
 from duecast.operators.tfidf import VOCABULARY_SIZE
 from duecast.operators.transactions import MIN_TRANSACTIONS
+from duecast.operators.weights import METHODS as WEIGHTING_METHODS
 from duecast.sources.storage import Storage
 
 CATEGORY_SIZINGS = ("sqrt", "log2", "fixed")
@@ -64,7 +64,8 @@ class TrainingSettings:
     """How a model is trained.
 
     Each task trains on a shard of at most about ``shard_rows`` examples. A smaller training set
-    is still cut into ``min_shards`` shards, as long as each of them fills a few batches.
+    is still cut into up to ``min_shards`` shards, and a small shard uses smaller batches, so that
+    it makes ``min_updates`` updates per epoch.
     """
 
     epochs: int = 50
@@ -81,11 +82,12 @@ class TrainingSettings:
     seed: int = SEED
     shard_rows: int = 32_768
     min_shards: int = 8
+    min_updates: int = 16
 
     def __post_init__(self):
         _require_choice("schedule", self.schedule, SCHEDULES)
         _require_choice("stopping_metric", self.stopping_metric, STOPPING_METRICS)
-        _require_choice("sample_weights", self.sample_weights, ("none", *weights.METHODS))
+        _require_choice("sample_weights", self.sample_weights, ("none", *WEIGHTING_METHODS))
         if min(self.epochs, self.patience, self.batch_size, self.shard_rows, self.min_shards) < 1:
             raise ValueError("Epochs, patience, batch size and shard sizes must be positive")
 

@@ -15,39 +15,58 @@ log = logging.getLogger(__name__)
 METHODS = ("oversample", "undersample")
 
 
+class MissingClassError(ValueError):
+    """Raised where both defaults and non-defaults are needed and one of the two is absent."""
+
+    def __init__(self, negatives: int, positives: int):
+        super().__init__(f"Both classes are needed, but {negatives} rows have target 0 and {positives} have 1")
+        self.negatives, self.positives = negatives, positives
+
+
 def class_sizes(frame: DataFrame, target: str = "target") -> tuple[int, int]:
     """The number of rows with target 0 and with target 1. An empty class is an error."""
     sizes = frame.agg(*[F.count_if(F.col(target) == label) for label in (0, 1)]).collect()[0]
     if not all(sizes):
-        raise ValueError(f"Both classes are needed, but there are {sizes[0]} of 0 and {sizes[1]} of 1")
+        raise MissingClassError(*sizes)
     return tuple(sizes)
 
 
 def rebalance(
-    frame: DataFrame, id_column: str, method: str, target: str = "target", seed: int = SEED
+    frame: DataFrame, id_column: str, method: str, target: str = "target", replace: bool = True, seed: int = SEED
 ) -> DataFrame:
     """Give both classes the same size; rows with any other target are dropped.
 
     'oversample' redraws the smaller class up to the larger one's size and 'undersample' the larger
-    down to the smaller one's, both with replacement. On a tie, class 0 counts as the smaller.
-    Draws are generated across the cluster and joined to the class by position.
+    down to the smaller one's. On a tie, class 0 counts as the smaller. Draws are with replacement,
+    which undersampling can do without.
     """
     if method not in METHODS:
         raise ValueError(f"Unknown balancing method {method!r}; choose from {METHODS}")
+    if method == "oversample" and not replace:
+        raise ValueError("Oversampling has to draw with replacement")
     sizes = class_sizes(frame, target)
     smaller = int(sizes[1] < sizes[0])
     redrawn = smaller if method == "oversample" else 1 - smaller
-    pool_size, draw_count = sizes[redrawn], sizes[1 - redrawn]
-    log.info("Class sizes %s become %s", sizes, (draw_count, draw_count))
+    pool, pool_size, draws = frame.where(F.col(target) == redrawn), sizes[redrawn], sizes[1 - redrawn]
+    log.info("Class sizes %s become %s", sizes, (draws, draws))
 
-    spark = frame.sparkSession
-    partitions = shuffle_partitions(spark)
-    # Each member of a tiny class gets several tickets, so its draws do not meet in one task.
-    tickets_each = max(1, 16 * partitions // pool_size)
-    pool = with_position(frame.where(F.col(target) == redrawn), [id_column], name="_member", rows=pool_size)
-    first_ticket = F.col("_member") * tickets_each
-    pool = pool.withColumn("_ticket", F.explode(F.sequence(first_ticket, first_ticket + (tickets_each - 1))))
-    ticket = F.pmod(seeded_hash(seed, "draw", "id"), F.lit(pool_size * tickets_each))
-    draws = spark.range(draw_count, numPartitions=partitions).select(ticket.alias("_ticket"))
-    drawn = draws.join(pool, "_ticket").drop("_ticket", "_member")
+    if replace:
+        drawn = _draw_with_replacement(pool, id_column, pool_size, draws, seed)
+    else:
+        order = [seeded_hash(seed, "draw", id_column), id_column]
+        drawn = with_position(pool, order, name="_place", rows=pool_size).where(f"_place < {draws}").drop("_place")
     return frame.where(F.col(target) == 1 - redrawn).unionByName(drawn)
+
+
+def _draw_with_replacement(pool: DataFrame, id_column: str, pool_size: int, draws: int, seed: int) -> DataFrame:
+    """Ticket numbers are drawn across the cluster and joined to the rows that hold them."""
+    spark = pool.sparkSession
+    partitions = shuffle_partitions(spark)
+    # Each row of a tiny pool holds several tickets, so that its draws do not meet in one task.
+    each = max(1, 16 * partitions // pool_size)
+    holders = with_position(pool, [id_column], name="_place", rows=pool_size).withColumn(
+        "_ticket", F.expr(f"explode(sequence(_place * {each}, (_place + 1) * {each} - 1))")
+    )
+    ticket = F.pmod(seeded_hash(seed, "draw", "id"), F.lit(pool_size * each))
+    tickets = spark.range(draws, numPartitions=partitions).select(ticket.alias("_ticket"))
+    return tickets.join(holders, "_ticket").drop("_ticket", "_place")

@@ -19,7 +19,7 @@ from duecast.functions.columns import ColumnLike, array_literal, as_column, whol
 from duecast.functions.dates import MICROS_PER_DAY, age_days, epoch_micros, timestamp
 from duecast.functions.missing import finite, is_finite
 from duecast.operators.ordering import keys_at
-from duecast.runtime import small_table
+from duecast.runtime import concurrently, small_table
 
 NUM_BUCKETS = 10
 MAX_HISTOGRAM_VALUES = 50_000
@@ -95,11 +95,25 @@ def _interpolate(value_at: Callable[[int], float], count: int, num_buckets: int)
     return edges
 
 
+def latest_time(frame: DataFrame, date_column: str) -> Column:
+    """The column's greatest timestamp as a constant. It is arbitrary if no row is dated."""
+    latest = frame.agg(F.max(date_column).cast("string")).collect()[0][0]
+    return timestamp(latest or "1970-01-01")
+
+
 def age_before(frame: DataFrame, date_column: str, scoring_time: date | str | None = None) -> Column:
     """The age in whole days at ``scoring_time``, by default at the frame's latest date."""
-    if scoring_time is not None:
-        return age_days(date_column, epoch_micros(timestamp(scoring_time)))
-    return age_days(date_column, frame.agg(epoch_micros(F.max(date_column))).collect()[0][0])
+    return age_days(date_column, timestamp(scoring_time) if scoring_time else latest_time(frame, date_column))
+
+
+def bucket_amount_and_age(transactions: DataFrame, num_buckets: int = NUM_BUCKETS) -> tuple[DataFrame, Edges]:
+    """Add ``amount_bucket`` and ``age_bucket``, as far as the columns exist, and return the edges too."""
+    fits = [lambda: fit_edges(transactions, ["amount"], num_buckets)]
+    if "txn_date" in transactions.columns:
+        transactions = transactions.withColumn("age", age_before(transactions, "txn_date"))
+        fits.append(lambda: {"age": fit_discrete_edges(transactions, "age", num_buckets)})
+    edges = {name: fitted for part in concurrently(transactions.sparkSession, fits) for name, fitted in part.items()}
+    return apply_buckets(transactions, edges), edges
 
 
 def sketch_amount_and_age_edges(
@@ -112,7 +126,7 @@ def sketch_amount_and_age_edges(
     shares = array_literal([edge / num_buckets for edge in range(1, num_buckets)], "double")
 
     def sketch(value: Column) -> Column:
-        inner = F.percentile_approx(value, shares.cast("array<double>"), accuracy)
+        inner = F.percentile_approx(value, shares, accuracy)
         edges = F.concat(F.array(F.min(value)), inner, F.array(F.max(value)))
         return F.struct(F.count(value).alias("count"), edges.alias("edges"))
 

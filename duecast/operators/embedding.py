@@ -23,6 +23,7 @@ from duecast.operators.tensors import (
     list_lengths,
     map_slices,
     pool,
+    reduce_sequences,
     to_lists,
     to_matrix,
     to_vectors,
@@ -54,7 +55,7 @@ class StepReader:
 
     def embed(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's vector and its number of known tokens."""
-        row_of_token, weights, weighted_dimensions = self.word_vectors.value
+        row_of_token, weights, weighted_vectors = self.word_vectors.value
         # Arrow's splitter looks past the end of a text that ends in white space, so trim first.
         pieces = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts.fill_null("")))
         distinct = pieces.flatten().dictionary_encode()
@@ -62,13 +63,10 @@ class StepReader:
         rows = np.array(rows, np.int64)[distinct.indices.to_numpy()]
         owners = np.repeat(np.arange(len(texts)), list_lengths(pieces))[rows >= 0]
         rows = rows[rows >= 0]
-
-        def total(values: np.ndarray) -> np.ndarray:
-            return np.bincount(owners, values[rows], len(texts))
-
         known = np.bincount(owners, minlength=len(texts))
-        sums = np.array([total(dimension) for dimension in weighted_dimensions])
-        return np.ascontiguousarray((sums / np.where(known, total(weights), 1.0)).T), known
+        means = reduce_sequences(np.add, weighted_vectors, known, rows)
+        means /= np.where(known, np.bincount(owners, weights[rows], len(texts)), 1.0)[:, None]
+        return means, known
 
 
 class TextEmbedder:
@@ -131,10 +129,10 @@ class TextEmbedder:
         width = len(table["vector"][0]) if len(table) else TEXT_WIDTH
         table = table.filter(pc.field("idf").is_valid() & (pc.field("token") != ""))
         weights = table["idf"].to_numpy()
-        weighted = to_matrix(table["vector"].combine_chunks(), width).T * weights
+        weighted = to_matrix(table["vector"].combine_chunks(), width) * weights[:, None]
         row_of_token = {token: row for row, token in enumerate(table["token"].to_pylist())}
         context = self._words.table.sparkSession.sparkContext
-        return StepReader(width, context.broadcast((row_of_token, weights, np.ascontiguousarray(weighted))))
+        return StepReader(width, context.broadcast((row_of_token, weights, weighted)))
 
     def _measure_width(self) -> int:
         return self._words.table.select(F.array_size("vector")).first()[0]
@@ -182,30 +180,30 @@ def coverage_by_month(transactions: DataFrame, word_vectors: DataFrame) -> DataF
     """
     text = F.col("text")
     variants = F.create_map(F.lit("lowered"), text, F.lit("cleaned"), without_special(text))
-    key = ["txn_month", "description", "count", "variant"]
+    key = ["txn_month", "description", "copies", "variant"]
     uses = (
         transactions.groupBy(month_start("txn_date").alias("txn_month"), "description")
-        .count()
+        .agg(F.count("*").alias("copies"))
         .withColumn("text", lowered("description"))
         .select(*key[:3], F.explode(variants).alias("variant", "text"))
-        .select(*key, F.explode_outer(words(text)).alias("token"))
+        .select(*key, F.posexplode_outer(words(text)).alias("place", "token"))
     )
     known = Lookup.measure(word_vectors.select("token", F.lit(True).alias("known")))
-    per_text = known.join(uses, ["token"]).groupBy(*key).agg(
-        F.count("token").alias("tokens"),
-        F.count("known").alias("known"),
-        F.collect_set(F.when(F.col("known").isNull(), F.col("token"))).alias("unknown"),
-    )
-    # A text's counts ride on the first of its unknown tokens, so one aggregation yields both.
-    return (
-        per_text.select("*", F.posexplode_outer("unknown").alias("place", "token"))
-        .withColumn("copies", F.expr("if(place > 0, 0, count)"))
-        .groupBy("variant", "txn_month")
+    # A text gets one cell per unknown token and one for all its known ones. No shuffle is needed
+    # for that, since the rows are still partitioned by month and description.
+    cells = (
+        known.join(uses, ["token"])
+        .groupBy(*key, F.expr("if(known, NULL, token) AS unknown"))
         .agg(
-            F.expr("sum(copies) AS row_count"),
-            F.expr("sum(copies * tokens) AS token_count"),
-            F.expr("sum(copies * known) AS known_count"),
-            F.expr("count(DISTINCT token) AS unknown_distinct"),
-            F.expr("sum(if(known = 0, copies, 0)) AS zero_rows"),
+            F.expr("count_if(coalesce(place, 0) = 0) AS texts"),
+            F.expr("count(token) AS tokens"),
+            F.expr("count(known) AS known"),
         )
     )
+    return cells.groupBy("variant", "txn_month").agg(
+        F.expr("sum(copies * texts) AS row_count"),
+        F.expr("sum(copies * tokens) AS token_count"),
+        F.expr("sum(copies * known) AS known_count"),
+        F.expr("count(DISTINCT unknown) AS unknown_distinct"),
+        F.expr("sum(copies * (texts - int(known > 0))) AS zero_rows"),
+    )

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecast.functions.missing import nan_to_null
-from duecast.functions.offers import offer_vector
+from duecast.functions.offers import history_size_class, offer_month
 from duecast.functions.sequences import length
+from duecast.operators.buckets import edges_below
 from duecast.operators.categories import encode
 from duecast.operators.embedding import TextEmbedder
 
@@ -54,18 +55,22 @@ def assemble(
     embedder: TextEmbedder,
     codes: DataFrame,
     categories: Sequence[str],
+    length_edges: Sequence[float] | None = None,
 ) -> DataFrame:
     """One example per row of ``histories``, a frame of clients or applications.
 
     The descriptions in its ``transactions`` become the steps. The target is 0 if the frame has
-    no such column, as when scoring.
+    no such column, as when scoring. With ``length_edges``, the second offer feature is the number
+    of those below the history's length instead of its fixed size class.
     """
+    rows = length("transactions")
+    size_class = history_size_class(rows) if length_edges is None else edges_below(rows, length_edges)
     target = nan_to_null("target") if "target" in histories.columns else F.lit(0)
     features = encode(histories, codes, categories).select(
         id_column,
         F.col("transactions.description").alias("steps"),
         F.col("codes").alias("categorical_features"),
-        offer_vector(date_column, length("transactions")).alias("offer_features"),
+        F.array(offer_month(date_column), size_class).cast("array<bigint>").alias("offer_features"),
         target.cast("float").alias("target"),
     )
     return embedder.embed_sequences(features).select(

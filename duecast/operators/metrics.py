@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duecast.functions.columns import exact_product
+from duecast.functions.columns import array_literal, exact_product
 from duecast.functions.losses import cross_entropy, focal
 from duecast.functions.missing import finite, is_finite, is_labelled
 from duecast.operators.buckets import NUM_BUCKETS, bucket_by_rank
@@ -153,7 +153,7 @@ def sketch_ranking_metrics(scored: DataFrame, by: Sequence[str] = (), points: in
     Each class's scores are replaced by ``points`` evenly spaced quantiles from a sketch, and the
     metrics are those of the two short lists. The class counts are exact.
     """
-    shares = F.expr("array(" + ", ".join(f"{(at + 0.5) / points}D" for at in range(points)) + ")")
+    shares = array_literal([(at + 0.5) / points for at in range(points)], "double")
     positive, negative = (F.when(F.col("target") == label, F.col("score")) for label in (1, 0))
     sketches = usable(scored).groupBy(*by).agg(
         F.count(positive).alias("_positives"),

@@ -57,8 +57,7 @@ def validations(metric_log: DataFrame, metric: str = "gini") -> DataFrame:
 def _track_best(entries: DataFrame) -> DataFrame:
     """Add each validation's ``number`` from 1, and the run's ``best`` value up to it."""
     progress = {"number": running_sum(F.lit(1)), "best": running_max("value")}
-    tracked = with_running(entries, ["entry_id"], progress, by=["run_id"])
-    return tracked.drop("number_total", "best_total")
+    return with_running(entries, ["entry_id"], progress, by=["run_id"])
 
 
 def _plateaus(tracked: DataFrame) -> DataFrame:
@@ -99,7 +98,7 @@ def replay_early_stopping(metric_log: DataFrame, runs: DataFrame, patience: int
     ``patience`` from ``runs`` if it has a positive one there.
     """
     own = runs.where(F.col("patience") >= 1).select("run_id", "patience")
-    stretches = _plateaus(_track_best(validations(metric_log))).join(own, "run_id", "left")
+    stretches = Lookup.measure(own).join(_plateaus(_track_best(validations(metric_log))), ["run_id"])
     return _deciding_plateau(stretches.fillna({"patience": patience})).selectExpr(
         "run_id",
         "patience",

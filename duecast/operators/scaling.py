@@ -62,9 +62,13 @@ class Normalizer:
         )
 
     def as_arrays(self) -> tuple[np.ndarray, np.ndarray]:
-        """The means and the deviations, for use inside a task; NaN where nothing was fitted."""
-        scales = np.array([[one.mean, one.deviation] for one in self._fitted()], float)
-        return scales[:, 0], scales[:, 1]
+        """The means and deviations as a network uses them; NaN where nothing was fitted.
+
+        Narrowing to 32 bits drops the last digits, which vary with the order of summation. The
+        floor on the deviation keeps that from being magnified in a nearly constant feature.
+        """
+        means, deviations = np.array([[one.mean, one.deviation] for one in self._fitted()], np.float32).T
+        return means, np.maximum(deviations, 1e-5 * np.maximum(np.abs(means), 1))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         rows = [(number, *moments) for number, moments in enumerate(self._fitted())]

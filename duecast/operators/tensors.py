@@ -5,6 +5,7 @@ Nothing is padded, so the work is proportional to the real steps.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,13 +42,41 @@ def to_vectors(matrix: np.ndarray, dtype: type = np.float32) -> pa.Array:
     return to_lists(pa.array(flat), np.full(len(matrix), matrix.shape[1]))
 
 
+def time_major(lengths: np.ndarray, backwards: bool = False) -> tuple[np.ndarray, list[slice]]:
+    """An order of all steps by time, longest sequence first, and the slice of each moment.
+
+    The sequences still running at a moment are then the first ones of the moment before, so
+    finished sequences simply drop off the end and need neither padding nor a mask.
+    """
+    running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+    bounds = np.append(0, np.cumsum(running))
+    moment = np.arange(len(running)).repeat(running)
+    sequence = np.argsort(-lengths, kind="stable")[np.arange(bounds[-1]) - bounds[moment]]
+    ends = np.cumsum(lengths)[sequence]
+    order = ends - 1 - moment if backwards else ends - lengths[sequence] + moment
+    return order, [slice(*pair) for pair in pairwise(bounds.tolist())]
+
+
+def reduce_sequences(
+    combine: np.ufunc, table: np.ndarray, lengths: np.ndarray, rows: np.ndarray | None = None
+) -> np.ndarray:
+    """Combine each sequence's steps, the table's ``rows`` or else all of it; zeros if it has none."""
+    order, moments = time_major(lengths)
+    order = order if rows is None else rows[order]
+    totals = np.zeros((len(lengths), table.shape[1]), table.dtype)
+    for now in moments:
+        steps = table.take(order[now], axis=0)
+        running = totals[: len(steps)]
+        (combine if now.start else np.add)(running, steps, out=running)
+    return totals.take(np.argsort(np.argsort(-lengths, kind="stable")), axis=0)
+
+
 def pool(steps: np.ndarray, lengths: np.ndarray, pooling: str) -> np.ndarray:
     """Each non-empty sequence's element-wise maxima, means, or the one followed by the other."""
-    starts = np.cumsum(lengths) - lengths
     halves = [
-        np.maximum.reduceat(steps, starts)
+        reduce_sequences(np.maximum, steps, lengths)
         if kind == "max"
-        else np.add.reduceat(steps, starts) / lengths[:, None].astype(steps.dtype)
+        else reduce_sequences(np.add, steps, lengths) / lengths[:, None].astype(steps.dtype)
         for kind in POOLINGS[pooling]
     ]
     return np.hstack(halves)

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecast.functions.columns import as_column
-from duecast.functions.dates import time_order
 from duecast.functions.missing import nan_to_null
 from duecast.functions.text import lowered
 from duecast.operators.joins import Lookup
@@ -97,7 +96,7 @@ def last_transactions(transactions: DataFrame, min_transactions: int = 1) -> Dat
     The last row decides the label even when its target is missing. Undated rows count as newest.
     This is one aggregation, so a huge client shrinks to a row per task before the shuffle.
     """
-    row = F.struct(time_order("txn_date"), "txn_id", "txn_date", "target")
+    row = F.struct(F.isnull("txn_date"), "txn_date", "txn_id", "target")
     return (
         transactions.where(F.col("client_id").isNotNull())
         .groupBy("client_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duecast.operators.buckets import age_before
+from duecast.operators.buckets import age_before, latest_time
 from duecast.operators.joins import Lookup
 
 METHODS = ("temporal", "balanced", "combined")
@@ -78,5 +78,4 @@ def unit_weight(method: str) -> Column:
 
 def undated_as_newest(frame: DataFrame, date_column: str) -> Column:
     """The date column, with the frame's latest date in place of a missing one."""
-    latest = frame.agg(F.max(date_column).cast("string")).collect()[0][0] or "1970-01-01"
-    return F.coalesce(date_column, F.lit(latest).cast("timestamp_ntz"))
+    return F.coalesce(date_column, latest_time(frame, date_column))

@@ -10,7 +10,7 @@ from duecast.functions.offers import history_size_class, offer_month
 from duecast.operators import buckets, categories
 from duecast.operators.prior_history import with_prior_transactions
 from duecast.operators.scaling import Normalizer
-from duecast.runtime import concurrently, materialize, work_folder
+from duecast.runtime import materialize, work_folder
 from duecast.sources.outputs import publish
 from duecast.sources.tables import read_table
 
@@ -43,14 +43,9 @@ def approx_bucket_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction's amount decile and age decile; the edges are saved for reuse."""
-    ledger = read_table(spark, data_dir, "bank_txns")
-    aged = ledger.withColumn("age", buckets.age_before(ledger, "txn_date"))
-    edges, age_edges = concurrently(
-        spark, [lambda: buckets.fit_edges(aged, ["amount"]), lambda: buckets.fit_discrete_edges(aged, "age")]
-    )
-    edges["age"] = age_edges
+    bucketed, edges = buckets.bucket_amount_and_age(read_table(spark, data_dir, "bank_txns"))
     publish(buckets.edges_to_table(spark, edges), work_folder(spark, "transaction-edges"))
-    return buckets.apply_buckets(aged, edges).select("txn_id", *[f"{name}_bucket" for name in edges])
+    return bucketed.select("txn_id", *[f"{name}_bucket" for name in edges])
 
 
 def offer_features(spark: SparkSession, data_dir: str) -> DataFrame:

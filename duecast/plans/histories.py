@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecast.functions.dates import age_days, epoch_micros, timestamp
+from duecast.functions.dates import age_days, timestamp
 from duecast.functions.missing import is_labelled
 from duecast.jobs.histories import HistoryStore, prepare_histories
 from duecast.operators import buckets
@@ -60,8 +60,7 @@ def application_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     histories = with_prior_transactions(
         applications.select("application_id", "client_id", "applied_at"), read_table(spark, data_dir, "bank_txns")
     )
-    applied = epoch_micros("applied_at")
-    days_before = F.transform("transactions.txn_date", lambda moment: age_days(moment, applied).cast("int"))
+    days_before = F.transform("transactions.txn_date", lambda moment: age_days(moment, "applied_at").cast("int"))
     return histories.select(
         "application_id",
         "client_id",

@@ -13,13 +13,14 @@ from duecast.models.risk_model import RiskModel, fit_on_examples, fit_risk_model
 from duecast.models.settings import Config, ModelSettings, TrainingSettings
 from duecast.models.training import metric_history
 from duecast.operators import splits
+from duecast.operators.balancing import MissingClassError
 from duecast.operators.categories import category_rows
 from duecast.operators.embedding import StepReader
 from duecast.operators.joins import Lookup
 from duecast.operators.metrics import evaluate_probabilities
-from duecast.runtime import small_table, work_folder
+from duecast.runtime import materialize, small_table, work_folder
 from duecast.sources.files import read_parquet
-from duecast.sources.outputs import materialize_columns, publish
+from duecast.sources.outputs import publish
 from duecast.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -27,7 +28,7 @@ log = logging.getLogger(__name__)
 WITHOUT_TEST = splits.Ratios(train=0.6, val=0.4, test=0.0)
 POOLED_EXAMPLE_MODEL = Config(
     ModelSettings(recurrent_layers=0, dense_sizes=(16,)),
-    TrainingSettings(batch_size=32, learning_rate=0.02, dropout=0.0, sample_weights="none"),
+    TrainingSettings(learning_rate=0.02, dropout=0.0, sample_weights="none"),
 )
 
 
@@ -43,8 +44,10 @@ def train_recurrent_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_application_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the earlier loan applications, score all of them, and log the held-out metrics."""
-    subjects, model, folder = _train_on_applications(spark, data_dir)
-    scored = publish(model.score(subjects, ("split", "target")), f"{folder}/scores")
+    config, folder = Config.preset("application"), work_folder(spark, "application-model")
+    subjects = _split_applications(spark, data_dir, config.model)
+    word_vectors = read_table(spark, data_dir, "word_vectors")
+    scored = publish(_fit_and_score(subjects, word_vectors, config, folder), f"{folder}/scores")
     held_out = scored.where(F.col("split").isin(splits.VAL, splits.TEST))
     for measured in evaluate_probabilities(held_out, ["split"]).collect():
         log.info("Application model: %s", measured.asDict())
@@ -56,8 +59,11 @@ def fit_entity_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A category that training never saw has code 0 and the vector that is learned for unseen ones.
     """
-    subjects, model, folder = _train_on_applications(spark, data_dir)
-    fitted = read_parquet(spark, f"{folder}/codes")
+    config, folder = Config.preset("application"), work_folder(spark, "entity-vectors")
+    subjects = _split_applications(spark, data_dir, config.model)
+    word_vectors = read_table(spark, data_dir, "word_vectors")
+    fit_risk_model(subjects, word_vectors, config, folder)
+    model, fitted = RiskModel.from_folder(folder, word_vectors), read_parquet(spark, f"{folder}/codes")
     codes = (
         category_rows(subjects, model.settings.categories)
         .unionByName(fitted, allowMissingColumns=True)
@@ -104,7 +110,8 @@ def tune_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight random choices of pooling, text weighting and weight decay for the client model."""
-    clients, folder = _split_clients(spark, data_dir, ModelSettings(), WITHOUT_TEST), work_folder(spark, "random-search")
+    clients = _split_clients(spark, data_dir, ModelSettings(), WITHOUT_TEST)
+    folder = work_folder(spark, "random-search")
     examples, layout = client_search_features(clients, read_table(spark, data_dir, "word_vectors"), folder)
     trials = search.run_search(examples, layout, search.candidates("random", layout), f"{folder}/model")
     sizes = dict(clients.groupBy("split").count().collect())
@@ -119,31 +126,41 @@ def compare_balancing_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.compare_balancing(*_split_examples(spark, data_dir, WITHOUT_TEST))
 
 
-def _split_examples(spark: SparkSession, data_dir: str, ratios: splits.Ratios) -> tuple[DataFrame, search.FeatureLayout]:
+def _split_examples(
+    spark: SparkSession, data_dir: str, ratios: splits.Ratios
+) -> tuple[DataFrame, search.FeatureLayout]:
     examples, layout = search.example_features(read_table(spark, data_dir, "prepared_examples"), "example_id")
     return splits.split_in_order(examples, ["id"], ratios), layout
 
 
 def _split_clients(spark: SparkSession, data_dir: str, settings: ModelSettings, ratios: splits.Ratios) -> DataFrame:
     clients = client_subjects(read_table(spark, data_dir, "bank_txns"), settings, labelled=True)
-    return splits.split_temporal(materialize_columns(clients.where(is_labelled())), "scoring_date", "id", ratios)
+    return splits.split_temporal(materialize(clients.where(is_labelled())), "scoring_date", "id", ratios)
+
+
+def _split_applications(spark: SparkSession, data_dir: str, settings: ModelSettings) -> DataFrame:
+    applications, has_label = read_table(spark, data_dir, "loan_applications"), is_labelled().eqNullSafe(True)
+    dealt = splits.split_temporal(applications.where(has_label), "applied_at", "application_id")
+    dealt = dealt.unionByName(applications.where(~has_label).withColumn("split", F.lit("unlabelled")))
+    return materialize(application_subjects(dealt, read_table(spark, data_dir, "bank_txns"), settings))
 
 
 def _train_on_clients(spark: SparkSession, data_dir: str, config: Config) -> DataFrame:
     clients = _split_clients(spark, data_dir, config.model, splits.DEFAULT_RATIOS)
     word_vectors, folder = read_table(spark, data_dir, "word_vectors"), work_folder(spark, "client-model")
-    fit_risk_model(clients, word_vectors, config, folder)
-    scored = RiskModel.from_folder(folder, word_vectors).score(clients, ("split", "target"))
+    scored = _fit_and_score(clients, word_vectors, config, folder)
     return scored.selectExpr("id AS client_id", "split", "int(target) AS target", "score AS default_probability")
 
 
-def _train_on_applications(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RiskModel, str]:
-    """The applications with their split and history, the reloaded best model, and its folder."""
-    config, applications = Config.preset("application"), read_table(spark, data_dir, "loan_applications")
-    has_label = is_labelled().eqNullSafe(True)
-    dealt = splits.split_temporal(applications.where(has_label), "applied_at", "application_id")
-    dealt = dealt.unionByName(applications.where(~has_label).withColumn("split", F.lit("unlabelled")))
-    subjects = materialize_columns(application_subjects(dealt, read_table(spark, data_dir, "bank_txns"), config.model))
-    word_vectors, folder = read_table(spark, data_dir, "word_vectors"), work_folder(spark, "application-model")
-    fit_risk_model(subjects, word_vectors, config, folder)
-    return subjects, RiskModel.from_folder(folder, word_vectors), folder
+def _fit_and_score(subjects: DataFrame, word_vectors: DataFrame, config: Config, folder: str) -> DataFrame:
+    """Score with the best epoch as reloaded from ``folder``.
+
+    Training rows of one class teach nothing but their default rate, so then that is the score.
+    """
+    try:
+        fit_risk_model(subjects, word_vectors, config, folder)
+    except MissingClassError as lack:
+        log.warning("No model was trained. %s", lack)
+        smoothed_rate = (lack.positives + 1) / (lack.positives + lack.negatives + 2)
+        return subjects.select("id", "split", "target", F.lit(smoothed_rate).alias("score"))
+    return RiskModel.from_folder(folder, word_vectors).score(subjects, ("split", "target"))

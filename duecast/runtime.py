@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from duecast.sources.storage import literal_path
+
+MAX_CHECKPOINT_BYTES = 16 * 2**20
 MAX_CONCURRENT_ACTIONS = 8
 T = TypeVar("T")
 
@@ -37,12 +40,28 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/duecast/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, where it outlives any executor."""
+def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a new Parquet table and return its rows as stored."""
+    frame.write.partitionBy(*partition_by).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(path))
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Store ``frame`` in the shared folder partition by partition, keeping those partitions."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into the shared folder, where it outlives any executor.
+
+    A checkpoint is quicker to make, but Parquet is far quicker to read, so the size decides.
+    """
+    if estimated_bytes(frame) <= MAX_CHECKPOINT_BYTES:
+        return checkpoint(frame)
+    return write_parquet(frame, work_folder(frame.sparkSession, "stage"))
+
+
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

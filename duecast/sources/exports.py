@@ -55,23 +55,19 @@ def _headers(lines: DataFrame) -> Lookup:
     return Lookup.build(headers)
 
 
-def _records(lines: DataFrame, headers: Lookup) -> DataFrame:
-    """The non-empty lines below each header. ``fields`` is null if the line is malformed."""
-    joined = headers.join(lines.where(F.col("line") != "").select("path", "line"), ["path"], "inner")
-    is_header = F.col("line") == F.col("header")
-    # A header that comes again further down is a record; only one copy per file is the header.
-    repeated_headers = (
-        joined.where(is_header)
-        .groupBy("path", "file_name", "names", "line")
-        .count()
-        .where("count > 1")
-        .withColumn("copy", F.explode(F.sequence(F.lit(2), "count")))
-    )
+def _below_header(lines: DataFrame, headers: Lookup) -> tuple[DataFrame, DataFrame]:
+    """The non-empty lines after each file's first: its records, and repeats of its header."""
+    joined = headers.join(lines.where("line <> ''").select("path", "line"), ["path"], "inner")
     columns = ["file_name", "names", "line"]
-    records = joined.where(~is_header).select(columns).union(repeated_headers.select(columns))
+    copies = joined.where("line = header").groupBy("path", *columns).count().where("count > 1")
+    repeats = copies.withColumn("copy", F.expr("explode(sequence(2, count))"))
+    return joined.where("line <> header").select(columns), repeats.select(columns)
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
+    """Add ``fields``, which is null if the quoting is broken or the header has fewer names."""
     split = records.withColumn("fields", csv_fields.split_fields(F.col("line")))
-    fits = F.array_size("fields") <= F.array_size("names")
-    return split.withColumn("fields", F.when(fits, F.col("fields")))
+    return split.withColumn("fields", F.expr("if(array_size(fields) <= array_size(names), fields, NULL)"))
 
 
 def parse_exports(
@@ -84,8 +80,8 @@ def parse_exports(
     """Type every record by ``schema``: ``file_name``, ``status``, the columns and ``raw_line``.
 
     A column that a file lacks is null. A record is rejected if its quoting is broken, it has more
-    fields than the header, a value does not parse or a ``required`` value is missing. Rejected
-    records keep the line as written and no values.
+    fields than the header or repeats the header, a value does not parse, or a ``required`` value is
+    missing. Rejected records keep the line as written and no values.
     """
     fields = list(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
@@ -94,7 +90,8 @@ def parse_exports(
         return F.get("fields", position - 1)
 
     slots = {f"_text{number}": field for number, field in enumerate(fields)}
-    picked = _records(lines, _headers(lines)).select(
+    records, repeated_headers = _below_header(lines, _headers(lines))
+    picked = _with_fields(records).select(
         "file_name",
         "line",
         F.col("fields").isNotNull().alias("well_formed"),
@@ -114,12 +111,14 @@ def parse_exports(
         elif not isinstance(field.dataType, StringType):
             checks.append(F.expr(f"{slot} IS NULL OR {slot}_value IS NOT NULL"))
     valid = F.col("valid")
-    return typed.withColumn("valid", reduce(and_, checks)).select(
+    parsed = typed.withColumn("valid", reduce(and_, checks)).select(
         "file_name",
         F.when(valid, LOADED).otherwise(REJECTED).alias("status"),
         *[F.when(valid, F.col(f"{slot}_value")).alias(field.name) for slot, field in slots.items()],
         F.when(~valid, F.col("line")).alias("raw_line"),
     )
+    set_aside = repeated_headers.selectExpr("file_name", f"'{REJECTED}' AS status", "line AS raw_line")
+    return parsed.unionByName(set_aside, allowMissingColumns=True)
 
 
 def type_breadth(text: Column) -> Column:
@@ -135,9 +134,10 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     Malformed lines are not counted. A column without any value is a string.
     """
     headers = _headers(lines)
+    records, repeated_headers = _below_header(lines, headers)
     columns = F.posexplode("names").alias("column_pos", "column_name")
     cells = (
-        _records(lines, headers)
+        _with_fields(records.union(repeated_headers))
         .select("file_name", "fields", columns)
         .withColumn("text", csv_fields.field_value(F.get("fields", F.col("column_pos"))))
         .withColumns({"breadth": type_breadth(F.col("text")), "row": F.array_size("fields")})

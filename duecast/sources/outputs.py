@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duecast.runtime import work_folder
+from duecast.runtime import write_parquet
 from duecast.sources.storage import Storage, base_name, literal_path
 
 COMPLETE_MARKER = "_COMPLETE"
@@ -58,17 +58,6 @@ def current_version(spark: SparkSession, path: str) -> str:
     return path
 
 
-def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a new Parquet table and return its rows as stored."""
-    frame.write.partitionBy(*partition_by).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(path))
-
-
-def materialize_columns(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet: for wide rows of which most passes need a few columns."""
-    return write_parquet(frame, work_folder(frame.sparkSession, "stage"))
-
-
 def publish(
     frame: DataFrame, folder: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -78,7 +78,8 @@ class TestCollate:
 
     def test_bucket_needs_less_padding_than_variable(self, spark, bank_dir):
         def slots(mode: str) -> tuple[int, int]:
-            masks = [mask for row in examples.collate_batches(spark, bank_dir, mode).select("mask").collect() for mask in row.mask]
+            batches = examples.collate_batches(spark, bank_dir, mode).select("mask").collect()
+            masks = [mask for batch in batches for mask in batch.mask]
             return sum(map(sum, masks)), sum(map(len, masks))
 
         (real, bucketed), (same_real, variable) = slots("bucket"), slots("variable")
@@ -100,7 +101,8 @@ def test_training_batches_are_split_weighted_and_bucketed(spark, any_dir):
         for batch in grouped(rows, "batch_id").values():
             assert {row.padded_length for row in batch} == {max(row.seq_length for row in batch)}
         for row in rows:
-            assert (row.seq_length, row.target) == (len(histories[row.client_id]), histories[row.client_id][-1]["target"])
+            history = histories[row.client_id]
+            assert (row.seq_length, row.target) == (len(history), history[-1]["target"])
             assert row.bucket == (sum(edge < row.seq_length for edge in edges) - 1) % 10
 
         raw = np.ones(len(rows))

@@ -16,6 +16,8 @@ from duecast.plans.transactions import approx_monthly_profile
 from tests.plain_python import exact_edges, read_rows
 from tests.support import tuples
 
+ANY_OR_ADJACENT_FLOATS = st.floats(allow_nan=False, allow_infinity=False) | st.sampled_from([1.0, 1.0 + 2**-52])
+
 
 def assert_near_rank(estimate: float, ordered: list, share: float, error: float) -> None:
     assert bisect_left(ordered, estimate) <= (share + error) * len(ordered) + 1
@@ -27,10 +29,7 @@ def finite_amounts(rows: list[dict]) -> list[float]:
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
-@given(
-    st.lists(st.floats(allow_nan=False, allow_infinity=False) | st.sampled_from([1.0, 1.0 + 2**-52]), min_size=1, max_size=80),
-    st.integers(1, 10),
-)
+@given(st.lists(ANY_OR_ADJACENT_FLOATS, min_size=1, max_size=80), st.integers(1, 10))
 def test_buckets_agree_with_exact_arithmetic(spark, values, bucket_count):
     frame = spark.createDataFrame([(value,) for value in [*values, None, math.nan]], "x double")
     edges = buckets.fit_edges(frame, ["x", "absent"], bucket_count)
@@ -94,9 +93,10 @@ def test_the_monthly_profile_is_near_the_truth(spark, any_dir):
     for row in read_rows(any_dir, "bank_txns"):
         months.setdefault(row["txn_date"] and row["txn_date"].date().replace(day=1), []).append(row)
     profile = approx_monthly_profile(spark, any_dir).collect()
-    assert {month.txn_month: month.row_count for month in profile} == {month: len(rows) for month, rows in months.items()}
+    assert len(profile) == len(months)
     for month in profile:
-        rows = months[month.txn_month]
+        rows = months.pop(month.txn_month)
+        assert month.row_count == len(rows)
         for estimate, column in ((month.distinct_clients, "client_id"), (month.distinct_descriptions, "description")):
             assert estimate == pytest.approx(len({row[column] for row in rows} - {None}), rel=0.05, abs=2)
         for estimate, share in ((month.q25, 0.25), (month.q50, 0.5), (month.q75, 0.75)):
@@ -127,9 +127,11 @@ def test_the_normalizer_must_be_fitted_first(spark):
 
 
 def test_reports_warn_about_gaps_and_find_numeric_columns(spark, caplog):
-    frame = spark.createDataFrame([(1, None, ""), (1, math.nan, ""), (3, 2.0, "")], "`a.b` int, gap double, text string")
+    rows = [(1, None, ""), (1, math.nan, ""), (3, 2.0, "")]
+    frame = spark.createDataFrame(rows, "`a.b` int, gap double, text string")
     report = profiling.quality_report(frame, "sample")
-    assert tuples(report, "column_name", "missing_count", "duplicate_rows") == [("a.b", 0, 1), ("gap", 2, 1), ("text", 0, 1)]
+    counts = tuples(report, "column_name", "missing_count", "duplicate_rows")
+    assert counts == [("a.b", 0, 1), ("gap", 2, 1), ("text", 0, 1)]
     assert [record.getMessage() for record in caplog.records] == ["sample.gap lacks 2 values (66.7%)"]
     described = profiling.column_statistics(frame, "sample")
     assert tuples(described, "column_name", "value_count", "q75") == [("a.b", 3, 2.0), ("gap", 1, 2.0)]

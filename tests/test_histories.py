@@ -20,7 +20,8 @@ def day(number: int) -> datetime:
 
 
 def test_the_minimum_counts_rows_before_the_cut(spark):
-    rows = [(number, 1, day(number), 0.0) for number in range(9)] + [(20 + number, 2, day(0), 1.0) for number in range(8)]
+    rows = [(number, 1, day(number), 0.0) for number in range(9)]
+    rows += [(20 + number, 2, day(0), 1.0) for number in range(8)]
     histories = fold_histories(spark.createDataFrame(rows, SCHEMA), ["txn_id"], max_length=3)
     assert tuples(histories, "client_id", "transactions.txn_id", "seq_length") == [(1, [6, 7, 8], 3)]
 
@@ -39,8 +40,8 @@ def test_folding_takes_one_shuffle_with_a_limit_before_it(spark, bank_dir):
 
 
 def test_the_salted_pass_for_huge_inputs_keeps_the_same_rows(spark, awkward_dir):
-    ledger = read_table(spark, awkward_dir, "bank_txns").select("client_id", "txn_date", "txn_id").repartition(9, "txn_id")
-    salted = newest_rows(ledger, 20, single_pass_bytes=0)
+    ledger = read_table(spark, awkward_dir, "bank_txns").select("client_id", "txn_date", "txn_id")
+    salted = newest_rows(ledger.repartition(9, "txn_id"), 20, single_pass_bytes=0)
     assert "_salt" in physical_plan(salted)
     assert_same_rows(salted, newest_rows(ledger, 20))
 

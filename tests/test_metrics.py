@@ -19,8 +19,9 @@ def test_a_case_worked_out_by_hand(spark):
     scored = spark.createDataFrame(zip([0.9, 0.8, 0.5, 0.5, 0.3, 0.1], [1, 0, 1, 0, 1, 0]), SCHEMA)
     ranking, at_half = metrics.ranking_metrics(scored).first(), metrics.threshold_metrics(scored).first()
     assert (ranking.auc, ranking.gini, ranking.ks, ranking.ks_threshold) == pytest.approx((11 / 18, 2 / 9, 1 / 3, 0.9))
-    assert (at_half.accuracy, at_half.precision_value, at_half.recall_value, at_half.f1) == pytest.approx((1 / 2, 1 / 2, 2 / 3, 4 / 7))
-    assert tuple(metrics.evaluate_probabilities(scored).first()) == pytest.approx((6, 1 / 2, 2 / 3, 4 / 7, 11 / 18, 2 / 9))
+    assert at_half == pytest.approx((2, 2, 1, 1, 1 / 2, 1 / 2, 2 / 3, 4 / 7))
+    in_one_pass = metrics.evaluate_probabilities(scored).first()
+    assert in_one_pass == pytest.approx((6, 1 / 2, 2 / 3, 4 / 7, 11 / 18, 2 / 9))
 
 
 def test_both_ways_to_the_auc_count_every_pair(spark):

@@ -10,7 +10,8 @@ LENGTHS = np.array([3, 1, 5, 3])
 def build(layers: int, bidirectional: bool, pooling: str) -> tuple[Network, Inputs]:
     chance = np.random.default_rng(0)
     step_tables = (CategoryShape("flag", 3, 2),) if layers else ()
-    architecture = Architecture(3, 2, layers, 4, bidirectional, pooling, (5, 3), step_tables, (CategoryShape("kind", 4, 2),))
+    tables = (CategoryShape("kind", 4, 2),)
+    architecture = Architecture(3, 2, layers, 4, bidirectional, pooling, (5, 3), step_tables, tables)
     steps = LENGTHS.sum()
     inputs = Inputs(
         chance.normal(size=(steps, 3)),
@@ -45,7 +46,8 @@ def test_gradients_match_finite_differences(shape):
     gradient = Network(network.architecture, np.zeros_like(network.parameters))
     d_steps, d_numbers = run()[1](mix, gradient)
     assert np.count_nonzero(gradient.parameters) > len(gradient.parameters) / 3
-    for computed, values in ((gradient.parameters, network.parameters), (d_steps, inputs.steps), (d_numbers, inputs.numbers)):
+    pairs = (gradient.parameters, network.parameters), (d_steps, inputs.steps), (d_numbers, inputs.numbers)
+    for computed, values in pairs:
         np.testing.assert_allclose(computed, slopes(values, lambda: run()[0] @ mix), atol=1e-6)
 
 

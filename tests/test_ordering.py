@@ -13,7 +13,11 @@ def rows():
     chance = random.Random(1)
     groups = ["hot"] * 6 + [None, None, "", 'quo"te', "ж"]
     return [
-        (chance.choice(groups) if number % 3 else f"rare {number % 200}", number, chance.choice([None, 1.5, -2.0, number / 8]))
+        (
+            chance.choice(groups) if number % 3 else f"rare {number % 200}",
+            number,
+            chance.choice([None, 1.5, -2.0, number / 8]),
+        )
         for number in chance.sample(range(-500, 3500), 3000)
     ]
 

@@ -26,13 +26,20 @@ def test_tiny_tables_get_exact_sizes(spark, rows):
     assert [split for _, split in tuples(splits.split_in_order(spark.range(rows), ["id"]))] == split_names(rows)
 
 
-@pytest.mark.parametrize(("shares", "sizes"), [((0.7, 0.2, 0.1), (63, 18, 9)), ((1, 0, 0), (90, 0, 0)), ((0, 0, 1), (0, 0, 90))])
+@pytest.mark.parametrize(
+    ("shares", "sizes"), [((0.7, 0.2, 0.1), (63, 18, 9)), ((1, 0, 0), (90, 0, 0)), ((0, 0, 1), (0, 0, 90))]
+)
 def test_other_ratios_are_taken_as_written(spark, shares, sizes):
     dealt = splits.split_random(spark.range(90).selectExpr("string(id) AS id"), "id", splits.Ratios(*shares))
     counts = Counter(row.split for row in dealt.collect())
     assert (counts["train"], counts["val"], counts["test"]) == sizes
 
 
+def test_without_a_test_share_the_remainder_validates(spark):
+    dealt = splits.split_in_order(spark.range(9), ["id"], splits.Ratios(0.6, 0.4, 0))
+    assert [split for _, split in tuples(dealt)] == ["train"] * 5 + ["val"] * 4
+
+
 def test_copies_of_one_row_are_parted_at_both_cuts(spark):
     copies = spark.range(1000).select(F.expr("if(id < 5, id, 7) AS key"))
     assert Counter(row.split for row in splits.split_in_order(copies, ["key"]).collect()) == Counter(split_names(1000))
@@ -101,10 +108,11 @@ def test_chance_depends_on_the_seed_and_not_on_the_layout(spark, awkward_dir, op
 
 @pytest.mark.parametrize(("query", "redrawn"), [(sampling.oversample_minority, 1), (sampling.undersample_majority, 0)])
 def test_one_class_is_kept_and_the_other_redrawn_with_replacement(spark, filled_dir, query, redrawn):
-    applications = read_rows(filled_dir, "loan_applications")
-    before = [[(row["application_id"], row["client_id"]) for row in applications if row["target"] == label] for label in (0, 1)]
+    def by_class(rows: list) -> list[list[tuple]]:
+        return [[(row["application_id"], row["client_id"]) for row in rows if row["target"] == y] for y in (0, 1)]
+
     balanced = query(spark, filled_dir).collect()
-    after = [[(row.application_id, row.client_id) for row in balanced if row.target == label] for label in (0, 1)]
+    before, after = by_class(read_rows(filled_dir, "loan_applications")), by_class(balanced)
     assert Counter(after[1 - redrawn]) == Counter(before[1 - redrawn])
     assert len(balanced) == 2 * len(after[redrawn]) and set(after[redrawn]) <= set(before[redrawn])
     pool = len(before[redrawn])
@@ -118,6 +126,12 @@ def test_which_class_is_redrawn_on_a_tie(spark, method, kept):
     assert distinct[kept] == 100 > distinct[1 - kept]
 
 
+def test_undersampling_can_do_without_replacement(spark):
+    rows = spark.range(500).selectExpr("id", "int(id % 5 = 0) AS target")
+    balanced = rebalance(rows, "id", "undersample", replace=False).collect()
+    assert len(set(balanced)) == 200 and Counter(row.target for row in balanced) == {0: 100, 1: 100}
+
+
 def test_rebalancing_needs_both_classes_and_a_known_method(spark):
     rows = spark.range(3).withColumn("target", F.lit(0))
     with pytest.raises(ValueError, match="Both classes"):

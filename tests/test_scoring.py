@@ -1,5 +1,6 @@
 import csv
 import logging
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -34,8 +35,9 @@ def test_predictions_are_the_same_with_joined_word_vectors(spark, awkward_dir, n
 def test_embeddings_match_a_step_by_step_loop(spark, any_dir):
     model, histories = SavedModel(any_dir), client_histories(any_dir)
     exported = scoring.export_history_embeddings(spark, any_dir).collect()
-    assert {row.client_id: row.seq_length for row in exported} == {client: len(rows) for client, rows in histories.items()}
+    assert sorted(row.client_id for row in exported) == sorted(histories)
     for row in exported:
+        assert row.seq_length == len(histories[row.client_id])
         np.testing.assert_allclose(row.embedding, model.embedding(histories[row.client_id]), atol=1e-7)
 
 
@@ -74,7 +76,7 @@ def test_importances_add_up_to_the_logit(spark, small_dir):
 def test_csv_goes_in_and_out_with_any_batch_size(spark, small_dir, tmp_path, caplog):
     source, output = tmp_path / "ledger.csv", tmp_path / "predictions.csv"
     with source.open("w", newline="") as file:
-        rows = [(row["txn_id"], row["client_id"], row["txn_date"], row["description"]) for row in read_rows(small_dir, "bank_txns")]
+        rows = map(itemgetter("txn_id", "client_id", "txn_date", "description"), read_rows(small_dir, "bank_txns"))
         csv.writer(file).writerows([("txn_id", "client_id", "date", "description"), *rows])
     model, vectors = table_path(small_dir, "model_layers"), table_path(small_dir, "word_vectors")
     with caplog.at_level(logging.INFO, "duecast"):

@@ -48,7 +48,7 @@ def test_good_lines_are_typed_and_bad_ones_quarantined(spark, drop_folder, tmp_p
 def test_a_large_export_is_shared_among_tasks(spark, tmp_path, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", 2000)
     path = tmp_path / "large.csv"
-    path.write_bytes("﻿amount,txn_id\r\n".encode() + "".join(f"1.5,{number}\r\n" for number in range(2000)).encode())
+    path.write_text("\ufeffamount,txn_id\r\n" + "".join(f"1.5,{number}\r\n" for number in range(2000)))
     lines = exports.read_lines(spark, [str(path)])
     assert lines.select(F.spark_partition_id()).distinct().count() > 5
     assert tuples(exports.parse_exports(lines), "txn_id", "amount") == [(number, 1.5) for number in range(2000)]
@@ -76,7 +76,8 @@ def test_missing_inputs_are_errors(spark, drop_folder, tmp_path):
 def test_types_are_inferred_per_file_from_all_values(spark, drop_folder):
     paths = files.find_files(spark, str(drop_folder), "[hr]*.csv")
     inferred = exports.infer_column_types(exports.read_lines(spark, paths))
-    assert [row[2:] for row in tuples(inferred, "file_name", "column_pos", "column_name", "inferred_type", "row_count", "missing_count")] == [
+    described = inferred.orderBy("file_name", "column_pos").drop("file_name", "column_pos")
+    assert [tuple(row) for row in described.collect()] == [
         ("txn_id", "string", 0, 0),
         ("date", "string", 0, 0),
         ("amount", "double", 3, 0),

@@ -103,7 +103,11 @@ def test_late_scores_count_toward_their_own_week(deliver):
         return {"model_name": "main", "scored_at": moment, "score": value}
 
     sunday, monday = datetime(2024, 1, 7, 23, 59), datetime(2024, 1, 8)
-    deliveries = [[score(0.25, sunday), score(0.5, None)], [score(None, monday), score(None, None)], [score(0.75, sunday)]]
+    deliveries = [
+        [score(0.25, sunday), score(0.5, None)],
+        [score(None, monday), score(None, None)],
+        [score(0.75, sunday)],
+    ]
     job = deliver(ScoreMonitor, tables.SCORE_FEED, deliveries)
     assert tuples(job.report.read()) == [
         ("main", None, 1, 1, 1, 0.5, 0.0, 0.5, 0.5),
@@ -134,12 +138,12 @@ def test_each_export_is_loaded_once(spark, tmp_path, crash_once):
     (inbox / "first.csv.bak").write_text(export)
     loader.start(str(inbox)).awaitTermination()
 
-    (inbox / "first again.csv").write_text(export)
+    (inbox / "first [100%].csv").write_text(export)
     (inbox / "second.csv").write_text("txn_id\n3\n")
     crash_once(lambda: loader.start(str(inbox)))
     loader.start(str(inbox)).awaitTermination()
     assert tuples(loader.file_summary()) == [
-        ("first again.csv", 2, 1, 1, datetime(2024, 2, 1)),
+        ("first [100%].csv", 2, 1, 1, datetime(2024, 2, 1)),
         ("first.csv", 2, 1, 1, datetime(2024, 2, 1)),
         ("second.csv", 1, 0, 0, None),
     ]

@@ -2,6 +2,7 @@ import sys
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from tests.support import physical_plan, tuples
 def embedder(request, spark):
     if request.param == "joined":
         request.getfixturevalue("no_broadcasts")
-    words = [("a", [3.0, 0.0]), ("b", [0.0, -3.0]), ("οδος", [1.0, 1.0]), ("i̇", [2.0, 2.0]), ("", [9.0, 9.0])]
+    words = [("a", [3.0, 0.0]), ("b", [0.0, -3.0]), ("οδος", [1.0, 1.0]), ("i\u0307", [2.0, 2.0]), ("", [9.0, 9.0])]
     return TextEmbedder(spark.createDataFrame(words, "token string, vector array<float>"))
 
 
@@ -26,7 +27,7 @@ def embedder(request, spark):
     ("text", "options", "cleaned"),
     [
         ("Оплата  ЗА-кофе №5!", {}, "оплата закофе 5"),
-        ("Ёлка café\x1f", {}, "лка caf"),
+        ("Ёлка\u00a0café\x1f", {}, "лка caf"),
         (None, {}, ""),
         ("Web-Shop", {"lowercase": False}, "ebhop"),
         (" Web-Shop\n№7 ", {"remove_special": False}, "web-shop №7"),
@@ -37,13 +38,20 @@ def test_cleaning(spark, text, options, cleaned):
 
 
 def test_every_way_of_tokenizing_splits_at_the_same_characters(spark, embedder):
-    characters = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace()] + list("​᠎﻿\0")
+    characters = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace()] + list("\u200b\u180e\ufeff\0")
     texts = spark.createDataFrame([(f"{one}A{one}b{one}",) for one in characters], "description string")
     for row in embedder.embed_texts(texts).withColumn("tokens", tokens("description")).collect():
         assert row.tokens == row.description.lower().split()
         assert row.known_tokens == (2 if row.tokens == ["a", "b"] else 0)
 
 
+def test_the_last_word_survives_whatever_follows_the_text_in_memory(spark):
+    reader = TextEmbedder(spark.createDataFrame([("a", [1.0])], "token string, vector array<float>")).reader
+    # The byte after the text is made up to be invalid UTF-8.
+    texts = pa.StringArray.from_buffers(1, pa.py_buffer(np.int32([0, 2])), pa.py_buffer(b"a \xff"))
+    assert reader.embed(texts)[1].tolist() == [1]
+
+
 def test_a_text_is_the_mean_of_its_known_words(spark, embedder):
     texts = spark.createDataFrame(enumerate(["a A b zz", "zz", None, "ΟΔΟΣ İ"]), "id long, description string")
     assert tuples(embedder.embed_texts(texts), "id", "known_tokens", "embedding") == [
@@ -88,7 +96,7 @@ def test_the_vocabulary_keeps_the_most_frequent_tokens_with_ties_by_code_point(s
 
 
 def test_every_frequent_token_gets_a_usable_vector(spark, any_dir):
-    counts = Counter(word for row in read_rows(any_dir, "bank_txns") for word in (row["description"] or "").lower().split())
+    counts = Counter(" ".join(row["description"] or "" for row in read_rows(any_dir, "bank_txns")).lower().split())
     learned = fit_word_vectors(spark, any_dir).collect()
     assert {row.token: row.occurrences for row in learned} == {word: n for word, n in counts.items() if n >= 5}
     assert all(len(row.vector) == 50 and np.isfinite(row.vector).all() and np.any(row.vector) for row in learned)

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from duecast.functions.missing import is_labelled
@@ -56,7 +57,14 @@ def test_the_application_model_scores_every_application(spark, filled_dir, bank_
     assert all(0 <= row.default_probability <= 1 for row in scored.values())
     if filled_dir == bank_dir:
         tested = [row for row in labelled if splits[row["application_id"]] == "test"]
-        assert_ranks_well([scored[row["application_id"]].default_probability for row in tested], [row["target"] for row in tested])
+        scores = [scored[row["application_id"]].default_probability for row in tested]
+        assert_ranks_well(scores, [row["target"] for row in tested])
+
+
+@pytest.mark.parametrize("query", [training.train_risk_model, training.fit_application_model])
+def test_empty_tables_give_no_scores_and_a_warning(spark, empty_dir, query, caplog):
+    assert query(spark, empty_dir).count() == 0
+    assert "No model was trained" in caplog.text
 
 
 def test_every_category_gets_a_vector_sized_by_its_column(spark, awkward_dir):
@@ -73,7 +81,12 @@ def test_every_category_gets_a_vector_sized_by_its_column(spark, awkward_dir):
 
 def test_a_model_depends_on_neither_test_rows_nor_the_layout(spark, awkward_dir, tmp_path):
     settings = ModelSettings(
-        hidden_size=4, bidirectional=True, dense_sizes=(4,), use_tfidf=True, step_categories=("channel",), max_category_vectors=2
+        hidden_size=4,
+        bidirectional=True,
+        dense_sizes=(4,),
+        use_tfidf=True,
+        step_categories=("channel",),
+        max_category_vectors=2,
     )
     vectors, ledger = read_table(spark, awkward_dir, "word_vectors"), read_table(spark, awkward_dir, "bank_txns")
     clients = materialize(client_subjects(ledger, settings, labelled=True).where(is_labelled()))
@@ -90,7 +103,10 @@ def test_a_model_depends_on_neither_test_rows_nor_the_layout(spark, awkward_dir,
 
 
 class TestCheckpoints:
-    CONFIG = Config(ModelSettings(recurrent_layers=0, dense_sizes=(4,)), replace(QUICK, epochs=9, patience=3, sample_weights="balanced"))
+    CONFIG = Config(
+        ModelSettings(recurrent_layers=0, dense_sizes=(4,)),
+        replace(QUICK, epochs=9, patience=3, sample_weights="balanced"),
+    )
 
     @pytest.fixture(scope="class")
     def examples(self, spark, awkward_dir):
@@ -117,7 +133,8 @@ class TestCheckpoints:
 
     def test_patience_runs_out_when_validation_lacks_a_class(self, examples, tmp_path):
         finished = self.fit(examples.where("split = 'train' OR target = 0"), tmp_path)
-        assert [(record["val_gini"], record["is_best"]) for record in finished.history] == [(0, True)] + [(0, False)] * 3
+        verdicts = [(record["val_gini"], record["is_best"]) for record in finished.history]
+        assert verdicts == [(0, True)] + [(0, False)] * 3
         with pytest.raises(ValueError, match="other settings"):
             self.fit(examples, tmp_path, Config(self.CONFIG.model, QUICK))
 
@@ -157,10 +174,12 @@ def test_the_grid_search_finds_each_candidates_minimum(spark, filled_dir):
     best = min(trials, key=lambda row: (-row.val_gini, -row.weight_decay, row.pooling))
     for row in trials:
         chosen, train = features[:, columns[row.pooling]], splits == "train"
-        scores = chosen @ plain_python.logistic_minimum(chosen[train], targets[train], np.ones(train.sum()), row.weight_decay)[:-1]
+        minimum = plain_python.logistic_minimum(chosen[train], targets[train], np.ones(train.sum()), row.weight_decay)
+        scores = chosen @ minimum[:-1]
         val_gini, test_gini = (2 * auc(scores[splits == name], targets[splits == name]) - 1 for name in ("val", "test"))
         assert row.val_gini == pytest.approx(val_gini, abs=0.002)
-        assert (row.is_best, row.test_gini) == ((True, pytest.approx(test_gini, abs=0.002)) if row == best else (False, None))
+        assert row.is_best == (row == best)
+        assert row.test_gini == (pytest.approx(test_gini, abs=0.002) if row.is_best else None)
 
 
 def test_the_random_search_tries_eight_different_settings(spark, bank_dir):
@@ -190,12 +209,15 @@ def test_balancing_raises_recall(spark, bank_dir):
 
 
 def test_a_saved_logistic_model_scores_as_before(spark, tmp_path):
-    examples = spark.range(40).selectExpr("id", "int(id % 3 = 0) AS target", "array(id / 9, double(id % 3)) AS features")
+    examples = spark.range(40).selectExpr("id", "int(id % 3 = 0) AS target", "array(id / 9, id % 3) AS features")
     model = logistic.fit_logistic(examples, [0, 1], weight_decay=0.1)
     logistic.save_logistic(spark, model, {"weight_decay": 0.1}, str(tmp_path))
     loaded, settings = logistic.load_logistic(spark, str(tmp_path))
     assert settings == {"weight_decay": 0.1}
-    assert tuples(logistic.score_logistic(examples, [loaded])) == tuples(logistic.score_logistic(examples, [model]))
+    by_pipeline = model.transform(examples.withColumn("features", array_to_vector(F.col("features"))))
+    assert tuples(logistic.score_logistic(examples, [loaded]), "id", "score") == [
+        (row.id, pytest.approx(row.probability[1])) for row in by_pipeline.collect()
+    ]
 
 
 class TestSettings:
@@ -211,9 +233,12 @@ class TestSettings:
         if name.endswith(".yaml"):
             pytest.importorskip("yaml")
         (tmp_path / name).write_text(text)
-        assert Config.load(spark, str(tmp_path / name)) == Config(ModelSettings(dense_sizes=(8,)), TrainingSettings(epochs=3))
+        expected = Config(ModelSettings(dense_sizes=(8,)), TrainingSettings(epochs=3))
+        assert Config.load(spark, str(tmp_path / name)) == expected
 
-    @pytest.mark.parametrize("sections", [{"modle": {}}, {"model": {"size": 1}}, {"model": {"pooling": "sum"}}, {"training": {"epochs": 0}}])
+    @pytest.mark.parametrize(
+        "sections", [{"modle": {}}, {"model": {"size": 1}}, {"model": {"pooling": "sum"}}, {"training": {"epochs": 0}}]
+    )
     def test_mistakes_are_refused(self, sections):
         with pytest.raises(ValueError):
             Config.from_dict(sections)
@@ -222,6 +247,9 @@ class TestSettings:
         assert len({Config.preset(name) for name in preset_names()}) == len(preset_names()) >= 4
 
     def test_schedules_and_category_widths(self):
-        assert [TrainingSettings(learning_rate=1, schedule="cyclical").rate(epoch) for epoch in range(1, 6)] == pytest.approx([0.1, 0.55, 1, 0.55, 0.1])
-        assert [TrainingSettings(2, learning_rate=1, schedule="cosine").rate(epoch) for epoch in (1, 2)] == pytest.approx([1, 0.5])
-        assert [ModelSettings(category_sizing=rule).category_width(60) for rule in ("sqrt", "log2", "fixed")] == [8, 6, 50]
+        cyclical = TrainingSettings(learning_rate=1, schedule="cyclical")
+        assert [cyclical.rate(epoch) for epoch in range(1, 6)] == pytest.approx([0.1, 0.55, 1, 0.55, 0.1])
+        cosine = TrainingSettings(epochs=2, learning_rate=1, schedule="cosine")
+        assert [cosine.rate(epoch) for epoch in (1, 2)] == pytest.approx([1, 0.5])
+        widths = [ModelSettings(category_sizing=rule).category_width(60) for rule in ("sqrt", "log2", "fixed")]
+        assert widths == [8, 6, 50]
