@@ -15,6 +15,7 @@ _PATHS = {
     "data": "transactions, as CSV or Parquet",
     "train-data": "what to train on, as CSV or Parquet",
     "val-data": "what to validate on, as CSV or Parquet",
+    "batches": "the output folder of the batches job",
     "applications": "loan applications, as CSV or Parquet",
     "word-vectors": "a Parquet table of token and vector",
     "model": "a trained model's folder, or a Parquet table of layers",
@@ -58,8 +59,11 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--seed", type=int)
     add_history_limits(options)
 
-    options = command("train", training.train, "train-data", "val-data", "word-vectors", "output", show=True)
-    options.add_argument("--config", required=True, help=f"a settings file, or one of {preset_names()}")
+    for options in (
+        command("train", training.train, "train-data", "val-data", "word-vectors", "output", show=True),
+        command("train-on-batches", training.train_on_batches, "batches", "output", show=True),
+    ):
+        options.add_argument("--config", required=True, help=f"a settings file, or one of {preset_names()}")
 
     options = command("search", training.search_settings, "train-data", "val-data", "output", show=True)
     options.add_argument("--search-type", choices=SEARCH_TYPES)

@@ -65,7 +65,7 @@ def predict_applications(
     config: str | None = None,
     batch_size: int = SCORING_BATCH_SIZE,
 ) -> DataFrame:
-    """Like ``predict``, for every loan application, from only the transactions before it."""
+    """Write every loan application's default probability, from only the transactions before it."""
     scorer = load_model(spark, model, word_vectors, config)
     settings = scorer.settings
     applied_at = F.col("applied_at").cast("timestamp_ntz")

@@ -1,12 +1,14 @@
 """Training a model, or searching for its settings, on a training and a validation table."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.functions.missing import is_labelled
 from duecast.models import search
 from duecast.models.features import client_subjects, fit_history_vocabulary
-from duecast.models.risk_model import fit_risk_model
+from duecast.models.risk_model import fit_on_assembled, fit_risk_model
 from duecast.models.settings import Config, ModelSettings, preset_names
 from duecast.models.training import metric_history
 from duecast.operators.splits import SEED, TRAIN, VAL, only
@@ -24,11 +26,18 @@ def train(
     ``config`` is a settings file or the name of a preset. Running the job again with the same
     ``output`` folder continues an interrupted run.
     """
-    chosen = Config.preset(config) if config in preset_names() else Config.load(spark, config)
+    chosen = _config(spark, config)
     subjects = _labelled_clients(read_data(spark, train_data), read_data(spark, val_data), chosen.model)
     return metric_history(spark, fit_risk_model(subjects, read_parquet(spark, word_vectors), chosen, output))
 
 
+def train_on_batches(spark: SparkSession, config: str, batches: str, output: str) -> DataFrame:
+    """Train a client model on stored batches, with their weights, and return its metrics per epoch."""
+    chosen = _config(spark, config)
+    chosen = replace(chosen, training=replace(chosen.training, sample_weights="given"))
+    return metric_history(spark, fit_on_assembled(read_parquet(spark, batches), "client_id", chosen, output))
+
+
 def search_settings(
     spark: SparkSession,
     train_data: str,
@@ -61,6 +70,10 @@ def client_search_features(
     return search.history_features(clients, word_vectors, vocabulary, ["split", "target"])
 
 
+def _config(spark: SparkSession, name_or_path: str) -> Config:
+    return Config.preset(name_or_path) if name_or_path in preset_names() else Config.load(spark, name_or_path)
+
+
 def _labelled_clients(train_rows: DataFrame, val_rows: DataFrame, settings: ModelSettings) -> DataFrame:
     parts = [client_subjects(standardize_columns(rows), settings, labelled=True) for rows in (train_rows, val_rows)]
     return materialize(_as_splits(*parts).where(is_labelled()))

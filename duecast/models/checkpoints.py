@@ -70,8 +70,8 @@ class Checkpoint:
 class CheckpointFolder:
     """Keeps the best and the last checkpoint of a run."""
 
-    def __init__(self, spark: SparkSession, folder: str, architecture: Architecture):
-        self._storage, self._folder, self._architecture = Storage(spark), folder, architecture
+    def __init__(self, spark: SparkSession, run_folder: str, architecture: Architecture):
+        self._storage, self._folder, self._architecture = Storage(spark), f"{run_folder}/checkpoints", architecture
 
     def save(self, checkpoint: Checkpoint) -> None:
         """Store the newest checkpoint, then drop this object's own that are neither best nor last."""

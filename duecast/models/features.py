@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from duecast.functions.missing import finite
 from duecast.functions.offers import offer_vector
-from duecast.functions.sequences import length
+from duecast.functions.sequences import length, newest
 from duecast.models.network import Architecture, CategoryShape, Inputs
 from duecast.models.settings import ModelSettings
 from duecast.operators.categories import category_rows
-from duecast.operators.embedding import StepReader, TextEmbedder
+from duecast.operators.embedding import StepReader, TextEmbedder, pool_steps
 from duecast.operators.histories import fold_histories
 from duecast.operators.ordering import with_position
 from duecast.operators.prior_history import with_prior_transactions
@@ -71,8 +71,35 @@ def to_examples(
     examples = subjects.select("id", *keep, *[column.alias(name) for name, column in columns.items()])
     if settings.recurrent_layers:
         return embedder.readable(examples)
-    pooled = embedder.pool(examples, settings.pooling)
-    return pooled.withColumn("numbers", F.concat("pooled", "numbers")).drop("pooled")
+    return _pooled_as_numbers(embedder.pool(examples, settings.pooling))
+
+
+def from_assembled(
+    assembled: DataFrame, id_column: str, settings: ModelSettings, steps: StepReader, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Like ``to_examples``, for ready-made examples or stored batches, whose steps are vectors.
+
+    The settings' ``categories`` name the first positions of ``categorical_features``. Padding, if
+    a ``mask`` shows any, is taken off again: the network skips it instead of masking it.
+    """
+    if settings.use_tfidf or settings.step_categories or settings.numbers:
+        raise ValueError("Assembled examples have no text, step categories or further numbers to read")
+    real_steps = F.col("steps")
+    if "mask" in assembled.columns:
+        real_steps = F.slice("steps", 1, F.array_size(F.array_remove("mask", False)))
+    columns = [
+        newest(real_steps, settings.max_length).alias("steps"),
+        F.col("offer_features").cast("array<double>").alias("numbers"),
+    ]
+    if settings.categories:
+        named_codes = F.slice("categorical_features", 1, len(settings.categories))
+        columns.append(F.transform(named_codes, category_hash).alias("categories"))
+    examples = assembled.select(F.col(id_column).alias("id"), *keep, *columns)
+    return examples if settings.recurrent_layers else _pooled_as_numbers(pool_steps(examples, steps, settings.pooling))
+
+
+def _pooled_as_numbers(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("numbers", F.concat("pooled", "numbers")).drop("pooled")
 
 
 def number_names(settings: ModelSettings, text_width: int) -> list[str]:
@@ -99,10 +126,9 @@ def fit_vector_codes(subjects: DataFrame, settings: ModelSettings) -> DataFrame:
     Codes count from 1 at a column's most frequent category. Code 0 is the vector shared by unseen
     categories and by those beyond ``max_category_vectors``, which bounds the model's size.
     """
-    steps = subjects.select(F.inline("transactions"))
     uses = category_rows(subjects, settings.categories)
     if settings.step_categories:
-        uses = uses.union(category_rows(steps, settings.step_categories))
+        uses = uses.union(category_rows(subjects.select(F.inline("transactions")), settings.step_categories))
     counts = materialize(uses.groupBy("column_name", "category").agg(F.count("*").alias("train_rows")))
     order = [-F.col("train_rows"), category_hash(F.col("category"))]
     ranked = with_position(counts, order, ["column_name"], "code")

@@ -64,8 +64,7 @@ class RiskModel:
         settings = Config.load(spark, f"{folder}/{CONFIG_FILE}").model
         embedder = _saved_embedder(folder, settings, word_vectors)
         reader = _saved_reader(spark, folder, settings, embedder.reader)
-        best = CheckpointFolder(spark, f"{folder}/checkpoints", reader.architecture()).best()
-        return cls(embedder, reader, best.network)
+        return cls(embedder, reader, CheckpointFolder(spark, folder, reader.architecture()).best().network)
 
     @property
     def settings(self) -> ModelSettings:
@@ -130,6 +129,27 @@ def fit_risk_model(
     return fit_on_examples(materialize(examples), embedder.reader, config, folder, halt_after)
 
 
+def fit_on_assembled(assembled: DataFrame, id_column: str, config: Config, folder: str) -> Checkpoint:
+    """Like ``fit_risk_model``, for ready-made examples or stored batches."""
+    settings, steps = config.model, StepReader.for_vectors(assembled)
+    labelled = assembled.where(is_labelled() & F.col("split").isin(TRAIN, VAL))
+    if settings.categories and not _has_started(assembled.sparkSession, folder, config):
+        named = [F.get("categorical_features", at).alias(name) for at, name in enumerate(settings.categories)]
+        publish(features.fit_vector_codes(only(labelled, TRAIN).select(named), settings), f"{folder}/codes")
+    keep = ("split", "target", *(["weight"] if config.training.sample_weights == "given" else []))
+    examples = features.from_assembled(labelled, id_column, settings, steps, keep)
+    return fit_on_examples(materialize(examples), steps, config, folder)
+
+
+def score_assembled(assembled: DataFrame, id_column: str, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``id``, the ``keep`` columns, ``logit`` and ``score`` under a model from ``fit_on_assembled``."""
+    spark, steps = assembled.sparkSession, StepReader.for_vectors(assembled)
+    settings = Config.load(spark, f"{folder}/{CONFIG_FILE}").model
+    reader = _saved_reader(spark, folder, settings, steps)
+    best = CheckpointFolder(spark, folder, reader.architecture()).best()
+    return scoring.predict(features.from_assembled(assembled, id_column, settings, steps, keep), reader, best.network)
+
+
 def fit_on_examples(
     examples: DataFrame, steps: StepReader, config: Config, folder: str, halt_after: int | None = None
 ) -> Checkpoint:
@@ -157,7 +177,9 @@ def _has_started(spark: SparkSession, folder: str, config: Config) -> bool:
 def _weighted(examples: DataFrame, method: str) -> DataFrame:
     if method == "none":
         return examples.withColumn("weight", F.lit(1.0))
-    if method == "balanced":
+    if method == "given":
+        return examples.withColumn("weight", F.coalesce("weight", F.lit(1.0)))
+    if "scoring_date" not in examples.columns:
         return with_sample_weight(examples, method)
     dated = examples.withColumn("scoring_date", undated_as_newest(examples, "scoring_date"))
     return with_sample_weight(dated, method, "scoring_date")

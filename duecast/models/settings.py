@@ -65,7 +65,8 @@ class TrainingSettings:
 
     Each task trains on a shard of at most about ``shard_rows`` examples. A smaller training set
     is still cut into up to ``min_shards`` shards, and a small shard uses smaller batches, so that
-    it makes ``min_updates`` updates per epoch.
+    it makes ``min_updates`` updates per epoch. ``sample_weights`` is a weighting method, 'none',
+    or 'given' for examples that bring their own ``weight``.
     """
 
     epochs: int = 50
@@ -87,7 +88,7 @@ class TrainingSettings:
     def __post_init__(self):
         _require_choice("schedule", self.schedule, SCHEDULES)
         _require_choice("stopping_metric", self.stopping_metric, STOPPING_METRICS)
-        _require_choice("sample_weights", self.sample_weights, ("none", *WEIGHTING_METHODS))
+        _require_choice("sample_weights", self.sample_weights, ("none", "given", *WEIGHTING_METHODS))
         if min(self.epochs, self.patience, self.batch_size, self.shard_rows, self.min_shards) < 1:
             raise ValueError("Epochs, patience, batch size and shard sizes must be positive")
 

@@ -19,11 +19,11 @@ from duecast.functions.columns import ColumnLike, array_literal, as_column, whol
 from duecast.functions.dates import MICROS_PER_DAY, age_days, epoch_micros, timestamp
 from duecast.functions.missing import finite, is_finite
 from duecast.operators.ordering import keys_at
-from duecast.runtime import concurrently, small_table
+from duecast.runtime import concurrently, for_sketching, small_table
 
 NUM_BUCKETS = 10
 MAX_HISTOGRAM_VALUES = 50_000
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 5000
 EDGES_SCHEMA = "feature string, edge_no int, edge double"
 
 Edges = dict[str, list[float]]
@@ -143,7 +143,8 @@ def sketch_amount_and_age_edges(
         feature("amount", "amount.count", F.col("amount.edges")), feature("age", "time.count", ages)
     )
     return (
-        transactions.select(finite("amount").alias("amount"), epoch_micros("txn_date").alias("time"))
+        for_sketching(transactions)
+        .select(finite("amount").alias("amount"), epoch_micros("txn_date").alias("time"))
         .agg(sketch(F.col("amount")).alias("amount"), sketch(F.col("time")).alias("time"))
         .select(F.inline(features))
         .select("feature", "value_count", F.posexplode("edges").alias("edge_no", "edge"))

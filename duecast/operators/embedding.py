@@ -40,6 +40,12 @@ class StepReader:
     width: int
     word_vectors: Broadcast | None = None
 
+    @classmethod
+    def for_vectors(cls, frame: DataFrame) -> "StepReader":
+        """A reader for the frame's ready vectors, as wide as the first one found."""
+        first = frame.selectExpr("array_size(get(steps, 0)) AS width").dropna().first()
+        return cls(first["width"] if first else TEXT_WIDTH)
+
     def __call__(self, sequences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All steps as one matrix, and the lengths. An empty sequence becomes one zero step."""
         lengths, steps = list_lengths(sequences), sequences.flatten()

@@ -16,7 +16,7 @@ from duecast.functions.losses import cross_entropy, focal
 from duecast.functions.missing import finite, is_finite, is_labelled
 from duecast.operators.buckets import NUM_BUCKETS, bucket_by_rank
 from duecast.operators.ordering import running_sum, with_running
-from duecast.runtime import materialize
+from duecast.runtime import for_sketching, materialize
 
 THRESHOLD = 0.5
 FOCAL_ALPHA, FOCAL_GAMMA = 0.25, 2.0
@@ -155,7 +155,7 @@ def sketch_ranking_metrics(scored: DataFrame, by: Sequence[str] = (), points: in
     """
     shares = array_literal([(at + 0.5) / points for at in range(points)], "double")
     positive, negative = (F.when(F.col("target") == label, F.col("score")) for label in (1, 0))
-    sketches = usable(scored).groupBy(*by).agg(
+    sketches = for_sketching(usable(scored)).groupBy(*by).agg(
         F.count(positive).alias("_positives"),
         F.count(negative).alias("_negatives"),
         F.array(

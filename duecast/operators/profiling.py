@@ -11,7 +11,7 @@ from duecast.functions.columns import as_column
 from duecast.functions.dates import month_start
 from duecast.functions.missing import finite, nan_to_null
 from duecast.operators.buckets import fit_edges
-from duecast.runtime import materialize, small_table
+from duecast.runtime import for_sketching, materialize, small_table
 
 log = logging.getLogger(__name__)
 
@@ -116,9 +116,8 @@ def monthly_profile(transactions: DataFrame, sketch_bits: int = 14, accuracy: in
         for name in ("client_id", "description")
     ]
     return (
-        transactions.select(
-            month_start("txn_date").alias("txn_month"), *hashes, finite("amount").alias("amount")
-        )
+        for_sketching(transactions)
+        .select(month_start("txn_date").alias("txn_month"), *hashes, finite("amount").alias("amount"))
         .groupBy("txn_month")
         .agg(
             F.count("*").alias("row_count"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from duecast.functions.columns import ColumnLike, exact_product, seeded_hash, whole_quotient
 from duecast.functions.dates import epoch_micros, from_epoch_micros, time_order, timestamp
 from duecast.operators.ordering import keys_at, sort_key, with_position
-from duecast.runtime import materialize
+from duecast.runtime import for_sketching, materialize
 
 log = logging.getLogger(__name__)
 
@@ -152,7 +152,7 @@ def split_by_date(frame: DataFrame, date_column: str, cut: date | str | None = N
 
 
 def split_temporal_approx(
-    frame: DataFrame, date_column: str, ratios: Ratios = DEFAULT_RATIOS, accuracy: int = 10_000
+    frame: DataFrame, date_column: str, ratios: Ratios = DEFAULT_RATIOS, accuracy: int = 5000
 ) -> DataFrame:
     """Split at two times from a one-pass sketch, and log those times and the sizes reached.
 
@@ -161,7 +161,8 @@ def split_temporal_approx(
     """
     moment = epoch_micros(date_column)
     shares = [ratios.train, min(ratios.train + ratios.val, 1.0)]
-    cuts = frame.agg(F.percentile_approx(moment, shares, accuracy)).collect()[0][0] or [None, None]
+    sketch = for_sketching(frame).agg(F.percentile_approx(moment, shares, accuracy))
+    cuts = sketch.collect()[0][0] or [None, None]
     labelled = frame.withColumn("split", _split_name(*[moment <= F.lit(cut) for cut in cuts]))
     sizes = dict(labelled.groupBy("split").count().collect())
     log.info("Cut at %s and %s into %s", *map(from_epoch_micros, cuts), sizes)

@@ -9,7 +9,9 @@ from duecast.jobs.batches import write_batches
 from duecast.operators import batching, examples
 from duecast.operators.categories import fit_codes
 from duecast.operators.embedding import TextEmbedder
+from duecast.operators.histories import fold_histories
 from duecast.operators.prior_history import with_prior_transactions
+from duecast.operators.tfidf import fit_vocabulary
 from duecast.plans.features import CATEGORY_COLUMNS
 from duecast.runtime import concurrently, materialize, work_folder
 from duecast.sources.outputs import publish
@@ -39,6 +41,20 @@ def assemble_application_examples(spark: SparkSession, data_dir: str) -> DataFra
     return publish(assembled, f"{output}/examples")
 
 
+def assemble_client_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One example per active client, with TF-IDF-weighted steps and the code of their last channel."""
+    ledger = read_table(spark, data_dir, "bank_txns")
+    codes, embedder = concurrently(
+        spark,
+        [
+            lambda: fit_codes(ledger, ["channel"], "txn_id"),
+            lambda: TextEmbedder(read_table(spark, data_dir, "word_vectors"), fit_vocabulary(ledger)),
+        ],
+    )
+    histories = fold_histories(ledger, ["description"], carry=["channel", "target"])
+    return examples.assemble(histories, "client_id", "last_date", embedder, codes, ["channel"])
+
+
 def write_training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write padded train, validation and test batches, and list where each client went."""
     ledger, vectors = table_path(data_dir, "bank_txns"), table_path(data_dir, "word_vectors")

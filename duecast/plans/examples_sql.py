@@ -1,6 +1,7 @@
 """What the queries in ``examples`` return, where no shuffling is involved, as DuckDB SQL."""
 
 from duecast.plans.common_sql import (
+    HISTORY_ROWS,
     PRIOR_ROWS,
     ZERO_TEXT_VECTOR,
     category_codes,
@@ -9,6 +10,7 @@ from duecast.plans.common_sql import (
     not_nan,
     text_vectors,
 )
+from duecast.plans.text_sql import WEIGHTED_WORDS
 
 ASSEMBLE_APPLICATION_EXAMPLES = f"""
     WITH lists AS (
@@ -22,6 +24,19 @@ ASSEMBLE_APPLICATION_EXAMPLES = f"""
     FROM loan_applications LEFT JOIN lists USING (application_id)
     JOIN ({encoded_applications(category_codes())}) USING (application_id)"""
 
+ASSEMBLE_CLIENT_EXAMPLES = f"""
+    WITH history AS ({HISTORY_ROWS}),
+    lists AS (
+        SELECT client_id, list(vector ORDER BY recency DESC)::FLOAT[][] AS steps
+        FROM history JOIN ({text_vectors(WEIGHTED_WORDS)}) USING (txn_id) GROUP BY client_id),
+    codes AS (
+        SELECT channel, row_number() OVER (ORDER BY min(txn_id)) - 1 AS code FROM bank_txns GROUP BY channel)
+    SELECT client_id, steps, [code] AS categorical_features,
+           [coalesce(month(txn_date) - 1, 0), least(len(steps) // 50, 10)] AS offer_features,
+           len(steps) AS seq_length, ({not_nan("target")})::FLOAT AS target
+    FROM lists JOIN history USING (client_id) JOIN codes ON codes.channel IS NOT DISTINCT FROM history.channel
+    WHERE recency = 1"""
+
 CONFORM_EXAMPLES = """
     SELECT example_id, steps::FLOAT[][] AS steps,
            categorical_features::BIGINT[] AS categorical_features,

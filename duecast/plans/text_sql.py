@@ -31,11 +31,11 @@ EMBED_DESCRIPTIONS = f"""
     SELECT txn_id, known_tokens, vector::FLOAT[] AS embedding
     FROM bank_txns JOIN ({text_vectors()}) USING (txn_id)"""
 
-_WEIGHTED_WORDS = f"SELECT token, vector, idf FROM word_vectors JOIN ({FIT_TFIDF}) USING (token)"
+WEIGHTED_WORDS = f"SELECT token, vector, idf FROM word_vectors JOIN ({FIT_TFIDF}) USING (token)"
 
 EMBED_DESCRIPTIONS_TFIDF = f"""
     SELECT txn_id, vector::FLOAT[] AS embedding
-    FROM bank_txns JOIN ({text_vectors(_WEIGHTED_WORDS)}) USING (txn_id)"""
+    FROM bank_txns JOIN ({text_vectors(WEIGHTED_WORDS)}) USING (txn_id)"""
 
 ENTITY_EMBED = f"""
     WITH flags AS (SELECT * FROM entity_vectors WHERE feature = 'send_flag'),

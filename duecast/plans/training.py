@@ -9,7 +9,7 @@ from duecast.functions.missing import is_labelled
 from duecast.jobs.training import client_search_features
 from duecast.models import logistic, search
 from duecast.models.features import application_subjects, client_subjects
-from duecast.models.risk_model import RiskModel, fit_on_examples, fit_risk_model
+from duecast.models.risk_model import RiskModel, fit_on_assembled, fit_on_examples, fit_risk_model, score_assembled
 from duecast.models.settings import Config, ModelSettings, TrainingSettings
 from duecast.models.training import metric_history
 from duecast.operators import splits
@@ -42,6 +42,15 @@ def train_recurrent_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_on_clients(spark, data_dir, Config.preset("recurrent"))
 
 
+def train_on_prepared_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a recurrent network on the ready-made examples, split by id, and score all labelled ones."""
+    labelled = read_table(spark, data_dir, "prepared_examples").where(is_labelled())
+    examples, folder = splits.split_in_order(labelled, ["example_id"]), work_folder(spark, "example-model")
+    fit_on_assembled(examples, "example_id", Config.preset("prepared"), folder)
+    scored = score_assembled(examples, "example_id", folder, keep=("split", "target"))
+    return scored.selectExpr("id AS example_id", "split", "target", "score AS default_probability")
+
+
 def fit_application_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the earlier loan applications, score all of them, and log the held-out metrics."""
     config, folder = Config.preset("application"), work_folder(spark, "application-model")

@@ -16,6 +16,7 @@ from duecast.sources.storage import literal_path
 
 MAX_CHECKPOINT_BYTES = 16 * 2**20
 MAX_CONCURRENT_ACTIONS = 8
+MATRIX_ROWS_PER_GROUP = 512
 T = TypeVar("T")
 
 
@@ -42,7 +43,11 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return its rows as stored."""
-    frame.write.partitionBy(*partition_by).parquet(path)
+    writer = frame.write.partitionBy(*partition_by)
+    if any(kind.startswith("array<array<") for _, kind in frame.dtypes):
+        # Readers decode thousands of rows at once, but never more than one row group.
+        writer = writer.option("parquet.block.row.count.limit", MATRIX_ROWS_PER_GROUP)
+    writer.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(path))
 
 
@@ -81,6 +86,15 @@ def spread_by(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)
 
 
+def for_sketching(frame: DataFrame) -> DataFrame:
+    """Scan in a number of tasks that follows the cluster's size instead of the table's.
+
+    Every task sends its sketches to be merged in one place, so there should not be millions.
+    """
+    spark = frame.sparkSession
+    return frame.coalesce(2 * max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's size estimate. It runs no job, and is huge when the size is unknown."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,12 +1,17 @@
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from duecast.cli import build_parser, main
+from duecast.models.risk_model import score_assembled
 from duecast.sources.files import read_data
 from duecast.sources.tables import read_table, table_path
 from tests.plain_python import client_histories
+from tests.support import tuples
+
+TINY_MODEL = "[model]\nhidden_size = 4\ndense_sizes = [4]\n[training]\nepochs = 2\n"
 
 
 def run(job: str, **options) -> None:
@@ -22,7 +27,7 @@ def halves(table, key: str, folder) -> dict[str, str]:
 
 def test_a_trained_model_can_predict_evaluate_and_embed(spark, small_dir, tmp_path, capsys):
     config, model = tmp_path / "tiny.toml", tmp_path / "model"
-    config.write_text("[model]\nhidden_size = 4\ndense_sizes = [4]\n[training]\nepochs = 2\n")
+    config.write_text(TINY_MODEL)
     vectors = table_path(small_dir, "word_vectors")
     data = halves(read_table(spark, small_dir, "bank_txns"), "client_id", tmp_path)
     run("train", config=config, word_vectors=vectors, output=model, **data)
@@ -36,6 +41,18 @@ def test_a_trained_model_can_predict_evaluate_and_embed(spark, small_dir, tmp_pa
     assert "gini" in capsys.readouterr().out
 
 
+def test_a_model_trained_on_stored_batches_scores_raw_transactions_alike(spark, small_dir, tmp_path):
+    inputs = {"word_vectors": table_path(small_dir, "word_vectors"), "data": table_path(small_dir, "bank_txns")}
+    config, batches, model, scores = (str(tmp_path / name) for name in ("tiny.toml", "batches", "model", "scores"))
+    Path(config).write_text(TINY_MODEL)
+    run("batches", output=batches, **inputs)
+    run("train-on-batches", config=config, batches=batches, output=model)
+    run("predict", model=model, output=scores, **inputs)
+    from_batches = dict(tuples(score_assembled(read_data(spark, batches), "client_id", model), "id", "score"))
+    from_transactions = dict(tuples(read_data(spark, scores), "id", "prediction"))
+    assert from_batches == pytest.approx({client: from_transactions[client] for client in from_batches}, abs=1e-6)
+
+
 def test_a_search_saves_its_best_model(spark, small_dir, tmp_path):
     data = halves(read_table(spark, small_dir, "prepared_examples"), "example_id", tmp_path)
     run("search", search_type="random", trials=2, output=tmp_path / "search", **data)

@@ -2,9 +2,11 @@
 
 import importlib
 import inspect
+from functools import partial
 
 import pytest
 
+from duecast.runtime import concurrently
 from tests.support import assert_matches_sql
 
 TOPICS = ("transactions", "histories", "features", "text", "sampling", "examples", "evaluation")
@@ -38,13 +40,16 @@ def queries_with_sql() -> dict:
 QUERIES = queries_with_sql()
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, any_dir, name):
+def compare(spark, name: str, data_dir: str) -> None:
     query, sql = QUERIES[name]
-    assert_matches_sql(query(spark, any_dir), sql, any_dir)
+    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(spark, bank_dir, awkward_dir, empty_dir, name):
+    concurrently(spark, [partial(compare, spark, name, folder) for folder in (bank_dir, awkward_dir, empty_dir)])
 
 
 @pytest.mark.parametrize("name", USE_LOOKUPS)
 def test_result_is_the_same_when_nothing_may_be_broadcast(spark, awkward_dir, no_broadcasts, name):
-    query, sql = QUERIES[name]
-    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+    compare(spark, name, awkward_dir)

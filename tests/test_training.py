@@ -46,6 +46,12 @@ def test_client_models_rank_held_out_clients(spark, bank_dir, query):
     assert_ranks_well(*zip(*[(row.default_probability, row.target) for row in scored if row.split == "test"]))
 
 
+def test_a_network_learns_from_prepared_examples(spark, bank_dir):
+    scored = training.train_on_prepared_examples(spark, bank_dir).collect()
+    assert len(scored) == sum(row["target"] is not None for row in read_rows(bank_dir, "prepared_examples"))
+    assert_ranks_well(*zip(*[(row.default_probability, row.target) for row in scored if row.split == "test"]))
+
+
 def test_the_application_model_scores_every_application(spark, filled_dir, bank_dir):
     scored = {row.application_id: row for row in training.fit_application_model(spark, filled_dir).collect()}
     applications = read_rows(filled_dir, "loan_applications")
