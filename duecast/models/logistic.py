@@ -22,6 +22,7 @@ from duecast.sources.outputs import current_version, new_version
 from duecast.sources.storage import Storage
 
 WEIGHT_DECAY = 1e-4
+TOLERANCE = 1e-9
 # Every step of the optimizer is a Spark job, so a task should have this many values to work on.
 VALUES_PER_TASK = 1_000_000
 
@@ -31,7 +32,7 @@ def fit_logistic(
     positions: Sequence[int],
     weight_decay: float = WEIGHT_DECAY,
     weight_column: str | None = None,
-    tolerance: float = 1e-6,
+    tolerance: float = TOLERANCE,
     rows: int | None = None,
 ) -> PipelineModel:
     """Fit on the given ``positions`` of ``features``, which stay unscaled.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from duecast.functions.missing import is_labelled
 from duecast.functions.sequences import length
-from duecast.models.logistic import evaluate_logistic, fit_logistic, save_logistic
+from duecast.models.logistic import TOLERANCE, evaluate_logistic, fit_logistic, save_logistic
 from duecast.operators import balancing
 from duecast.operators.embedding import StepReader, TextEmbedder, pool_steps
 from duecast.operators.splits import SEED, TRAIN, VAL, only
@@ -29,6 +29,9 @@ SEARCH_TYPES = ("grid", "random")
 WEIGHT_DECAYS = (1e-6, 1e-5, 1e-4, 1e-3)
 BALANCING_METHODS = ("none", "class_weight", *balancing.METHODS)
 
+# On many correlated features, the last digits of the loss take hundreds of passes to settle.
+MANY_FEATURES, MANY_FEATURES_TOLERANCE = 50, 1e-5
+
 _POOLED_NAMES = {"max": "max", "avg": "mean"}
 
 
@@ -116,13 +119,13 @@ def run_search(examples: DataFrame, layout: FeatureLayout, tried: Sequence[Candi
     """Fit each candidate on ``split`` 'train', and save the best on 'val' to ``folder``."""
     spark, train = examples.sparkSession, only(examples, TRAIN)
     rows = sum(balancing.class_sizes(train))
-    models = concurrently(
-        spark,
-        [
-            partial(fit_logistic, train, layout.positions(one.pooling, one.use_tfidf), one.weight_decay, rows=rows)
-            for one in tried
-        ],
-    )
+    tolerance = TOLERANCE if len(layout.names) <= MANY_FEATURES else MANY_FEATURES_TOLERANCE
+
+    def fit(candidate: Candidate) -> PipelineModel:
+        positions = layout.positions(candidate.pooling, candidate.use_tfidf)
+        return fit_logistic(train, positions, candidate.weight_decay, tolerance=tolerance, rows=rows)
+
+    models = concurrently(spark, [partial(fit, candidate) for candidate in tried])
     ginis = [row["gini"] for row in evaluate_logistic(only(examples, VAL), models)]
     best = ginis.index(max(ginis))
     settings = {**asdict(tried[best]), "val_gini": ginis[best], "features": layout.names}

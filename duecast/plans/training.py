@@ -99,7 +99,7 @@ def fit_logistic_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     examples, layout = search.example_features(prepared, "example_id", keep=["weight"])
     terms = []
     if examples.select("target").distinct().count() == 2:
-        model = logistic.fit_logistic(examples, layout.positions(), weight_column="weight", tolerance=1e-9)
+        model = logistic.fit_logistic(examples, layout.positions(), weight_column="weight")
         settings = {"weight_decay": logistic.WEIGHT_DECAY, "features": layout.names}
         logistic.save_logistic(spark, model, settings, work_folder(spark, "logistic-model"))
         fitted = model.stages[-1]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duecast.operators import histories, profiling, transactions
 from duecast.runtime import concurrently
-from duecast.sources.tables import read_table
+from duecast.sources.tables import read_table, table_path
 
 RECORD_COLUMNS = ["txn_id", "client_id", "txn_date", "description", "amount", "send_flag", "target"]
 NUMERIC_COLUMNS = ["amount", "requested_amount", "term_months", "monthly_income", "filing_fee", "target"]
@@ -52,7 +52,7 @@ def approx_monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _for_input_tables(spark: SparkSession, data_dir: str, report: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     def report_on(name: str) -> DataFrame:
-        return report(read_table(spark, data_dir, name), name)
+        return report(spark.read.parquet(table_path(data_dir, name)), name)
 
     reports = concurrently(spark, [partial(report_on, name) for name in ("bank_txns", "loan_applications")])
     return reports[0].union(reports[1])

@@ -24,15 +24,16 @@ EXPORT_SCHEMA = (
 EXPORT_HEADER_NAMES = {"txn_date": "date"}
 EXPORT_REQUIRED = ("txn_id",)
 
+LINES_PER_SPLIT = 100_000
 LOADED, REJECTED = "loaded", "rejected"
 INFERRED_TYPES = ("bigint", "double", "string")
 
 
 def with_origin(text: DataFrame) -> DataFrame:
-    """Tag the lines of a text source, batch or streaming, with where they come from."""
+    """Tag the lines of a text source, batch or streaming, with their file and its ``split``, 0 the first."""
     return text.select(
         F.col("_metadata.file_path").alias("path"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+        F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("line"),
     )
 
@@ -41,10 +42,19 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return with_origin(spark.read.text([literal_path(path) for path in paths]))
 
 
+def lines_from_table(archive: DataFrame) -> DataFrame:
+    """Like ``read_lines``, for files that are archived as rows of ``file_name``, ``line_no`` and ``line_text``."""
+    return archive.selectExpr(
+        "replace(url_encode(file_name), '+', '%20') AS path",
+        f"ceil(line_no / {LINES_PER_SPLIT}) AS split",
+        "line_text AS line",
+    )
+
+
 def _headers(lines: DataFrame) -> Lookup:
     """One row per file: its name, its first line and the column names in it."""
     first_lines = (
-        lines.where("in_first_split")
+        lines.where("split = 0")
         .withColumn("read_order", F.monotonically_increasing_id())
         .groupBy("path")
         .agg(F.min_by("line", "read_order").alias("header"))
@@ -57,10 +67,16 @@ def _headers(lines: DataFrame) -> Lookup:
 
 def _below_header(lines: DataFrame, headers: Lookup) -> tuple[DataFrame, DataFrame]:
     """The non-empty lines after each file's first: its records, and repeats of its header."""
-    joined = headers.join(lines.where("line <> ''").select("path", "line"), ["path"], "inner")
+    joined = headers.join(lines.where("line <> ''"), ["path"], "inner")
     columns = ["file_name", "names", "line"]
-    copies = joined.where("line = header").groupBy("path", *columns).count().where("count > 1")
-    repeats = copies.withColumn("copy", F.expr("explode(sequence(2, count))"))
+    # Of the lines that equal the header, exactly one in the first split is the header itself.
+    repeats = (
+        joined.where("line = header")
+        .groupBy("path", "split", *columns)
+        .agg(F.expr("count(*) - int(split = 0) AS copies"))
+        .where("copies > 0")
+        .withColumn("copy", F.expr("explode(sequence(1, copies))"))
+    )
     return joined.where("line <> header").select(columns), repeats.select(columns)
 
 

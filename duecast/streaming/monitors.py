@@ -10,18 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from duecast.functions.dates import timestamp, week_start
 from duecast.functions.missing import finite, nan_to_null
 from duecast.operators import metrics, run_logs
-from duecast.runtime import materialize
 from duecast.sources.incremental import AppendTable, KeyedTable
 from duecast.streaming import feeds
 
-_QUALITY_COUNTERS = (
-    "row_count",
-    "duplicate_rows",
-    "missing_client",
-    "missing_description",
-    "missing_amount",
-    "missing_target",
-)
+_GAPS = ("missing_client", "missing_description", "missing_amount", "missing_target")
+_COUNTERS = ("row_count", "duplicate_rows", *_GAPS)
 
 
 class DailyQuality:
@@ -33,9 +26,11 @@ class DailyQuality:
 
     def __init__(self, spark: SparkSession, output: str):
         self._output = output
-        counters = ", ".join(f"{name} bigint" for name in _QUALITY_COUNTERS)
+        counters = ", ".join(f"{name} bigint" for name in _COUNTERS)
         self.report = KeyedTable(spark, f"{output}/report", f"txn_day date, {counters}", ["txn_day"])
-        self._seen = AppendTable(spark, f"{output}/seen", "txn_id bigint, loaded_at timestamp_ntz")
+        flags = ", ".join(f"{name} boolean" for name in _GAPS)
+        seen_schema = f"txn_id bigint, loaded_at timestamp_ntz, txn_day date, {flags}, count bigint"
+        self._seen = AppendTable(spark, f"{output}/seen", seen_schema)
 
     def start(self, transactions: DataFrame, every: str | None = None) -> StreamingQuery:
         flagged = transactions.select(
@@ -50,27 +45,30 @@ class DailyQuality:
         return feeds.start(flagged, self.store_batch, self._output, every)
 
     def store_batch(self, flagged: DataFrame, batch_id: int) -> None:
-        distinct = materialize(flagged.groupBy(flagged.columns).count())
-        first, last = distinct.selectExpr("string(min(loaded_at))", "string(max(loaded_at))").collect()[0]
+        self._seen.add(flagged.groupBy(flagged.columns).count(), batch_id)
+        arrived = self._seen.read_load(batch_id)
+        first, last = arrived.selectExpr("string(min(loaded_at))", "string(max(loaded_at))").collect()[0]
         if first is None:
             return
-        in_span = F.col("loaded_at").between(timestamp(first), timestamp(last))
-        known = self._seen.read().where(in_span).select("txn_id", F.lit(True).alias("known")).distinct()
-        added = distinct.join(known, "txn_id", "left").selectExpr(
+        known = (
+            self._seen.read_other_loads(batch_id)
+            .where(F.col("loaded_at").between(timestamp(first), timestamp(last)))
+            .selectExpr("txn_id", "true AS known")
+            .distinct()
+        )
+        added = arrived.join(known, "txn_id", "left").selectExpr(
             "txn_day",
             "count AS row_count",
             "if(known, count, count - 1) AS duplicate_rows",
-            *[f"if({name}, count, 0) AS {name}" for name in _QUALITY_COUNTERS[2:]],
+            *[f"if({name}, count, 0) AS {name}" for name in _GAPS],
             "true AS changed",
         )
         totals = (
             added.unionByName(self.report.read(), allowMissingColumns=True)
             .groupBy("txn_day")
-            .agg(F.max("changed").alias("changed"), *[F.sum(name).alias(name) for name in _QUALITY_COUNTERS])
+            .agg(F.max("changed").alias("changed"), *[F.sum(name).alias(name) for name in _COUNTERS])
         )
-        # The report goes first, so a batch that is run again never meets its own ids as known.
         self.report.add(totals.where("changed"), batch_id)
-        self._seen.add(distinct, batch_id)
 
 
 class ScoreMonitor:

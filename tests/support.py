@@ -11,23 +11,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TABLES = (
-    "bank_txns",
-    "entity_vectors",
-    "export_lines",
-    "loan_applications",
-    "metric_log",
-    "model_layers",
-    "prepared_examples",
-    "score_log",
-    "training_runs",
-    "word_vectors",
-)
+from duecast.sources.tables import SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in TABLES:
+        for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.read_parquet(str(files)).create_view(name)

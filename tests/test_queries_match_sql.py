@@ -9,7 +9,7 @@ import pytest
 from duecast.runtime import concurrently
 from tests.support import assert_matches_sql
 
-TOPICS = ("transactions", "histories", "features", "text", "sampling", "examples", "evaluation")
+TOPICS = ("exports", "transactions", "histories", "features", "text", "sampling", "examples", "evaluation")
 USE_LOOKUPS = (
     "filter_active_clients",
     "application_histories",

@@ -69,7 +69,7 @@ def unordered_ledger(awkward_dir):
 
 
 def test_histories_equal_a_rebuild(deliver, awkward_dir, unordered_ledger):
-    job = deliver(HistoryUpdater, tables.TRANSACTION_FEED, unordered_ledger)
+    job = deliver(HistoryUpdater, tables.SCHEMAS["bank_txns"], unordered_ledger)
     everything = rows_by_client(awkward_dir)
     assert tuples(job.store.histories(), "client_id", "rows_seen", "transactions.txn_id", "last_date") == [
         (client, len(everything[client]), [row["txn_id"] for row in rows], rows[-1]["txn_date"])
@@ -79,7 +79,7 @@ def test_histories_equal_a_rebuild(deliver, awkward_dir, unordered_ledger):
 
 def test_only_clients_with_new_rows_are_scored_again(spark, deliver, awkward_dir, unordered_ledger):
     model = load_model(spark, *[tables.table_path(awkward_dir, name) for name in ("model_layers", "word_vectors")])
-    job = deliver(lambda *place: ClientRescorer(*place, model), tables.TRANSACTION_FEED, unordered_ledger)
+    job = deliver(lambda *place: ClientRescorer(*place, model), tables.SCHEMAS["bank_txns"], unordered_ledger)
     histories = client_histories(awkward_dir)
     current = dict(tuples(job.predictions.read(), "client_id", "default_probability"))
     assert current == pytest.approx(SavedModel(awkward_dir).client_probabilities(histories), abs=1e-12)
@@ -88,7 +88,7 @@ def test_only_clients_with_new_rows_are_scored_again(spark, deliver, awkward_dir
 
 
 def test_repeats_are_found_across_deliveries(deliver, awkward_dir, unordered_ledger):
-    job = deliver(DailyQuality, tables.TRANSACTION_FEED, [*unordered_ledger, []])
+    job = deliver(DailyQuality, tables.SCHEMAS["bank_txns"], [*unordered_ledger, []])
     expected = """
         SELECT txn_date::DATE, count(*), count(*) - count(DISTINCT txn_id),
                count(*) FILTER (amount IS NULL OR isnan(amount))
@@ -108,7 +108,7 @@ def test_late_scores_count_toward_their_own_week(deliver):
         [score(None, monday), score(None, None)],
         [score(0.75, sunday)],
     ]
-    job = deliver(ScoreMonitor, tables.SCORE_FEED, deliveries)
+    job = deliver(ScoreMonitor, tables.SCHEMAS["score_log"], deliveries)
     assert tuples(job.report.read()) == [
         ("main", None, 1, 1, 1, 0.5, 0.0, 0.5, 0.5),
         ("main", date(2024, 1, 1), 2, 0, 1, 0.5, 0.25, 0.25, 0.75),
@@ -119,7 +119,7 @@ def test_late_scores_count_toward_their_own_week(deliver):
 def test_each_run_is_told_to_stop_once(deliver, awkward_dir):
     entries = sorted(read_rows(awkward_dir, "metric_log"), key=lambda row: row["entry_id"])
     deliveries = [entries[:150], entries[150:600], entries[600:700], entries[700:]]
-    job = deliver(lambda *place: StopWatcher(*place, patience=4), tables.METRIC_FEED, deliveries)
+    job = deliver(lambda *place: StopWatcher(*place, patience=4), tables.SCHEMAS["metric_log"], deliveries)
     expected = f"""
         SELECT DISTINCT ON (run_id) run_id, entry_id, epoch, best_entry_id, best
         FROM (

@@ -23,6 +23,7 @@ from tests.plain_python import auc, read_rows
 from tests.support import tuples
 
 QUICK = TrainingSettings(epochs=2, batch_size=4, learning_rate=0.01, min_shards=3)
+EVERY_SIZE = pytest.mark.parametrize("filled_dir", ["small_dir", "bank_dir", "awkward_dir"], indirect=True)
 
 
 def assert_ranks_well(scores: list[float], targets: list[int]) -> None:
@@ -157,6 +158,7 @@ def test_the_resumed_query_follows_the_stopping_rule(spark, bank_dir):
     assert epochs[-1].train_loss < epochs[0].train_loss
 
 
+@EVERY_SIZE
 def test_logistic_coefficients_are_at_the_minimum(spark, filled_dir):
     fitted = training.fit_logistic_risk_model(spark, filled_dir).collect()
     assert [row.term for row in fitted] == [*search.pooled_names(4), "offer_0", "offer_1", "intercept"]
@@ -171,6 +173,7 @@ def test_no_logistic_model_without_both_classes(spark, empty_dir):
             query(spark, empty_dir)
 
 
+@EVERY_SIZE
 def test_the_grid_search_finds_each_candidates_minimum(spark, filled_dir):
     features, targets, _ = pooled_examples(filled_dir)
     splits = np.array(plain_python.split_names(len(targets)))
