@@ -1,7 +1,7 @@
 """Naming columns and passing constants."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ def as_column(column: ColumnLike) -> Column:
     return column
 
 
-def array_literal(values: Sequence, element_type: str) -> Column:
+def array_literal(values: Iterable, element_type: str) -> Column:
     """A constant array, sent to the JVM in one call however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 

@@ -36,20 +36,15 @@ def write_batches(
     row per client; a batch's rows lie together, in order, in one file. All of that is planned on
     one narrow row per client. The text joins late, and is embedded and padded as it is written.
     """
-    if min(train_batch_size, eval_batch_size) < 1:
-        raise ValueError("Batch sizes must be positive")
     transactions = standardize_columns(read_data(spark, data))
     clients = last_transactions(transactions, min_transactions).where(is_labelled())
     seq_length = F.least("row_count", F.lit(max_length)).cast("int").alias("seq_length")
     clients = materialize(clients.select("client_id", "last_date", "target", seq_length))
     clients = splits.split_temporal(clients, "last_date", "client_id", ratios)
 
-    names = (splits.TRAIN, splits.VAL, splits.TEST)
-    parts = concurrently(spark, [partial(_weigh_and_bucket, clients, name) for name in names])
-    batch_size = F.when(F.col("split") == splits.TRAIN, train_batch_size).otherwise(eval_batch_size)
-    planned = batching.batch_by_bucket(
-        materialize(reduce(DataFrame.union, parts)), "client_id", batch_size, seed=seed, by=["split"]
-    )
+    sizes = {splits.TRAIN: train_batch_size, splits.VAL: eval_batch_size, splits.TEST: eval_batch_size}
+    plans = concurrently(spark, [partial(_plan_split, clients, split, size, seed) for split, size in sizes.items()])
+    planned = reduce(DataFrame.union, plans)
 
     histories = fold_histories(transactions, ["description"], min_transactions, max_length, carry=())
     texts = histories.select("client_id", F.col("transactions.description").alias("steps"))
@@ -62,11 +57,13 @@ def write_batches(
     return publish(batching.pad(steps, F.col("padded_length"), embedder.width), output, partition_by=["split"])
 
 
-def _weigh_and_bucket(clients: DataFrame, split: str) -> DataFrame:
+def _plan_split(clients: DataFrame, split: str, batch_size: int, seed: int) -> DataFrame:
+    """One split's clients with their weight, length bucket and batch."""
     part = splits.only(clients, split)
     if split == splits.TRAIN:
         dated = part.withColumn("weight_date", undated_as_newest(part, "last_date"))
         weighted = with_sample_weight(dated, "temporal", "weight_date")
     else:
         weighted = part.withColumn("weight", F.lit(1.0))
-    return batching.with_length_bucket(weighted.select(*clients.columns, "weight"))
+    bucketed = batching.with_length_bucket(weighted.select(*clients.columns, "weight"))
+    return batching.batch_by_bucket(bucketed, "client_id", batch_size, seed=seed)

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from duecast.functions.missing import is_labelled
 from duecast.models.features import application_subjects, client_subjects
-from duecast.models.risk_model import CONFIG_FILE, RiskModel
+from duecast.models.model_folder import ModelFolder
+from duecast.models.risk_model import RiskModel
 from duecast.models.scoring import SCORING_BATCH_SIZE
 from duecast.models.settings import Config
 from duecast.operators.metrics import evaluate_probabilities, score_summary
 from duecast.operators.transactions import standardize_columns
 from duecast.sources.files import CSV_SUFFIXES, read_data, read_parquet
 from duecast.sources.outputs import publish
-from duecast.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ def load_model(spark: SparkSession, model: str, word_vectors: str, config: str |
     """
     vectors = read_parquet(spark, word_vectors)
     settings = Config.load(spark, config).model if config else None
-    if not Storage(spark).exists(f"{model}/{CONFIG_FILE}"):
+    if not ModelFolder(spark, model).exists():
         return RiskModel.from_layers(read_parquet(spark, model), vectors, settings)
     trained = RiskModel.from_folder(model, vectors)
     if settings not in (None, trained.settings):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duecast.functions.missing import is_labelled
 from duecast.models import search
 from duecast.models.features import client_subjects, fit_history_vocabulary
-from duecast.models.risk_model import fit_on_assembled, fit_risk_model
+from duecast.models.fitting import fit_on_assembled, fit_on_subjects
 from duecast.models.settings import Config, ModelSettings, preset_names
 from duecast.models.training import metric_history
 from duecast.operators.splits import SEED, TRAIN, VAL, only
@@ -28,7 +28,7 @@ def train(
     """
     chosen = _config(spark, config)
     subjects = _labelled_clients(read_data(spark, train_data), read_data(spark, val_data), chosen.model)
-    return metric_history(spark, fit_risk_model(subjects, read_parquet(spark, word_vectors), chosen, output))
+    return metric_history(spark, fit_on_subjects(subjects, read_parquet(spark, word_vectors), chosen, output))
 
 
 def train_on_batches(spark: SparkSession, config: str, batches: str, output: str) -> DataFrame:

@@ -47,6 +47,13 @@ class Inputs(NamedTuple):
 
 @dataclass(frozen=True)
 class Architecture:
+    """The sizes of a network, from which its layers' names and shapes follow.
+
+    A recurrent level has the layers ``xr``, ``xz``, ``xn`` that read the step and ``hr``, ``hz``,
+    ``hn`` that read the state, for the reset gate, the update gate and the candidate state. The
+    dense layers are ``d1``, ``d2`` and so on.
+    """
+
     step_width: int
     number_width: int
     recurrent_layers: int
@@ -98,6 +105,13 @@ class Network:
             self.layers[name] = (parameters[start:middle].reshape(rows, columns), parameters[middle : middle + bias])
             start = middle + bias
 
+    def __reduce__(self) -> tuple:
+        """Only the flat array travels to a task; the views are made again there."""
+        return Network, (self.architecture, self.parameters)
+
+    def in_double_precision(self) -> "Network":
+        return Network(self.architecture, self.parameters.astype(np.float64))
+
     @classmethod
     def untrained(cls, architecture: Architecture, seed: int) -> "Network":
         """Glorot-uniform weights, zero biases and category vectors close to zero."""
@@ -108,6 +122,10 @@ class Network:
             weights[:] = random.uniform(-reach, reach, weights.shape)
         return network
 
+    def category_table(self, column: str) -> np.ndarray:
+        """A column's category vectors, one row per code."""
+        return self.layers[f"vectors:{column}"][0]
+
     def forward(self, inputs: Inputs, dropout: Callable = lambda shape: 1) -> tuple[np.ndarray, Callable]:
         """The logits, and ``backward(d_logits, gradient)``.
 
@@ -119,10 +137,12 @@ class Network:
         parts = [encoded, inputs.numbers, *self._vectors(tables, inputs.codes)]
         values, trace = np.hstack(parts, dtype=self.parameters.dtype), []
         for number in range(1, len(self.architecture.dense_sizes) + 2):
-            passes = (values > 0) * dropout(values.shape) if trace else 1
-            trace.append((f"d{number}", np.multiply(values, passes, dtype=values.dtype), passes))
+            # Between two dense layers, ReLU and dropout together are one factor per value.
+            passes = (values > 0) * dropout(values.shape) if number > 1 else 1
+            layer_input = np.multiply(values, passes, dtype=values.dtype)
             weights, bias = self.layers[f"d{number}"]
-            values = trace[-1][1] @ weights.T + bias
+            values = layer_input @ weights.T + bias
+            trace.append((f"d{number}", layer_input, passes))
 
         def backward(d_logits: np.ndarray, gradient: Network | None) -> tuple[np.ndarray, np.ndarray]:
             d_values = d_logits[:, None].astype(values.dtype)
@@ -181,12 +201,15 @@ class Network:
             previous = np.zeros_like(states)
             for before, now in pairwise(moments):
                 previous[now] = states[before][: now.stop - now.start]
+            # How the new state moves with each gate's input from the old state: reset, update, candidate.
             via_candidate = (1 - update) * (1 - candidate * candidate)
             d_signals = np.empty_like(gates)
             d_signals[2] = via_candidate * reset
             d_signals[1] = (previous - candidate) * update * (1 - update)
             d_signals[0] = d_signals[2] * (1 - reset) * (previous @ from_state[2] + state_bias[2])
-            d_states, carried, to_state = d_outputs.take(order, axis=0), previous[:0], from_state.mT.copy()
+
+            d_states, to_state = d_outputs.take(order, axis=0), from_state.mT.copy()
+            carried = np.zeros_like(states[:0])
             for now in reversed(moments):
                 d_state = d_states[now]
                 d_state[: len(carried)] += carried
@@ -194,6 +217,7 @@ class Network:
                 carried = d_state * update[now] + (d_signals[:, now] @ to_state).sum(axis=0)
             for gate, d_signal in zip(GATES, d_signals):
                 _add_layer_gradient(gradient, f"h{gate}{suffix}", d_signal, previous)
+            # The step reaches the candidate without passing the reset gate.
             d_signals[2] = d_states * via_candidate
             for gate, d_signal in zip(GATES, d_signals):
                 _add_layer_gradient(gradient, f"x{gate}{suffix}", d_signal, steps)
@@ -207,7 +231,7 @@ class Network:
         return np.array(weights).mT.copy(), np.array(biases)[:, None]
 
     def _vectors(self, tables: tuple[CategoryShape, ...], codes: np.ndarray) -> list[np.ndarray]:
-        return [self.layers[f"vectors:{table.column}"][0][at] for table, at in zip(tables, codes.T)]
+        return [self.category_table(table.column)[at] for table, at in zip(tables, codes.T)]
 
 
 def _unpool(
@@ -236,7 +260,7 @@ def _add_vector_gradients(
 ) -> None:
     if gradient:
         for table, at, d_vector in zip(tables, codes.T, d_vectors):
-            np.add.at(gradient.layers[f"vectors:{table.column}"][0], at, d_vector)
+            np.add.at(gradient.category_table(table.column), at, d_vector)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

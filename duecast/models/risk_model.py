@@ -1,36 +1,18 @@
-"""A default model together with everything that prepares its input.
-
-A trained model is a folder:
-
-* ``config.json``: its settings;
-* ``vocabulary``, ``codes``, ``scaling``: what was fitted on the training rows, where it applies;
-* ``checkpoints``: the best and the last epoch;
-* ``metrics``: a CSV row per epoch.
-"""
+"""A saved default model together with everything that prepares its input."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecast.functions.missing import is_labelled
 from duecast.models import features, scoring
-from duecast.models.checkpoints import Checkpoint, CheckpointFolder, read_network
+from duecast.models.checkpoints import read_network
 from duecast.models.features import InputReader
+from duecast.models.model_folder import ModelFolder
 from duecast.models.network import Network
-from duecast.models.settings import Config, ModelSettings
-from duecast.models.training import train_network
-from duecast.operators.balancing import class_sizes
+from duecast.models.settings import ModelSettings
 from duecast.operators.embedding import StepReader, TextEmbedder
-from duecast.operators.scaling import Normalizer
-from duecast.operators.splits import TRAIN, VAL, only
-from duecast.operators.weights import undated_as_newest, with_sample_weight
-from duecast.runtime import materialize, small_table
-from duecast.sources.files import read_parquet
-from duecast.sources.outputs import publish
-from duecast.sources.storage import Storage
-
-CONFIG_FILE = "config.json"
+from duecast.runtime import small_table
 
 
 @dataclass(frozen=True)
@@ -50,21 +32,20 @@ class RiskModel:
     ) -> "RiskModel":
         """A model from a bare table of layers, which must fit ``settings``."""
         settings = settings or ModelSettings()
-        if settings.use_tfidf or settings.categories or settings.step_categories:
+        if settings.use_tfidf or settings.all_categories:
             raise ValueError("These settings need fitted tables; load the model's whole folder")
         embedder = TextEmbedder(word_vectors)
-        number_width = len(features.number_names(settings, embedder.width))
-        reader = InputReader(settings, embedder.reader, number_width)
+        reader = InputReader(settings, embedder.reader, len(features.number_names(settings, embedder.width)))
         return cls(embedder, reader, read_network(layers, reader.architecture()))
 
     @classmethod
-    def from_folder(cls, folder: str, word_vectors: DataFrame) -> "RiskModel":
-        """The best epoch of a model that ``fit_risk_model`` trained."""
-        spark = word_vectors.sparkSession
-        settings = Config.load(spark, f"{folder}/{CONFIG_FILE}").model
-        embedder = _saved_embedder(folder, settings, word_vectors)
-        reader = _saved_reader(spark, folder, settings, embedder.reader)
-        return cls(embedder, reader, CheckpointFolder(spark, folder, reader.architecture()).best().network)
+    def from_folder(cls, path: str, word_vectors: DataFrame) -> "RiskModel":
+        """The best epoch of a trained model."""
+        folder = ModelFolder(word_vectors.sparkSession, path)
+        settings = folder.config().model
+        embedder = folder.embedder(settings, word_vectors)
+        reader = folder.reader(settings, embedder.reader)
+        return cls(embedder, reader, folder.best_network(reader))
 
     @property
     def settings(self) -> ModelSettings:
@@ -89,18 +70,20 @@ class RiskModel:
         ``feature_names``. ``unexplained`` is what the two leave of ``logit - blank_logit``.
         """
         shares = scoring.attribute(self._examples(subjects, keep), self.reader, self.network, path_points)
-        names = F.lit(features.number_names(self.settings, self.embedder.width))
-        explained = "aggregate(concat(step_importance, number_importance), 0D, (sum, one) -> sum + one)"
-        unexplained = F.expr(f"logit - blank_logit - {explained}")
-        named = shares.withColumns({"feature_names": names, "unexplained": unexplained})
-        return named.withColumnRenamed("number_importance", "feature_importance")
+        explained = F.aggregate(F.concat("step_importance", "feature_importance"), F.lit(0.0), lambda a, b: a + b)
+        return shares.withColumns(
+            {
+                "feature_names": F.lit(features.number_names(self.settings, self.embedder.width)),
+                "unexplained": F.col("logit") - F.col("blank_logit") - explained,
+            }
+        )
 
     def category_vectors(self, spark: SparkSession) -> DataFrame:
         """The learned ``vector`` of each ``column_name`` and ``code``."""
         rows = [
             (column, code, vector)
-            for column in self.settings.step_categories + self.settings.categories
-            for code, vector in enumerate(self.network.layers[f"vectors:{column}"][0])
+            for column in self.settings.all_categories
+            for code, vector in enumerate(self.network.category_table(column))
         ]
         return small_table(spark, rows, "column_name string, code bigint, vector array<float>")
 
@@ -108,92 +91,9 @@ class RiskModel:
         return features.to_examples(subjects, self.settings, self.embedder, keep)
 
 
-def fit_risk_model(
-    subjects: DataFrame, word_vectors: DataFrame, config: Config, folder: str, halt_after: int | None = None
-) -> Checkpoint:
-    """Train on the labelled subjects of ``split`` 'train', watching those of 'val'.
-
-    Vocabulary, codes and scaling are fitted on the training rows alone. A ``folder`` that holds an
-    unfinished run with the same settings is continued. ``subjects`` is read several times.
-    """
-    settings = config.model
-    labelled = subjects.where(is_labelled() & F.col("split").isin(TRAIN, VAL))
-    if not _has_started(subjects.sparkSession, folder, config):
-        train = only(labelled, TRAIN)
-        if settings.use_tfidf:
-            publish(features.fit_history_vocabulary(train, settings), f"{folder}/vocabulary")
-        if settings.categories or settings.step_categories:
-            publish(features.fit_vector_codes(train, settings), f"{folder}/codes")
-    embedder = _saved_embedder(folder, settings, word_vectors)
-    examples = features.to_examples(labelled, settings, embedder, ("split", "scoring_date", "target"))
-    return fit_on_examples(materialize(examples), embedder.reader, config, folder, halt_after)
-
-
-def fit_on_assembled(assembled: DataFrame, id_column: str, config: Config, folder: str) -> Checkpoint:
-    """Like ``fit_risk_model``, for ready-made examples or stored batches."""
-    settings, steps = config.model, StepReader.for_vectors(assembled)
-    labelled = assembled.where(is_labelled() & F.col("split").isin(TRAIN, VAL))
-    if settings.categories and not _has_started(assembled.sparkSession, folder, config):
-        named = [F.get("categorical_features", at).alias(name) for at, name in enumerate(settings.categories)]
-        publish(features.fit_vector_codes(only(labelled, TRAIN).select(named), settings), f"{folder}/codes")
-    keep = ("split", "target", *(["weight"] if config.training.sample_weights == "given" else []))
-    examples = features.from_assembled(labelled, id_column, settings, steps, keep)
-    return fit_on_examples(materialize(examples), steps, config, folder)
-
-
-def score_assembled(assembled: DataFrame, id_column: str, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``id``, the ``keep`` columns, ``logit`` and ``score`` under a model from ``fit_on_assembled``."""
-    spark, steps = assembled.sparkSession, StepReader.for_vectors(assembled)
-    settings = Config.load(spark, f"{folder}/{CONFIG_FILE}").model
-    reader = _saved_reader(spark, folder, settings, steps)
-    best = CheckpointFolder(spark, folder, reader.architecture()).best()
-    return scoring.predict(features.from_assembled(assembled, id_column, settings, steps, keep), reader, best.network)
-
-
-def fit_on_examples(
-    examples: DataFrame, steps: StepReader, config: Config, folder: str, halt_after: int | None = None
-) -> Checkpoint:
-    """Like ``fit_risk_model``, for rows that already have the columns of an ``InputReader``."""
-    spark, train = examples.sparkSession, only(examples, TRAIN)
-    if not _has_started(spark, folder, config):
-        class_sizes(train)
-        publish(Normalizer.fit_vectors(train, "numbers").to_table(spark), f"{folder}/scaling")
-        Storage(spark).create(f"{folder}/{CONFIG_FILE}", config.to_json())
-    reader = _saved_reader(spark, folder, config.model, steps)
-    weighted = _weighted(train, config.training.sample_weights)
-    return train_network(weighted, only(examples, VAL), reader, config.training, folder, halt_after)
-
-
-def _has_started(spark: SparkSession, folder: str, config: Config) -> bool:
-    """The settings are saved after all fitted tables, so their presence vouches for those."""
-    path = f"{folder}/{CONFIG_FILE}"
-    if not Storage(spark).exists(path):
-        return False
-    if Config.load(spark, path) != config:
-        raise ValueError(f"{folder} holds a run with other settings; choose another folder")
-    return True
-
-
-def _weighted(examples: DataFrame, method: str) -> DataFrame:
-    if method == "none":
-        return examples.withColumn("weight", F.lit(1.0))
-    if method == "given":
-        return examples.withColumn("weight", F.coalesce("weight", F.lit(1.0)))
-    if "scoring_date" not in examples.columns:
-        return with_sample_weight(examples, method)
-    dated = examples.withColumn("scoring_date", undated_as_newest(examples, "scoring_date"))
-    return with_sample_weight(dated, method, "scoring_date")
-
-
-def _saved_embedder(folder: str, settings: ModelSettings, word_vectors: DataFrame) -> TextEmbedder:
-    if not settings.use_tfidf:
-        return TextEmbedder(word_vectors)
-    return TextEmbedder(word_vectors, read_parquet(word_vectors.sparkSession, f"{folder}/vocabulary"))
-
-
-def _saved_reader(spark: SparkSession, folder: str, settings: ModelSettings, steps: StepReader) -> InputReader:
-    means, deviations = Normalizer.from_table(read_parquet(spark, f"{folder}/scaling")).as_arrays()
-    known = {}
-    if settings.categories or settings.step_categories:
-        known = features.known_categories(read_parquet(spark, f"{folder}/codes"))
-    return InputReader(settings, steps, len(means), known, means, deviations)
+def score_assembled(assembled: DataFrame, id_column: str, path: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Like ``RiskModel.score``, for ready-made examples or stored batches and a trained model's folder."""
+    folder = ModelFolder(assembled.sparkSession, path)
+    reader = folder.reader(folder.config().model, StepReader.for_vectors(assembled))
+    examples = features.from_assembled(assembled, id_column, reader.settings, reader.steps, keep)
+    return scoring.predict(examples, reader, folder.best_network(reader))

@@ -19,10 +19,9 @@ def predict(
     examples: DataFrame, reader: InputReader, network: Network, batch_size: int = SCORING_BATCH_SIZE
 ) -> DataFrame:
     """Replace the input columns by ``logit`` and ``score``, the probability of default."""
-    architecture, parameters = network.architecture, network.parameters
 
     def compute(batch: pa.RecordBatch) -> list[np.ndarray]:
-        exact = Network(architecture, parameters.astype(np.float64))
+        exact = network.in_double_precision()
         logits = _in_batches(reader(batch), batch_size, lambda inputs: exact.forward(inputs)[0])
         return [logits, sigmoid(logits)]
 
@@ -33,12 +32,11 @@ def embed(
     examples: DataFrame, reader: InputReader, network: Network, batch_size: int = SCORING_BATCH_SIZE
 ) -> DataFrame:
     """Replace the input columns by ``embedding``, the history as it enters the dense layers."""
-    architecture, parameters = network.architecture, network.parameters
-    if not architecture.recurrent_layers:
+    if not network.architecture.recurrent_layers:
         raise ValueError("This model has no encoder; its history vector is the pooled text vectors")
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        exact = Network(architecture, parameters.astype(np.float64))
+        exact = network.in_double_precision()
         return [to_vectors(_in_batches(reader(batch), batch_size, lambda inputs: exact.encode(inputs)[0]))]
 
     return map_slices(examples, reader.columns, compute, "embedding array<float>")
@@ -54,32 +52,29 @@ def attribute(
     """Share out each logit among the steps and numbers, by integrated gradients.
 
     The method (Sundararajan et al., 2017) follows the straight path from a blank example, whose
-    steps and numbers are all zero, to the real one. ``step_importance`` and ``number_importance``
+    steps and numbers are all zero, to the real one. ``step_importance`` and ``feature_importance``
     add up to ``logit - blank_logit``, the more closely the more ``path_points`` are taken.
     """
-    architecture, parameters = network.architecture, network.parameters
-    nodes, node_weights = np.polynomial.legendre.leggauss(path_points)
 
     def compute(batch: pa.RecordBatch) -> list:
-        exact = Network(architecture, parameters.astype(np.float64))
-        quick = Network(architecture, parameters)
-        inputs = reader(batch)
-        logits, blank_logits = np.empty((2, len(batch)))
-        step_shares, number_shares = np.zeros(len(inputs.steps)), np.zeros_like(inputs.numbers)
+        inputs, exact = reader(batch), network.in_double_precision()
+        logits = _in_batches(inputs, batch_size, lambda part: exact.forward(part)[0])
+        blank_logits = _in_batches(inputs, batch_size, lambda part: network.forward(_faded(part, 0))[0])
+        of_steps, of_numbers = np.zeros(len(inputs.steps)), np.zeros_like(inputs.numbers)
         for rows in _similar_lengths(inputs.lengths, batch_size):
-            part, step_rows = inputs.take(rows), inputs.step_rows(rows)
-            logits[rows], blank_logits[rows] = exact.forward(part)[0], quick.forward(_faded(part, 0))[0]
-            for share, weight in zip((nodes + 1) / 2, node_weights / 2):
-                _, backward = quick.forward(_faded(part, share))
-                d_steps, d_numbers = backward(np.full(len(rows), weight), None)
-                step_shares[step_rows] += (d_steps * part.steps).sum(axis=1)
-                number_shares[rows] += d_numbers * part.numbers
-        step_lists = to_lists(pa.array(step_shares), inputs.lengths)
-        return [sigmoid(logits), logits, blank_logits, step_lists, to_vectors(number_shares, np.float64)]
+            shares = _integrate_gradients(network, inputs.take(rows), path_points)
+            of_steps[inputs.step_rows(rows)], of_numbers[rows] = shares
+        return [
+            sigmoid(logits),
+            logits,
+            blank_logits.astype(np.float64),
+            to_lists(of_steps, inputs.lengths),
+            to_vectors(of_numbers, np.float64),
+        ]
 
     outputs = (
         "score double, logit double, blank_logit double,"
-        " step_importance array<double>, number_importance array<double>"
+        " step_importance array<double>, feature_importance array<double>"
     )
     return map_slices(examples, reader.columns, compute, outputs)
 
@@ -117,6 +112,8 @@ def predict_with(
 
 
 def _similar_lengths(lengths: np.ndarray, batch_size: int) -> Iterator[np.ndarray]:
+    if batch_size < 1:
+        raise ValueError(f"A batch holds at least one example, not {batch_size}")
     order = np.argsort(lengths, kind="stable")
     return (order[start : start + batch_size] for start in range(0, len(order), batch_size))
 
@@ -128,5 +125,17 @@ def _in_batches(inputs: Inputs, batch_size: int, apply: Callable[[Inputs], np.nd
     return results[np.argsort(np.concatenate(batches))]
 
 
+def _integrate_gradients(network: Network, inputs: Inputs, path_points: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each step's and each number's share of its logit, by Gauss-Legendre quadrature along the path."""
+    nodes, weights = np.polynomial.legendre.leggauss(path_points)
+    step_slopes, number_slopes = np.zeros_like(inputs.steps), np.zeros_like(inputs.numbers)
+    for share, weight in zip((nodes + 1) / 2, weights / 2):
+        logits, backward = network.forward(_faded(inputs, share))
+        d_steps, d_numbers = backward(np.full_like(logits, weight), None)
+        step_slopes += d_steps
+        number_slopes += d_numbers
+    return (step_slopes * inputs.steps).sum(axis=1), number_slopes * inputs.numbers
+
+
 def _faded(inputs: Inputs, share: float) -> Inputs:
     return inputs._replace(steps=inputs.steps * share, numbers=inputs.numbers * share)

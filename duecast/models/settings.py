@@ -49,9 +49,15 @@ class ModelSettings:
     def __post_init__(self):
         _require_choice("pooling", self.pooling, tuple(POOLINGS))
         _require_choice("category_sizing", self.category_sizing, CATEGORY_SIZINGS)
+        if len(set(self.all_categories)) < len(self.all_categories):
+            raise ValueError(f"A category column is named twice in {self.all_categories}")
         if self.step_categories and not self.recurrent_layers:
             raise ValueError("step_categories need at least one recurrent layer")
 
+    @property
+    def all_categories(self) -> tuple[str, ...]:
+        return self.step_categories + self.categories
+
     def category_width(self, category_count: int) -> int:
         """The size of the vectors of a column with this many categories."""
         rule = {"sqrt": math.sqrt, "log2": math.log2}.get(self.category_sizing)
@@ -91,6 +97,8 @@ class TrainingSettings:
         _require_choice("sample_weights", self.sample_weights, ("none", "given", *WEIGHTING_METHODS))
         if min(self.epochs, self.patience, self.batch_size, self.shard_rows, self.min_shards) < 1:
             raise ValueError("Epochs, patience, batch size and shard sizes must be positive")
+        if not 0 <= self.dropout < 1:
+            raise ValueError(f"Dropout is a share below 1, not {self.dropout}")
 
     def rate(self, epoch: int) -> float:
         """The learning rate of an epoch, counted from 1; ``learning_rate`` is its peak."""

@@ -4,17 +4,18 @@ Examples have ``steps``, a list of equally wide vectors. Padding is always the l
 happen, after every shuffle, so no padding is ever sent between executors.
 """
 
-from collections.abc import Sequence
-from itertools import groupby
+import math
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duecast.functions.columns import ColumnLike, array_literal, seeded_hash, whole_quotient
+from duecast.functions.columns import ColumnLike, array_literal, seeded_hash
 from duecast.functions.sequences import length, newest, ordered_list, pad_steps, step_mask
 from duecast.operators.buckets import NUM_BUCKETS, edges_below, fit_discrete_edges
 from duecast.operators.histories import MAX_LENGTH
-from duecast.operators.ordering import sort_key, with_position
+from duecast.operators.ordering import with_position
 from duecast.operators.splits import SEED
 from duecast.runtime import materialize, small_table, spread_by
 
@@ -46,58 +47,43 @@ def with_length_bucket(
 def batch_in_order(
     examples: DataFrame,
     order: Sequence[ColumnLike],
-    batch_size: int | Column = BATCH_SIZE,
+    batch_size: int = BATCH_SIZE,
     by: Sequence[str] = (),
     rows: int | None = None,
 ) -> DataFrame:
     """Cut each group into batches, adding ``batch_id`` from 0 in the group and ``batch_pos``."""
-    if isinstance(batch_size, int) and batch_size < 1:
+    if batch_size < 1:
         raise ValueError(f"A batch holds at least one example, not {batch_size}")
-    place = F.col("_place")
-    slots = {"batch_id": whole_quotient(place, batch_size), "batch_pos": (place % batch_size).cast("int")}
-    return with_position(examples, order, by, "_place", rows).withColumns(slots).drop("_place")
+    placed = with_position(examples, order, by, "_place", rows)
+    slots = f"_place div {batch_size} AS batch_id", f"int(_place % {batch_size}) AS batch_pos"
+    return placed.selectExpr("*", *slots).drop("_place")
 
 
 def batch_by_bucket(
-    examples: DataFrame,
-    id_column: str,
-    batch_size: int | Column = BATCH_SIZE,
-    drop_last: bool = False,
-    seed: int = SEED,
-    by: Sequence[str] = (),
+    bucketed: DataFrame, id_column: str, batch_size: int = BATCH_SIZE, drop_last: bool = False, seed: int = SEED
 ) -> DataFrame:
     """Shuffle each ``bucket`` and deal it into batches, numbered through the buckets in order.
 
-    Only a bucket's last batch can be short, and ``drop_last`` leaves that batch out. ``by`` names
-    a few sets, such as the splits, that are numbered apart and may differ in ``batch_size``.
+    Only a bucket's last batch can be short, and ``drop_last`` leaves that batch out.
     """
-    cell = [*by, "bucket"]
-    sizes = sorted(examples.groupBy(*cell).agg(F.count("*"), F.max(F.lit(batch_size))).collect())
-    first_ids, batch_counts = [], []
-    for _, cells in groupby(sizes, key=lambda row: row[: len(by)]):
-        next_id = 0
-        for *_, rows, size in cells:
-            first_ids.append(next_id)
-            batch_counts.append(rows // size if drop_last else -(-rows // size))
-            next_id += batch_counts[-1]
-
-    key_type = examples.select(sort_key(cell)).schema[0].dataType
-    cells = array_literal([dict(zip(key_type.names, row)) for row in sizes], key_type.simpleString())
-    cell_no = F.array_position(cells, sort_key(cell)).cast("int") - 1
+    sizes = _bucket_sizes(bucketed)
     order = [seeded_hash(seed, "batch", id_column), id_column]
-    dealt = batch_in_order(examples, order, batch_size, cell, sum(row[-2] for row in sizes))
-    if drop_last:
-        dealt = dealt.where(F.col("batch_id") < F.get(array_literal(batch_counts, "bigint"), cell_no))
-    return dealt.withColumn("batch_id", F.col("batch_id") + F.get(array_literal(first_ids, "bigint"), cell_no))
+    dealt = batch_in_order(bucketed, order, batch_size, ["bucket"], sum(sizes))
+
+    def for_own_bucket(numbers: Iterable[int]) -> Column:
+        return F.get(array_literal(numbers, "bigint"), F.col("bucket"))
+
+    batch_counts = [rows // batch_size if drop_last else math.ceil(rows / batch_size) for rows in sizes]
+    kept = dealt.where(F.col("batch_id") < for_own_bucket(batch_counts))
+    return kept.withColumn("batch_id", F.col("batch_id") + for_own_bucket(accumulate(batch_counts, initial=0)))
 
 
 def count_batches(bucketed: DataFrame, batch_sizes: Sequence[int], num_buckets: int = NUM_BUCKETS) -> DataFrame:
     """Per batch size and bucket: all batches, the full ones, and the examples left over."""
-    found = dict(bucketed.groupBy("bucket").count().collect())
     report = [
-        (size, bucket, rows, -(-rows // size), *divmod(rows, size))
+        (size, bucket, rows, math.ceil(rows / size), rows // size, rows % size)
+        for bucket, rows in enumerate(_bucket_sizes(bucketed, num_buckets))
         for size in batch_sizes
-        for bucket, rows in ((bucket, found.get(bucket, 0)) for bucket in range(num_buckets))
     ]
     schema = (
         "batch_size int, bucket int, example_count bigint, batch_count bigint,"
@@ -106,6 +92,11 @@ def count_batches(bucketed: DataFrame, batch_sizes: Sequence[int], num_buckets:
     return small_table(bucketed.sparkSession, report, schema)
 
 
+def _bucket_sizes(bucketed: DataFrame, at_least: int = 0) -> list[int]:
+    found = dict(bucketed.groupBy("bucket").count().collect())
+    return [found.get(bucket, 0) for bucket in range(max(at_least, max(found, default=-1) + 1))]
+
+
 def with_padded_length(batched: DataFrame, batch: Sequence[str] = ("batch_id",)) -> DataFrame:
     """Bring each batch together, in order, and add its greatest length as ``padded_length``."""
     whole_batch = (

@@ -62,25 +62,29 @@ def split_in_order(
     at_cut = keys_at(frame, order, [cut for cut in cuts if cut < rows], rows)
 
     key = sort_key(order)
-    key_type = frame.select(key).schema[0].dataType
-    cut_keys = {
-        cut: sort_key([F.lit(value) for value in found.values]).cast(key_type.simpleString())
-        for cut, found in at_cut.items()
-    }
-    labelled = frame.withColumn(
-        "split", _split_name(*[key < cut_keys[cut] if cut < rows else F.lit(True) for cut in cuts])
-    )
+    key_type = frame.select(key).dtypes[0][1]
+
+    def key_at(cut: int) -> Column:
+        return sort_key([F.lit(value) for value in at_cut[cut].values]).cast(key_type)
+
+    is_before = [key < key_at(cut) if cut < rows else F.lit(True) for cut in cuts]
+    labelled = frame.withColumn("split", _split_name(*is_before))
 
-    # A cut may fall among rows with the same key, such as copies. Those are numbered to part them.
-    parted = {found.rows_before: cut_keys[cut] for cut, found in at_cut.items() if found.rows_before < cut}
-    for rows_before, tied_key in parted.items():
-        tied = materialize(frame.where(key == tied_key).withColumn("_copy", F.monotonically_increasing_id()))
-        name = _split_name(*[F.col("_place") + rows_before < cut for cut in cuts])
-        tied = with_position(tied, ["_copy"], name="_place").withColumn("split", name)
-        labelled = labelled.where(key != tied_key).unionByName(tied.drop("_copy", "_place"))
+    # A cut may fall among rows with the same key, such as copies, which no comparison can part.
+    straddled = {found.rows_before: key_at(cut) for cut, found in at_cut.items() if found.rows_before < cut}
+    for rows_before, tied_key in straddled.items():
+        tied = _split_ties(frame.where(key == tied_key), [cut - rows_before for cut in cuts])
+        labelled = labelled.where(key != tied_key).unionByName(tied)
     return labelled
 
 
+def _split_ties(tied: DataFrame, cuts: Sequence[int]) -> DataFrame:
+    """Split rows that have no order among them, by ids that are generated and then stored."""
+    stored = materialize(tied.withColumn("_copy", F.monotonically_increasing_id()))
+    numbered = with_position(stored, ["_copy"], name="_place")
+    return numbered.withColumn("split", _split_name(*[F.col("_place") < cut for cut in cuts])).drop("_copy", "_place")
+
+
 def _split_name(in_train: Column, in_train_or_val: Column) -> Column:
     return F.when(in_train, TRAIN).when(in_train_or_val, VAL).otherwise(TEST)
 

@@ -4,6 +4,7 @@ A batch of sequences is one matrix of all their steps, back to back, plus each s
 Nothing is padded, so the work is proportional to the real steps.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -111,7 +112,7 @@ def map_slices(
     return frame.mapInArrow(run, schema)
 
 
-def partial(slot: int, numbers: np.ndarray) -> pa.RecordBatch:
+def partial_sum(slot: int, numbers: np.ndarray) -> pa.RecordBatch:
     """One task's contribution to ``sum_partials``."""
     return pa.record_batch({"slot": [slot], "numbers": [numbers.astype(np.float64).tobytes()]})
 
@@ -128,10 +129,10 @@ def sum_partials(partials: DataFrame, slots: int) -> np.ndarray:
         return sum(np.frombuffer(array.as_buffer()) for array in arrays)
 
     def add_group(key: tuple, table: pa.Table) -> pa.Table:
-        return pa.table(partial(key[0].as_py(), add(table)))
+        return pa.table(partial_sum(key[0].as_py(), add(table)))
 
     while slots > SUM_FAN_IN:
-        slots = -(-slots // SUM_FAN_IN)
+        slots = math.ceil(slots / SUM_FAN_IN)
         groups = partials.withColumn("group", F.expr(f"slot div {SUM_FAN_IN}"))
         partials = groups.repartition(slots, "group").groupBy("group").applyInArrow(add_group, PARTIAL_SCHEMA)
     return add(partials.toArrow())

@@ -9,7 +9,9 @@ from duecast.functions.missing import is_labelled
 from duecast.jobs.training import client_search_features
 from duecast.models import logistic, search
 from duecast.models.features import application_subjects, client_subjects
-from duecast.models.risk_model import RiskModel, fit_on_assembled, fit_on_examples, fit_risk_model, score_assembled
+from duecast.models.fitting import fit_on_assembled, fit_on_examples, fit_on_subjects
+from duecast.models.model_folder import ModelFolder
+from duecast.models.risk_model import RiskModel, score_assembled
 from duecast.models.settings import Config, ModelSettings, TrainingSettings
 from duecast.models.training import metric_history
 from duecast.operators import splits
@@ -19,7 +21,6 @@ from duecast.operators.embedding import StepReader
 from duecast.operators.joins import Lookup
 from duecast.operators.metrics import evaluate_probabilities
 from duecast.runtime import materialize, small_table, work_folder
-from duecast.sources.files import read_parquet
 from duecast.sources.outputs import publish
 from duecast.sources.tables import read_table
 
@@ -71,11 +72,11 @@ def fit_entity_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     config, folder = Config.preset("application"), work_folder(spark, "entity-vectors")
     subjects = _split_applications(spark, data_dir, config.model)
     word_vectors = read_table(spark, data_dir, "word_vectors")
-    fit_risk_model(subjects, word_vectors, config, folder)
-    model, fitted = RiskModel.from_folder(folder, word_vectors), read_parquet(spark, f"{folder}/codes")
+    fit_on_subjects(subjects, word_vectors, config, folder)
+    model = RiskModel.from_folder(folder, word_vectors)
     codes = (
         category_rows(subjects, model.settings.categories)
-        .unionByName(fitted, allowMissingColumns=True)
+        .unionByName(ModelFolder(spark, folder).table("codes"), allowMissingColumns=True)
         .groupBy("column_name", "category")
         .agg(*[F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("code", "train_rows")])
     )
@@ -167,7 +168,7 @@ def _fit_and_score(subjects: DataFrame, word_vectors: DataFrame, config: Config,
     Training rows of one class teach nothing but their default rate, so then that is the score.
     """
     try:
-        fit_risk_model(subjects, word_vectors, config, folder)
+        fit_on_subjects(subjects, word_vectors, config, folder)
     except MissingClassError as lack:
         log.warning("No model was trained. %s", lack)
         smoothed_rate = (lack.positives + 1) / (lack.positives + lack.negatives + 2)

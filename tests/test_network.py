@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from duecast.models.network import Architecture, CategoryShape, Inputs, Network
-from duecast.operators.tensors import PARTIAL_SCHEMA, partial, sum_partials
+from duecast.operators.tensors import PARTIAL_SCHEMA, partial_sum, sum_partials
 
 LENGTHS = np.array([3, 1, 5, 3])
 
@@ -63,5 +63,5 @@ def test_a_network_too_large_to_share_is_refused():
 
 
 def test_many_partial_results_are_added_in_a_tree(spark):
-    rows = [partial(slot, np.array([slot, 0.5])).to_pylist()[0] for slot in range(300)]
+    rows = [partial_sum(slot, np.array([slot, 0.5])).to_pylist()[0] for slot in range(300)]
     assert sum_partials(spark.createDataFrame(rows, PARTIAL_SCHEMA), 300).tolist() == [sum(range(300)), 150]

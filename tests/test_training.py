@@ -11,7 +11,8 @@ from duecast.functions.missing import is_labelled
 from duecast.models import logistic, search
 from duecast.models.checkpoints import read_network
 from duecast.models.features import client_subjects
-from duecast.models.risk_model import RiskModel, fit_on_examples, fit_risk_model
+from duecast.models.fitting import fit_on_examples, fit_on_subjects
+from duecast.models.risk_model import RiskModel
 from duecast.models.settings import Config, ModelSettings, TrainingSettings, preset_names
 from duecast.operators.embedding import StepReader
 from duecast.operators.splits import split_in_order, split_temporal
@@ -102,11 +103,11 @@ def test_a_model_depends_on_neither_test_rows_nor_the_layout(spark, awkward_dir,
 
     scores = []
     for name, subjects in (("first", clients), ("second", altered)):
-        fit_risk_model(subjects, vectors, Config(settings, QUICK), str(tmp_path / name))
+        fit_on_subjects(subjects, vectors, Config(settings, QUICK), str(tmp_path / name))
         model = RiskModel.from_folder(str(tmp_path / name), vectors)
         scores.append(tuples(model.score(clients), "id", "score"))
     assert scores[0] == scores[1]
-    assert len(model.network.layers["vectors:channel"][0]) == 3
+    assert len(model.network.category_table("channel")) == 3
 
 
 class TestCheckpoints:
