@@ -95,6 +95,7 @@ def parse_exports(
 ) -> DataFrame:
     """Type every record by ``schema``: ``file_name``, ``status``, the columns and ``raw_line``.
 
+    ``header_names`` gives a column's name in headers, where it has another one there.
     A column that a file lacks is null. A record is rejected if its quoting is broken, it has more
     fields than the header or repeats the header, a value does not parse, or a ``required`` value is
     missing. Rejected records keep the line as written and no values.
@@ -102,8 +103,10 @@ def parse_exports(
     fields = list(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def text_of(name: str) -> Column:
-        position = F.array_position("names", header_names.get(name, name)).cast("int")
-        return F.get("fields", position - 1)
+        position = F.array_position("names", name)
+        if name in header_names:
+            position = F.coalesce(F.nullifzero(F.array_position("names", header_names[name])), position)
+        return F.get("fields", position.cast("int") - 1)
 
     slots = {f"_text{number}": field for number, field in enumerate(fields)}
     records, repeated_headers = _below_header(lines, _headers(lines))

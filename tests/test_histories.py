@@ -10,7 +10,7 @@ from duecast.operators.histories import fold_histories, newest_rows
 from duecast.operators.prior_history import with_prior_transactions
 from duecast.operators.transactions import keep_active_clients, normalize
 from duecast.sources.tables import read_table
-from tests.support import assert_same_rows, physical_plan, tuples
+from tests.support import assert_same_rows, largest_partition_share, physical_plan, tuples
 
 SCHEMA = "txn_id long, client_id long, txn_date timestamp_ntz, target double"
 
@@ -51,8 +51,10 @@ def test_normalizing_and_filtering_twice_changes_nothing(spark, awkward_dir):
     assert_same_rows(keep_active_clients(normalize(once)), once)
 
 
-@pytest.mark.parametrize(("max_length", "page_rows"), [(1, 0), (4, 10), (7, 10_000)])
-def test_prior_transactions_match_a_loop_however_they_are_paged(spark, max_length, page_rows):
+@pytest.mark.parametrize(("max_length", "page_rows", "broadcast"), [(1, 0, False), (4, 10, True), (7, 10_000, True)])
+def test_prior_transactions_match_a_loop_however_they_are_paged(spark, request, max_length, page_rows, broadcast):
+    if not broadcast:
+        request.getfixturevalue("no_broadcasts")
     chance = random.Random(3)
     clients = [1] * 12 + [2] * 3 + list(range(3, 12)) + [None]
 
@@ -76,6 +78,21 @@ def test_prior_transactions_match_a_loop_however_they_are_paged(spark, max_lengt
     assert tuples(result, "application_id", "transactions.txn_id") == expected
 
 
+@pytest.mark.parametrize("days_with_applications", [1, 3000])
+def test_a_client_with_all_rows_and_applications_is_shared_among_tasks(spark, days_with_applications):
+    on_day = "TIMESTAMP_NTZ '2000-01-01' + make_dt_interval(int({}))".format
+    transactions = spark.range(3000).selectExpr("id AS txn_id", "1L AS client_id", f"{on_day('id')} AS txn_date")
+    applications = spark.range(3000).selectExpr(
+        "id AS application_id", "1L AS client_id", f"{on_day(f'3000 - id % {days_with_applications}')} AS applied_at"
+    )
+    result = with_prior_transactions(applications, transactions, max_length=20)
+    assert largest_partition_share(result) < 0.35
+    ends = [3000 - application % days_with_applications for application in range(3000)]
+    assert [ids for _, ids in tuples(result, "application_id", "transactions.txn_id")] == [
+        list(range(max(end - 20, 0), end)) for end in ends
+    ]
+
+
 def test_the_job_takes_other_column_names_and_no_optional_columns(spark, tmp_path, caplog):
     source = tmp_path / "ledger.csv"
     source.write_text("account,date,sum,target\nA,2024-01-02,2,1\nA,2024-01-01,NaN,0\nB,2024-01-01,5,0\n")
