@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from duecast.jobs import batches, histories, ingest, metric_history, prediction, training
+from duecast.jobs import batches, histories, ingest, metric_history, prediction, training, words
 from duecast.models.search import SEARCH_TYPES
 from duecast.models.settings import preset_names
 from duecast.operators.splits import Ratios
@@ -22,6 +22,7 @@ _PATHS = {
     "output": "the folder to write to",
 }
 _MODEL_INPUTS = ("model", "word-vectors", "data")
+_APPLICATION_INPUTS = ("applications", "word-vectors", "data")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -52,6 +53,9 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--column-names", type=_name_pairs, help="such as client_id=account,txn_date=day")
     add_history_limits(options)
 
+    options = command("learn-words", words.learn_words, "data", "output")
+    options.add_argument("--width", type=int, help="how many values a word vector has")
+
     options = command("batches", batches.write_batches, "data", "word-vectors", "output")
     options.add_argument("--ratios", type=_ratios, help="train, validation and test shares, such as 0.6,0.2,0.2")
     options.add_argument("--train-batch-size", type=int)
@@ -61,6 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     for options in (
         command("train", training.train, "train-data", "val-data", "word-vectors", "output", show=True),
+        command("train-on-applications", training.train_on_applications, *_APPLICATION_INPUTS, "output", show=True),
         command("train-on-batches", training.train_on_batches, "batches", "output", show=True),
     ):
         options.add_argument("--config", required=True, help=f"a settings file, or one of {preset_names()}")

@@ -68,9 +68,8 @@ def predict_applications(
     """Write every loan application's default probability, from only the transactions before it."""
     scorer = load_model(spark, model, word_vectors, config)
     settings = scorer.settings
-    applied_at = F.col("applied_at").cast("timestamp_ntz")
     requests = read_data(spark, applications).select(
-        "application_id", "client_id", applied_at, *settings.categories, *settings.numbers
+        "application_id", "client_id", "applied_at", *settings.categories, *settings.numbers
     )
     subjects = application_subjects(requests, _transactions(spark, data), settings)
     predictions = scorer.score(subjects, ("seq_length",), batch_size).selectExpr(

@@ -1,4 +1,4 @@
-"""Training a model, or searching for its settings, on a training and a validation table."""
+"""Training a model, or searching for its settings."""
 
 from dataclasses import replace
 
@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from duecast.functions.missing import is_labelled
 from duecast.models import search
-from duecast.models.features import client_subjects, fit_history_vocabulary
+from duecast.models.features import application_subjects, client_subjects, fit_history_vocabulary
 from duecast.models.fitting import fit_on_assembled, fit_on_subjects
 from duecast.models.settings import Config, ModelSettings, preset_names
 from duecast.models.training import metric_history
-from duecast.operators.splits import SEED, TRAIN, VAL, only
+from duecast.operators.splits import SEED, TRAIN, VAL, only, split_temporal
 from duecast.operators.transactions import standardize_columns
 from duecast.runtime import materialize
 from duecast.sources.files import read_data, read_parquet
@@ -31,6 +31,24 @@ def train(
     return metric_history(spark, fit_on_subjects(subjects, read_parquet(spark, word_vectors), chosen, output))
 
 
+def train_on_applications(
+    spark: SparkSession, config: str, applications: str, data: str, word_vectors: str, output: str
+) -> DataFrame:
+    """Train a model on the earlier loan applications and return its metrics per epoch."""
+    chosen = _config(spark, config)
+    transactions = standardize_columns(read_data(spark, data), required=("client_id", "txn_date"))
+    subjects = split_applications(read_data(spark, applications), transactions, chosen.model)
+    return metric_history(spark, fit_on_subjects(subjects, read_parquet(spark, word_vectors), chosen, output))
+
+
+def split_applications(applications: DataFrame, transactions: DataFrame, settings: ModelSettings) -> DataFrame:
+    """All applications as subjects: the labelled ones split by time, the others 'unlabelled'."""
+    has_label = is_labelled().eqNullSafe(True)
+    dealt = split_temporal(applications.where(has_label), "applied_at", "application_id")
+    others = applications.where(~has_label).withColumn("split", F.lit("unlabelled"))
+    return materialize(application_subjects(dealt.unionByName(others), transactions, settings))
+
+
 def train_on_batches(spark: SparkSession, config: str, batches: str, output: str) -> DataFrame:
     """Train a client model on stored batches, with their weights, and return its metrics per epoch."""
     chosen = _config(spark, config)

@@ -46,7 +46,8 @@ def client_subjects(
 def application_subjects(applications: DataFrame, transactions: DataFrame, settings: ModelSettings) -> DataFrame:
     """All applications, each with only the transactions that came before it."""
     fields = ["description", *settings.step_categories]
-    histories = with_prior_transactions(applications, transactions, fields, settings.max_length)
+    typed = applications.withColumn("applied_at", F.col("applied_at").cast("timestamp_ntz"))
+    histories = with_prior_transactions(typed, transactions, fields, settings.max_length)
     return histories.withColumn("seq_length", length("transactions")).withColumnsRenamed(
         {"application_id": "id", "applied_at": "scoring_date"}
     )

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
@@ -20,10 +20,6 @@ MAX_HOT_KEYS = 256
 MIN_HOT_KEY_HITS = 20
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that would overfill a shuffle partition, and over how many to spread each."""
@@ -37,12 +33,14 @@ class HotKeys:
         rows = frame.count()
         probes = min(rows, HOT_KEY_PROBES)
         partitions = shuffle_partitions(frame.sparkSession)
+        # Hot is more than half of what a partition should get, on enough probes not to be chance.
+        least_hits = max(probes / min(2 * partitions, MAX_HOT_KEYS), MIN_HOT_KEY_HITS)
         frequent = (
             frame.select(F.xxhash64(*keys).alias("hash"))
             .sample(probes / max(rows, 1), seed=0)
             .groupBy("hash")
             .count()
-            .where(F.col("count") > max(probes / min(2 * partitions, MAX_HOT_KEYS), MIN_HOT_KEY_HITS))
+            .where(F.col("count") > least_hits)
         )
         spread = {key: 1 + 4 * partitions * hits // probes for key, hits in frequent.collect()}
         return cls(tuple(keys), spread)
@@ -81,27 +79,24 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key, together with its measured size."""
+    """A table with one row per key, together with the measured fact whether it may be broadcast."""
 
     table: DataFrame
     rows: int
-    size_bytes: int
+    is_small: bool
 
     @classmethod
     def measure(cls, table: DataFrame) -> "Lookup":
         """For a table that is already stored."""
-        size = F.coalesce(F.sum(_row_bytes(table)), F.lit(0))
-        return cls(table, *table.agg(F.count("*"), size).collect()[0])
+        rows, size_bytes = table.agg(F.count("*"), F.sum(_row_bytes(table))).collect()[0]
+        limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        return cls(table, rows, (size_bytes or 0) <= limit)
 
     @classmethod
     def build(cls, table: DataFrame) -> "Lookup":
         """For a derived table, which is stored first so that it is computed only once."""
         return cls.measure(materialize(table))
 
-    @property
-    def is_small(self) -> bool:
-        return self.size_bytes <= broadcast_limit(self.table.sparkSession)
-
     def part(self, table: DataFrame) -> "Lookup":
         """A lookup for some of this table's rows and columns, which the same size bounds."""
         return replace(self, table=table)

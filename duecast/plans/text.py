@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.functions.text import clean_text
+from duecast.jobs.words import learn_words
 from duecast.operators import tfidf
 from duecast.operators.categories import with_category_vectors
 from duecast.operators.embedding import TextEmbedder, coverage_by_month
 from duecast.operators.histories import fold_histories
 from duecast.operators.transactions import UNKNOWN_FLAG
-from duecast.operators.word_vectors import learn_word_vectors
 from duecast.runtime import materialize, work_folder
 from duecast.sources.outputs import publish
-from duecast.sources.tables import read_table
+from duecast.sources.tables import read_table, table_path
 
 
 def clean_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +78,7 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word vectors learned from all descriptions, also saved as a table of token and vector."""
-    learned = materialize(learn_word_vectors(read_table(spark, data_dir, "bank_txns")))
-    publish(learned.select("token", "vector"), work_folder(spark, "word-vectors"))
-    return learned
+    return learn_words(spark, table_path(data_dir, "bank_txns"), work_folder(spark, "word-vectors"))
 
 
 def _embedder(spark: SparkSession, data_dir: str) -> TextEmbedder:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.functions.missing import is_labelled
-from duecast.jobs.training import client_search_features
+from duecast.jobs.training import client_search_features, split_applications
 from duecast.models import logistic, search
-from duecast.models.features import application_subjects, client_subjects
+from duecast.models.features import client_subjects
 from duecast.models.fitting import fit_on_assembled, fit_on_examples, fit_on_subjects
 from duecast.models.model_folder import ModelFolder
 from duecast.models.risk_model import RiskModel, score_assembled
@@ -39,7 +39,7 @@ def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_recurrent_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same with the full network: a two-way recurrent encoder with category vectors."""
+    """Train a two-way recurrent encoder with category vectors and dense layers, and score all clients."""
     return _train_on_clients(spark, data_dir, Config.preset("recurrent"))
 
 
@@ -149,10 +149,8 @@ def _split_clients(spark: SparkSession, data_dir: str, settings: ModelSettings,
 
 
 def _split_applications(spark: SparkSession, data_dir: str, settings: ModelSettings) -> DataFrame:
-    applications, has_label = read_table(spark, data_dir, "loan_applications"), is_labelled().eqNullSafe(True)
-    dealt = splits.split_temporal(applications.where(has_label), "applied_at", "application_id")
-    dealt = dealt.unionByName(applications.where(~has_label).withColumn("split", F.lit("unlabelled")))
-    return materialize(application_subjects(dealt, read_table(spark, data_dir, "bank_txns"), settings))
+    applications = read_table(spark, data_dir, "loan_applications")
+    return split_applications(applications, read_table(spark, data_dir, "bank_txns"), settings)
 
 
 def _train_on_clients(spark: SparkSession, data_dir: str, config: Config) -> DataFrame:

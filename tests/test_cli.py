@@ -53,6 +53,17 @@ def test_a_model_trained_on_stored_batches_scores_raw_transactions_alike(spark,
     assert from_batches == pytest.approx({client: from_transactions[client] for client in from_batches}, abs=1e-6)
 
 
+def test_an_application_model_can_start_from_nothing_but_the_two_tables(spark, small_dir, tmp_path):
+    tables = {"data": table_path(small_dir, "bank_txns"), "applications": table_path(small_dir, "loan_applications")}
+    config, words, model, scores = (str(tmp_path / name) for name in ("tiny.toml", "words", "model", "scores"))
+    Path(config).write_text(TINY_MODEL.replace("[model]", '[model]\ncategories = ["product"]'))
+    run("learn-words", data=tables["data"], width=8, output=words)
+    run("train-on-applications", config=config, word_vectors=words, output=model, **tables)
+    run("predict-applications", model=model, word_vectors=words, output=scores, **tables)
+    scored = read_data(spark, scores).where("default_probability BETWEEN 0 AND 1")
+    assert scored.count() == read_table(spark, small_dir, "loan_applications").count()
+
+
 def test_a_search_saves_its_best_model(spark, small_dir, tmp_path):
     data = halves(read_table(spark, small_dir, "prepared_examples"), "example_id", tmp_path)
     run("search", search_type="random", trials=2, output=tmp_path / "search", **data)
