@@ -15,6 +15,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from duecast.functions.columns import array_literal
+
 # How exports spell a missing value.
 MISSING_WORDS = ("", "NA", "N/A", "NaN", "null")
 
@@ -48,7 +50,8 @@ def unquote(field: Column) -> Column:
 def field_value(field: Column) -> Column:
     """The text of a field, or null if it spells a missing value."""
     spellings = [*MISSING_WORDS, *(f'"{word}"' for word in MISSING_WORDS)]
-    return F.when(~field.isin(spellings), unquote(field))
+    # Per column, ``isin`` would generate so much code that the JVM stops compiling the stage.
+    return F.when(~F.array_contains(array_literal(spellings, "string"), field), unquote(field))
 
 
 def parse_value(text: Column, data_type: DataType, number_format: str = DECIMAL) -> Column:

@@ -5,9 +5,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Matches the names that ``literal_path`` would change.
-NAMES_LIKE_PATTERNS = r"*[\\\*\?\[\]\{\}]*"
-
 
 def literal_path(path: str) -> str:
     """Escape the characters that Spark and Hadoop would read as a file pattern."""
