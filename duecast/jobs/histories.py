@@ -56,7 +56,7 @@ class HistoryStore:
         self.min_transactions, self.max_length = min_transactions, max_length
         schema = (
             "client_id bigint, rows_seen bigint, active_since string, changed_in string, entries"
-            f" array<struct<time_order bigint, txn_id bigint, txn_date timestamp_ntz, {fields}>>"
+            f" array<struct<undated boolean, txn_date timestamp_ntz, txn_id bigint, {fields}>>"
         )
         self._table = KeyedTable(spark, folder, schema, ["client_id"])
 
@@ -70,7 +70,7 @@ class HistoryStore:
 
     def histories(self, touched_by: str | int | None = None) -> DataFrame:
         """The active clients' current histories, or just those that one load wrote."""
-        state = self._table.read() if touched_by is None else self._table.read_load(touched_by)
+        state = self._table.read() if touched_by is None else self._table.read_loads(touched_by)
         last = F.element_at("entries", -1)
         label = [nan_to_null(last["target"]).alias("target")] if "target" in self.fields else []
         return state.where(F.col("active_since").isNotNull()).select(

@@ -119,9 +119,9 @@ def pad_to_batch(
     """Pad every example to the longest one of its batch. Nothing is cut.
 
     ``plan`` gives each id its ``seq_length``, ``batch_id`` and ``batch_pos``. Planning on such
-    narrow rows means that the sequences themselves are shuffled at most once.
+    narrow rows means that the sequences themselves are shuffled only once.
     """
-    placed = examples.join(with_padded_length(plan).drop("seq_length"), id_column)
+    placed = spread_by(examples, [id_column]).join(with_padded_length(plan).drop("seq_length"), id_column)
     return pad(placed, F.col("padded_length"), width, pad_value)
 
 

@@ -6,11 +6,10 @@ maximum length before it is gathered into a list, so no list and no task grows w
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from duecast.functions.columns import ColumnLike
-from duecast.functions.dates import time_order
 from duecast.functions.missing import nan_to_null
 from duecast.functions.sequences import newest, or_empty
 from duecast.operators.joins import HotKeys
@@ -40,8 +39,8 @@ def newest_rows(
     rows = transactions.dropna(subset=list(keys))
 
     def keep_newest(frame: DataFrame, *partition: str) -> DataFrame:
-        order = Window.partitionBy(*partition).orderBy(F.desc_nulls_first("txn_date"), F.desc("txn_id"))
-        return frame.withColumn("recency", F.row_number().over(order)).where(F.col("recency") <= limit)
+        ranked = frame.withColumn("recency", F.row_number().over(_newest_first(*partition)))
+        return ranked.where(F.col("recency") <= limit)
 
     pushed_down_up_to = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if limit > pushed_down_up_to or estimated_bytes(rows) > single_pass_bytes:
@@ -53,12 +52,13 @@ def newest_rows(
     return keep_newest(rows, *keys)
 
 
+def _newest_first(*partition: str) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(F.desc_nulls_first("txn_date"), F.desc("txn_id"))
+
+
 def numbered_steps(transactions: DataFrame, max_length: int = MAX_LENGTH) -> DataFrame:
     """Histories as flat rows, with ``step_no`` counting from 0 at the oldest row kept."""
-    newest_first = Window.partitionBy("client_id").orderBy(
-        F.desc_nulls_first("txn_date"), F.desc("txn_id")
-    )
-    whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = _newest_first("client_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     step_no = F.max("recency").over(whole) - F.col("recency")
     return newest_rows(transactions, max_length).withColumn("step_no", step_no).drop("recency")
 
@@ -109,7 +109,7 @@ def summarize_load(
     Entries start with their sort key, so two lists merge by being joined and sorted.
     """
     rows = transactions.where(F.col("client_id").isNotNull())
-    entry = F.struct(time_order("txn_date").alias("time_order"), "txn_id", "txn_date", *fields)
+    entry = F.struct(F.isnull("txn_date").alias("undated"), "txn_date", "txn_id", *fields)
     entries = newest_rows(rows, max_length).groupBy("client_id").agg(F.collect_list(entry).alias("entries"))
     counts = rows.groupBy("client_id").agg(F.count("*").alias("rows_seen"))
     return entries.join(counts.hint("merge"), "client_id")

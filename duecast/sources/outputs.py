@@ -24,7 +24,8 @@ CSV_DIALECT = {
 }
 
 _DIGITS = 8
-_VERSIONS = "v" + "[0-9]" * _DIGITS + "*"
+_NUMBER = "v" + "[0-9]" * _DIGITS
+_VERSIONS = f"{_NUMBER}*"
 
 
 @contextmanager
@@ -37,10 +38,12 @@ def new_version(spark: SparkSession, folder: str, label: str = "") -> Iterator[s
     storage.create(f"{path}/{COMPLETE_MARKER}")
 
 
-def complete_versions(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of all complete versions, oldest first."""
-    markers = Storage(spark).find(folder, f"{_VERSIONS}/{COMPLETE_MARKER}")
-    return [marker.removesuffix(f"/{COMPLETE_MARKER}") for marker in markers]
+def complete_versions(spark: SparkSession, folder: str, label: str | None = None) -> Iterator[str]:
+    """The paths of the complete versions, newest first. Each is checked only when it is asked for."""
+    storage = Storage(spark)
+    for path in reversed(storage.find(folder, _VERSIONS if label is None else f"{_NUMBER}-{label}")):
+        if storage.exists(f"{path}/{COMPLETE_MARKER}"):
+            yield path
 
 
 def version_label(path: str) -> str:
@@ -50,9 +53,8 @@ def version_label(path: str) -> str:
 def current_version(spark: SparkSession, path: str) -> str:
     """The newest complete version of an output folder. Any other existing path is itself."""
     storage = Storage(spark)
-    versions = complete_versions(spark, storage.require(path))
-    if versions:
-        return versions[-1]
+    if newest := next(complete_versions(spark, storage.require(path)), None):
+        return newest
     if storage.find(path, f"{_VERSIONS}/*"):
         raise FileNotFoundError(f"No run has completed its output in {path}")
     return path

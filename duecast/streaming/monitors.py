@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from duecast.functions.dates import timestamp, week_start
+from duecast.functions.dates import epoch_micros, week_start
 from duecast.functions.missing import finite, nan_to_null
 from duecast.operators import metrics, run_logs
 from duecast.sources.incremental import AppendTable, KeyedTable
+from duecast.sources.storage import Storage, base_name
 from duecast.streaming import feeds
 
 _GAPS = ("missing_client", "missing_description", "missing_amount", "missing_target")
@@ -21,7 +22,7 @@ class DailyQuality:
     """Keeps ``report``: per transaction day, its rows, repeated rows and missing values.
 
     Repeats are found against the ids of earlier batches. A repeat is an exact copy, ``loaded_at``
-    included, so only ids loaded within the batch's own time span need to be read back.
+    included, so only batches whose load times overlap this one's need to be read back.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -46,16 +47,9 @@ class DailyQuality:
 
     def store_batch(self, flagged: DataFrame, batch_id: int) -> None:
         self._seen.add(flagged.groupBy(flagged.columns).count(), batch_id)
-        arrived = self._seen.read_load(batch_id)
-        first, last = arrived.selectExpr("string(min(loaded_at))", "string(max(loaded_at))").collect()[0]
-        if first is None:
-            return
-        known = (
-            self._seen.read_other_loads(batch_id)
-            .where(F.col("loaded_at").between(timestamp(first), timestamp(last)))
-            .selectExpr("txn_id", "true AS known")
-            .distinct()
-        )
+        arrived = self._seen.read_loads(batch_id)
+        earlier = self._seen.read_loads(*self._overlapping_batches(arrived, batch_id))
+        known = earlier.selectExpr("txn_id", "true AS known").distinct()
         added = arrived.join(known, "txn_id", "left").selectExpr(
             "txn_day",
             "count AS row_count",
@@ -70,6 +64,18 @@ class DailyQuality:
         )
         self.report.add(totals.where("changed"), batch_id)
 
+    def _overlapping_batches(self, arrived: DataFrame, batch_id: int) -> list[int]:
+        """Note the batch's span of load times in a file's name, and compare it with the earlier ones."""
+        loaded = epoch_micros("loaded_at")
+        first, last = arrived.agg(F.min(loaded), F.max(loaded)).collect()[0]
+        if first is None:
+            return []
+        storage, folder = Storage(arrived.sparkSession), f"{self._output}/spans"
+        spans = [tuple(map(int, base_name(path).split("_"))) for path in storage.find(folder, "[0-9]*")]
+        if (batch_id, first, last) not in spans:
+            storage.create(f"{folder}/{batch_id}_{first}_{last}")
+        return [other for other, start, end in spans if other < batch_id and start <= last and first <= end]
+
 
 class ScoreMonitor:
     """Keeps ``report``: per model and week, the number and distribution of its scores."""
@@ -113,5 +119,5 @@ class StopWatcher:
         if not self._runs.has_load(batch_id):
             earlier = self._runs.read(only=entries)
             self._runs.add(run_logs.advance_runs(entries, earlier, self._patience), batch_id)
-        stopped = self._runs.read_load(batch_id).where(F.col("stop_entry_id").isNotNull())
+        stopped = self._runs.read_loads(batch_id).where(F.col("stop_entry_id").isNotNull())
         self.signals.add(stopped.withColumnRenamed("best", "best_gini"), batch_id)

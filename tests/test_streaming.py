@@ -83,7 +83,7 @@ def test_only_clients_with_new_rows_are_scored_again(spark, deliver, awkward_dir
     histories = client_histories(awkward_dir)
     current = dict(tuples(job.predictions.read(), "client_id", "default_probability"))
     assert current == pytest.approx(SavedModel(awkward_dir).client_probabilities(histories), abs=1e-12)
-    rescored = {client for client, in tuples(job.predictions.read_load(2), "client_id")}
+    rescored = {client for client, in tuples(job.predictions.read_loads(2), "client_id")}
     assert rescored == {row["client_id"] for row in unordered_ledger[2]} & set(histories) != set(histories)
 
 
