@@ -14,7 +14,7 @@ from duecast.functions.columns import as_column
 from duecast.runtime import materialize
 from duecast.sources import exports
 from duecast.sources.outputs import CSV_DIALECT, current_version
-from duecast.sources.storage import Storage, literal_path
+from duecast.sources.storage import Storage, base_name, literal_path
 
 log = logging.getLogger(__name__)
 
@@ -23,9 +23,17 @@ PARQUET_SUFFIXES = (".parquet", ".pq")
 
 
 def find_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths in ``folder`` that match ``pattern``; a missing folder or no match is an error."""
+    """The paths in ``folder`` that match ``pattern``; a missing folder or no match is an error.
+
+    Spark does not read files whose names start with '_' or '.', so those are left out with a warning.
+    """
     storage = Storage(spark)
-    paths = storage.find(storage.require(folder), pattern)
+    paths = []
+    for path in storage.find(storage.require(folder), pattern):
+        if base_name(path).startswith(("_", ".")):
+            log.warning("Skipping the hidden file %s", path)
+        else:
+            paths.append(path)
     if not paths:
         raise FileNotFoundError(f"Nothing in {folder} matches {pattern!r}")
     return paths

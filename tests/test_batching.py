@@ -1,7 +1,11 @@
 import math
 from collections import defaultdict
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from duecast.jobs.batches import write_batches
@@ -9,6 +13,7 @@ from duecast.operators import batching
 from duecast.operators.splits import Ratios
 from duecast.plans import examples, examples_sql, text_sql
 from duecast.sources.files import read_parquet
+from duecast.sources.outputs import current_version
 from duecast.sources.tables import table_path
 from tests.plain_python import client_histories, client_splits, exact_edges, read_rows
 from tests.support import sql_rows, tuples
@@ -121,6 +126,14 @@ def test_stored_batches_hold_padded_text_vectors_once_after_a_rerun(spark, awkwa
 
     assert sorted(row.client_id for row in stored) == sorted(client_splits(client_histories(awkward_dir)))
     assert_dealt_by_bucket([row for row in stored if row.split == "val"], 3)
+    runs = [
+        (file.parent.name, batch, [row["batch_pos"] for row in rows])
+        for file in Path(current_version(spark, str(tmp_path)).removeprefix("file:")).glob("*/*.parquet")
+        for batch, rows in groupby(pq.ParquetFile(file).read().to_pylist(), itemgetter("batch_id"))
+    ]
+    assert len(runs) == len({(row.split, row.batch_id) for row in stored})
+    assert all(places == list(range(len(places))) for _, _, places in runs)
+
     vectors = {row["client_id"]: row["steps"] for row in sql_rows(text_sql.EMBED_SEQUENCES, awkward_dir)}
     for row in stored:
         gap = row.padded_length - row.seq_length

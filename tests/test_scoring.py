@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duecast.jobs import prediction
+from duecast.models.features import client_subjects
 from duecast.models.risk_model import RiskModel
 from duecast.models.scoring import predict_with
 from duecast.models.settings import ModelSettings
@@ -73,6 +74,15 @@ def test_importances_add_up_to_the_logit(spark, small_dir):
         assert all(share == 0 for share, one in zip(row.txn_importance, history, strict=True) if not one["description"])
 
 
+def test_more_path_points_leave_less_unexplained(spark, awkward_dir):
+    model = RiskModel.from_layers(*[read_table(spark, awkward_dir, name) for name in ("model_layers", "word_vectors")])
+    clients = client_subjects(read_table(spark, awkward_dir, "bank_txns"), model.settings)
+    coarse, fine = (
+        model.explain(clients, path_points=points).agg(F.max(F.abs("unexplained"))).first()[0] for points in (2, 32)
+    )
+    assert fine < min(coarse / 4, 0.05)
+
+
 def test_csv_goes_in_and_out_with_any_batch_size(spark, small_dir, tmp_path, caplog):
     source, output = tmp_path / "ledger.csv", tmp_path / "predictions.csv"
     with source.open("w", newline="") as file:

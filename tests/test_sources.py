@@ -95,12 +95,14 @@ class TestMixedFolder:
         (tmp_path / "one.csv").write_text("a,b\n1,2\n")
         (tmp_path / "two.csv").write_text("b,a\n3.5,4\n1,2,3\n")
         (tmp_path / "skipped.txt").write_text("a\n9\n")
+        (tmp_path / "_uploading.csv").write_text("a\n9\n")
         pq.write_table(pa.table({"a": [5], "c": [""]}), tmp_path / "three.parquet")
         pq.write_table(pa.table({"d": [True], "a": [6]}), tmp_path / "four.pq")
         return str(tmp_path)
 
-    def test_columns_align_by_name(self, spark, folder):
+    def test_columns_align_by_name(self, spark, folder, caplog):
         load = files.load_folder(spark, folder)
+        assert "_uploading.csv" in caplog.text
         assert (load.files_read, load.rows_loaded, load.lines_left_out) == (4, 4, 1)
         assert tuples(load.rows, "a", "b", "c", "d", "source_format") == [
             (1, 2.0, None, None, "csv"),

@@ -48,6 +48,21 @@ def test_client_models_rank_held_out_clients(spark, bank_dir, query):
     assert_ranks_well(*zip(*[(row.default_probability, row.target) for row in scored if row.split == "test"]))
 
 
+def test_a_recurrent_model_learns_what_only_the_order_reveals(spark, tmp_path):
+    def history(client: int) -> list[tuple]:
+        words = ["loan", "salary"] if client % 2 else ["salary", "loan"]
+        return [(text,) for text in [None] * (client % 3) + words + ["unknown"] * (client % 5)]
+
+    rows = [(client, history(client), None, float(client % 2)) for client in range(300)] + [(-1, [], None, 0.0)]
+    schema = "id long, transactions array<struct<description:string>>, scoring_date timestamp_ntz, target double"
+    subjects = split_in_order(spark.createDataFrame(rows, schema), ["id"])
+    vectors = spark.createDataFrame([("loan", [1.0, 0.0]), ("salary", [0.0, 1.0])], "token string, vector array<float>")
+    settings = replace(QUICK, epochs=6, learning_rate=0.03, dropout=0.0, stopping_metric="accuracy")
+    fit_on_subjects(subjects, vectors, Config(ModelSettings(hidden_size=8, dense_sizes=(8,)), settings), str(tmp_path))
+    tested = RiskModel.from_folder(str(tmp_path), vectors).score(subjects.where("split = 'test'"), ("target",))
+    assert [(row.score >= 0.5) == row.target for row in tested.collect()] == [True] * 61
+
+
 def test_a_network_learns_from_prepared_examples(spark, bank_dir):
     scored = training.train_on_prepared_examples(spark, bank_dir).collect()
     assert len(scored) == sum(row["target"] is not None for row in read_rows(bank_dir, "prepared_examples"))
