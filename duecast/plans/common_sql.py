@@ -13,7 +13,8 @@ def finite(value: str) -> str:
 
 
 def days_between(earlier: str, later: str) -> str:
-    return f"floor((epoch_us({later}) - epoch_us({earlier})) / 86400e6)::BIGINT"
+    elapsed, day = f"(epoch_us({later}) - epoch_us({earlier}))", 86_400_000_000
+    return f"({elapsed} // {day} - ({elapsed} % {day} < 0)::BIGINT)"
 
 
 def words(text: str) -> str:
