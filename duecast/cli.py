@@ -6,10 +6,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from duecast.jobs import batches, histories, ingest, metric_history, prediction, training, words
+from duecast.jobs import batches, histories, ingest, metric_history, prediction, profile, training, words
 from duecast.models.search import SEARCH_TYPES
 from duecast.models.settings import preset_names
 from duecast.operators.splits import Ratios
+from duecast.streaming.watch import WATCH_KINDS, watch
 
 _PATHS = {
     "data": "transactions, as CSV or Parquet",
@@ -49,10 +50,16 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--pattern", help="which of its files to read")
     options.add_argument("--row-limit", type=int, help="keep only this many records, for a trial run")
 
+    options = command("profile", profile.profile_table, show=True)
+    options.add_argument("--data", required=True, help="any table, as CSV or Parquet")
+
     options = command("histories", histories.prepare_histories, "data", "output")
     options.add_argument("--column-names", type=_name_pairs, help="such as client_id=account,txn_date=day")
     add_history_limits(options)
 
+    options = command("refresh", histories.refresh_histories, "data", "output", show=True)
+    options.add_argument("--load-id", required=True, help="names this load; a load is merged only once")
+
     options = command("learn-words", words.learn_words, "data", "output")
     options.add_argument("--width", type=int, help="how many values a word vector has")
 
@@ -88,6 +95,13 @@ def build_parser() -> argparse.ArgumentParser:
     options = command("export-metrics", metric_history.export_history, "output")
     options.add_argument("--data", required=True, help="the metric log, as CSV or Parquet")
     options.add_argument("--stage", help="keep only this stage")
+
+    options = command("watch", watch, "output")
+    options.add_argument("--kind", required=True, choices=WATCH_KINDS)
+    options.add_argument("--folder", required=True, help="where the files arrive")
+    options.add_argument("--every", help="such as '5 minutes'; without it, stop when up to date")
+    for path in ("model", "word-vectors"):
+        options.add_argument(f"--{path}", help=f"for predictions: {_PATHS[path]}")
     return parser
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from duecast.functions.missing import nan_to_null
 from duecast.operators.histories import MAX_LENGTH, fold_histories, merge_load, summarize_load
-from duecast.operators.transactions import MIN_TRANSACTIONS, standardize_columns
+from duecast.operators.transactions import MIN_TRANSACTIONS, normalize, standardize_columns
 from duecast.sources.files import read_data
 from duecast.sources.incremental import KeyedTable
 from duecast.sources.outputs import publish
@@ -37,6 +37,13 @@ def prepare_histories(
     return stored
 
 
+def refresh_histories(spark: SparkSession, data: str, output: str, load_id: str) -> DataFrame:
+    """Merge one load of new transactions into a history store, and count the clients per outcome."""
+    store = HistoryStore(spark, output, fields="description string, amount double, send_flag string, target double")
+    store.merge(normalize(standardize_columns(read_data(spark, data))), load_id)
+    return store.outcomes(load_id).groupBy("outcome").count()
+
+
 class HistoryStore:
     """Histories that take new transactions, late ones included, without being rebuilt.
 

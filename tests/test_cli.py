@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from duecast.cli import build_parser, main
+from duecast.jobs.prediction import load_model
 from duecast.models.risk_model import score_assembled
 from duecast.sources.files import read_data
 from duecast.sources.tables import read_table, table_path
+from duecast.streaming.clients import ClientRescorer
 from tests.plain_python import client_histories
 from tests.support import tuples
 
@@ -71,6 +73,25 @@ def test_a_search_saves_its_best_model(spark, small_dir, tmp_path):
     assert {"pooling", "weight_decay", "val_gini"} <= set(json.loads(settings.read_text()))
 
 
+def test_a_refresh_reports_its_effect_and_a_profile_its_table(spark, tmp_path, capsys):
+    for load, days in (("first", range(1, 9)), ("second", range(9, 11))):
+        source = tmp_path / f"{load}.csv"
+        source.write_text("client_id,date,amount,target\n" + "".join(f"1,2024-01-{day:02},{day},0\n" for day in days))
+        run("refresh", data=source, output=tmp_path / "store", load_id=load)
+        assert ("inserted" in capsys.readouterr().out) == (load == "second")
+    run("profile", data=source)
+    assert "|9.25" in capsys.readouterr().out
+
+
+def test_watching_a_folder_keeps_predictions(spark, small_dir, tmp_path):
+    feed, output = str(tmp_path / "feed"), str(tmp_path / "live")
+    read_table(spark, small_dir, "bank_txns").write.parquet(feed)
+    model = {"model": table_path(small_dir, "model_layers"), "word_vectors": table_path(small_dir, "word_vectors")}
+    run("watch", kind="predictions", folder=feed, output=output, **model)
+    live = ClientRescorer(spark, output, load_model(spark, **model))
+    assert live.predictions.read().count() == len(client_histories(small_dir))
+
+
 def test_ratios_are_checked_before_anything_runs(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["batches", "--data=a", "--word-vectors=b", "--output=c", "--ratios=0.5,0.5,0.5"])
