@@ -26,13 +26,14 @@ def newest_rows(
     transactions: DataFrame,
     limit: int = MAX_LENGTH,
     keys: Sequence[str] = ("client_id",),
-    single_pass_bytes: int = SINGLE_PASS_BYTES,
+    input_bytes: int | None = None,
 ) -> DataFrame:
     """The newest ``limit`` rows per key, with ``recency`` counting from 1 at the newest.
 
     Spark applies the limit inside every map task, so a hot key sends at most ``limit`` rows per
     task into the shuffle. With very many map tasks, or a limit too large for Spark to push down,
     even that is too much for one reducer, and hot keys are first cut in salted groups.
+    ``input_bytes`` replaces Spark's size estimate, which is far too high after a join.
     """
     if limit < 1:
         raise ValueError(f"A history holds at least one transaction, not {limit}")
@@ -43,7 +44,7 @@ def newest_rows(
         return ranked.where(F.col("recency") <= limit)
 
     pushed_down_up_to = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if limit > pushed_down_up_to or estimated_bytes(rows) > single_pass_bytes:
+    if limit > pushed_down_up_to or (input_bytes or estimated_bytes(rows)) > SINGLE_PASS_BYTES:
         if hot := HotKeys.find(rows, keys):
             is_hot = hot.spread() > 1
             salted = hot.scatter(rows.where(is_hot), F.spark_partition_id())

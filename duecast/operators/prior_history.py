@@ -2,11 +2,14 @@
 
 Joining applications to transactions by client would pair every application of a client with
 every one of their transactions. Instead a client's transactions are gathered into pages of
-bounded size, and each application is joined to the single page that holds its whole history:
-
-* An ordinary client has one page, which costs one shuffle.
-* A very busy client's transactions and applications are numbered on a common timeline that is
-  split across tasks. Their pages overlap by half, so any ``max_length`` rows in a row lie on one.
+bounded size, and each application is joined to the single page that holds its whole history.
+A count of both tables sorts clients into three kinds:
+
+* An *ordinary* client has one page, which costs one shuffle.
+* A *long* client has very many transactions but few applications. Only the last rows before each
+  application can be in a history; those are picked inside the map tasks, and then fit on one page.
+* A *busy* client has many applications. These and the transactions are numbered on a common
+  timeline that is split across tasks, and cut into pages that overlap by half.
 """
 
 from collections.abc import Sequence
@@ -20,11 +23,15 @@ from duecast.functions.sequences import newest
 from duecast.operators.histories import MAX_LENGTH, newest_rows
 from duecast.operators.joins import HotKeys, Lookup
 from duecast.operators.ordering import running_sum, with_running
-from duecast.runtime import materialize, spread_by
+from duecast.runtime import estimated_bytes, materialize, spread_by
 
-# A client fits on one page up to this many rows, and this many rows times applications.
+# A client is ordinary up to this many rows, and this many rows times applications.
 PAGE_ROWS = 50_000
 PAGE_WORK = 1_000_000
+# Any other client is long up to this many applications, and busy beyond.
+FEW_APPLICATIONS = 40
+
+_CLIENT = ["client_id"]
 _PAGE = ["client_id", "_page"]
 
 
@@ -40,17 +47,19 @@ def with_prior_transactions(
     The list runs oldest first and holds ``txn_date``, ``txn_id`` and ``fields``. It is empty, not
     null, when there is no such row; a missing client or date on either side matches nothing.
     """
-    dated = transactions.select("client_id", "txn_date", "txn_id", *fields).dropna(
-        subset=["client_id", "txn_date"]
-    )
-    busy = _busy_clients(applications, dated, page_rows)
-    requests, rows, keys = applications, dated, ["client_id"]
-    if busy.rows:
-        (requests, rows), keys = _assign_pages(applications, dated, busy, max_length), _PAGE
-        if crowded := HotKeys.find(requests, _PAGE):
-            # A page that very many applications ask for is built once per salt.
-            requests = crowded.scatter(requests, F.xxhash64("application_id"))
-            rows, keys = crowded.replicate(rows), [*_PAGE, "_salt"]
+    dated = transactions.select("client_id", "txn_date", "txn_id", *fields).dropna(subset=["client_id", "txn_date"])
+    requests, rows, keys = applications, dated, _CLIENT
+
+    unusual = _unusual_clients(applications, dated, page_rows)
+    if unusual.rows:
+        has_few = F.col("_requests") <= FEW_APPLICATIONS
+        long_clients = _application_times(applications, unusual.part(unusual.table.where(has_few)))
+        busy_clients = unusual.part(unusual.table.where(~has_few))
+        rows = unusual.join(dated, _CLIENT, "anti")
+        if long_clients.rows:
+            rows = rows.unionByName(_reachable_rows(dated, long_clients, max_length))
+        if long_clients.rows < unusual.rows:
+            requests, rows, keys = _add_busy_clients(applications, dated, rows, busy_clients, max_length)
 
     record = F.struct("txn_date", "txn_id", *fields)
     pages = spread_by(rows, keys).groupBy(keys).agg(F.sort_array(F.collect_list(record)).alias("page"))
@@ -63,62 +72,70 @@ def with_prior_transactions(
     )
 
 
-def _busy_clients(applications: DataFrame, dated: DataFrame, page_rows: int) -> Lookup:
-    """The clients that are too much for one page, with the time of their last application."""
-    activity = dated.select("client_id").unionByName(
-        applications.select("client_id", "application_id", "applied_at"), allowMissingColumns=True
+def _unusual_clients(applications: DataFrame, rows: DataFrame, page_rows: int) -> Lookup:
+    """The clients that are too much for one page, with their number of applications."""
+    activity = rows.select("client_id").unionByName(
+        applications.select("client_id", "application_id"), allowMissingColumns=True
     )
     sizes = activity.groupBy("client_id").agg(
-        F.expr("count_if(application_id IS NULL) AS rows"),
-        F.expr("count(application_id) AS requests"),
-        F.expr("max(applied_at) AS _last_applied"),
+        F.expr("count_if(application_id IS NULL) AS rows"), F.expr("count(application_id) AS _requests")
     )
-    too_much = f"rows > {page_rows} OR requests > {PAGE_WORK} / (rows + 1)"
-    return Lookup.build(sizes.where(too_much).select("client_id", "_last_applied"))
-
+    too_much = f"rows > {page_rows} OR _requests > {PAGE_WORK} / (rows + 1)"
+    return Lookup.build(sizes.where(too_much).select("client_id", "_requests"))
 
-def _assign_pages(
-    applications: DataFrame, dated: DataFrame, busy: Lookup, max_length: int
-) -> tuple[DataFrame, DataFrame]:
-    """Both inputs with a ``_page`` column. Rows of busy clients appear once per page."""
 
-    def on_first_page(frame: DataFrame) -> DataFrame:
-        return busy.join(frame, ["client_id"], "anti").withColumn("_page", F.lit(0).cast("long"))
+def _application_times(applications: DataFrame, clients: Lookup) -> Lookup:
+    """Each of the clients with the short, possibly empty, list of ``_times`` at which they applied."""
+    own = clients.join(applications.select("client_id", "applied_at"), _CLIENT, "semi")
+    listed = own.unionByName(clients.table.select("client_id"), allowMissingColumns=True)
+    return Lookup.build(listed.groupBy("client_id").agg(F.collect_set("applied_at").alias("_times")))
 
-    busy_requests, busy_rows = _page_busy_clients(
-        busy.join(applications, ["client_id"], "semi"),
-        busy.join(dated, ["client_id"], "inner").where("txn_date < _last_applied").select(dated.columns),
-        max_length,
-    )
-    requests = materialize(on_first_page(applications).unionByName(busy_requests))
-    return requests, on_first_page(dated).unionByName(busy_rows)
 
+def _reachable_rows(rows: DataFrame, long_clients: Lookup, max_length: int) -> DataFrame:
+    """The long clients' rows, without those that are in no history.
 
-def _page_busy_clients(
-    applications: DataFrame, dated: DataFrame, max_length: int
-) -> tuple[DataFrame, DataFrame]:
-    """Page ``p`` holds the rows numbered from ``(p - 1) * max_length`` to before ``(p + 1) *``."""
+    A row that is not among the last ``max_length`` before the next application is even further
+    from any later one.
+    """
+    next_application = F.expr("array_min(filter(_times, applied -> applied > txn_date))")
+    own = long_clients.join(rows, _CLIENT, "inner").withColumn("_next", next_application)
+    reachable = newest_rows(own.drop("_times"), max_length, ["client_id", "_next"], estimated_bytes(rows))
+    return reachable.select(rows.columns)
+
+
+def _add_busy_clients(
+    applications: DataFrame, dated: DataFrame, other_rows: DataFrame, busy: Lookup, max_length: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """All applications and rows with the columns that name their page, and the names of those columns."""
+    busy_requests, busy_rows = _page_timelines(
+        busy.join(applications, _CLIENT, "semi"), busy.join(dated, _CLIENT, "semi"), max_length
+    )
+    only_page = F.lit(0).cast("long")
+    other_requests = busy.join(applications, _CLIENT, "anti").withColumn("_page", only_page)
+    requests = materialize(other_requests.unionByName(busy_requests))
+    rows = other_rows.withColumn("_page", only_page).unionByName(busy_rows)
+    if crowded := HotKeys.find(requests, _PAGE):
+        # A page that very many applications ask for is built once per salt.
+        return crowded.scatter(requests, F.xxhash64("application_id")), crowded.replicate(rows), [*_PAGE, "_salt"]
+    return requests, rows, _PAGE
+
+
+def _page_timelines(applications: DataFrame, rows: DataFrame, max_length: int) -> tuple[DataFrame, DataFrame]:
+    """Cut each client's rows into blocks of ``max_length``; page ``p`` is block ``p`` and the one before."""
     # No application falls between two rows of one instant, so only an instant's last
     # ``max_length`` rows can be in any history. That bounds the ties on the timeline.
-    reachable = newest_rows(dated, max_length, ["client_id", "txn_date"]).drop("recency")
+    reachable = newest_rows(rows, max_length, ["client_id", "txn_date"]).drop("recency")
     requests = applications.select("client_id", F.struct("*").alias("_request"))
     timeline = materialize(reachable.unionByName(requests, allowMissingColumns=True))
 
     is_transaction = F.col("txn_date").isNotNull()
-    order = [
-        epoch_micros(F.coalesce("txn_date", "_request.applied_at")),
-        is_transaction,
-        "txn_id",
-        F.col("_request.application_id"),
-    ]
-    seen = {"_seen": running_sum(is_transaction.cast("int"))}
-    numbered = with_running(timeline, order, seen, by=["client_id"])
-    own_page = whole_quotient(F.col("_seen") - 1, max_length)
+    moment = epoch_micros(F.coalesce("txn_date", "_request.applied_at"))
+    order = [moment, is_transaction, "txn_id", F.col("_request.application_id")]
+    numbered = with_running(timeline, order, {"_seen": running_sum(is_transaction.cast("int"))}, by=_CLIENT)
+
+    page_asked_for = whole_quotient("_seen", max_length)
+    block = whole_quotient(F.col("_seen") - 1, max_length)
     return (
-        numbered.where(~is_transaction).select(
-            "_request.*", whole_quotient("_seen", max_length).alias("_page")
-        ),
-        numbered.where(is_transaction).select(
-            *dated.columns, F.explode(F.array(own_page, own_page + 1)).alias("_page")
-        ),
+        numbered.where(~is_transaction).select("_request.*", page_asked_for.alias("_page")),
+        numbered.where(is_transaction).select(*rows.columns, F.explode(F.array(block, block + 1)).alias("_page")),
     )

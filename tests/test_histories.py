@@ -41,7 +41,7 @@ def test_folding_takes_one_shuffle_with_a_limit_before_it(spark, bank_dir):
 
 def test_the_salted_pass_for_huge_inputs_keeps_the_same_rows(spark, awkward_dir):
     ledger = read_table(spark, awkward_dir, "bank_txns").select("client_id", "txn_date", "txn_id")
-    salted = newest_rows(ledger.repartition(9, "txn_id"), 20, single_pass_bytes=0)
+    salted = newest_rows(ledger.repartition(9, "txn_id"), 20, input_bytes=2**50)
     assert "_salt" in physical_plan(salted)
     assert_same_rows(salted, newest_rows(ledger, 20))
 
@@ -55,6 +55,7 @@ def test_normalizing_and_filtering_twice_changes_nothing(spark, awkward_dir):
 def test_prior_transactions_match_a_loop_however_they_are_paged(spark, request, max_length, page_rows, broadcast):
     if not broadcast:
         request.getfixturevalue("no_broadcasts")
+    # Client 1 has enough applications to count as busy; the others are long or ordinary.
     chance = random.Random(3)
     clients = [1] * 12 + [2] * 3 + list(range(3, 12)) + [None]
 
@@ -62,7 +63,7 @@ def test_prior_transactions_match_a_loop_however_they_are_paged(spark, request,
         return number, chance.choice(clients), chance.choice([day(chance.randrange(25))] * 9 + [None])
 
     transactions, applications = [event(number) for number in range(300)], [event(number) for number in range(150)]
-    transactions += transactions[:30]
+    transactions += transactions[:30] + [(1000 + number, 99, day(number)) for number in range(20)]
     result = with_prior_transactions(
         spark.createDataFrame(applications, "application_id long, client_id long, applied_at timestamp_ntz"),
         spark.createDataFrame(transactions, "txn_id long, client_id long, txn_date timestamp_ntz"),

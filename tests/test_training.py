@@ -125,17 +125,18 @@ def test_a_model_depends_on_neither_test_rows_nor_the_layout(spark, awkward_dir,
     assert len(model.network.category_table("channel")) == 3
 
 
+@pytest.fixture(scope="module")
+def examples(spark, awkward_dir):
+    pooled, _ = search.example_features(read_table(spark, awkward_dir, "prepared_examples"), "example_id")
+    return split_in_order(pooled, ["id"]).withColumnRenamed("features", "numbers")
+
+
 class TestCheckpoints:
     CONFIG = Config(
         ModelSettings(recurrent_layers=0, dense_sizes=(4,)),
         replace(QUICK, epochs=9, patience=3, sample_weights="balanced"),
     )
 
-    @pytest.fixture(scope="class")
-    def examples(self, spark, awkward_dir):
-        pooled, _ = search.example_features(read_table(spark, awkward_dir, "prepared_examples"), "example_id")
-        return split_in_order(pooled, ["id"]).withColumnRenamed("features", "numbers")
-
     def fit(self, examples, folder, config=CONFIG, **options):
         return fit_on_examples(examples, StepReader(4), config, str(folder), **options)
 
