@@ -59,7 +59,9 @@ class KeyRanges:
         the scan's generated code.
         """
         key_type = keyed.schema["_key"].dataType.simpleString()
-        ranged, found = keyed.withColumn("_range", F.lit(0)), F.col("_range")
+        # The cast only makes the key's fields nullable like the cuts', once instead of at every step.
+        ranged = keyed.withColumns({"_key": F.col("_key").cast(key_type), "_range": F.lit(0)})
+        found = F.col("_range")
         for bit in reversed(range(len(self.cuts).bit_length())):
             candidates = array_literal(self.cuts[2**bit - 1 :: 2 ** (bit + 1)], key_type)
             is_beyond = F.equal_null(F.get(candidates, found) < F.col("_key"), F.lit(True))
