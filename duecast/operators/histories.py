@@ -46,7 +46,7 @@ def newest_rows(
     pushed_down_up_to = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if limit > pushed_down_up_to or (input_bytes or estimated_bytes(rows)) > SINGLE_PASS_BYTES:
         if hot := HotKeys.find(rows, keys):
-            is_hot = hot.spread() > 1
+            is_hot = hot.is_hot()
             salted = hot.scatter(rows.where(is_hot), F.spark_partition_id())
             finalists = keep_newest(salted, *keys, "_salt").drop("_salt", "recency")
             rows = rows.where(~is_hot).unionByName(finalists)

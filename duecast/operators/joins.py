@@ -1,6 +1,6 @@
 """Lookups that broadcast a table only after measuring it, and salt hot keys otherwise."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import add
@@ -9,32 +9,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
-from duecast.functions.columns import array_literal, as_column
-from duecast.runtime import materialize, shuffle_partitions
+from duecast.functions.columns import as_column
+from duecast.runtime import materialize, shuffle_partitions, small_table
 
 BROADCAST_LIMIT_SETTING = "spark.duecast.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-HOT_KEY_PROBES = 20_000
-MAX_HOT_KEYS = 256
+MIN_HOT_KEY_PROBES = 20_000
+PROBES_PER_PARTITION = 100
 MIN_HOT_KEY_HITS = 20
+COUNTED_KEYS_PER_PARTITION = 4
+SALTS_PER_PARTITION = 16
+MIN_ROWS_PER_SALT = 32
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that would overfill a shuffle partition, and over how many to spread each."""
+    """The keys that would overfill a shuffle partition, and over how many salts to spread each.
+
+    There are at most a few per shuffle partition, whatever the size of the data.
+    """
 
     keys: tuple[str, ...]
     spread_by_hash: dict[int, int]
 
     @classmethod
     def find(cls, frame: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Estimate key shares from a bounded probe; the estimate affects balance, not results."""
+        """Estimate key shares from a probe that grows with the cluster. It affects balance, not results."""
         rows = frame.count()
-        probes = min(rows, HOT_KEY_PROBES)
         partitions = shuffle_partitions(frame.sparkSession)
+        probes = min(rows, max(MIN_HOT_KEY_PROBES, PROBES_PER_PARTITION * partitions))
         # Hot is more than half of what a partition should get, on enough probes not to be chance.
-        least_hits = max(probes / min(2 * partitions, MAX_HOT_KEYS), MIN_HOT_KEY_HITS)
+        least_hits = max(probes / (2 * partitions), MIN_HOT_KEY_HITS)
         frequent = (
             frame.select(F.xxhash64(*keys).alias("hash"))
             .sample(probes / max(rows, 1), seed=0)
@@ -45,36 +51,52 @@ class HotKeys:
         spread = {key: 1 + 4 * partitions * hits // probes for key, hits in frequent.collect()}
         return cls(tuple(keys), spread)
 
+    @classmethod
+    def from_counts(cls, table: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Take them from a table whose ``count`` says how many rows each key has."""
+        partitions = shuffle_partitions(table.sparkSession)
+        frequent = (
+            table.where(F.col("count") >= 2 * MIN_ROWS_PER_SALT)
+            .select(F.xxhash64(*keys), "count")
+            .orderBy(F.desc("count"))
+            .limit(COUNTED_KEYS_PER_PARTITION * partitions)
+        )
+        counts = dict(frequent.collect())
+        rows_per_salt = max(MIN_ROWS_PER_SALT, sum(counts.values()) // (SALTS_PER_PARTITION * partitions))
+        return cls(tuple(keys), {key: 1 + rows // rows_per_salt for key, rows in counts.items()})
+
     def __bool__(self) -> bool:
         return bool(self.spread_by_hash)
 
-    def spread(self) -> Column:
-        """Over how many salts the row's key is spread: 1 unless it is hot."""
-        spreads = F.map_from_arrays(
-            array_literal(self.spread_by_hash, "bigint"),
-            array_literal(self.spread_by_hash.values(), "int"),
-        )
-        return F.coalesce(F.try_element_at(spreads, F.xxhash64(*self.keys)), F.lit(1))
+    def is_hot(self) -> Column:
+        return F.xxhash64(*self.keys).isin(*self.spread_by_hash)
 
     def scatter(self, rows: DataFrame, identity: Column) -> DataFrame:
         """Give each row one ``_salt`` of its key, picked by the number ``identity``."""
-        return rows.withColumn("_salt", F.pmod(identity, self.spread()).cast("int"))
+        return self._with_salt(rows, lambda spread: F.pmod(identity, spread).cast("int"))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row once per ``_salt`` of its key."""
-        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self.spread() - 1)))
+        return self._with_salt(table, lambda spread: F.explode(F.sequence(F.lit(0), spread - 1)))
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str, identity: Column) -> DataFrame:
+        """A shuffle join to a table with one row per key, in which no hot key lands on one task."""
+        if not self:
+            return rows.join(table, list(self.keys), how)
+        return self.scatter(rows, identity).join(self.replicate(table), [*self.keys, "_salt"], how).drop("_salt")
+
+    def _with_salt(self, frame: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        spreads = small_table(frame.sparkSession, self.spread_by_hash.items(), "_hash bigint, _spread int")
+        matched = frame.join(F.broadcast(spreads), F.xxhash64(*self.keys) == F.col("_hash"), "left")
+        return matched.withColumn("_salt", salt(F.coalesce("_spread", F.lit(1)))).drop("_hash", "_spread")
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join to a table with one row per key, in which no hot key lands on one task.
+    """Probe ``rows`` for hot keys and join them to a table with one row per key.
 
     The salt follows the input partition, so it also parts exact copies of one row.
     """
-    hot = HotKeys.find(rows, on)
-    if not hot:
-        return rows.join(table, list(on), how)
-    scattered = hot.scatter(rows, F.spark_partition_id())
-    return scattered.join(hot.replicate(table), [*on, "_salt"], how).drop("_salt")
+    return HotKeys.find(rows, on).join(rows, table, how, F.spark_partition_id())
 
 
 @dataclass(frozen=True)

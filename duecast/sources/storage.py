@@ -66,9 +66,18 @@ class Storage:
             raise OSError(f"Could not put {path} in place")
         self._written.add(path)
 
+    def create_folder(self, path: str) -> None:
+        """Make a new, empty folder. An existing one is an error."""
+        if self.exists(path):
+            raise FileExistsError(f"{path} already exists")
+        system, location = self._locate(path)
+        if not system.mkdirs(location):
+            raise OSError(f"Could not create {path}")
+        self._written.add(path)
+
     def discard(self, path: str) -> None:
-        """Remove a file that this very object created. Any other path is left alone."""
+        """Remove a file or folder that this very object created. Any other path is left alone."""
         if path in self._written:
             system, location = self._locate(path)
-            system.delete(location, False)
+            system.delete(location, True)
             self._written.remove(path)
