@@ -124,7 +124,7 @@ class QualityClassifier:
         unknown = F.lit(None).cast("double")
         results = {f"{name}_{part}": unknown for name in self.models for part in ("prior", "probability")}
         if models:
-            rows = join_counted(rows, _site_posteriors(rows, len(models)), ["site"], ["log_odds"], "left")
+            rows = join_counted(rows, _site_posteriors(rows, len(models)), ["site"], how="left")
         for number, (name, model) in enumerate(models.items()):
             own, posterior = F.col("log_odds")[number], F.col("posteriors")[number]
             prior = _bounded((posterior.flawed - _sigmoid(own)) / (posterior.total - 1))

@@ -8,12 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.llm.decontamination import PositionalIndex, contamination
+from duecast.llm.html_extraction import extract_main_text
+from duecast.llm.line_dedup import remove_repeated_lines
 from duecast.llm.mixing import Level, mix_sources
+from duecast.llm.near_duplicates import NearDuplicates
 from duecast.llm.quality_classifier import QualityClassifier
 from duecast.llm.quality_rules import NgramRatio, apply_quality_rules
 from duecast.llm.sharding import assign_shards, stored_size
+from duecast.llm.substring_dedup import remove_repeated_substrings
 from duecast.llm.text import utf8
+from duecast.llm.warc import page_inventory, write_pages
 from duecast.operators.joins import Lookup
+from duecast.runtime import work_folder
 from duecast.sources.storage import literal_path
 from duecast.sources.tables import table_path
 
@@ -96,3 +102,36 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that share at least 80% of their four-word shingles."""
+    return NearDuplicates(read_corpus_table(spark, data_dir, "documents"), shingle_words=4).membership()
+
+
+def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines, and the long single lines, that occurred before."""
+    return remove_repeated_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def repeated_substring_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to repeated strings of 400 bytes, and a digest of what is left."""
+    return remove_repeated_substrings(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages with repeated payloads as revisits, and list what reading them back finds."""
+    archives = work_folder(spark, "archives")
+    write_pages(read_corpus_table(spark, data_dir, "pages"), archives)
+    return page_inventory(spark, archives)
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article, without its site's template."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")

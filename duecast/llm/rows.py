@@ -41,21 +41,30 @@ def computed_once(value: Column) -> Column:
 
 
 def map_rows(frame: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """The rows that ``function`` yields for each row's values, converted a few hundred at a time."""
+    """The rows that ``function`` yields for each row's values, converted a few hundred at a time.
+
+    Arrays of whole numbers reach the function as NumPy arrays.
+    """
     result = to_arrow_schema(StructType.fromDDL(schema))
 
     def produce(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for start in range(0, len(batch), ROWS_PER_STEP):
-                for values in zip(*[column.to_pylist() for column in batch.slice(start, ROWS_PER_STEP).columns]):
+                for values in zip(*map(_values, batch.slice(start, ROWS_PER_STEP).columns)):
                     yield from function(*values)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batched(produce(batches), ROWS_PER_STEP):
             yield record_batch(rows, result)
 
-    return frame.mapInArrow(apply, schema)
+    return frame.toDF(*[f"value{at}" for at in range(len(frame.columns))]).mapInArrow(apply, schema)
 
 
 def record_batch(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(values, field.type) for values, field in zip(zip(*rows), schema)], schema=schema)
+
+
+def _values(column: pa.Array) -> list:
+    if pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type):
+        return [value.values.to_numpy() if value.is_valid else None for value in column]
+    return column.to_pylist()

@@ -57,7 +57,7 @@ class Scratch:
 
 
 def join_counted(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], salt_by: Sequence[str], how: str = "inner"
+    rows: DataFrame, table: DataFrame, on: Sequence[str], salt_by: Sequence[str] = (), how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a stored table that has one row per key and its ``count`` of matching rows.
 
