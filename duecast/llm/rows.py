@@ -16,15 +16,17 @@ ROWS_PER_STEP = 512
 
 def carry(frame: DataFrame, **working: ColumnLike) -> DataFrame:
     """Pack the input's columns into ``row``, so that ``working`` columns may have any name."""
-    packed = F.struct(*map(as_column, frame.columns)).alias("row")
-    return frame.select(packed, *[as_column(value).alias(name) for name, value in working.items()])
+    packed = F.struct(*map(as_column, frame.columns))
+    return frame.select(packed, *map(as_column, working.values())).toDF("row", *working)
 
 
 def unpack(carried: DataFrame, results: dict[str, ColumnLike] | None = None) -> DataFrame:
     """Undo ``carry`` and add ``results``, each replacing an input column of the same name."""
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in carried.schema["row"].dataType.names}
-    columns |= {name.lower(): as_column(value).alias(name) for name, value in (results or {}).items()}
-    return carried.select(*columns.values())
+    columns = {name.lower(): (name, F.col("row")[name]) for name in carried.schema["row"].dataType.names}
+    columns |= {name.lower(): (name, as_column(value)) for name, value in (results or {}).items()}
+    # Naming comes last, or Spark might take a name in a result for an input column to its left.
+    names, values = zip(*columns.values())
+    return carried.select(*values).toDF(*names)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
