@@ -1,6 +1,6 @@
 """Lookups that broadcast a table only after measuring it, and salt hot keys otherwise."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import add
@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
-from duecast.functions.columns import as_column
-from duecast.runtime import materialize, shuffle_partitions, small_table
+from duecast.functions.columns import array_literal, as_column
+from duecast.runtime import materialize, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.duecast.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -68,16 +68,30 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.spread_by_hash)
 
+    def spread(self) -> Column:
+        """Over how many salts the row's key is spread: 1 unless it is hot.
+
+        Spark searches a constant map entry by entry, so the keys are laid out as a hash table instead.
+        """
+        slots = [[] for _ in range(len(self.spread_by_hash) + 1)]
+        for key in self.spread_by_hash:
+            slots[key % len(slots)].append(key)
+        own = F.xxhash64(*self.keys)
+        slot = F.pmod(own, F.lit(len(slots))).cast("int")
+        place = F.array_position(F.get(array_literal(slots, "array<bigint>"), slot), own).cast("int")
+        spreads = [[1, *map(self.spread_by_hash.get, keys)] for keys in slots]
+        return F.get(F.get(array_literal(spreads, "array<int>"), slot), place)
+
     def is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.spread_by_hash)
+        return self.spread() > 1
 
     def scatter(self, rows: DataFrame, identity: Column) -> DataFrame:
         """Give each row one ``_salt`` of its key, picked by the number ``identity``."""
-        return self._with_salt(rows, lambda spread: F.pmod(identity, spread).cast("int"))
+        return rows.withColumn("_salt", F.pmod(identity, self.spread()).cast("int"))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row once per ``_salt`` of its key."""
-        return self._with_salt(table, lambda spread: F.explode(F.sequence(F.lit(0), spread - 1)))
+        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self.spread() - 1)))
 
     def join(self, rows: DataFrame, table: DataFrame, how: str, identity: Column) -> DataFrame:
         """A shuffle join to a table with one row per key, in which no hot key lands on one task."""
@@ -85,11 +99,6 @@ class HotKeys:
             return rows.join(table, list(self.keys), how)
         return self.scatter(rows, identity).join(self.replicate(table), [*self.keys, "_salt"], how).drop("_salt")
 
-    def _with_salt(self, frame: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
-        spreads = small_table(frame.sparkSession, self.spread_by_hash.items(), "_hash bigint, _spread int")
-        matched = frame.join(F.broadcast(spreads), F.xxhash64(*self.keys) == F.col("_hash"), "left")
-        return matched.withColumn("_salt", salt(F.coalesce("_spread", F.lit(1)))).drop("_hash", "_spread")
-
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Probe ``rows`` for hot keys and join them to a table with one row per key.

@@ -42,3 +42,10 @@ def test_salt_spreads_a_hot_key(rows, table, no_broadcasts, set_conf):
     set_conf("spark.sql.adaptive.enabled", False)
     assert largest_partition_share(rows.join(table, "key", "left")) > 0.5
     assert largest_partition_share(Lookup.measure(table).join(rows, ["key"])) < 0.3
+
+
+def test_a_small_share_is_hot_on_a_large_cluster(spark, set_conf):
+    set_conf("spark.sql.shuffle.partitions", 10_000)
+    rows = spark.range(400_000).selectExpr("if(id % 400 = 0, 0, id) AS key")
+    (salts,) = HotKeys.find(rows, ["key"]).spread_by_hash.values()
+    assert salts > 25
