@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from duecast.jobs import batches, histories, ingest, metric_history, prediction, profile, training, words
+from duecast.jobs import batches, edges, histories, ingest, metric_history, prediction, profile, training, words
 from duecast.models.search import SEARCH_TYPES
 from duecast.models.settings import preset_names
 from duecast.operators.splits import Ratios
@@ -19,9 +19,12 @@ _PATHS = {
     "batches": "the output folder of the batches job",
     "applications": "loan applications, as CSV or Parquet",
     "word-vectors": "a Parquet table of token and vector",
-    "model": "a trained model's folder, or a Parquet table of layers",
+    "model": "the folder of a trained model or of a search, or a Parquet table of layers",
+    "edges": "the output folder of the fit-edges job",
+    "folder": "the drop folder",
     "output": "the folder to write to",
 }
+_NEED_WORD_VECTORS = ("batches", "transfer")
 _MODEL_INPUTS = ("model", "word-vectors", "data")
 _APPLICATION_INPUTS = ("applications", "word-vectors", "data")
 
@@ -36,7 +39,12 @@ def build_parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
         options.set_defaults(job=job, show=show)
         for path in paths:
-            options.add_argument(f"--{path}", required=True, help=_PATHS[path])
+            if path == "word-vectors" and name not in _NEED_WORD_VECTORS:
+                options.add_argument(f"--{path}", default=None, help=f"{_PATHS[path]}, unless the model has its own")
+            else:
+                options.add_argument(f"--{path}", required=True, help=_PATHS[path])
+        if "folder" in paths:
+            options.add_argument("--pattern", help="which of the folder's files to read")
         if "model" in paths:
             options.add_argument("--config", help="the settings file that a table of layers fits")
         return options
@@ -45,16 +53,23 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--min-transactions", type=int, help="leave out clients with fewer rows")
         options.add_argument("--max-length", type=int, help="how many of a client's newest rows to keep")
 
-    options = command("ingest", ingest.ingest_exports, "output")
-    options.add_argument("--folder", required=True, help="the drop folder")
-    options.add_argument("--pattern", help="which of its files to read")
-    options.add_argument("--row-limit", type=int, help="keep only this many records, for a trial run")
+    def add_multi_line(options: argparse.ArgumentParser) -> None:
+        options.add_argument("--multi-line", action="store_true", help="let quoted CSV text span lines")
+
+    for options in (
+        command("ingest", ingest.ingest_exports, "folder", "output"),
+        dump := command("ingest-dump", ingest.ingest_dump, "data", "output"),
+    ):
+        options.add_argument("--row-limit", type=int, help="keep only this many records, for a trial run")
+    add_multi_line(dump)
+    command("ingest-folder", ingest.ingest_folder, "folder", "output")
 
     options = command("profile", profile.profile_table, show=True)
     options.add_argument("--data", required=True, help="any table, as CSV or Parquet")
 
     options = command("histories", histories.prepare_histories, "data", "output")
     options.add_argument("--column-names", type=_name_pairs, help="such as client_id=account,txn_date=day")
+    add_multi_line(options)
     add_history_limits(options)
 
     options = command("refresh", histories.refresh_histories, "data", "output", show=True)
@@ -81,20 +96,33 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--search-type", choices=SEARCH_TYPES)
     options.add_argument("--word-vectors", help=f"{_PATHS['word-vectors']}, if the data are transactions")
     options.add_argument("--trials", type=int, help="how many settings a random search tries")
+    options.add_argument("--tolerance", type=float, help="the relative gain in loss at which a fit ends")
     options.add_argument("--seed", type=int)
 
     for options in (
-        command("predict", prediction.predict, *_MODEL_INPUTS, "output"),
+        clients := command("predict", prediction.predict, *_MODEL_INPUTS, "output"),
         command("predict-applications", prediction.predict_applications, *_MODEL_INPUTS, "applications", "output"),
     ):
         options.add_argument("--batch-size", type=int)
+    add_multi_line(clients)
+    options = command("predict-folder", prediction.predict_folder, "model", "word-vectors", "folder", "output")
+    options.add_argument("--clean-text", action="store_true", help="reduce descriptions to letters and digits")
     command("evaluate", prediction.evaluate, *_MODEL_INPUTS, show=True)
     command("embed", prediction.export_embeddings, *_MODEL_INPUTS, "output")
-    command("explain", prediction.explain, *_MODEL_INPUTS, "output")
+    options = command("explain", prediction.explain, *_MODEL_INPUTS, "output")
+    options.add_argument("--path-points", type=int, help="more of them leave less unexplained")
+
+    for options in (
+        command("transfer", training.transfer_encoder, *_MODEL_INPUTS, "applications", "output"),
+        command("fit-edges", edges.save_edges, "applications", "data", "output", show=True),
+    ):
+        options.add_argument("--before", help="fit only applications made before this date")
+    command("apply-edges", edges.bucket_histories, "edges", "applications", "data", "output")
 
     options = command("export-metrics", metric_history.export_history, "output")
     options.add_argument("--data", required=True, help="the metric log, as CSV or Parquet")
     options.add_argument("--stage", help="keep only this stage")
+    options.add_argument("--max-series", type=int, help="refuse a log with more series than this")
 
     options = command("watch", watch, "output")
     options.add_argument("--kind", required=True, choices=WATCH_KINDS)

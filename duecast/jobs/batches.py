@@ -1,20 +1,22 @@
 """From raw transactions to stored, padded batches that any trainer can read."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from duecast.functions.missing import is_labelled
 from duecast.functions.offers import offer_vector
 from duecast.operators import batching, splits
-from duecast.operators.embedding import TextEmbedder
+from duecast.operators.embedding import TextEmbedder, as_step_vectors
 from duecast.operators.histories import MAX_LENGTH, fold_histories
-from duecast.operators.transactions import MIN_TRANSACTIONS, last_transactions, standardize_columns
+from duecast.operators.transactions import MIN_TRANSACTIONS, standardize_columns
 from duecast.operators.weights import undated_as_newest, with_sample_weight
-from duecast.runtime import concurrently, materialize
+from duecast.runtime import concurrently, work_folder, write_parquet
 from duecast.sources.files import read_data, read_parquet
-from duecast.sources.outputs import publish
+from duecast.sources.outputs import new_version
+from duecast.sources.storage import literal_path
 
 
 def write_batches(
@@ -33,37 +35,34 @@ def write_batches(
 
     Clients are split by the time of their last transaction, weighted toward recent ones for
     training, and batched with clients of similar length. The table has a folder per split and a
-    row per client; a batch's rows lie together, in order, in one file. All of that is planned on
-    one narrow row per client. The text joins late, and is embedded and padded as it is written.
+    row per client; a batch's rows lie together, in order, in one file. The ledger is read and folded
+    once. Histories are shuffled and sorted as text, and only embedded and padded as they are written.
     """
-    transactions = standardize_columns(read_data(spark, data))
-    clients = last_transactions(transactions, min_transactions).where(is_labelled())
-    seq_length = F.least("row_count", F.lit(max_length)).cast("int").alias("seq_length")
-    clients = materialize(clients.select("client_id", "last_date", "target", seq_length))
-    clients = splits.split_temporal(clients, "last_date", "client_id", ratios)
-
+    histories = fold_histories(standardize_columns(read_data(spark, data)), ["description"], min_transactions, max_length)
+    texts = histories.where(is_labelled()).withColumn("steps", F.col("transactions.description")).drop("transactions")
+    clients = splits.split_temporal(write_parquet(texts, work_folder(spark, "histories")), "last_date", "client_id", ratios)
+    embedder = TextEmbedder(read_parquet(spark, word_vectors))
     sizes = {splits.TRAIN: train_batch_size, splits.VAL: eval_batch_size, splits.TEST: eval_batch_size}
-    plans = concurrently(spark, [partial(_plan_split, clients, split, size, seed) for split, size in sizes.items()])
-    planned = reduce(DataFrame.union, plans)
 
-    histories = fold_histories(transactions, ["description"], min_transactions, max_length, carry=())
-    texts = histories.select("client_id", F.col("transactions.description").alias("steps"))
-    examples = planned.join(texts.hint("merge"), "client_id").withColumn(
-        "offer_features", offer_vector("last_date", "seq_length")
-    )
-    batches = batching.with_padded_length(examples.drop("last_date"), ["split", "batch_id"])
-    embedder = TextEmbedder(read_parquet(spark, word_vectors))
-    steps = embedder.embed_sequences(batches).sortWithinPartitions("split", "batch_id", "batch_pos")
-    return publish(batching.pad(steps, F.col("padded_length"), embedder.width), output, partition_by=["split"])
+    with new_version(spark, output) as path:
+
+        def write(split: str) -> DataFrame:
+            return write_parquet(padded_batches(clients, split, sizes[split], embedder, seed), f"{path}/split={split}")
+
+        stored = concurrently(spark, [partial(write, split) for split in sizes])
+    return spark.read.schema(StructType([*stored[0].schema]).add("split", "string")).parquet(literal_path(path))
 
 
-def _plan_split(clients: DataFrame, split: str, batch_size: int, seed: int) -> DataFrame:
-    """One split's clients with their weight, length bucket and batch."""
+def padded_batches(clients: DataFrame, split: str, batch_size: int, embedder: TextEmbedder, seed: int) -> DataFrame:
+    """One split's clients with their weight, length bucket, batch, and embedded and padded ``steps``."""
     part = splits.only(clients, split)
     if split == splits.TRAIN:
         dated = part.withColumn("weight_date", undated_as_newest(part, "last_date"))
         weighted = with_sample_weight(dated, "temporal", "weight_date")
     else:
         weighted = part.withColumn("weight", F.lit(1.0))
-    bucketed = batching.with_length_bucket(weighted.select(*clients.columns, "weight"))
-    return batching.batch_by_bucket(bucketed, "client_id", batch_size, seed=seed)
+    offer = offer_vector("last_date", "seq_length").alias("offer_features")
+    bucketed = batching.with_length_bucket(weighted.select("client_id", "target", "seq_length", "weight", "steps", offer))
+    batches = batching.batch_by_bucket(bucketed, "client_id", batch_size, seed=seed)
+    in_order = batching.with_padded_length(embedder.readable(batches))
+    return batching.pad(as_step_vectors(in_order, embedder.reader), F.col("padded_length"), embedder.width)

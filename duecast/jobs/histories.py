@@ -24,12 +24,14 @@ def prepare_histories(
     column_names: Mapping[str, str] | None = None,
     min_transactions: int = MIN_TRANSACTIONS,
     max_length: int = MAX_LENGTH,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Fold a CSV or Parquet table of transactions into a stored, labelled history per client.
 
     ``column_names`` maps standard column names to the table's own, where they differ.
+    ``multi_line`` lets quoted CSV text span lines.
     """
-    transactions = standardize_columns(read_data(spark, data), column_names)
+    transactions = standardize_columns(read_data(spark, data, multi_line), column_names)
     histories = fold_histories(transactions, min_transactions=min_transactions, max_length=max_length)
     stored = publish(histories.select("client_id", "transactions", "seq_length", "target", "last_date"), output)
     clients, rows = stored.agg(F.count("*"), F.sum("seq_length")).collect()[0]
@@ -49,6 +51,7 @@ class HistoryStore:
 
     Per client it keeps the number of rows seen and the newest ``max_length`` of them, with the
     extra ``fields``. Clients below the minimum are kept too, since later rows may lift them.
+    Clients are dealt into ``buckets``, fixed for the life of the store, and a load reads only its own.
     """
 
     def __init__(
@@ -58,6 +61,7 @@ class HistoryStore:
         fields: str = "target double",
         min_transactions: int = MIN_TRANSACTIONS,
         max_length: int = MAX_LENGTH,
+        buckets: int = 16,
     ):
         self.fields = StructType.fromDDL(fields).names
         self.min_transactions, self.max_length = min_transactions, max_length
@@ -65,7 +69,7 @@ class HistoryStore:
             "client_id bigint, rows_seen bigint, active_since string, changed_in string, entries"
             f" array<struct<undated boolean, txn_date timestamp_ntz, txn_id bigint, {fields}>>"
         )
-        self._table = KeyedTable(spark, folder, schema, ["client_id"])
+        self._table = KeyedTable(spark, folder, schema, ["client_id"], buckets=buckets)
 
     def merge(self, transactions: DataFrame, load_id: str | int) -> None:
         """Upsert the clients of one load. A load that is already merged changes nothing."""

@@ -23,10 +23,12 @@ class ExportedHistory:
         return as_column(heading) if heading else F.lit(None).cast("double")
 
 
-def export_history(spark: SparkSession, data: str, output: str, stage: str | None = None) -> ExportedHistory:
+def export_history(
+    spark: SparkSession, data: str, output: str, stage: str | None = None, max_series: int | None = None
+) -> ExportedHistory:
     """Write a row per run and epoch with a ``stage/metric`` column for every series found.
 
-    ``stage`` keeps only that stage's series.
+    ``stage`` keeps only that stage's series. With ``max_series`` a log that has more is refused.
     """
     metric_log = read_data(spark, data)
     if stage is not None:
@@ -34,7 +36,7 @@ def export_history(spark: SparkSession, data: str, output: str, stage: str | Non
 
     # Spark cannot write two columns whose names differ only in case, so later ones are numbered.
     headings, uses = {}, Counter()
-    for series in find_series(metric_log):
+    for series in find_series(metric_log, max_series):
         name = "/".join(series)
         uses[name.lower()] += 1
         headings[series] = name if uses[name.lower()] == 1 else f"{name} ({uses[name.lower()]})"

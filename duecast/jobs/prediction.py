@@ -5,60 +5,115 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duecast.functions import text
 from duecast.functions.missing import is_labelled
+from duecast.jobs.ingest import load_ledger_folder
 from duecast.models.features import application_subjects, client_subjects
 from duecast.models.model_folder import ModelFolder
 from duecast.models.risk_model import RiskModel
-from duecast.models.scoring import SCORING_BATCH_SIZE
+from duecast.models.scoring import PATH_POINTS, SCORING_BATCH_SIZE
+from duecast.models.search import SearchedModel
 from duecast.models.settings import Config
+from duecast.models.transfer import SETTINGS_FILE
 from duecast.operators.metrics import evaluate_probabilities, score_summary
 from duecast.operators.transactions import standardize_columns
 from duecast.sources.files import CSV_SUFFIXES, read_data, read_parquet
-from duecast.sources.outputs import publish
+from duecast.sources.outputs import current_version, publish
+from duecast.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
 _NEEDED_TO_SCORE = ("client_id", "txn_date")
 
 
-def load_model(spark: SparkSession, model: str, word_vectors: str, config: str | None = None) -> RiskModel:
-    """Load a trained model's folder, or a bare table of layers that fits the ``config`` file.
+def load_model(
+    spark: SparkSession, model: str, word_vectors: str | None = None, config: str | None = None
+) -> RiskModel | SearchedModel:
+    """Load the folder of a trained model or of a search, or a table of layers that fits the ``config`` file.
 
-    Without a file, the layers must fit the default ``ModelSettings``.
+    Without a file, the layers must fit the settings saved beside them, or else the default ones.
+    ``word_vectors`` are for models that were not saved with their own.
     """
-    vectors = read_parquet(spark, word_vectors)
+    vectors = read_parquet(spark, word_vectors) if word_vectors else None
     settings = Config.load(spark, config).model if config else None
-    if not ModelFolder(spark, model).exists():
+    if SearchedModel.is_saved_in(spark, model):
+        trained = SearchedModel.load(spark, model, vectors)
+    elif ModelFolder(spark, model).exists():
+        trained = RiskModel.from_folder(spark, model, vectors)
+    else:
+        beside = f"{current_version(spark, model)}/{SETTINGS_FILE}"
+        if vectors is None:
+            raise ValueError(f"The layers in {model} need word vectors")
+        if not config and Storage(spark).exists(beside):
+            settings = Config.load(spark, beside).model
         return RiskModel.from_layers(read_parquet(spark, model), vectors, settings)
-    trained = RiskModel.from_folder(model, vectors)
     if settings not in (None, trained.settings):
         raise ValueError(f"The model in {model} does not fit the settings in {config}")
     return trained
 
 
+def load_network(spark: SparkSession, model: str, word_vectors: str | None, config: str | None = None) -> RiskModel:
+    """Like ``load_model``, for jobs that need an encoder."""
+    loaded = load_model(spark, model, word_vectors, config)
+    if not isinstance(loaded, RiskModel):
+        raise ValueError(f"The model in {model} is a linear one and has no encoder")
+    return loaded
+
+
 def predict(
     spark: SparkSession,
     model: str,
-    word_vectors: str,
+    word_vectors: str | None,
     data: str,
     output: str,
     config: str | None = None,
     batch_size: int = SCORING_BATCH_SIZE,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Write every active client's default probability, log a summary, and return the rows.
 
     The output is CSV with a header if its name ends in ``.csv``, and Parquet otherwise.
+    ``multi_line`` lets quoted text in CSV data span lines.
     """
     scorer = load_model(spark, model, word_vectors, config)
-    scored = scorer.score(client_subjects(_transactions(spark, data), scorer.settings), batch_size=batch_size)
+    clients = client_subjects(_transactions(spark, data, multi_line=multi_line), scorer.settings)
+    scored = scorer.score(clients, batch_size=batch_size)
     predictions = scored.selectExpr("id", "score AS prediction", "score AS default_probability")
     return _publish_predictions(predictions, output)
 
 
+def predict_folder(
+    spark: SparkSession,
+    model: str,
+    word_vectors: str | None,
+    folder: str,
+    output: str,
+    pattern: str = "*",
+    clean_text: bool = False,
+    config: str | None = None,
+) -> DataFrame:
+    """Score every active client in a folder of CSV exports and Parquet files, and return the rows.
+
+    Bad lines go to the output's quarantine. ``clean_text`` reduces descriptions to letters and digits
+    first. ``csv_rows`` counts how much of each history came from exports.
+    """
+    scorer = load_model(spark, model, word_vectors, config)
+    load = load_ledger_folder(spark, folder, pattern)
+    rows = load.rows.withColumn("description", text.clean_text("description")) if clean_text else load.rows
+    # Files may reuse an id, so further ties are broken by content and never by the order of the files.
+    rows = rows.withColumn("txn_id", F.struct("txn_id", "description", "source_format"))
+    clients = client_subjects(rows, scorer.settings, fields=("source_format",))
+    counted = clients.withColumn("csv_rows", F.array_size(F.array_remove("transactions.source_format", "parquet")))
+    predictions = scorer.score(counted, ("seq_length", "csv_rows")).selectExpr(
+        "id AS client_id", "seq_length", "csv_rows", "score AS default_probability"
+    )
+    return _publish_predictions(predictions, output, load.rejected)
+
+
 def predict_applications(
     spark: SparkSession,
     model: str,
-    word_vectors: str,
+    word_vectors: str | None,
     data: str,
     applications: str,
     output: str,
@@ -78,7 +133,9 @@ def predict_applications(
     return _publish_predictions(predictions, output)
 
 
-def evaluate(spark: SparkSession, model: str, word_vectors: str, data: str, config: str | None = None) -> DataFrame:
+def evaluate(
+    spark: SparkSession, model: str, word_vectors: str | None, data: str, config: str | None = None
+) -> DataFrame:
     """One row of metrics over all active clients whose last transaction has a label."""
     scorer = load_model(spark, model, word_vectors, config)
     clients = client_subjects(_transactions(spark, data, "target"), scorer.settings, labelled=True)
@@ -86,24 +143,31 @@ def evaluate(spark: SparkSession, model: str, word_vectors: str, data: str, conf
 
 
 def export_embeddings(
-    spark: SparkSession, model: str, word_vectors: str, data: str, output: str, config: str | None = None
+    spark: SparkSession, model: str, word_vectors: str | None, data: str, output: str, config: str | None = None
 ) -> DataFrame:
     """Write the vector that the model makes of each client's history, and return the rows."""
-    scorer = load_model(spark, model, word_vectors, config)
+    scorer = load_network(spark, model, word_vectors, config)
     embedded = scorer.embed(client_subjects(_transactions(spark, data), scorer.settings), ("seq_length",))
     return publish(embedded.withColumnRenamed("id", "client_id"), output)
 
 
 def explain(
-    spark: SparkSession, model: str, word_vectors: str, data: str, output: str, config: str | None = None
+    spark: SparkSession,
+    model: str,
+    word_vectors: str | None,
+    data: str,
+    output: str,
+    config: str | None = None,
+    path_points: int = PATH_POINTS,
 ) -> DataFrame:
     """Write each client's probability with what each transaction and feature adds to its logit.
 
-    ``txn_importance`` lines up with ``txn_ids``; a positive value pushes toward default.
+    ``txn_importance`` lines up with ``txn_ids``; a positive value pushes toward default. ``unexplained``
+    is each row's exact error, typically under 0.01 of a logit, and falls with more ``path_points``.
     """
-    scorer = load_model(spark, model, word_vectors, config)
+    scorer = load_network(spark, model, word_vectors, config)
     clients = client_subjects(_transactions(spark, data), scorer.settings, fields=("txn_id",))
-    explained = scorer.explain(clients.withColumn("txn_ids", F.col("transactions.txn_id")), ("txn_ids",))
+    explained = scorer.explain(clients.withColumn("txn_ids", F.col("transactions.txn_id")), ("txn_ids",), path_points)
     report = explained.selectExpr(
         "id AS client_id",
         "score AS default_probability",
@@ -118,12 +182,13 @@ def explain(
     return publish(report, output)
 
 
-def _transactions(spark: SparkSession, data: str, *also_required: str) -> DataFrame:
-    return standardize_columns(read_data(spark, data), required=(*_NEEDED_TO_SCORE, *also_required))
+def _transactions(spark: SparkSession, data: str, *also_required: str, multi_line: bool = False) -> DataFrame:
+    return standardize_columns(read_data(spark, data, multi_line), required=(*_NEEDED_TO_SCORE, *also_required))
 
 
-def _publish_predictions(predictions: DataFrame, output: str) -> DataFrame:
-    stored = publish(predictions, output, "csv" if output.rstrip("/").endswith(CSV_SUFFIXES) else "parquet")
+def _publish_predictions(predictions: DataFrame, output: str, quarantine: DataFrame | None = None) -> DataFrame:
+    file_format = "csv" if output.rstrip("/").endswith(CSV_SUFFIXES) else "parquet"
+    stored = publish(predictions, output, file_format, quarantine=quarantine)
     summary = stored.agg(*score_summary("default_probability")).collect()[0]
     log.info("Wrote predictions to %s: %s", output, summary.asDict())
     return stored

@@ -1,16 +1,21 @@
 """Training a model, or searching for its settings."""
 
 from dataclasses import replace
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duecast.functions.dates import timestamp
 from duecast.functions.missing import is_labelled
+from duecast.jobs.prediction import load_network
 from duecast.models import search
 from duecast.models.features import application_subjects, client_subjects, fit_history_vocabulary
 from duecast.models.fitting import fit_on_assembled, fit_on_subjects
+from duecast.models.logistic import TOLERANCE
 from duecast.models.settings import Config, ModelSettings, preset_names
 from duecast.models.training import metric_history
+from duecast.models.transfer import fit_new_classifier
 from duecast.operators.splits import SEED, TRAIN, VAL, only, split_temporal
 from duecast.operators.transactions import standardize_columns
 from duecast.runtime import materialize
@@ -19,34 +24,66 @@ from duecast.sources.outputs import publish
 
 
 def train(
-    spark: SparkSession, config: str, train_data: str, val_data: str, word_vectors: str, output: str
+    spark: SparkSession, config: str, train_data: str, val_data: str, word_vectors: str | None, output: str
 ) -> DataFrame:
     """Train a client model on two tables of transactions and return its metrics per epoch.
 
-    ``config`` is a settings file or the name of a preset. Running the job again with the same
-    ``output`` folder continues an interrupted run.
+    ``config`` is a settings file or the name of a preset. Without ``word_vectors`` the model learns
+    its own. Running the job again with the same data and ``output`` continues an interrupted run.
     """
     chosen = _config(spark, config)
     subjects = _labelled_clients(read_data(spark, train_data), read_data(spark, val_data), chosen.model)
-    return metric_history(spark, fit_on_subjects(subjects, read_parquet(spark, word_vectors), chosen, output))
+    return metric_history(spark, fit_on_subjects(subjects, _vectors(spark, word_vectors), chosen, output))
 
 
 def train_on_applications(
-    spark: SparkSession, config: str, applications: str, data: str, word_vectors: str, output: str
+    spark: SparkSession, config: str, applications: str, data: str, word_vectors: str | None, output: str
 ) -> DataFrame:
     """Train a model on the earlier loan applications and return its metrics per epoch."""
     chosen = _config(spark, config)
     transactions = standardize_columns(read_data(spark, data), required=("client_id", "txn_date"))
     subjects = split_applications(read_data(spark, applications), transactions, chosen.model)
-    return metric_history(spark, fit_on_subjects(subjects, read_parquet(spark, word_vectors), chosen, output))
+    return metric_history(spark, fit_on_subjects(subjects, _vectors(spark, word_vectors), chosen, output))
 
 
 def split_applications(applications: DataFrame, transactions: DataFrame, settings: ModelSettings) -> DataFrame:
-    """All applications as subjects: the labelled ones split by time, the others 'unlabelled'."""
+    """All applications as subjects, split as by ``split_labelled``."""
+    dealt = split_labelled(applications, "applied_at", "application_id")
+    return materialize(application_subjects(dealt, transactions, settings))
+
+
+def split_labelled(rows: DataFrame, date_column: str, id_column: str) -> DataFrame:
+    """Split the labelled rows by time, and call the others 'unlabelled'."""
     has_label = is_labelled().eqNullSafe(True)
-    dealt = split_temporal(applications.where(has_label), "applied_at", "application_id")
-    others = applications.where(~has_label).withColumn("split", F.lit("unlabelled"))
-    return materialize(application_subjects(dealt.unionByName(others), transactions, settings))
+    others = rows.where(~has_label).withColumn("split", F.lit("unlabelled"))
+    return split_temporal(rows.where(has_label), date_column, id_column).unionByName(others)
+
+
+def transfer_encoder(
+    spark: SparkSession,
+    model: str,
+    word_vectors: str,
+    data: str,
+    applications: str,
+    output: str,
+    before: date | str | None = None,
+    config: str | None = None,
+) -> None:
+    """Fit a classifier of loan outcomes on a saved model's encoder, and save both as a new model.
+
+    With ``before``, only applications made earlier than that are fitted.
+    """
+    source = load_network(spark, model, word_vectors, config)
+    fitted = read_data(spark, applications).where(is_fitted(before))
+    transactions = standardize_columns(read_data(spark, data), required=("client_id", "txn_date"))
+    requests = fitted.select("application_id", "client_id", "applied_at", "target")
+    fit_new_classifier(source, application_subjects(requests, transactions, source.settings), output)
+
+
+def is_fitted(before: date | str | None) -> Column:
+    """Whether ``transfer_encoder`` learns from an application."""
+    in_time = F.lit(True) if before is None else F.col("applied_at") < timestamp(before)
+    return (is_labelled() & in_time).eqNullSafe(True)
 
 
 def train_on_batches(spark: SparkSession, config: str, batches: str, output: str) -> DataFrame:
@@ -65,10 +102,12 @@ def search_settings(
     word_vectors: str | None = None,
     trials: int = 8,
     seed: int = SEED,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Run a 'grid' or 'random' search, save its best model, and return one row per trial.
 
-    The data are ready-made examples or, if ``word_vectors`` are given, transactions.
+    The data are ready-made examples or, if ``word_vectors`` are given, transactions. The prediction
+    jobs then take ``output`` as their model.
     """
     train_rows, val_rows = read_data(spark, train_data), read_data(spark, val_data)
     if word_vectors:
@@ -77,13 +116,14 @@ def search_settings(
     else:
         examples, layout = search.example_features(_as_splits(train_rows, val_rows), "example_id", ["split"])
     tried = search.candidates(search_type, layout, trials, seed)
-    return search.trial_table(spark, search.run_search(examples, layout, tried, f"{output}/model"))
+    return search.trial_table(spark, search.run_search(examples, layout, tried, f"{output}/model", tolerance))
 
 
 def client_search_features(
     clients: DataFrame, word_vectors: DataFrame, output: str
 ) -> tuple[DataFrame, search.FeatureLayout]:
-    """Search features of client histories, with a saved vocabulary of the training ones."""
+    """Search features of client histories. The word vectors and the training vocabulary are saved."""
+    publish(word_vectors, f"{output}/word_vectors")
     vocabulary = publish(fit_history_vocabulary(only(clients, TRAIN), ModelSettings()), f"{output}/vocabulary")
     return search.history_features(clients, word_vectors, vocabulary, ["split", "target"])
 
@@ -92,6 +132,10 @@ def _config(spark: SparkSession, name_or_path: str) -> Config:
     return Config.preset(name_or_path) if name_or_path in preset_names() else Config.load(spark, name_or_path)
 
 
+def _vectors(spark: SparkSession, path: str | None) -> DataFrame | None:
+    return read_parquet(spark, path) if path else None
+
+
 def _labelled_clients(train_rows: DataFrame, val_rows: DataFrame, settings: ModelSettings) -> DataFrame:
     parts = [client_subjects(standardize_columns(rows), settings, labelled=True) for rows in (train_rows, val_rows)]
     return materialize(_as_splits(*parts).where(is_labelled()))

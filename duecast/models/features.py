@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from duecast.functions.missing import finite
 from duecast.functions.offers import offer_vector
 from duecast.functions.sequences import length, newest
-from duecast.models.network import Architecture, CategoryShape, Inputs
+from duecast.functions.text import clean_text
+from duecast.models.network import MAX_PARAMETERS, Architecture, CategoryShape, Inputs
 from duecast.models.settings import ModelSettings
+from duecast.operators.buckets import HISTORY_FEATURES, NUM_BUCKETS, Edges, apply_buckets, history_values
 from duecast.operators.categories import category_rows
 from duecast.operators.embedding import StepReader, TextEmbedder, pool_steps
 from duecast.operators.histories import fold_histories
@@ -35,7 +37,7 @@ def client_subjects(
     """Active clients as of their last transaction. Targets are read only if ``labelled``."""
     histories = fold_histories(
         transactions,
-        ["description", *settings.step_categories, *fields],
+        [*settings.transaction_fields, *(["txn_date"] if settings.bucket_shares else []), *fields],
         settings.min_transactions,
         settings.max_length,
         carry=[*settings.categories, *settings.numbers, *(["target"] if labelled else [])],
@@ -45,24 +47,43 @@ def client_subjects(
 
 def application_subjects(applications: DataFrame, transactions: DataFrame, settings: ModelSettings) -> DataFrame:
     """All applications, each with only the transactions that came before it."""
-    fields = ["description", *settings.step_categories]
     typed = applications.withColumn("applied_at", F.col("applied_at").cast("timestamp_ntz"))
-    histories = with_prior_transactions(typed, transactions, fields, settings.max_length)
+    histories = with_prior_transactions(typed, transactions, settings.transaction_fields, settings.max_length)
     return histories.withColumn("seq_length", length("transactions")).withColumnsRenamed(
         {"application_id": "id", "applied_at": "scoring_date"}
     )
 
 
+def descriptions(settings: ModelSettings) -> Column:
+    """A subject's list of descriptions as the model reads them."""
+    texts = F.col("transactions.description")
+    return F.transform(texts, lambda text: clean_text(text)) if settings.clean_text else texts
+
+
+def history_texts(subjects: DataFrame, settings: ModelSettings) -> DataFrame:
+    """One ``description`` per transaction of the subjects' histories."""
+    return subjects.select(F.explode(descriptions(settings)).alias("description"))
+
+
 def to_examples(
-    subjects: DataFrame, settings: ModelSettings, embedder: TextEmbedder, keep: tuple[str, ...] = ()
+    subjects: DataFrame,
+    settings: ModelSettings,
+    embedder: TextEmbedder,
+    keep: tuple[str, ...] = (),
+    edges: Edges | None = None,
 ) -> DataFrame:
     """``id``, the ``keep`` columns and the columns that an ``InputReader`` reads."""
+    shares = []
+    if settings.bucket_shares:
+        lists = {f"_{name}": values for name, values in history_values("scoring_date").items()}
+        subjects = apply_buckets(subjects.withColumns(lists), {f"_{name}": edges[name] for name in HISTORY_FEATURES})
+        shares = [_share(f"_{name}_buckets", bucket) for name in HISTORY_FEATURES for bucket in range(NUM_BUCKETS)]
     # Amounts span orders of magnitude, so they enter on a log scale, each with a flag for absence.
     values = [finite(name) for name in settings.numbers]
     logs = [F.signum(value) * F.log1p(F.abs(value)) for value in values]
     absences = [value.isNull().cast("double") for value in values]
     offer = offer_vector("scoring_date", length("transactions")).cast("array<double>")
-    columns = {"steps": F.col("transactions.description"), "numbers": F.concat(offer, F.array(*logs, *absences))}
+    columns = {"steps": descriptions(settings), "numbers": F.concat(offer, F.array(*logs, *absences, *shares))}
     if settings.categories:
         columns["categories"] = F.array(*[category_hash(F.col(name)) for name in settings.categories])
     if settings.step_categories:
@@ -99,6 +120,10 @@ def from_assembled(
     return examples if settings.recurrent_layers else _pooled_as_numbers(pool_steps(examples, steps, settings.pooling))
 
 
+def _share(buckets: str, bucket: int) -> Column:
+    return (length(buckets) - length(F.array_remove(buckets, bucket))) / F.greatest(length(buckets), F.lit(1))
+
+
 def _pooled_as_numbers(examples: DataFrame) -> DataFrame:
     return examples.withColumn("numbers", F.concat("pooled", "numbers")).drop("pooled")
 
@@ -107,13 +132,14 @@ def number_names(settings: ModelSettings, text_width: int) -> list[str]:
     """What each position of ``numbers`` holds."""
     kinds = () if settings.recurrent_layers else POOLINGS[settings.pooling]
     pooled = [f"text_{kind}_{at}" for kind in kinds for at in range(text_width)]
-    return [*pooled, *OFFER_FEATURES, *settings.numbers, *(f"{name}_missing" for name in settings.numbers)]
+    bucketed = HISTORY_FEATURES if settings.bucket_shares else ()
+    shares = [f"{name}_share_{bucket}" for name in bucketed for bucket in range(NUM_BUCKETS)]
+    return [*pooled, *OFFER_FEATURES, *settings.numbers, *(f"{name}_missing" for name in settings.numbers), *shares]
 
 
 def fit_history_vocabulary(subjects: DataFrame, settings: ModelSettings) -> DataFrame:
     """The TF-IDF vocabulary of the descriptions in the subjects' histories."""
-    texts = subjects.select(F.explode("transactions.description").alias("description"))
-    return fit_vocabulary(texts, size=settings.vocabulary_size)
+    return fit_vocabulary(history_texts(subjects, settings), size=settings.vocabulary_size)
 
 
 def category_hash(value: Column) -> Column:
@@ -124,8 +150,7 @@ def category_hash(value: Column) -> Column:
 def fit_vector_codes(subjects: DataFrame, settings: ModelSettings) -> DataFrame:
     """``column_name``, ``category``, ``train_rows`` and ``code`` of every category in training.
 
-    Codes count from 1 at a column's most frequent category. Code 0 is the vector shared by unseen
-    categories and by those beyond ``max_category_vectors``, which bounds the model's size.
+    Codes count from 1 at a column's most frequent category. Code 0 is the vector of unseen ones.
     """
     uses = category_rows(subjects, settings.categories)
     if settings.step_categories:
@@ -133,16 +158,16 @@ def fit_vector_codes(subjects: DataFrame, settings: ModelSettings) -> DataFrame:
     counts = materialize(uses.groupBy("column_name", "category").agg(F.count("*").alias("train_rows")))
     order = [-F.col("train_rows"), category_hash(F.col("category"))]
     ranked = with_position(counts, order, ["column_name"], "code")
-    return ranked.withColumn("code", F.expr(f"if(code < {settings.max_category_vectors}, code + 1, 0)"))
+    return ranked.withColumn("code", F.col("code") + 1)
 
 
-def known_categories(codes: DataFrame) -> dict[str, list[int]]:
-    """Per column, the hashes of the categories that have a vector of their own, by code."""
-    own = codes.where("code > 0").select("column_name", "code", category_hash(F.col("category")))
-    known: dict[str, list[int]] = {}
-    for column, _, value in sorted(own.collect()):
-        known.setdefault(column, []).append(value)
-    return known
+def known_categories(codes: DataFrame, settings: ModelSettings) -> dict[str, np.ndarray]:
+    """Per column, the hashes of its categories by code. Too many for a model is an error, before any is fetched."""
+    counts = dict(codes.groupBy("column_name").count().collect())
+    if sum(count * settings.category_width(count) for count in counts.values()) > MAX_PARAMETERS:
+        raise ValueError(f"The vectors of {counts} categories are too large for a task; lower max_category_width")
+    table = codes.select("column_name", "code", category_hash(F.col("category")).alias("hash")).toArrow().sort_by("code")
+    return {name: table.filter(pc.field("column_name") == name)["hash"].to_numpy() for name in counts}
 
 
 @dataclass(frozen=True)
@@ -152,7 +177,7 @@ class InputReader:
     settings: ModelSettings
     steps: StepReader
     number_width: int
-    known: dict[str, list[int]] = field(default_factory=dict)
+    known: dict[str, np.ndarray] = field(default_factory=dict)
     means: np.ndarray | float = 0.0
     deviations: np.ndarray | float = 1.0
 

@@ -23,6 +23,7 @@ from duecast.sources.storage import Storage
 
 WEIGHT_DECAY = 1e-4
 TOLERANCE = 1e-9
+MAX_STEPS = 3000
 # Every step of the optimizer is a Spark job, so a task should have this many values to work on.
 VALUES_PER_TASK = 1_000_000
 
@@ -48,7 +49,7 @@ def fit_logistic(
         regParam=weight_decay,
         standardization=False,
         tol=tolerance,
-        maxIter=300,
+        maxIter=MAX_STEPS,
     )
     if weight_column:
         regression.setWeightCol(weight_column)

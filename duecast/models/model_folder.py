@@ -1,26 +1,39 @@
 """The folder that holds a trained model.
 
 * ``config.json``: its settings;
-* ``vocabulary``, ``codes``, ``scaling``: what was fitted on the training rows, where it applies;
+* ``input``: fingerprints of what it is trained on;
+* ``word_vectors``, ``vocabulary``, ``edges``, ``codes``, ``scaling``: what was fitted on the training
+  rows, where it applies;
 * ``checkpoints``: the best and the last epoch;
 * ``metrics``: a CSV row per epoch.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from duecast.functions.columns import as_column
 from duecast.models.checkpoints import CheckpointFolder
 from duecast.models.features import InputReader, known_categories
 from duecast.models.network import Network
 from duecast.models.settings import Config, ModelSettings
+from duecast.operators.buckets import HISTORY_FEATURES, Edges, edges_from_table
 from duecast.operators.embedding import StepReader, TextEmbedder
 from duecast.operators.scaling import Normalizer
+from duecast.runtime import small_table
 from duecast.sources.files import read_parquet
 from duecast.sources.outputs import publish
 from duecast.sources.storage import Storage
 
 
+def fingerprint(table: DataFrame) -> str:
+    """Changes with any value of the table, but not with the order of its rows."""
+    hashes = F.xxhash64(*map(as_column, sorted(table.columns))).cast("decimal(20,0)")
+    return "{} rows, checksum {}".format(*table.agg(F.count("*"), F.sum(hashes)).first())
+
+
 @dataclass(frozen=True)
 class ModelFolder:
     spark: SparkSession
@@ -30,15 +43,18 @@ class ModelFolder:
         """The settings are saved after all fitted tables, so their presence vouches for those."""
         return Storage(self.spark).exists(self._config_path)
 
-    def continues(self, config: Config) -> bool:
-        """Whether a run has already begun here. One with other settings is an error."""
+    def continues(self, config: Config, fingerprints: Sequence[str]) -> bool:
+        """Whether a run has already begun here. One with other settings or other input is an error."""
         if not self.exists():
             return False
         if self.config() != config:
             raise ValueError(f"{self.path} holds a run with other settings; choose another folder")
+        if self.table("input").first()["fingerprints"] != list(fingerprints):
+            raise ValueError(f"{self.path} holds a run on other data; choose another folder")
         return True
 
-    def save_config(self, config: Config) -> None:
+    def begin(self, config: Config, fingerprints: Sequence[str]) -> None:
+        self.save_table("input", small_table(self.spark, [(list(fingerprints),)], "fingerprints array<string>"))
         Storage(self.spark).create(self._config_path, config.to_json())
 
     def config(self) -> Config:
@@ -50,12 +66,22 @@ class ModelFolder:
     def table(self, name: str) -> DataFrame:
         return read_parquet(self.spark, f"{self.path}/{name}")
 
-    def embedder(self, settings: ModelSettings, word_vectors: DataFrame) -> TextEmbedder:
-        return TextEmbedder(word_vectors, self.table("vocabulary") if settings.use_tfidf else None)
+    def word_vectors(self, given: DataFrame | None) -> DataFrame:
+        """The model's own word vectors if it has any, and otherwise the ``given`` ones."""
+        has_own = Storage(self.spark).exists(f"{self.path}/word_vectors")
+        if has_own == (given is not None):
+            raise ValueError(f"The model in {self.path} {'has its own' if has_own else 'needs'} word vectors")
+        return self.table("word_vectors") if has_own else given
+
+    def embedder(self, settings: ModelSettings, word_vectors: DataFrame | None) -> TextEmbedder:
+        return TextEmbedder(self.word_vectors(word_vectors), self.table("vocabulary") if settings.use_tfidf else None)
+
+    def edges(self, settings: ModelSettings) -> Edges:
+        return edges_from_table(self.table("edges"), HISTORY_FEATURES) if settings.bucket_shares else {}
 
     def reader(self, settings: ModelSettings, steps: StepReader) -> InputReader:
         means, deviations = Normalizer.from_table(self.table("scaling")).as_arrays()
-        known = known_categories(self.table("codes")) if settings.all_categories else {}
+        known = known_categories(self.table("codes"), settings) if settings.all_categories else {}
         return InputReader(settings, steps, len(means), known, means, deviations)
 
     def best_network(self, reader: InputReader) -> Network:

@@ -15,8 +15,9 @@ import numpy as np
 
 from duecast.operators.tensors import POOLINGS, pool, reduce_sequences, time_major
 
-# The most parameters that may be sent to every task: 64 MB as 32-bit floats.
-MAX_PARAMETERS = 2**24
+# Training sends every task three 32-bit floats per parameter: itself and the optimizer's two moments.
+MAX_STATE_BYTES = 256 * 2**20
+MAX_PARAMETERS = MAX_STATE_BYTES // 12
 GATES = "rzn"
 
 

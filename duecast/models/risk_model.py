@@ -1,6 +1,6 @@
 """A saved default model together with everything that prepares its input."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from duecast.models.features import InputReader
 from duecast.models.model_folder import ModelFolder
 from duecast.models.network import Network
 from duecast.models.settings import ModelSettings
+from duecast.operators.buckets import Edges
 from duecast.operators.embedding import StepReader, TextEmbedder
 from duecast.runtime import small_table
 
@@ -25,6 +26,7 @@ class RiskModel:
     embedder: TextEmbedder
     reader: InputReader
     network: Network
+    edges: Edges = field(default_factory=dict)
 
     @classmethod
     def from_layers(
@@ -32,20 +34,20 @@ class RiskModel:
     ) -> "RiskModel":
         """A model from a bare table of layers, which must fit ``settings``."""
         settings = settings or ModelSettings()
-        if settings.use_tfidf or settings.all_categories:
+        if settings.use_tfidf or settings.all_categories or settings.bucket_shares:
             raise ValueError("These settings need fitted tables; load the model's whole folder")
         embedder = TextEmbedder(word_vectors)
         reader = InputReader(settings, embedder.reader, len(features.number_names(settings, embedder.width)))
         return cls(embedder, reader, read_network(layers, reader.architecture()))
 
     @classmethod
-    def from_folder(cls, path: str, word_vectors: DataFrame) -> "RiskModel":
-        """The best epoch of a trained model."""
-        folder = ModelFolder(word_vectors.sparkSession, path)
+    def from_folder(cls, spark: SparkSession, path: str, word_vectors: DataFrame | None = None) -> "RiskModel":
+        """The best epoch of a trained model. It needs ``word_vectors`` unless it learned its own."""
+        folder = ModelFolder(spark, path)
         settings = folder.config().model
         embedder = folder.embedder(settings, word_vectors)
         reader = folder.reader(settings, embedder.reader)
-        return cls(embedder, reader, folder.best_network(reader))
+        return cls(embedder, reader, folder.best_network(reader), folder.edges(settings))
 
     @property
     def settings(self) -> ModelSettings:
@@ -67,8 +69,11 @@ class RiskModel:
         """``score``, and what each transaction's text and each feature adds to its logit.
 
         ``step_importance`` follows the history's order and ``feature_importance`` that of
-        ``feature_names``. ``unexplained`` is what the two leave of ``logit - blank_logit``.
+        ``feature_names``. ``unexplained`` is what the two leave of ``logit - blank_logit``; it falls
+        with more ``path_points``. A model that pools its text before training cannot be explained so.
         """
+        if not self.settings.recurrent_layers:
+            raise ValueError("This model has no encoder, so its logit cannot be shared among transactions")
         shares = scoring.attribute(self._examples(subjects, keep), self.reader, self.network, path_points)
         explained = F.aggregate(F.concat("step_importance", "feature_importance"), F.lit(0.0), lambda a, b: a + b)
         return shares.withColumns(
@@ -88,7 +93,7 @@ class RiskModel:
         return small_table(spark, rows, "column_name string, code bigint, vector array<float>")
 
     def _examples(self, subjects: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-        return features.to_examples(subjects, self.settings, self.embedder, keep)
+        return features.to_examples(subjects, self.settings, self.embedder, keep, self.edges)
 
 
 def score_assembled(assembled: DataFrame, id_column: str, path: str, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -12,7 +12,7 @@ from duecast.operators.embedding import StepReader
 from duecast.operators.tensors import list_lengths, map_slices, to_lists, to_matrix, to_vectors
 
 SCORING_BATCH_SIZE = 256
-PATH_POINTS = 4
+PATH_POINTS = 16
 
 
 def predict(

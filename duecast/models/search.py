@@ -17,21 +17,28 @@ from pyspark.sql import functions as F
 
 from duecast.functions.missing import is_labelled
 from duecast.functions.sequences import length
-from duecast.models.logistic import TOLERANCE, evaluate_logistic, fit_logistic, save_logistic
+from duecast.models.logistic import (
+    TOLERANCE,
+    evaluate_logistic,
+    fit_logistic,
+    load_logistic,
+    save_logistic,
+    score_logistic,
+)
+from duecast.models.model_folder import ModelFolder
+from duecast.models.settings import ModelSettings
 from duecast.operators import balancing
 from duecast.operators.embedding import StepReader, TextEmbedder, pool_steps
 from duecast.operators.splits import SEED, TRAIN, VAL, only
 from duecast.operators.tensors import POOLINGS
 from duecast.operators.weights import with_class_weight
 from duecast.runtime import concurrently, materialize, small_table
+from duecast.sources.storage import Storage
 
 SEARCH_TYPES = ("grid", "random")
 WEIGHT_DECAYS = (1e-6, 1e-5, 1e-4, 1e-3)
 BALANCING_METHODS = ("none", "class_weight", *balancing.METHODS)
 
-# On many correlated features, the last digits of the loss take hundreds of passes to settle.
-MANY_FEATURES, MANY_FEATURES_TOLERANCE = 50, 1e-5
-
 _POOLED_NAMES = {"max": "max", "avg": "mean"}
 
 
@@ -115,11 +122,15 @@ class Trial:
     is_best: bool
 
 
-def run_search(examples: DataFrame, layout: FeatureLayout, tried: Sequence[Candidate], folder: str) -> list[Trial]:
-    """Fit each candidate on ``split`` 'train', and save the best on 'val' to ``folder``."""
+def run_search(
+    examples: DataFrame, layout: FeatureLayout, tried: Sequence[Candidate], folder: str, tolerance: float = TOLERANCE
+) -> list[Trial]:
+    """Fit each candidate on ``split`` 'train', and save the best on 'val' to ``folder``.
+
+    A fit ends when its loss improves by less than the share ``tolerance``.
+    """
     spark, train = examples.sparkSession, only(examples, TRAIN)
     rows = sum(balancing.class_sizes(train))
-    tolerance = TOLERANCE if len(layout.names) <= MANY_FEATURES else MANY_FEATURES_TOLERANCE
 
     def fit(candidate: Candidate) -> PipelineModel:
         positions = layout.positions(candidate.pooling, candidate.use_tfidf)
@@ -133,6 +144,31 @@ def run_search(examples: DataFrame, layout: FeatureLayout, tried: Sequence[Candi
     return [Trial(*parts, number == best) for number, parts in enumerate(zip(tried, models, ginis))]
 
 
+@dataclass(frozen=True)
+class SearchedModel:
+    """The saved winner of a search on client histories. It scores subjects as a ``RiskModel`` does."""
+
+    pipeline: PipelineModel
+    word_vectors: DataFrame
+    vocabulary: DataFrame
+    settings: ModelSettings = ModelSettings()
+
+    @staticmethod
+    def is_saved_in(spark: SparkSession, path: str) -> bool:
+        return all(Storage(spark).exists(f"{path}/{part}") for part in ("model", "vocabulary"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, word_vectors: DataFrame | None = None) -> "SearchedModel":
+        folder = ModelFolder(spark, path)
+        pipeline, _ = load_logistic(spark, f"{path}/model")
+        return cls(pipeline, folder.word_vectors(word_vectors), folder.table("vocabulary"))
+
+    def score(self, subjects: DataFrame, keep: tuple[str, ...] = (), batch_size: int | None = None) -> DataFrame:
+        """``id``, the ``keep`` columns and ``score``. A linear model has no use for a ``batch_size``."""
+        examples, _ = history_features(subjects, self.word_vectors, self.vocabulary, keep)
+        return score_logistic(examples, [self.pipeline]).drop("model_no")
+
+
 def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
     rows = [(number, *astuple(one.candidate), one.val_gini, one.is_best) for number, one in enumerate(trials)]
     schema = "trial int, pooling string, use_tfidf boolean, weight_decay double, val_gini double, is_best boolean"

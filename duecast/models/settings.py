@@ -27,7 +27,8 @@ class ModelSettings:
 
     With ``recurrent_layers`` 0 the text vectors are pooled directly, once and before training.
     ``step_categories`` name fields of a transaction; ``categories`` and ``numbers`` name columns
-    of the client or application that is scored.
+    of the client or application that is scored. ``clean_text`` reduces descriptions to letters and
+    digits first. ``bucket_shares`` adds the history's shares of each decile of amount and of age.
     """
 
     recurrent_layers: int = 1
@@ -35,14 +36,15 @@ class ModelSettings:
     bidirectional: bool = False
     pooling: str = "both"
     dense_sizes: tuple[int, ...] = (128, 64)
+    clean_text: bool = False
     use_tfidf: bool = False
     vocabulary_size: int = VOCABULARY_SIZE
     step_categories: tuple[str, ...] = ()
     categories: tuple[str, ...] = ()
     numbers: tuple[str, ...] = ()
+    bucket_shares: bool = False
     category_sizing: str = "sqrt"
     max_category_width: int = 50
-    max_category_vectors: int = 20_000
     min_transactions: int = MIN_TRANSACTIONS
     max_length: int = MAX_LENGTH
 
@@ -58,6 +60,11 @@ class ModelSettings:
     def all_categories(self) -> tuple[str, ...]:
         return self.step_categories + self.categories
 
+    @property
+    def transaction_fields(self) -> tuple[str, ...]:
+        """What the model reads of each transaction, besides its date."""
+        return ("description", *self.step_categories, *(["amount"] if self.bucket_shares else []))
+
     def category_width(self, category_count: int) -> int:
         """The size of the vectors of a column with this many categories."""
         rule = {"sqrt": math.sqrt, "log2": math.log2}.get(self.category_sizing)
@@ -69,10 +76,10 @@ class ModelSettings:
 class TrainingSettings:
     """How a model is trained.
 
-    Each task trains on a shard of at most about ``shard_rows`` examples. A smaller training set
-    is still cut into up to ``min_shards`` shards, and a small shard uses smaller batches, so that
-    it makes ``min_updates`` updates per epoch. ``sample_weights`` is a weighting method, 'none',
-    or 'given' for examples that bring their own ``weight``.
+    The examples are dealt into ``shards`` that train side by side in batches of ``batch_size``. A task
+    holds one shard, so there are more only where one would exceed ``shard_rows`` examples.
+    ``sample_weights`` is a weighting method, 'none', or 'given' for examples that bring their own
+    ``weight``. Training rows of a single class are an error unless ``allow_one_class`` is set.
     """
 
     epochs: int = 50
@@ -87,15 +94,15 @@ class TrainingSettings:
     clip_norm: float = 1.0
     sample_weights: str = "temporal"
     seed: int = SEED
+    shards: int = 4
     shard_rows: int = 32_768
-    min_shards: int = 8
-    min_updates: int = 16
+    allow_one_class: bool = False
 
     def __post_init__(self):
         _require_choice("schedule", self.schedule, SCHEDULES)
         _require_choice("stopping_metric", self.stopping_metric, STOPPING_METRICS)
         _require_choice("sample_weights", self.sample_weights, ("none", "given", *WEIGHTING_METHODS))
-        if min(self.epochs, self.patience, self.batch_size, self.shard_rows, self.min_shards) < 1:
+        if min(self.epochs, self.patience, self.batch_size, self.shard_rows, self.shards) < 1:
             raise ValueError("Epochs, patience, batch size and shard sizes must be positive")
         if not 0 <= self.dropout < 1:
             raise ValueError(f"Dropout is a share below 1, not {self.dropout}")

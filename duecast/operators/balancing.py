@@ -15,19 +15,11 @@ log = logging.getLogger(__name__)
 METHODS = ("oversample", "undersample")
 
 
-class MissingClassError(ValueError):
-    """Raised where both defaults and non-defaults are needed and one of the two is absent."""
-
-    def __init__(self, negatives: int, positives: int):
-        super().__init__(f"Both classes are needed, but {negatives} rows have target 0 and {positives} have 1")
-        self.negatives, self.positives = negatives, positives
-
-
-def class_sizes(frame: DataFrame, target: str = "target") -> tuple[int, int]:
-    """The number of rows with target 0 and with target 1. An empty class is an error."""
+def class_sizes(frame: DataFrame, target: str = "target", allow_one_class: bool = False) -> tuple[int, int]:
+    """The number of rows with target 0 and with target 1. An empty class is an error; two always are."""
     sizes = frame.agg(*[F.count_if(F.col(target) == label) for label in (0, 1)]).collect()[0]
-    if not all(sizes):
-        raise MissingClassError(*sizes)
+    if not (any(sizes) if allow_one_class else all(sizes)):
+        raise ValueError(f"Both classes are needed, but {sizes[0]} rows have target 0 and {sizes[1]} have 1")
     return tuple(sizes)
 
 

@@ -14,14 +14,16 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from duecast.functions.columns import ColumnLike, array_literal, as_column, whole_quotient
 from duecast.functions.dates import MICROS_PER_DAY, age_days, epoch_micros, timestamp
 from duecast.functions.missing import finite, is_finite
 from duecast.operators.ordering import keys_at
-from duecast.runtime import concurrently, for_sketching, small_table
+from duecast.runtime import concurrently, for_sketching, materialize, small_table
 
 NUM_BUCKETS = 10
+HISTORY_FEATURES = ("amount", "age")
 MAX_HISTOGRAM_VALUES = 50_000
 SKETCH_ACCURACY = 5000
 EDGES_SCHEMA = "feature string, edge_no int, edge double"
@@ -166,8 +168,8 @@ def edges_below(value: ColumnLike, edges: Sequence[float]) -> Column:
 
 
 def bucket_of(value: ColumnLike, edges: Sequence[float]) -> Column:
-    """The value's bucket from 0. Values beyond the outer edges join the outer buckets."""
-    return edges_below(value, edges[1:-1])
+    """The value's bucket from 0, or null without edges. Values beyond the outer edges join the outer buckets."""
+    return edges_below(value, edges[1:-1]) if edges else F.lit(None).cast("int")
 
 
 def bucket_by_rank(rows_below: Column, rows: Column, num_buckets: int = NUM_BUCKETS) -> Column:
@@ -181,11 +183,36 @@ def bucket_by_rank(rows_below: Column, rows: Column, num_buckets: int = NUM_BUCK
 
 
 def apply_buckets(frame: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
-    """Add ``<feature>_bucket`` for each fitted feature that the frame has."""
-    present = {name: fitted for name, fitted in edges.items() if name in frame.columns}
-    return frame.withColumns(
-        {f"{name}_bucket": bucket_of(name, fitted) for name, fitted in present.items()}
-    )
+    """Add ``<feature>_bucket`` for each fitted feature that the frame has, or ``<feature>_buckets`` for a list."""
+
+    def each_bucket(values: str, fitted: Sequence[float]) -> Column:
+        return F.transform(as_column(values), lambda value: bucket_of(value, fitted))
+
+    added = {}
+    for name in (name for name in edges if name in frame.columns):
+        if isinstance(frame.schema[name].dataType, ArrayType):
+            added[f"{name}_buckets"] = each_bucket(name, edges[name])
+        else:
+            added[f"{name}_bucket"] = bucket_of(name, edges[name])
+    return frame.withColumns(added)
+
+
+def history_values(scoring_time: ColumnLike) -> dict[str, Column]:
+    """The lists of ``amount`` and ``age`` of a row's ``transactions``.
+
+    Ages are whole days before ``scoring_time`` or, where that is null, before the history's latest date.
+    """
+    dates = F.col("transactions.txn_date")
+    now = F.coalesce(as_column(scoring_time), F.array_max(dates))
+    ages = F.zip_with(dates, F.array_repeat(now, F.array_size(dates)), age_days)
+    return {"amount": F.col("transactions.amount"), "age": ages}
+
+
+def fit_history_edges(histories: DataFrame, scoring_time: ColumnLike, num_buckets: int = NUM_BUCKETS) -> Edges:
+    """Exact edges of ``history_values``, to which a transaction counts once per history that holds it."""
+    lists = history_values(scoring_time)
+    entries = materialize(histories.withColumns(lists).select(F.inline(F.arrays_zip(*lists))))
+    return fit_edges(entries, list(lists), num_buckets)
 
 
 def edges_to_table(spark: SparkSession, edges: Mapping[str, Sequence[float]]) -> DataFrame:
@@ -193,8 +220,9 @@ def edges_to_table(spark: SparkSession, edges: Mapping[str, Sequence[float]]) ->
     return small_table(spark, rows, EDGES_SCHEMA).coalesce(1)
 
 
-def edges_from_table(table: DataFrame) -> Edges:
-    edges: Edges = {}
+def edges_from_table(table: DataFrame, features: Sequence[str] = ()) -> Edges:
+    """The saved edges. Those of ``features`` that had no values to fit are there too, without edges."""
+    edges: Edges = {name: [] for name in features}
     for feature, _, edge in sorted(table.select("feature", "edge_no", "edge").collect()):
         edges.setdefault(feature, []).append(edge)
     return edges

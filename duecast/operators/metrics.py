@@ -105,36 +105,16 @@ def _summarize_levels(levels: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def evaluate_probabilities(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``row_count``, ``accuracy``, ``recall``, ``f1``, exact ``auc`` and ``gini`` in one pass.
+    """``row_count``, ``accuracy``, ``recall``, ``f1``, exact ``auc`` and ``gini``.
 
-    For probabilities straight from a model, which would be costly to compute twice. Instead of
-    ranges fitted to the data it ranks within fixed, narrow bands of the log-odds, of which there
-    are under 25,000, and then adds the pairs that span two bands.
+    The scores are computed once, so they may come straight from a model.
     """
-    band = F.expr("floor(256 * (ln(score + 1e-18) - ln(1 - score + 1e-18))) AS band")
-    falling = Window.partitionBy(*by, "band").orderBy(F.desc("score"))
-    bands = (
-        scored.where("score BETWEEN 0 AND 1 AND target IN (0, 1)")
-        .groupBy(*by, band, "score")
-        .agg(F.expr("count_if(target = 1) AS pos"), F.expr("count_if(target = 0) AS neg"))
-        .withColumn("pos_from_here", F.sum("pos").over(falling))
-        .groupBy(*by, "band")
-        .agg(
-            F.expr("sum(pos) AS pos"),
-            F.expr("sum(neg) AS neg"),
-            F.expr(f"sum(if(score >= {THRESHOLD}, pos, 0)) AS tp"),
-            F.expr(f"sum(if(score >= {THRESHOLD}, neg, 0)) AS fp"),
-            F.expr("sum(neg * (pos_from_here - pos / 2)) AS pairs_inside"),
-        )
-    )
-    pairs_across = """aggregate(
-        sort_array(collect_list(struct(band, pos, neg)), false),
-        struct(0D AS above, 0D AS pairs),
-        (seen, next) -> struct(seen.above + next.pos AS above, seen.pairs + seen.above * next.neg AS pairs)
-    ).pairs"""
-    totals = bands.groupBy(*by).agg(
-        *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("pos", "neg", "tp", "fp")],
-        F.expr(f"try_divide(sum(pairs_inside) + {pairs_across}, double(sum(pos)) * sum(neg)) AS auc"),
+    totals = score_levels(scored, by).groupBy(*by).agg(
+        F.expr("coalesce(sum(pos), 0) AS pos"),
+        F.expr("coalesce(sum(neg), 0) AS neg"),
+        F.expr(f"coalesce(sum(if(score >= {THRESHOLD}, pos, 0)), 0) AS tp"),
+        F.expr(f"coalesce(sum(if(score >= {THRESHOLD}, neg, 0)), 0) AS fp"),
+        F.expr("try_divide(sum(neg * (tp - pos / 2)), double(sum(pos)) * sum(neg)) AS auc"),
     )
     return totals.selectExpr(
         *by,

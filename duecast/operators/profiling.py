@@ -23,7 +23,6 @@ STATISTICS_SCHEMA = (
     "table_name string, column_name string, value_count bigint, mean_value double,"
     " std_value double, min_value double, max_value double, q25 double, q50 double, q75 double"
 )
-MAX_LOGGED_CLASSES = 100
 
 
 def quality_report(frame: DataFrame, table_name: str) -> DataFrame:
@@ -93,13 +92,6 @@ def class_distribution(frame: DataFrame, target: str = "target") -> DataFrame:
     )
 
 
-def log_class_counts(frame: DataFrame, target: str = "target") -> None:
-    """Log the size of the largest classes in each split."""
-    largest = frame.groupBy("split", target).count().orderBy(F.desc("count")).limit(MAX_LOGGED_CLASSES)
-    for split, label, rows in largest.collect():
-        log.info("Split %s has %d rows of class %s", split, rows, label)
-
-
 def monthly_profile(transactions: DataFrame, sketch_bits: int = 14, accuracy: int = 1000) -> DataFrame:
     """Per month, distinct clients and descriptions and the amount quartiles, from sketches.
 

@@ -15,20 +15,20 @@ from duecast.operators.ordering import running_max, running_sum, with_position,
 from duecast.runtime import materialize
 
 PATIENCE = 10
-MAX_SERIES = 1000
 RUN_PROGRESS = (
     "run_id bigint, best double, best_entry_id bigint, improved_at bigint, last_number bigint,"
-    " stop_entry_id bigint, stop_epoch int"
+    " stop_entry_id bigint, stop_epoch int, last_entry_id bigint"
 )
 
 Series = tuple[str, str]
 
 
-def find_series(metric_log: DataFrame) -> list[Series]:
-    """The ``(stage, metric)`` pairs in the log. More than ``MAX_SERIES`` is an error."""
-    found = metric_log.select("stage", "metric").distinct().limit(MAX_SERIES + 1).collect()
-    if len(found) > MAX_SERIES:
-        raise ValueError(f"The log has over {MAX_SERIES} series, too many for one column each")
+def find_series(metric_log: DataFrame, max_series: int | None = None) -> list[Series]:
+    """The ``(stage, metric)`` pairs in the log. More than ``max_series``, if given, is an error."""
+    series = metric_log.select("stage", "metric").distinct()
+    found = series.collect() if max_series is None else series.take(max_series + 1)
+    if max_series is not None and len(found) > max_series:
+        raise ValueError(f"The log has over {max_series} series")
     return sorted(map(tuple, found))
 
 
@@ -114,9 +114,13 @@ def advance_runs(entries: DataFrame, earlier: DataFrame, patience: int = PATIENC
     """Carry early stopping on through new validations, from each run's ``earlier`` progress.
 
     Progress is a row of ``RUN_PROGRESS``. The result has one for every run in ``earlier`` or
-    ``entries`` that had not stopped before.
+    ``entries`` that had not stopped before. An entry that is older than its run's progress is an error.
     """
     known = Lookup.build(earlier.select("run_id", F.struct("*").alias("earlier")))
+    arrived = entries.groupBy("run_id").agg(F.min("entry_id").alias("entry_id"))
+    is_late = "entry_id <= coalesce(earlier.stop_entry_id, earlier.last_entry_id)"
+    if late := known.join(arrived, ["run_id"], "inner").where(is_late).first():
+        raise ValueError(f"Entry {late['entry_id']} of run {late['run_id']} arrived out of order")
     continued = materialize(
         known.join(_track_best(entries), ["run_id"])
         .where("earlier.stop_entry_id IS NULL")
@@ -136,9 +140,14 @@ def advance_runs(entries: DataFrame, earlier: DataFrame, patience: int = PATIENC
     at_stop = continued.selectExpr(
         "run_id", "number AS stop_number", "entry_id AS stop_entry_id", "epoch AS stop_epoch"
     )
-    return _deciding_plateau(stretches.withColumn("patience", F.lit(patience))).join(
-        at_stop, ["run_id", "stop_number"], "left"
+    last_entries = (
+        continued.select("run_id", "entry_id")
+        .union(known.table.select("run_id", "earlier.last_entry_id"))
+        .groupBy("run_id")
+        .agg(F.max("entry_id").alias("last_entry_id"))
     )
+    deciding = _deciding_plateau(stretches.withColumn("patience", F.lit(patience)))
+    return deciding.join(last_entries, "run_id").join(at_stop, ["run_id", "stop_number"], "left")
 
 
 def compare_settings(runs: DataFrame, metric_log: DataFrame, settings: Sequence[str]) -> DataFrame:

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 POOLINGS = {"max": ("max",), "avg": ("avg",), "both": ("max", "avg")}
-PARTIAL_SCHEMA = "slot bigint, numbers binary"
+PARTIAL_SCHEMA = "slot bigint, piece bigint, numbers binary"
 
 STEPS_PER_SLICE = 32_768
 SUM_FAN_IN = 16
+VALUES_PER_PIECE = 2**18
 
 
 def list_lengths(lists: pa.Array) -> np.ndarray:
@@ -112,27 +113,32 @@ def map_slices(
     return frame.mapInArrow(run, schema)
 
 
-def partial_sum(slot: int, numbers: np.ndarray) -> pa.RecordBatch:
-    """One task's contribution to ``sum_partials``."""
-    return pa.record_batch({"slot": [slot], "numbers": [numbers.astype(np.float64).tobytes()]})
+def partial_sum(slot: int, numbers: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One task's contribution to ``sum_partials``, in pieces of bounded size."""
+    for start in range(0, numbers.size, VALUES_PER_PIECE):
+        piece = numbers.ravel()[start : start + VALUES_PER_PIECE].astype(np.float64)
+        yield pa.record_batch({"slot": [slot], "piece": [start], "numbers": [piece.tobytes()]})
 
 
-def sum_partials(partials: DataFrame, slots: int) -> np.ndarray:
-    """Add up equally long arrays from up to ``slots`` tasks.
+def sum_partials(partials: DataFrame, slots: int, size: int) -> np.ndarray:
+    """Add up arrays of ``size`` values from up to ``slots`` tasks.
 
-    They are added in a tree on the executors, so nothing receives more than ``SUM_FAN_IN`` of
-    them, and in slot order, so the sum is the same to the last bit on every run.
+    Their pieces are added in a tree on the executors, so no task receives more than ``SUM_FAN_IN``
+    pieces, and the driver no more than that or one whole array. They are added in slot order, so the
+    sum is the same to the last bit on every run.
     """
 
     def add(table: pa.Table) -> np.ndarray:
-        arrays = table.sort_by("slot")["numbers"]
-        return sum(np.frombuffer(array.as_buffer()) for array in arrays)
+        return sum(np.frombuffer(array.as_buffer()) for array in table.sort_by("slot")["numbers"])
 
     def add_group(key: tuple, table: pa.Table) -> pa.Table:
-        return pa.table(partial_sum(key[0].as_py(), add(table)))
+        return pa.table({"slot": [key[0].as_py()], "piece": [key[1].as_py()], "numbers": [add(table).tobytes()]})
 
-    while slots > SUM_FAN_IN:
+    pieces = range(0, size, VALUES_PER_PIECE)
+    while slots > max(SUM_FAN_IN // len(pieces), 1):
         slots = math.ceil(slots / SUM_FAN_IN)
         groups = partials.withColumn("group", F.expr(f"slot div {SUM_FAN_IN}"))
-        partials = groups.repartition(slots, "group").groupBy("group").applyInArrow(add_group, PARTIAL_SCHEMA)
-    return add(partials.toArrow())
+        spread = groups.repartition(slots * len(pieces), "group", "piece")
+        partials = spread.groupBy("group", "piece").applyInArrow(add_group, PARTIAL_SCHEMA)
+    rest = partials.toArrow()
+    return np.concatenate([add(rest.filter(pc.field("piece") == piece)) for piece in pieces])

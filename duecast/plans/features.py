@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from duecast.functions.dates import timestamp
 from duecast.functions.offers import history_size_class, offer_month
+from duecast.jobs.edges import bucket_histories, save_edges
 from duecast.operators import buckets, categories
 from duecast.operators.prior_history import with_prior_transactions
 from duecast.operators.scaling import Normalizer
 from duecast.runtime import materialize, work_folder
 from duecast.sources.outputs import publish
-from duecast.sources.tables import read_table
+from duecast.sources.tables import read_table, table_path
 
 CATEGORY_COLUMNS = ["product", "home_region", "employer"]
 NUMBER_COLUMNS = ["requested_amount", "term_months", "monthly_income", "filing_fee"]
@@ -48,6 +49,14 @@ def bucket_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return bucketed.select("txn_id", *[f"{name}_bucket" for name in edges])
 
 
+def apply_saved_edges(spark: SparkSession, data_dir: str, fit_before: date = FIT_BEFORE) -> DataFrame:
+    """Every application's history in amount and age deciles, by saved edges of the earlier applications."""
+    inputs = table_path(data_dir, "loan_applications"), table_path(data_dir, "bank_txns")
+    folder = work_folder(spark, "history-buckets")
+    save_edges(spark, *inputs, f"{folder}/edges", fit_before)
+    return bucket_histories(spark, f"{folder}/edges", *inputs, f"{folder}/buckets")
+
+
 def offer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's month, and the size of its history in fixed classes and by deciles."""
     applications = read_table(spark, data_dir, "loan_applications")

@@ -1,5 +1,6 @@
 """Splits, rebalancing and sample weights."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,12 @@ from duecast.functions.missing import nan_to_null
 from duecast.operators import profiling, splits, weights
 from duecast.operators.balancing import rebalance
 from duecast.operators.transactions import MIN_TRANSACTIONS, last_transactions
-from duecast.runtime import materialize
+from duecast.runtime import materialize, work_folder
+from duecast.sources.outputs import publish
 from duecast.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def split_by_date(spark: SparkSession, data_dir: str, cut: date | str | None = None) -> DataFrame:
     """Dated transactions as 'before' or 'after' the cut, by default their median time."""
@@ -35,10 +39,12 @@ def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Applications dealt at random so that each split keeps the class shares, which are logged."""
+    """Applications dealt at random so that each split keeps the class shares, which are saved."""
     applications = read_table(spark, data_dir, "loan_applications").select("application_id", "target")
     dealt = materialize(splits.split_stratified(applications, "application_id"))
-    profiling.log_class_counts(dealt)
+    report = work_folder(spark, "class-counts")
+    publish(dealt.groupBy("split", "target").count(), report)
+    log.info("The class counts of every split are in %s", report)
     return dealt
 
 

@@ -1,12 +1,21 @@
 """Training default models and comparing their settings."""
 
 import logging
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.functions.missing import is_labelled
-from duecast.jobs.training import client_search_features, split_applications
+from duecast.jobs import prediction
+from duecast.jobs.training import (
+    client_search_features,
+    is_fitted,
+    split_applications,
+    split_labelled,
+    transfer_encoder,
+)
 from duecast.models import logistic, search
 from duecast.models.features import client_subjects
 from duecast.models.fitting import fit_on_assembled, fit_on_examples, fit_on_subjects
@@ -15,21 +24,23 @@ from duecast.models.risk_model import RiskModel, score_assembled
 from duecast.models.settings import Config, ModelSettings, TrainingSettings
 from duecast.models.training import metric_history
 from duecast.operators import splits
-from duecast.operators.balancing import MissingClassError
 from duecast.operators.categories import category_rows
 from duecast.operators.embedding import StepReader
 from duecast.operators.joins import Lookup
 from duecast.operators.metrics import evaluate_probabilities
+from duecast.plans.features import FIT_BEFORE
 from duecast.runtime import materialize, small_table, work_folder
 from duecast.sources.outputs import publish
-from duecast.sources.tables import read_table
+from duecast.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
 WITHOUT_TEST = splits.Ratios(train=0.6, val=0.4, test=0.0)
+# Random trials are only ranked by their Gini, which settles long before the last digits of the loss.
+TRIAL_TOLERANCE = 1e-5
 POOLED_EXAMPLE_MODEL = Config(
     ModelSettings(recurrent_layers=0, dense_sizes=(16,)),
-    TrainingSettings(learning_rate=0.02, dropout=0.0, sample_weights="none"),
+    TrainingSettings(batch_size=32, learning_rate=0.02, dropout=0.0, sample_weights="none"),
 )
 
 
@@ -43,6 +54,37 @@ def train_recurrent_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_on_clients(spark, data_dir, Config.preset("recurrent"))
 
 
+def train_from_raw_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a model with its own cleaning, word vectors and edges, and score all clients from the saved model."""
+    config, folder = Config.preset("raw_ledger"), work_folder(spark, "ledger-model")
+    clients = _all_clients(spark, data_dir, config.model)
+    fit_on_subjects(clients, None, config, folder)
+    scored = _predict_saved(clients, folder, data_dir)
+    _log_held_out_metrics(scored.withColumnRenamed("default_probability", "score"))
+    return scored.select("client_id", "split", "default_probability")
+
+
+def score_with_searched_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search eight settings, save the winner, and score all clients with it through the prediction job."""
+    clients, folder = _all_clients(spark, data_dir, ModelSettings()), work_folder(spark, "searched-model")
+    trials = _random_search(clients.where(F.col("split").isin(splits.TRAIN, splits.VAL)), data_dir, folder)
+    report = publish(search.trial_table(spark, trials).coalesce(1), f"{folder}/trials", "csv").collect()
+    log.info("Trials: %s", [row.asDict() for row in report])
+    best = next(row for row in report if row["is_best"])
+    winner = [F.lit(best[name]).alias(name) for name in ("trial", "val_gini")]
+    return _predict_saved(clients, folder, data_dir).select("client_id", "split", *winner, "default_probability")
+
+
+def transfer_saved_encoder(spark: SparkSession, data_dir: str, fit_before: date = FIT_BEFORE) -> DataFrame:
+    """Fit loan outcomes of the earlier applications on the saved model's encoder, and score all of them."""
+    folder = work_folder(spark, "transferred-model")
+    inputs = [table_path(data_dir, name) for name in ("word_vectors", "bank_txns", "loan_applications")]
+    transfer_encoder(spark, table_path(data_dir, "model_layers"), *inputs, f"{folder}/layers", fit_before)
+    scored = prediction.predict_applications(spark, f"{folder}/layers", *inputs, f"{folder}/predictions")
+    marked = read_table(spark, data_dir, "loan_applications").select("application_id", is_fitted(fit_before).alias("in_fit"))
+    return marked.join(scored.drop("history_rows"), "application_id")
+
+
 def train_on_prepared_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a recurrent network on the ready-made examples, split by id, and score all labelled ones."""
     labelled = read_table(spark, data_dir, "prepared_examples").where(is_labelled())
@@ -58,9 +100,7 @@ def fit_application_model(spark: SparkSession, data_dir: str) -> DataFrame:
     subjects = _split_applications(spark, data_dir, config.model)
     word_vectors = read_table(spark, data_dir, "word_vectors")
     scored = publish(_fit_and_score(subjects, word_vectors, config, folder), f"{folder}/scores")
-    held_out = scored.where(F.col("split").isin(splits.VAL, splits.TEST))
-    for measured in evaluate_probabilities(held_out, ["split"]).collect():
-        log.info("Application model: %s", measured.asDict())
+    _log_held_out_metrics(scored)
     return scored.selectExpr("id AS application_id", "split", "score AS default_probability")
 
 
@@ -73,7 +113,7 @@ def fit_entity_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     subjects = _split_applications(spark, data_dir, config.model)
     word_vectors = read_table(spark, data_dir, "word_vectors")
     fit_on_subjects(subjects, word_vectors, config, folder)
-    model = RiskModel.from_folder(folder, word_vectors)
+    model = RiskModel.from_folder(spark, folder, word_vectors)
     codes = (
         category_rows(subjects, model.settings.categories)
         .unionByName(ModelFolder(spark, folder).table("codes"), allowMissingColumns=True)
@@ -121,9 +161,7 @@ def tune_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight random choices of pooling, text weighting and weight decay for the client model."""
     clients = _split_clients(spark, data_dir, ModelSettings(), WITHOUT_TEST)
-    folder = work_folder(spark, "random-search")
-    examples, layout = client_search_features(clients, read_table(spark, data_dir, "word_vectors"), folder)
-    trials = search.run_search(examples, layout, search.candidates("random", layout), f"{folder}/model")
+    trials = _random_search(clients, data_dir, work_folder(spark, "random-search"))
     sizes = dict(clients.groupBy("split").count().collect())
     rows = [F.lit(sizes.get(split, 0)).cast("long").alias(f"{split}_rows") for split in (splits.TRAIN, splits.VAL)]
     return search.trial_table(spark, trials).select(
@@ -148,6 +186,29 @@ def _split_clients(spark: SparkSession, data_dir: str, settings: ModelSettings,
     return splits.split_temporal(materialize(clients.where(is_labelled())), "scoring_date", "id", ratios)
 
 
+def _all_clients(spark: SparkSession, data_dir: str, settings: ModelSettings) -> DataFrame:
+    clients = client_subjects(read_table(spark, data_dir, "bank_txns"), settings, labelled=True)
+    return split_labelled(materialize(clients), "scoring_date", "id")
+
+
+def _random_search(clients: DataFrame, data_dir: str, folder: str) -> list[search.Trial]:
+    examples, layout = client_search_features(clients, read_table(clients.sparkSession, data_dir, "word_vectors"), folder)
+    return search.run_search(examples, layout, search.candidates("random", layout), f"{folder}/model", TRIAL_TOLERANCE)
+
+
+def _predict_saved(clients: DataFrame, folder: str, data_dir: str) -> DataFrame:
+    """What the prediction job makes of the raw ledger with the saved model, beside each client's split."""
+    ledger = table_path(data_dir, "bank_txns")
+    predictions = prediction.predict(clients.sparkSession, folder, None, ledger, f"{folder}/predictions")
+    return clients.select("id", "split", "target").join(predictions, "id").withColumnRenamed("id", "client_id")
+
+
+def _log_held_out_metrics(scored: DataFrame) -> None:
+    held_out = scored.where(F.col("split").isin(splits.VAL, splits.TEST))
+    for measured in evaluate_probabilities(held_out, ["split"]).collect():
+        log.info("Held-out metrics: %s", measured.asDict())
+
+
 def _split_applications(spark: SparkSession, data_dir: str, settings: ModelSettings) -> DataFrame:
     applications = read_table(spark, data_dir, "loan_applications")
     return split_applications(applications, read_table(spark, data_dir, "bank_txns"), settings)
@@ -161,14 +222,13 @@ def _train_on_clients(spark: SparkSession, data_dir: str, config: Config) -> Dat
 
 
 def _fit_and_score(subjects: DataFrame, word_vectors: DataFrame, config: Config, folder: str) -> DataFrame:
-    """Score with the best epoch as reloaded from ``folder``.
+    """Score with the best epoch as reloaded from ``folder``, even if training saw a single class.
 
-    Training rows of one class teach nothing but their default rate, so then that is the score.
+    Without any subject there is nothing to train or score. Subjects without a training row are an error.
     """
-    try:
-        fit_on_subjects(subjects, word_vectors, config, folder)
-    except MissingClassError as lack:
-        log.warning("No model was trained. %s", lack)
-        smoothed_rate = (lack.positives + 1) / (lack.positives + lack.negatives + 2)
-        return subjects.select("id", "split", "target", F.lit(smoothed_rate).alias("score"))
-    return RiskModel.from_folder(folder, word_vectors).score(subjects, ("split", "target"))
+    if subjects.isEmpty():
+        log.warning("No model was trained, as there is nobody to score")
+        return subjects.select("id", "split", "target", F.lit(None).cast("double").alias("score"))
+    lenient = replace(config, training=replace(config.training, allow_one_class=True))
+    fit_on_subjects(subjects, word_vectors, lenient, folder)
+    return RiskModel.from_folder(subjects.sparkSession, folder, word_vectors).score(subjects, ("split", "target"))

@@ -14,6 +14,8 @@ from pyspark.sql.types import StringType, StructType
 
 from duecast.functions import csv_fields
 from duecast.operators.joins import Lookup
+from duecast.operators.ordering import running_sum, with_running
+from duecast.runtime import materialize
 from duecast.sources.storage import literal_path
 
 # The transaction record of a branch office's export, and its header names where they differ.
@@ -27,6 +29,8 @@ EXPORT_REQUIRED = ("txn_id",)
 LINES_PER_SPLIT = 100_000
 LOADED, REJECTED = "loaded", "rejected"
 INFERRED_TYPES = ("bigint", "double", "string")
+# Spark does not open files whose names start with '_' or '.'. They are read from copies with this prefix.
+UNHIDDEN_PREFIX = "unhidden-by-duecast-"
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -42,6 +46,32 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return with_origin(spark.read.text([literal_path(path) for path in paths]))
 
 
+def read_spanning_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Like ``read_lines``, but a line break inside quotes does not end the ``line``.
+
+    A line is inside quotes if its file has an odd number of quotes before it. That is a running sum,
+    so even one huge file is shared among tasks. A file whose last quote stays open is an error.
+    """
+    text = spark.read.text([literal_path(path) for path in paths], lineSep="\n")
+    quotes = F.regexp_count("line", F.lit('"'))
+    lines = materialize(with_origin(text).withColumns({"place": F.monotonically_increasing_id(), "odd": quotes % 2}))
+    if unclosed := lines.groupBy("path").agg(F.sum("odd").alias("odd")).where("odd % 2 = 1").first():
+        raise ValueError(f"{unclosed['path']} has a quote that is never closed")
+    counted = with_running(lines, ["split", "place"], {"turns": running_sum("odd")}, by=["path"])
+    # The lines from one odd line to the next make one record, and any other line is a record alone.
+    record = F.expr("if(odd = 1 OR turns % 2 = 1, array((turns + 1) div 2), array(split, place))")
+    return (
+        counted.groupBy("path", record)
+        .agg(F.sort_array(F.collect_list(F.struct("split", "place", "line"))).alias("parts"))
+        .select(
+            "path",
+            F.col("parts.split")[0].alias("split"),
+            F.regexp_replace(F.array_join("parts.line", "\n"), r"\r\z", "").alias("line"),
+            F.col("parts.place")[0].alias("read_order"),
+        )
+    )
+
+
 def lines_from_table(archive: DataFrame) -> DataFrame:
     """Like ``read_lines``, for files that are archived as rows of ``file_name``, ``line_no`` and ``line_text``."""
     return archive.selectExpr(
@@ -51,36 +81,30 @@ def lines_from_table(archive: DataFrame) -> DataFrame:
     )
 
 
-def _headers(lines: DataFrame) -> Lookup:
-    """One row per file: its name, its first line and the column names in it."""
-    first_lines = (
-        lines.where("split = 0")
-        .withColumn("read_order", F.monotonically_increasing_id())
-        .groupBy("path")
-        .agg(F.min_by("line", "read_order").alias("header"))
-    )
-    encoded_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
+def file_headers(lines: DataFrame) -> Lookup:
+    """One row per file: its ``path``, its ``file_name``, its ``header`` line and the column ``names`` in it."""
+    starts = lines.where("split = 0")
+    if "read_order" not in lines.columns:
+        starts = starts.withColumn("read_order", F.monotonically_increasing_id())
+    first_lines = starts.groupBy("path").agg(F.min_by("line", "read_order").alias("header"))
+    stored_name = F.regexp_replace(F.substring_index("path", "/", -1), f"^{UNHIDDEN_PREFIX}", "")
+    file_name = F.url_decode(F.replace(stored_name, F.lit("+"), F.lit("%2B")))
     names = F.transform(csv_fields.split_fields(F.col("header")), csv_fields.unquote)
-    headers = first_lines.withColumns({"file_name": F.url_decode(encoded_name), "names": names})
-    return Lookup.build(headers)
-
-
-def _below_header(lines: DataFrame, headers: Lookup) -> tuple[DataFrame, DataFrame]:
-    """The non-empty lines after each file's first: its records, and repeats of its header."""
-    joined = headers.join(lines.where("line <> ''"), ["path"], "inner")
-    columns = ["file_name", "names", "line"]
-    # Of the lines that equal the header, exactly one in the first split is the header itself.
-    repeats = (
-        joined.where("line = header")
-        .groupBy("path", "split", *columns)
+    return Lookup.build(first_lines.withColumns({"file_name": file_name, "names": names}))
+
+
+def _repeated_headers(header_lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Of the lines that equal their header, all but the one in the first split that is the header."""
+    return (
+        header_lines.groupBy("path", "split", *columns)
         .agg(F.expr("count(*) - int(split = 0) AS copies"))
         .where("copies > 0")
         .withColumn("copy", F.expr("explode(sequence(1, copies))"))
+        .select(*columns)
     )
-    return joined.where("line <> header").select(columns), repeats.select(columns)
 
 
-def _with_fields(records: DataFrame) -> DataFrame:
+def with_fields(records: DataFrame) -> DataFrame:
     """Add ``fields``, which is null if the quoting is broken or the header has fewer names."""
     split = records.withColumn("fields", csv_fields.split_fields(F.col("line")))
     return split.withColumn("fields", F.expr("if(array_size(fields) <= array_size(names), fields, NULL)"))
@@ -98,7 +122,8 @@ def parse_exports(
     ``header_names`` gives a column's name in headers, where it has another one there.
     A column that a file lacks is null. A record is rejected if its quoting is broken, it has more
     fields than the header or repeats the header, a value does not parse, or a ``required`` value is
-    missing. Rejected records keep the line as written and no values.
+    missing. Rejected records keep the line as written and no values. Parsing costs far more than
+    reading, so the records are parsed in one pass and stored for all later uses.
     """
     fields = list(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
@@ -109,11 +134,11 @@ def parse_exports(
         return F.get("fields", position.cast("int") - 1)
 
     slots = {f"_text{number}": field for number, field in enumerate(fields)}
-    records, repeated_headers = _below_header(lines, _headers(lines))
-    picked = _with_fields(records).select(
+    picked = with_fields(file_headers(lines).join(lines.where("line <> ''"), ["path"], "inner")).select(
         "file_name",
         "line",
-        F.col("fields").isNotNull().alias("well_formed"),
+        F.expr("if(line = header, struct(path, split), NULL) AS as_header"),
+        F.expr("fields IS NOT NULL AND line <> header AS well_formed"),
         *[text_of(field.name).alias(slot) for slot, field in slots.items()],
     )
     texts = picked.withColumns({slot: csv_fields.field_value(F.col(slot)) for slot in slots})
@@ -135,9 +160,12 @@ def parse_exports(
         F.when(valid, LOADED).otherwise(REJECTED).alias("status"),
         *[F.when(valid, F.col(f"{slot}_value")).alias(field.name) for slot, field in slots.items()],
         F.when(~valid, F.col("line")).alias("raw_line"),
+        "as_header",
     )
-    set_aside = repeated_headers.selectExpr("file_name", f"'{REJECTED}' AS status", "line AS raw_line")
-    return parsed.unionByName(set_aside, allowMissingColumns=True)
+    stored = materialize(parsed)
+    header_lines = stored.where("as_header IS NOT NULL").select("*", "as_header.*")
+    set_aside = _repeated_headers(header_lines, ["file_name", "status", "raw_line"])
+    return stored.where("as_header IS NULL").drop("as_header").unionByName(set_aside, allowMissingColumns=True)
 
 
 def type_breadth(text: Column) -> Column:
@@ -152,11 +180,12 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
     Malformed lines are not counted. A column without any value is a string.
     """
-    headers = _headers(lines)
-    records, repeated_headers = _below_header(lines, headers)
+    headers = file_headers(lines)
+    joined, kept = headers.join(lines.where("line <> ''"), ["path"], "inner"), ["file_name", "names", "line"]
+    records = joined.where("line <> header").select(kept).union(_repeated_headers(joined.where("line = header"), kept))
     columns = F.posexplode("names").alias("column_pos", "column_name")
     cells = (
-        _with_fields(records.union(repeated_headers))
+        with_fields(records)
         .select("file_name", "fields", columns)
         .withColumn("text", csv_fields.field_value(F.get("fields", F.col("column_pos"))))
         .withColumns({"breadth": type_breadth(F.col("text")), "row": F.array_size("fields")})

@@ -5,15 +5,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from duecast.functions import csv_fields
 from duecast.functions.columns import as_column
-from duecast.runtime import materialize
+from duecast.runtime import materialize, small_table, work_folder
 from duecast.sources import exports
-from duecast.sources.outputs import CSV_DIALECT, current_version
+from duecast.sources.outputs import current_version
 from duecast.sources.storage import Storage, base_name, literal_path
 
 log = logging.getLogger(__name__)
@@ -22,21 +22,22 @@ CSV_SUFFIXES = (".csv",)
 PARQUET_SUFFIXES = (".parquet", ".pq")
 
 
-def find_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths in ``folder`` that match ``pattern``; a missing folder or no match is an error.
+def find_files(spark: SparkSession, folder: str, pattern: str, suffixes: tuple[str, ...] = ("",)) -> list[str]:
+    """Readable paths for all that matches ``pattern`` and a suffix; a missing folder or no match is an error.
 
-    Spark does not read files whose names start with '_' or '.', so those are left out with a warning.
+    Spark does not open files whose names start with '_' or '.', so those are copied to the shared folder.
     """
     storage = Storage(spark)
-    paths = []
-    for path in storage.find(storage.require(folder), pattern):
-        if base_name(path).startswith(("_", ".")):
-            log.warning("Skipping the hidden file %s", path)
-        else:
-            paths.append(path)
+    paths = [path for path in storage.find(storage.require(folder), pattern) if path.endswith(suffixes)]
     if not paths:
-        raise FileNotFoundError(f"Nothing in {folder} matches {pattern!r}")
-    return paths
+        raise FileNotFoundError(f"Nothing to read in {folder} matches {pattern!r}")
+    return [_unhidden(spark, path) for path in paths]
+
+
+def _unhidden(spark: SparkSession, path: str) -> str:
+    if not base_name(path).startswith(("_", ".")) or base_name(path) in (".", ".."):
+        return path
+    return Storage(spark).copy(path, f"{work_folder(spark, 'hidden')}/{exports.UNHIDDEN_PREFIX}{base_name(path)}")
 
 
 def read_parquet(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -46,43 +47,66 @@ def read_parquet(spark: SparkSession, path: str, columns: Sequence[str] | None =
 
 
 def read_csv(
-    spark: SparkSession, path: str, row_limit: int | None = None, multi_line: bool | None = None
+    spark: SparkSession, path: str, row_limit: int | None = None, multi_line: bool = False, types: str = ""
 ) -> DataFrame:
-    """Read CSV that has one header throughout, typing each column by all of its values.
+    """Read a CSV file, or a folder of them with one header, failing on any malformed record.
 
-    Columns become bigint, double or string, and the usual spellings of a missing value become
-    null. Files with line breaks inside quotes cannot be split among tasks, so unless
-    ``multi_line`` says whether there are any, the lines are first searched for an unclosed quote.
+    A record is malformed if its quoting is broken, it repeats or outgrows the header, or a value is
+    not of the type that ``types``, such as 'amount double', declares. Other columns become bigint,
+    double or string by all of their values. The usual spellings of a missing value become null.
+    Only with ``multi_line`` may quoted text span lines. ``row_limit`` keeps that many records.
     """
-    source = literal_path(current_version(spark, path))
-    if multi_line is None:
-        unclosed = F.regexp_count("value", F.lit('"')) % 2 == 1
-        multi_line = not spark.read.text(source).where(unclosed).isEmpty()
-    text = spark.read.csv(source, multiLine=multi_line, enforceSchema=False, **CSV_DIALECT)
-    text = text.replace(list(csv_fields.MISSING_WORDS), None)
-    breadths = text.agg(*[F.max(exports.type_breadth(as_column(name))) for name in text.columns])
-    typed = text.select(
-        *[
-            as_column(name).cast(exports.INFERRED_TYPES[-1 if breadth is None else breadth])
-            for name, breadth in zip(text.columns, breadths.collect()[0])
-        ]
+    read = exports.read_spanning_records if multi_line else exports.read_lines
+    lines = read(spark, [_unhidden(spark, current_version(spark, path))])
+    lines = materialize(lines) if multi_line else lines
+    files = exports.file_headers(lines)
+    headers = files.table.select("header", "names").distinct().take(2)
+    if len(headers) != 1 or headers[0]["names"] is None:
+        raise ValueError(f"{path} does not have one well-formed header throughout")
+    header, names = headers[0]
+    records = lines.where("line <> ''").withColumns({"names": F.lit(names), "is_header": F.col("line") == header})
+    split = exports.with_fields(records if row_limit is None else records.where("NOT is_header").limit(row_limit))
+    stored = materialize(
+        split.select(
+            "is_header",
+            F.when(F.isnull("fields"), F.col("line")).alias("malformed"),
+            *[csv_fields.field_value(F.get("fields", at)).alias(f"text{at}") for at in range(len(names))],
+        )
     )
-    return typed if row_limit is None else typed.limit(row_limit)
-
-
-def read_data(spark: SparkSession, path: str) -> DataFrame:
+    if stored.where("is_header").count() > files.rows:
+        raise ValueError(f"{path} has malformed records that repeat the header")
+    stored = stored.where("NOT is_header")
+    declared = {field.name: field.dataType for field in StructType.fromDDL(types)} if types else {}
+    texts = [F.col(f"text{at}") for at in range(len(names))]
+
+    def misfit(text: Column, kind: DataType) -> Column:
+        return F.when(text.try_cast(kind).isNull(), text)
+
+    fault = F.coalesce("malformed", *[misfit(text, declared[name]) for name, text in zip(names, texts) if name in declared])
+    faults, example, *breadths = stored.agg(
+        F.count(fault), F.min(F.substring(fault, 1, 200)), *[F.max(exports.type_breadth(text)) for text in texts]
+    ).first()
+    if faults:
+        hint = "" if multi_line else "; if quoted text spans lines, ask for multi_line"
+        raise ValueError(f"{path} has {faults} malformed records, such as {example!r}{hint}")
+    inferred = [exports.INFERRED_TYPES[-1 if breadth is None else breadth] for breadth in breadths]
+    return stored.select(*[text.cast(declared.get(name, kind)).alias(name) for name, text, kind in zip(names, texts, inferred)])
+
+
+def read_data(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read CSV or Parquet, going by the suffix of the path or of the files inside it."""
     path = current_version(spark, path)
     if path.endswith(CSV_SUFFIXES) or Storage(spark).find(path, "*.csv"):
-        return read_csv(spark, path)
+        return read_csv(spark, path, multi_line=multi_line)
     return spark.read.parquet(literal_path(path))
 
 
 @dataclass(frozen=True)
 class FolderLoad:
-    """A loaded folder and the report on it."""
+    """A loaded folder, its rejected lines with their ``file_name``, and the report on it."""
 
     rows: DataFrame
+    rejected: DataFrame
     files_read: int
     rows_loaded: int
     lines_left_out: int
@@ -102,44 +126,33 @@ def load_folder(
     With a ``schema`` only its columns are read; without one, all columns are, and CSV types are
     inferred. CSV lines that ``exports.parse_exports`` rejects are left out and counted.
     """
-    paths = find_files(spark, folder, pattern)
+    paths = find_files(spark, folder, pattern, CSV_SUFFIXES + PARQUET_SUFFIXES)
     csv_paths = [path for path in paths if path.endswith(CSV_SUFFIXES)]
     parquet_paths = [path for path in paths if path.endswith(PARQUET_SUFFIXES)]
-    if not csv_paths and not parquet_paths:
-        raise FileNotFoundError(f"No CSV or Parquet file in {folder} matches {pattern!r}")
     wanted = None if schema is None else StructType.fromDDL(schema)
 
-    parts, rows_loaded, lines_left_out = {}, 0, 0
+    parts, rejected = {}, small_table(spark, [], "file_name string, raw_line string")
     if csv_paths:
-        parts["csv"], rows_loaded, lines_left_out = _load_csv_files(
-            exports.read_lines(spark, csv_paths), wanted, header_names or {}, required
-        )
+        records = _parse_csv_files(exports.read_lines(spark, csv_paths), wanted, header_names or {}, required)
+        parts["csv"] = records.where(F.col("status") == exports.LOADED).drop("file_name", "status", "raw_line")
+        rejected = records.where(F.col("status") == exports.REJECTED).select(rejected.columns)
     if parquet_paths:
         parts["parquet"] = _load_parquet_files(spark, parquet_paths, wanted)
-        rows_loaded += parts["parquet"].count()
 
     tagged = [part.select(F.lit(kind).alias("source_format"), "*") for kind, part in parts.items()]
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-    files_read = len(csv_paths) + len(parquet_paths)
-    log.info("Read %d files: %d rows, %d lines left out", files_read, rows_loaded, lines_left_out)
-    return FolderLoad(rows, files_read, rows_loaded, lines_left_out)
+    load = FolderLoad(rows, rejected, len(paths), rows.count(), rejected.count())
+    log.info("Read %d files: %d rows, %d lines left out", load.files_read, load.rows_loaded, load.lines_left_out)
+    return load
 
 
-def _load_csv_files(
-    lines: DataFrame,
-    schema: StructType | None,
-    header_names: Mapping[str, str],
-    required: Sequence[str],
-) -> tuple[DataFrame, int, int]:
+def _parse_csv_files(
+    lines: DataFrame, schema: StructType | None, header_names: Mapping[str, str], required: Sequence[str]
+) -> DataFrame:
     number_format = csv_fields.DECIMAL
     if schema is None:
         schema, number_format = _common_schema(lines, header_names), csv_fields.SCIENTIFIC
-    parsed = exports.parse_exports(lines, schema, header_names, required, number_format)
-    # Parsing costs far more than reading, so it is done once for all later uses.
-    records = materialize(parsed.drop("file_name", "raw_line"))
-    counts = dict(records.groupBy("status").count().collect())
-    rows = records.where(F.col("status") == exports.LOADED).drop("status")
-    return rows, counts.get(exports.LOADED, 0), counts.get(exports.REJECTED, 0)
+    return exports.parse_exports(lines, schema, header_names, required, number_format)
 
 
 def _common_schema(lines: DataFrame, header_names: Mapping[str, str]) -> StructType:

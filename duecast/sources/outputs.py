@@ -15,6 +15,8 @@ from duecast.runtime import write_parquet
 from duecast.sources.storage import Storage, base_name, literal_path
 
 COMPLETE_MARKER = "_COMPLETE"
+# The underscore keeps readers of a table from taking its quarantined lines for rows.
+QUARANTINE = "_quarantine"
 FILE_FORMATS = ("csv", "parquet")
 CSV_DIALECT = {
     "header": True,
@@ -61,14 +63,30 @@ def current_version(spark: SparkSession, path: str) -> str:
 
 
 def publish(
-    frame: DataFrame, folder: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    frame: DataFrame,
+    folder: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    quarantine: DataFrame | None = None,
 ) -> DataFrame:
-    """Replace the output in ``folder`` by ``frame`` and return its rows as stored."""
+    """Replace the output in ``folder`` by ``frame`` and return its rows as stored.
+
+    ``quarantine`` is stored in the same version, but only ``read_quarantine`` returns it.
+    """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"Unknown file format {file_format!r}; choose from {FILE_FORMATS}")
     spark = frame.sparkSession
     with new_version(spark, folder) as path:
         if file_format == "parquet":
-            return write_parquet(frame, path, partition_by)
-        frame.write.partitionBy(*partition_by).csv(path, **CSV_DIALECT)
-        return spark.read.csv(literal_path(path), frame.schema, **CSV_DIALECT)
+            stored = write_parquet(frame, path, partition_by)
+        else:
+            frame.write.partitionBy(*partition_by).csv(path, **CSV_DIALECT)
+            stored = spark.read.csv(literal_path(path), frame.schema, **CSV_DIALECT)
+        if quarantine is not None:
+            quarantine.write.parquet(f"{path}/{QUARANTINE}/lines")
+    return stored
+
+
+def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that were set aside when the output's current version was made."""
+    return spark.read.parquet(literal_path(f"{current_version(spark, folder)}/{QUARANTINE}/lines"))

@@ -21,6 +21,7 @@ class Storage:
     def __init__(self, spark: SparkSession):
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._file_util = spark._jvm.org.apache.hadoop.fs.FileUtil
         self._written: set[str] = set()
 
     def _locate(self, path: str):
@@ -66,6 +67,11 @@ class Storage:
             raise OSError(f"Could not put {path} in place")
         self._written.add(path)
 
+    def copy(self, source: str, target: str) -> str:
+        """Copy a file or folder to a path that does not exist yet, and return that path."""
+        self._file_util.copy(*self._locate(source), *self._locate(target), False, False, self._settings)
+        return target
+
     def create_folder(self, path: str) -> None:
         """Make a new, empty folder. An existing one is an error."""
         if self.exists(path):

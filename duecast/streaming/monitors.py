@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from duecast.functions.dates import epoch_micros, week_start
 from duecast.functions.missing import finite, nan_to_null
 from duecast.operators import metrics, run_logs
+from duecast.runtime import small_table
 from duecast.sources.incremental import AppendTable, KeyedTable
-from duecast.sources.storage import Storage, base_name
+from duecast.sources.tables import SCHEMAS
 from duecast.streaming import feeds
 
 _GAPS = ("missing_client", "missing_description", "missing_amount", "missing_target")
@@ -32,6 +33,7 @@ class DailyQuality:
         flags = ", ".join(f"{name} boolean" for name in _GAPS)
         seen_schema = f"txn_id bigint, loaded_at timestamp_ntz, txn_day date, {flags}, count bigint"
         self._seen = AppendTable(spark, f"{output}/seen", seen_schema)
+        self._spans = KeyedTable(spark, f"{output}/spans", "batch_id bigint, first bigint, last bigint", ["batch_id"])
 
     def start(self, transactions: DataFrame, every: str | None = None) -> StreamingQuery:
         flagged = transactions.select(
@@ -65,16 +67,15 @@ class DailyQuality:
         self.report.add(totals.where("changed"), batch_id)
 
     def _overlapping_batches(self, arrived: DataFrame, batch_id: int) -> list[int]:
-        """Note the batch's span of load times in a file's name, and compare it with the earlier ones."""
+        """Note the batch's span of load times, and compare it with the earlier ones."""
         loaded = epoch_micros("loaded_at")
         first, last = arrived.agg(F.min(loaded), F.max(loaded)).collect()[0]
         if first is None:
             return []
-        storage, folder = Storage(arrived.sparkSession), f"{self._output}/spans"
-        spans = [tuple(map(int, base_name(path).split("_"))) for path in storage.find(folder, "[0-9]*")]
-        if (batch_id, first, last) not in spans:
-            storage.create(f"{folder}/{batch_id}_{first}_{last}")
-        return [other for other, start, end in spans if other < batch_id and start <= last and first <= end]
+        earlier = self._spans.read().where(f"batch_id < {batch_id} AND first <= {last} AND {first} <= last")
+        overlapping = [row["batch_id"] for row in earlier.collect()]
+        self._spans.add(small_table(arrived.sparkSession, [(batch_id, first, last)], self._spans.schema), batch_id)
+        return overlapping
 
 
 class ScoreMonitor:
@@ -106,13 +107,18 @@ class StopWatcher:
     """Appends a row to ``signals``, once, when a training run has used up its patience."""
 
     def __init__(self, spark: SparkSession, output: str, patience: int = run_logs.PATIENCE):
-        self._output, self._patience = output, patience
+        self._spark, self._output, self._patience = spark, output, patience
         self._runs = KeyedTable(spark, f"{output}/runs", run_logs.RUN_PROGRESS, ["run_id"])
         schema = "run_id bigint, stop_entry_id bigint, stop_epoch int, best_entry_id bigint, best_gini double"
         self.signals = AppendTable(spark, f"{output}/signals", schema)
 
-    def start(self, metric_log: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Each run's entries must arrive in order from batch to batch; within one, any order."""
+    def start(self, folder: str, every: str | None = None) -> StreamingQuery:
+        """Watch the metric log's Parquet files in ``folder``, taking each delivery whole however large.
+
+        Within a delivery, entries may come in any order. One that belongs before an earlier delivery's
+        would change a verdict already reached, and fails the query.
+        """
+        metric_log = feeds.read_feed(self._spark, folder, SCHEMAS["metric_log"], max_batch_bytes=None)
         return feeds.start(run_logs.validations(metric_log), self.store_batch, self._output, every)
 
     def store_batch(self, entries: DataFrame, batch_id: int) -> None:

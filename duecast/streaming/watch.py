@@ -14,9 +14,8 @@ _FEED_JOBS = {
     "histories": (HistoryUpdater, "bank_txns"),
     "quality": (DailyQuality, "bank_txns"),
     "score-monitor": (ScoreMonitor, "score_log"),
-    "stop-signals": (StopWatcher, "metric_log"),
 }
-WATCH_KINDS = ("exports", "predictions", *_FEED_JOBS)
+WATCH_KINDS = ("exports", "predictions", "stop-signals", *_FEED_JOBS)
 
 
 def watch(
@@ -35,9 +34,11 @@ def watch(
     """
     if kind == "exports":
         query = ExportLoader(spark, output).start(folder, every=every)
+    elif kind == "stop-signals":
+        query = StopWatcher(spark, output).start(folder, every)
     elif kind == "predictions":
-        if not (model and word_vectors):
-            raise ValueError("Keeping predictions current needs a model and word vectors")
+        if not model:
+            raise ValueError("Keeping predictions current needs a model")
         rescorer = ClientRescorer(spark, output, load_model(spark, model, word_vectors))
         query = rescorer.start(read_feed(spark, folder, SCHEMAS["bank_txns"]), every)
     elif kind in _FEED_JOBS:

@@ -1,5 +1,7 @@
 """Slow, obvious versions of the library's results, one row at a time, to test it against."""
 
+import math
+import re
 from collections import defaultdict
 from datetime import datetime
 from fractions import Fraction
@@ -31,6 +33,30 @@ def client_histories(data_dir: str) -> dict[int, list[dict]]:
     return {client: rows[-550:] for client, rows in rows_by_client(data_dir).items() if len(rows) >= 9}
 
 
+def application_histories(data_dir: str) -> list[tuple[dict, list[dict]]]:
+    """Each application, in id order, with the transactions before it."""
+    clients, found = rows_by_client(data_dir), []
+    for application in sorted(read_rows(data_dir, "loan_applications"), key=lambda row: row["application_id"]):
+        applied, own = application["applied_at"], clients.get(application["client_id"], [])
+        found.append((application, [row for row in own if applied and row["txn_date"] and row["txn_date"] < applied][-550:]))
+    return found
+
+
+def grouped(rows, key) -> dict:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return groups
+
+
+def is_finite(value) -> bool:
+    return value is not None and math.isfinite(value)
+
+
+def cleaned(text: str | None) -> str:
+    return " ".join(re.sub(r"[^а-яa-z0-9\s]", "", (text or "").lower()).split())
+
+
 def split_names(rows: int) -> list[str]:
     train, val = rows * 3 // 5, rows // 5
     return ["train"] * train + ["val"] * val + ["test"] * (rows - train - val)

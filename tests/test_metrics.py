@@ -10,7 +10,7 @@ from duecast.operators import metrics
 from duecast.plans import evaluation, evaluation_sql
 from duecast.sources.tables import table_path
 from tests.plain_python import auc
-from tests.support import sql_rows
+from tests.support import largest_partition_share, sql_rows
 
 SCHEMA = "score double, target int"
 
@@ -60,3 +60,10 @@ def test_the_exported_history_has_a_column_per_series(spark, awkward_dir, tmp_pa
     export_history(spark, table_path(awkward_dir, "metric_log"), str(tmp_path), stage)
     with next(tmp_path.glob("*/*.csv")).open() as file:
         assert next(csv.reader(file)) == ["run_id", "epoch", *series]
+
+
+def test_nearly_equal_scores_are_ranked_by_many_tasks(spark, set_conf):
+    set_conf("spark.sql.adaptive.enabled", False)
+    scored = spark.range(4000).selectExpr("0.3 + id / 1e12 AS score", "int(id >= 3000) AS target")
+    assert largest_partition_share(metrics.score_levels(scored)) < 0.4
+    assert metrics.evaluate_probabilities(scored).first().auc == 1

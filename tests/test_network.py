@@ -63,5 +63,12 @@ def test_a_network_too_large_to_share_is_refused():
 
 
 def test_many_partial_results_are_added_in_a_tree(spark):
-    rows = [partial_sum(slot, np.array([slot, 0.5])).to_pylist()[0] for slot in range(300)]
-    assert sum_partials(spark.createDataFrame(rows, PARTIAL_SCHEMA), 300).tolist() == [sum(range(300)), 150]
+    rows = [piece.to_pylist()[0] for slot in range(300) for piece in partial_sum(slot, np.array([slot, 0.5]))]
+    assert sum_partials(spark.createDataFrame(rows, PARTIAL_SCHEMA), 300, 2).tolist() == [sum(range(300)), 150]
+
+
+def test_long_partial_results_are_added_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr("duecast.operators.tensors.VALUES_PER_PIECE", 4)
+    rows = [piece.to_pylist()[0] for slot in range(3) for piece in partial_sum(slot, np.arange(50) * slot)]
+    assert max(len(row["numbers"]) for row in rows) == 4 * 8
+    assert sum_partials(spark.createDataFrame(rows, PARTIAL_SCHEMA), 3, 50).tolist() == list(range(0, 150, 3))

@@ -70,7 +70,7 @@ def test_importances_add_up_to_the_logit(spark, small_dir):
         history = histories[row.client_id]
         assert row.txn_ids == [one["txn_id"] for one in history]
         assert row.feature_names == ["month", "history_size"]
-        assert sum(row.txn_importance + row.feature_importance) == pytest.approx(row.logit - row.blank_logit, abs=0.05)
+        assert sum(row.txn_importance + row.feature_importance) == pytest.approx(row.logit - row.blank_logit, abs=0.01)
         assert all(share == 0 for share, one in zip(row.txn_importance, history, strict=True) if not one["description"])
 
 

@@ -1,3 +1,4 @@
+import csv
 from collections import Counter
 from datetime import datetime
 
@@ -6,11 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from duecast.jobs.ingest import ingest_exports
+from duecast.jobs.histories import prepare_histories
+from duecast.jobs.ingest import ingest_dump, ingest_exports
+from duecast.jobs.prediction import predict
+from duecast.runtime import materialize
 from duecast.sources import exports, files
 from duecast.sources.incremental import KeyedTable
-from duecast.sources.outputs import publish
+from duecast.sources.outputs import publish, read_quarantine
 from duecast.sources.storage import Storage
+from duecast.sources.tables import table_path
 from tests.awkward_tables import EXPORT_FILES
 from tests.support import physical_plan, tuples
 
@@ -58,7 +63,14 @@ def test_a_rerun_replaces_the_table_and_can_limit_rows(spark, drop_folder, tmp_p
     output = str(tmp_path / "out")
     ingest_exports(spark, str(drop_folder), output)
     ingest_exports(spark, str(drop_folder), output, pattern="usual.csv", row_limit=3)
-    assert files.read_parquet(spark, output).count() == 3
+    assert files.read_parquet(spark, output).count() + read_quarantine(spark, output).count() == 3
+
+
+def test_quarantined_lines_never_come_back_as_transactions(spark, drop_folder, tmp_path):
+    output = str(tmp_path / "out")
+    counts = dict(ingest_exports(spark, str(drop_folder), output).groupBy("status").count().collect())
+    assert files.read_data(spark, output).where("txn_id IS NOT NULL").count() == files.read_data(spark, output).count()
+    assert counts == {"loaded": files.read_data(spark, output).count(), "rejected": read_quarantine(spark, output).count()}
 
 
 def test_missing_inputs_are_errors(spark, drop_folder, tmp_path):
@@ -91,39 +103,75 @@ def test_types_are_inferred_per_file_from_all_values(spark, drop_folder):
 class TestMixedFolder:
     @pytest.fixture
     def folder(self, tmp_path):
-        # The last line of the second file is made up to have too many fields.
+        # The last lines of two files are made up to have too many fields.
         (tmp_path / "one.csv").write_text("a,b\n1,2\n")
         (tmp_path / "two.csv").write_text("b,a\n3.5,4\n1,2,3\n")
         (tmp_path / "skipped.txt").write_text("a\n9\n")
-        (tmp_path / "_uploading.csv").write_text("a\n9\n")
+        (tmp_path / "_hidden.csv").write_text("a\n7\n8,8\n")
         pq.write_table(pa.table({"a": [5], "c": [""]}), tmp_path / "three.parquet")
         pq.write_table(pa.table({"d": [True], "a": [6]}), tmp_path / "four.pq")
         return str(tmp_path)
 
-    def test_columns_align_by_name(self, spark, folder, caplog):
+    def test_columns_align_by_name(self, spark, folder):
         load = files.load_folder(spark, folder)
-        assert "_uploading.csv" in caplog.text
-        assert (load.files_read, load.rows_loaded, load.lines_left_out) == (4, 4, 1)
+        assert tuples(load.rejected) == [("_hidden.csv", "8,8"), ("two.csv", "1,2,3")]
+        assert (load.files_read, load.rows_loaded, load.lines_left_out) == (5, 5, 2)
         assert tuples(load.rows, "a", "b", "c", "d", "source_format") == [
             (1, 2.0, None, None, "csv"),
             (4, 3.5, None, None, "csv"),
             (5, None, "", None, "parquet"),
             (6, None, None, True, "parquet"),
+            (7, None, None, None, "csv"),
         ]
 
     def test_a_schema_limits_what_is_read(self, spark, folder):
         rows = files.load_folder(spark, folder, schema="a bigint, e string").rows
-        assert tuples(rows, "a", "e") == [(1, None), (4, None), (5, None), (6, None)]
+        assert tuples(rows, "a", "e") == [(1, None), (4, None), (5, None), (6, None), (7, None)]
         assert "ReadSchema: struct<a:bigint>" in physical_plan(rows)
 
 
 def test_a_single_csv_is_typed_by_its_values(spark, tmp_path):
     path = tmp_path / "table.csv"
     path.write_text('id,net.sum,note\n1,NA,"two\n""lines"""\n2,1e2,N/A\n')
-    table = files.read_csv(spark, str(path))
+    table = files.read_csv(spark, str(path), multi_line=True)
     assert table.dtypes == [("id", "bigint"), ("net.sum", "double"), ("note", "string")]
     assert [tuple(row) for row in table.collect()] == [(1, None, 'two\n"lines"'), (2, 100.0, None)]
-    assert files.read_csv(spark, str(path), row_limit=1).count() == 1
+    assert files.read_csv(spark, str(path), row_limit=1, multi_line=True).count() == 1
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_an_unclosed_quote_fails_the_jobs_instead_of_losing_rows(spark, small_dir, tmp_path, multi_line):
+    # One line is made up to be cut short inside quotes.
+    lines = [f'{row // 10},2024-01-01,1,0,"shop' + '"' * (row != 9) for row in range(1000)]
+    path, output = tmp_path / "ledger.csv", str(tmp_path / "out")
+    path.write_text("\n".join(["client_id,date,amount,target,description", *lines]))
+    model = [table_path(small_dir, name) for name in ("model_layers", "word_vectors")]
+    for job in (prepare_histories, lambda session, *rest, **options: predict(session, *model, *rest, **options)):
+        with pytest.raises(ValueError, match="never closed" if multi_line else "1 malformed"):
+            job(spark, str(path), output, multi_line=multi_line)
+
+
+@pytest.mark.parametrize("line", ["1,2,3", 'a"b",2', "x,2", "txn_id,amount"])
+def test_a_malformed_record_is_an_error(spark, tmp_path, line):
+    (tmp_path / "dump.csv").write_text(f"txn_id,amount\n1,2\n{line}\n")
+    with pytest.raises(ValueError, match="malformed"):
+        files.read_csv(spark, str(tmp_path), types="txn_id bigint")
+
+
+def test_records_that_span_lines_and_tasks_are_read_unchanged(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", 500)
+    texts = ["plain", "\n", "a\r\nb\rc", 'say ""\n"', "\ntxn_id,description\n1,x\n", " \\ ", "long\n\n" * 300] * 3
+    with (tmp_path / "dump.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("txn_id", "description"), *enumerate(texts)])
+    loaded = ingest_dump(spark, str(tmp_path / "dump.csv"), str(tmp_path / "out"), multi_line=True)
+    assert tuples(loaded) == list(enumerate(texts))
+
+
+def test_exports_are_parsed_in_one_pass(spark, drop_folder, monkeypatch):
+    plans = []
+    monkeypatch.setattr(exports, "materialize", lambda frame: plans.append(physical_plan(frame)) or materialize(frame))
+    records = exports.parse_exports(exports.read_lines(spark, files.find_files(spark, str(drop_folder), "*.csv")))
+    assert [plan.count("FileScan text") for plan in (*plans, physical_plan(records))] == [1, 0]
 
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])

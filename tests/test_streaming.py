@@ -6,13 +6,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from duecast.jobs.prediction import load_model
 from duecast.plans.evaluation_sql import VALIDATION_STREAKS
+from duecast.runtime import small_table
 from duecast.sources import tables
-from duecast.sources.incremental import AppendTable
+from duecast.sources.incremental import AppendTable, KeyedTable
 from duecast.streaming.clients import ClientRescorer, HistoryUpdater
 from duecast.streaming.exports import ExportLoader
 from duecast.streaming.feeds import read_feed
@@ -48,7 +50,8 @@ def deliver(spark, tmp_path, crash_once):
         inbox.mkdir()
 
         def start_query():
-            return build_job(spark, output).start(read_feed(spark, str(inbox), schema))
+            job = build_job(spark, output)
+            return job.start(str(inbox) if isinstance(job, StopWatcher) else read_feed(spark, str(inbox), schema))
 
         for number, rows in enumerate(deliveries):
             table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))
@@ -129,6 +132,31 @@ def test_each_run_is_told_to_stop_once(deliver, awkward_dir):
     assert tuples(job.signals.read()) == [tuple(row.values()) for row in sql_rows(expected, awkward_dir)]
 
 
+def test_an_unordered_delivery_counts_as_one_and_a_late_entry_is_refused(spark, tmp_path):
+    inbox, watcher = str(tmp_path / "inbox"), StopWatcher(spark, str(tmp_path / "output"), patience=2)
+
+    def send(run: int, entry: int, value: float) -> None:
+        row = (entry, run, "val", "gini", entry, value, datetime(2024, 1, 1))
+        small_table(spark, [row], tables.SCHEMAS["metric_log"]).write.mode("append").parquet(inbox)
+
+    for entry, value in ((5, 0.9), (4, 0.1), (3, 0.2), (1, 0.1), (2, 0.5)):
+        send(1, entry, value)
+    send(2, 8, 0.3)
+    watcher.start(inbox).awaitTermination()
+    assert tuples(watcher.signals.read()) == [(1, 4, 4, 2, 0.5)]
+    send(2, 7, 0.4)
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        watcher.start(inbox).awaitTermination()
+
+
+def test_looking_up_one_key_opens_only_its_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, load int", ["id"], snapshot_every=2, buckets=4)
+    for load in range(4):
+        table.add(spark.range(100 - 20 * load).withColumn("load", F.lit(load)), load)
+    found = table.read(only=spark.range(70, 71).selectExpr("int(id) AS id"))
+    assert tuples(found) == [(70, 1)] and len(found.inputFiles()) == len(table.read().inputFiles()) / 4
+
+
 def test_each_export_is_loaded_once(spark, tmp_path, crash_once):
     inbox, loader = tmp_path / "inbox", ExportLoader(spark, str(tmp_path / "output"))
     inbox.mkdir()

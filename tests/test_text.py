@@ -107,6 +107,15 @@ def test_a_token_without_company_still_gets_a_vector(spark):
     assert np.all(learned.vector)
 
 
+def test_rare_tokens_in_the_same_rare_company_lie_close(spark):
+    common = [(f"w{number} w{(number * 7 + step) % 600}",) for number in range(600) for step in range(10)]
+    rare = [(f"{animal} {sound}",) for animal, sound in (("cat", "purrs"), ("kitten", "purrs"), ("dog", "barks"))] * 5
+    texts = spark.createDataFrame(common + rare, "description string")
+    vectors = {row.token: np.array(row.vector) for row in learn_word_vectors(texts).collect()}
+    assert vectors["cat"] @ vectors["kitten"] > 0.99 and vectors["cat"] @ vectors["dog"] < 0.5
+    assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1, abs=1e-5)
+
+
 def test_near_vectors_belong_to_tokens_in_like_company(spark, bank_dir):
     frequent = sorted(fit_word_vectors(spark, bank_dir).collect(), key=lambda row: (-row.occurrences, row.token))[:200]
     texts = [set((row["description"] or "").lower().split()) for row in read_rows(bank_dir, "bank_txns")]

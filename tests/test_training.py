@@ -15,6 +15,7 @@ from duecast.models.fitting import fit_on_examples, fit_on_subjects
 from duecast.models.risk_model import RiskModel
 from duecast.models.settings import Config, ModelSettings, TrainingSettings, preset_names
 from duecast.operators.embedding import StepReader
+from duecast.operators.metrics import evaluate_probabilities
 from duecast.operators.splits import split_in_order, split_temporal
 from duecast.plans import training
 from duecast.runtime import materialize
@@ -23,7 +24,7 @@ from tests import plain_python
 from tests.plain_python import auc, read_rows
 from tests.support import tuples
 
-QUICK = TrainingSettings(epochs=2, batch_size=4, learning_rate=0.01, min_shards=3)
+QUICK = TrainingSettings(epochs=2, batch_size=4, learning_rate=0.01, shards=3)
 EVERY_SIZE = pytest.mark.parametrize("filled_dir", ["small_dir", "bank_dir", "awkward_dir"], indirect=True)
 
 
@@ -42,6 +43,7 @@ def pooled_examples(data_dir: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @pytest.mark.parametrize("query", [training.train_risk_model, training.train_recurrent_network])
 def test_client_models_rank_held_out_clients(spark, bank_dir, query):
+    assert min(Config.preset(name).training.shards for name in ("pooled", "recurrent")) >= 4
     scored = query(spark, bank_dir).collect()
     expected = plain_python.client_splits(plain_python.client_histories(bank_dir))
     assert sorted((row.client_id, row.split) for row in scored) == sorted(expected.items())
@@ -59,7 +61,7 @@ def test_a_recurrent_model_learns_what_only_the_order_reveals(spark, tmp_path):
     vectors = spark.createDataFrame([("loan", [1.0, 0.0]), ("salary", [0.0, 1.0])], "token string, vector array<float>")
     settings = replace(QUICK, epochs=6, learning_rate=0.03, dropout=0.0, stopping_metric="accuracy")
     fit_on_subjects(subjects, vectors, Config(ModelSettings(hidden_size=8, dense_sizes=(8,)), settings), str(tmp_path))
-    tested = RiskModel.from_folder(str(tmp_path), vectors).score(subjects.where("split = 'test'"), ("target",))
+    tested = RiskModel.from_folder(spark, str(tmp_path), vectors).score(subjects.where("split = 'test'"), ("target",))
     assert [(row.score >= 0.5) == row.target for row in tested.collect()] == [True] * 61
 
 
@@ -109,7 +111,6 @@ def test_a_model_depends_on_neither_test_rows_nor_the_layout(spark, awkward_dir,
         dense_sizes=(4,),
         use_tfidf=True,
         step_categories=("channel",),
-        max_category_vectors=2,
     )
     vectors, ledger = read_table(spark, awkward_dir, "word_vectors"), read_table(spark, awkward_dir, "bank_txns")
     clients = materialize(client_subjects(ledger, settings, labelled=True).where(is_labelled()))
@@ -119,10 +120,34 @@ def test_a_model_depends_on_neither_test_rows_nor_the_layout(spark, awkward_dir,
     scores = []
     for name, subjects in (("first", clients), ("second", altered)):
         fit_on_subjects(subjects, vectors, Config(settings, QUICK), str(tmp_path / name))
-        model = RiskModel.from_folder(str(tmp_path / name), vectors)
+        model = RiskModel.from_folder(spark, str(tmp_path / name), vectors)
         scores.append(tuples(model.score(clients), "id", "score"))
     assert scores[0] == scores[1]
-    assert len(model.network.category_table("channel")) == 3
+    channels = clients.where("split = 'train'").select(F.explode("transactions.channel")).distinct().count()
+    assert len(model.network.category_table("channel")) == channels + 1
+
+
+def test_each_of_very_many_employers_gets_its_own_vector(spark, awkward_dir, tmp_path):
+    subjects = spark.range(21_100).selectExpr(
+        "id",
+        "array(named_struct('description', '')) AS transactions",
+        "TIMESTAMP_NTZ '2024-01-01' AS scoring_date",
+        "concat('employer ', id) AS employer",
+        "double(id % 2) AS target",
+        "if(id < 21000, 'train', 'val') AS split",
+    )
+    settings = ModelSettings(recurrent_layers=0, dense_sizes=(), categories=("employer",), max_category_width=8)
+    vectors = read_table(spark, awkward_dir, "word_vectors")
+    fit_on_subjects(subjects, vectors, Config(settings, replace(QUICK, batch_size=512, dropout=0.0)), str(tmp_path))
+    model = RiskModel.from_folder(spark, str(tmp_path), vectors)
+    assert len(np.unique(model.network.category_table("employer"), axis=0)) == 21_001
+    assert evaluate_probabilities(model.score(subjects.where("split = 'train'"), ("target",))).first().auc > 0.99
+
+
+def test_one_class_still_gives_a_real_model_where_that_is_allowed(examples, tmp_path):
+    config = Config(ModelSettings(recurrent_layers=0, dense_sizes=(4,)), replace(QUICK, sample_weights="none", allow_one_class=True))
+    assert fit_on_examples(examples.where("target = 0"), StepReader(4), config, str(tmp_path)).epoch == 2
+    assert list((tmp_path / "checkpoints").glob("epoch-*.parquet"))
 
 
 @pytest.fixture(scope="module")
@@ -162,6 +187,12 @@ class TestCheckpoints:
         with pytest.raises(ValueError, match="other settings"):
             self.fit(examples, tmp_path, Config(self.CONFIG.model, QUICK))
 
+    def test_the_batch_size_is_obeyed_and_other_data_is_refused(self, examples, tmp_path):
+        config = Config(self.CONFIG.model, replace(QUICK, epochs=1, shards=1, batch_size=50, sample_weights="none"))
+        assert self.fit(examples, tmp_path, config).updates == math.ceil(examples.where("split = 'train'").count() / 50)
+        with pytest.raises(ValueError, match="other data"):
+            self.fit(examples.withColumn("target", 1 - F.col("target")), tmp_path, config)
+
     def test_training_needs_both_classes(self, examples, tmp_path):
         with pytest.raises(ValueError, match="Both classes"):
             self.fit(examples.where("target = 0"), tmp_path)
