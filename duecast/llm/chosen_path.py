@@ -17,7 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecast.llm.rows import computed_once, map_rows
@@ -95,7 +95,8 @@ class ChosenPathJoin:
             checked = scratch.store(self._against_pivots(crowded.drop("count"), crowd, scratch))
             pivot_links.append(checked.where("linked").select("vertex", "pivot"))
 
-            tally = checked.groupBy("node").agg(F.count("*").alias("count"), F.expr("count_if(NOT linked) AS outsiders"))
+            outsiders = F.count_if(~F.col("linked")).alias("outsiders")
+            tally = checked.groupBy("node").agg(F.count("*").alias("count"), outsiders)
             open_nodes = scratch.store(tally.where("outsiders > 0 AND count > 1"))
             undecided = join_counted(checked, open_nodes, ["node"], ["vertex"])
             leaves.append(_outsiders_against_slices(undecided.where("outsiders <= capacity")))
@@ -205,5 +206,5 @@ def _outsiders_against_slices(members: DataFrame) -> DataFrame:
     )
 
 
-def _lowest(name: str):
+def _lowest(name: str) -> Column:
     return F.min(name).alias(name)

@@ -107,7 +107,9 @@ class PositionalIndex:
         return vocabulary.part(frequencies).join(slots, ["term"]).withColumn("rarity", rarity).drop("count")
 
 
-def benchmark_phrases(benchmark: DataFrame, width: int = 13, id_column: str = "item_id", text: str = "text") -> DataFrame:
+def benchmark_phrases(
+    benchmark: DataFrame, width: int = 13, id_column: str = "item_id", text: str = "text"
+) -> DataFrame:
     """Each item's windows of ``width`` words as ``item_id``, ``phrase`` and ``terms``.
 
     A shorter item is one window, and an item without words has none.

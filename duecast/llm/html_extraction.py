@@ -47,10 +47,11 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", mi
         distinct = scratch.store(observed.groupBy("page").agg(F.count("*").alias("copies"), *alike))
         features = distinct.select("page", "site", "copies", F.inline(F.arrays_zip("node", "feature", "size")))
         tree = scratch.store(_style_tree(features, scratch.store(distinct.groupBy("site").count())))
+        importance = F.struct("node", "content", "presentation")
         branches = keep(
             join_counted(features.where("size = 0").select("page", "copies", "node"), tree, ["node"], ["page"])
             .groupBy("page")
-            .agg(F.max("copies").alias("count"), F.collect_list(F.struct("node", "content", "presentation")).alias("nodes"))
+            .agg(F.max("copies").alias("count"), F.collect_list(importance).alias("nodes"))
         )
 
     def prune(sources: pa.Array, sites: pa.Array, nodes: pa.Array, contents: pa.Array, layouts: pa.Array) -> pa.Array:

@@ -29,12 +29,20 @@ BLOCKS = PROSE | LANDMARKS | CONTAINERS
 WITHOUT_TEXT = frozenset("audio button canvas datalist label object select svg template video".split())
 WITHOUT_NODE = frozenset("area base body br col embed head hr html img input link meta source track wbr".split())
 # The open elements that a start tag ends without an end tag. Any block also ends a paragraph.
-ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+ENDS = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 # Words in a class, id or role with which authors mark what is not the article.
 FURNITURE = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent"
     " contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice"
-    " pager pagination popup promo related replies share sidebar signup social sponsor sponsored subscribe widget".split()
+    " pager pagination popup promo related replies share sidebar signup social sponsor sponsored"
+    " subscribe widget".split()
 )
 
 

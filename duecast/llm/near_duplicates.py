@@ -49,7 +49,8 @@ class NearDuplicates:
             yield vertex, shingle_set(data, shingle_words).tobytes()
 
         id_type = texts.schema["doc_id"].dataType.simpleString()
-        self._signed = keep(map_rows(texts, sign, f"doc_id {id_type}, text_key binary, size bigint, roots array<bigint>"))
+        schema = f"doc_id {id_type}, text_key binary, size bigint, roots array<bigint>"
+        self._signed = keep(map_rows(texts, sign, schema))
         with Scratch(documents.sparkSession) as scratch:
             distinct = scratch.store(_distinct_texts(self._signed))
 

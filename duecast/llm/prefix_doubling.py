@@ -43,7 +43,9 @@ def repeated_prefixes(
         grows = F.lead("position", offset).over(in_sequence) == F.col("position") + offset
         if threshold is not None:
             grows &= F.col("stop") - F.col("start") < threshold
-        further = [F.when(grows, F.lead(name, offset).over(in_sequence)).alias(f"next_{name}") for name in ("rank", "stop")]
+        further = [
+            F.when(grows, F.lead(name, offset).over(in_sequence)).alias(f"next_{name}") for name in ("rank", "stop")
+        ]
         ranked = join_counted(suffixes, intervals, key, ["seq", "position"])
         level = scratch.store(ranked.select(*where, "rank", "first", *further))
         scratch.release(intervals)

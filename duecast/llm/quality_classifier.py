@@ -7,7 +7,7 @@ paths and between hosts warrants.
 """
 
 import string
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -148,7 +148,7 @@ def describe(text: str) -> tuple[np.ndarray, set[bytes]]:
     return np.concatenate([shares, sizes, [len(vocabulary) / max(len(found), 1)]]), vocabulary
 
 
-def _describe_example(text: str, flawed: list[bool | None]):
+def _describe_example(text: str, flawed: list[bool | None]) -> Iterator[tuple]:
     shape, vocabulary = describe(text)
     yield shape, list(vocabulary), flawed
 
@@ -247,7 +247,8 @@ def _site_posteriors(rows: DataFrame, flaws: int) -> DataFrame:
 
         def posterior(name: str, rate: Column, host_strength: float, path_strength: float) -> Column:
             # The host speaks through its other paths only, so that no document counts twice.
-            host_rate = (above[name] - own[name] + host_strength * rate) / (above["count"] - own["count"] + host_strength)
+            elsewhere = above["count"] - own["count"]
+            host_rate = (above[name] - own[name] + host_strength * rate) / (elsewhere + host_strength)
             flawed, total = own[name] + path_strength * host_rate, own["count"] + path_strength
             return F.struct(flawed.alias("flawed"), total.alias("total"))
 

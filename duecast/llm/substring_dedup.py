@@ -74,7 +74,9 @@ def _phrase_sequences(texts: DataFrame, window: int) -> DataFrame:
         hashes = [xxh3_64_intdigest(data[start:stop]) for start, stop in pairwise(phrasing.cuts.tolist())]
         yield key, len(data), not phrasing.phrases.all(), phrasing.cuts, np.array(hashes, np.uint64).view(np.int64)
 
-    parsed = map_rows(texts, parse, "text_key binary, size int, periodic boolean, cuts array<bigint>, hashes array<bigint>")
+    parsed = map_rows(
+        texts, parse, "text_key binary, size int, periodic boolean, cuts array<bigint>, hashes array<bigint>"
+    )
     alike = [F.first(name).alias(name) for name in parsed.columns[1:]]
     merged = parsed.groupBy("text_key").agg(F.count("*").alias("count"), *alike)
     return merged.withColumn("seq", F.monotonically_increasing_id())

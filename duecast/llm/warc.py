@@ -28,9 +28,9 @@ def read_warc(spark: SparkSession, path: str, payload: bool = True, fields: Sequ
     """
     _register(spark)
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    reader = spark.read.format("warc").options(payload=payload, fields=",".join(fields), maxPartitionBytes=partition_bytes)
+    options = {"payload": payload, "fields": ",".join(fields), "maxPartitionBytes": partition_bytes}
     # Without any filter to push, Spark would reuse those of the frame's previous query.
-    return reader.load(path).where("content_length >= 0")
+    return spark.read.load(path, "warc", **options).where("content_length >= 0")
 
 
 def write_pages(

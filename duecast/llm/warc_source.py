@@ -69,7 +69,8 @@ class WarcSource(datasource.DataSource):
         return ", ".join(columns)
 
     def reader(self, schema: StructType) -> "WarcReader":
-        return WarcReader(self.options["path"], schema, self._fields(), int(self.options.get("maxPartitionBytes", 2**27)))
+        max_partition_bytes = int(self.options.get("maxPartitionBytes", 2**27))
+        return WarcReader(self.options["path"], schema, self._fields(), max_partition_bytes)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -106,8 +107,10 @@ class WarcReader(datasource.DataSourceReader):
         top = system.get_file_info(root)
         if top.type == fs.FileType.NotFound:
             raise FileNotFoundError(f"{self._path} does not exist")
-        inside = [] if top.is_file else system.get_file_info(fs.FileSelector(root, recursive=True))
-        archives = [top] if top.is_file else [entry for entry in inside if entry.is_file and entry.path.endswith(SUFFIXES)]
+        archives = [top]
+        if not top.is_file:
+            inside = system.get_file_info(fs.FileSelector(root, recursive=True))
+            archives = [entry for entry in inside if entry.is_file and entry.path.endswith(SUFFIXES)]
         groups, room = [], -1
         for archive in sorted(archives, key=lambda entry: (-entry.size, entry.path)):
             if archive.size > room:

@@ -25,7 +25,12 @@ def test_the_query_matches_a_loop(spark, bank_dir):
 def test_odd_texts_and_items_match_a_loop(spark, no_broadcasts):
     chance, passage = random.Random(6), text("item", 20)
     items = [(9, passage), (10, passage.upper()), (100, passage), (100, "Élan, vital"), (None, "lonely"), (1, None)]
-    items += [(2, "?!"), (3, "a " * 30), (4, "never seen"), *[(20 + size, " ".join(chance.choices("ab", k=size))) for size in (7, 16)]]
+    items += [
+        (2, "?!"),
+        (3, "a " * 30),
+        (4, "never seen"),
+        *[(20 + size, " ".join(chance.choices("ab", k=size))) for size in (7, 16)],
+    ]
     texts = [None, "", "élan vital", "ÉLAN_vital", "Élan vital", "a " * 500, f"{text('long', 50_000)} {passage}"]
     texts += ["lonely" + " x" * size for size in (19, 20)] + [" ".join(passage.split()[:size]) for size in (12, 13, 13)]
     texts += ["-".join(chance.choices("abAB", k=60)) for _ in range(60)]

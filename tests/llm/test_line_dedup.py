@@ -27,7 +27,9 @@ def test_ranks_sort_the_repeated_prefixes(spark):
     symbols = small_table(spark, rows, "seq int, position int, symbol string, start int, stop int")
     with Scratch(spark) as scratch:
         found = repeated_prefixes(symbols, F.col("seq"), scratch).orderBy("span", "rank").collect()
-    counts = Counter(word[at : at + span] for word in words for span in (1, 2, 4, 8) for at in range(len(word) - span + 1))
+    counts = Counter(
+        word[at : at + span] for word in words for span in (1, 2, 4, 8) for at in range(len(word) - span + 1)
+    )
     repeated = sorted((prefix for prefix in counts.elements() if counts[prefix] > 1), key=lambda one: (len(one), one))
     assert [words[row.seq][row.start : row.stop] for row in found] == repeated
 

@@ -21,13 +21,17 @@ from tests.llm.corpora import assert_clashing_columns_survive, documents, stored
 )
 def test_shortages_go_to_siblings_before_ancestors(spark, budget, expected):
     supplies = {"ax": 5, "ay": 50, "az": 999, "bx": 100, "by": 500}
-    leaves = small_table(spark, [(list(path), size) for path, size in supplies.items()], "path array<string>, supply long")
+    leaves = small_table(
+        spark, [(list(path), size) for path, size in supplies.items()], "path array<string>, supply long"
+    )
     levels = [Level("domain"), Level("source", {("a", "y"): 3, "y": 1, "z": 0})]
     assert {"".join(row.path): row.quota for row in allocate_budget(leaves, levels, budget, 2).collect()} == expected
 
 
 def test_each_leaf_takes_a_prefix_of_its_seeded_epochs(spark, no_broadcasts):
-    frame = documents(spark, [(doc, text(doc, 5 + doc % 7), "en", "big" if doc % 10 else "small") for doc in range(400)])
+    frame = documents(
+        spark, [(doc, text(doc, 5 + doc % 7), "en", "big" if doc % 10 else "small") for doc in range(400)]
+    )
     stream = mix_sources(frame, [Level("source")], 10**9, max_epochs=3).orderBy("epoch", "draw").collect()
     read, expected = Counter(), []
     for row in stream:
@@ -46,7 +50,14 @@ def test_the_query_meets_the_budget_and_the_domain_weights(spark, bank_dir):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "en"), (2, "", "en"), (None, "a b", "en"), (3, "c", None), (3, "c", None), (4, "x " * 10**5, "de")]
+    rows = [
+        (1, None, "en"),
+        (2, "", "en"),
+        (None, "a b", "en"),
+        (3, "c", None),
+        (3, "c", None),
+        (4, "x " * 10**5, "de"),
+    ]
     frame = with_clashing_columns(documents(spark, rows), "epoch", "identity")
     mixed = mix_sources(frame, [Level("lang"), Level("source")], budget=3000).orderBy("doc_id").collect()
     assert [(row.doc_id, row.n_tokens, row.epoch) for row in mixed] == [(None, 2, 0), (3, 1, 0), (3, 1, 0)]

@@ -33,7 +33,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir):
 
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_odd_and_empty_tables_run_through(spark, tmp_path, is_empty):
-    rows = [(1, None), (2, ""), (None, "no id"), (3, "twin"), (3, "twin"), (4, "leak"), (5, text("long", 50_000), "en", "a")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (None, "no id"),
+        (3, "twin"),
+        (3, "twin"),
+        (4, "leak"),
+        (5, text("long", 50_000), "en", "a"),
+    ]
     tables = {
         "documents": with_clashing_columns(documents(spark, rows), "kept", "epoch"),
         "labels": small_table(spark, [(None, None, None), (3, 1, 0)], "doc_id bigint, quality int, toxic int"),

@@ -21,7 +21,9 @@ def test_held_out_labels_are_predicted(spark, bank_dir):
 
 def test_the_query_judges_every_document(spark, small_dir):
     result = quality_posteriors(spark, small_dir).collect()
-    assert len({row.doc_id for row in result}) == len(result) == read_corpus_table(spark, small_dir, "documents").count()
+    assert len({row.doc_id for row in result}) == len(result) == read_corpus_table(
+        spark, small_dir, "documents"
+    ).count()
     assert all(row.kept == (max(row.junk_probability, row.toxic_probability) <= 0.5) for row in result)
 
 
@@ -29,7 +31,12 @@ def test_sites_decide_doubtful_texts_and_sparse_sites_are_shrunk(spark, no_broad
     model = FlawModel(np.zeros(SHAPE_FEATURES), {b"bad": 9.0, b"good": -9.0}, 0.0, 0.5)
     sites = {f"clean{host}.example/{path}": (2 + 2 * path, 38) for host in range(4) for path in range(2)}
     sites |= {"spam.example/a": (38, 2), "spam.example/b": (34, 6), "spam.example/new": (0, 0)}
-    sites |= {"clean0.example/forum": (36, 4), "clean1.example/new": (0, 0), "new.example/a": (0, 0), "tiny.example/a": (1, 0)}
+    sites |= {
+        "clean0.example/forum": (36, 4),
+        "clean1.example/new": (0, 0),
+        "new.example/a": (0, 0),
+        "tiny.example/a": (1, 0),
+    }
     rows = [
         (f"https://{site}/page", word)
         for site, (bad, good) in sites.items()
@@ -64,7 +71,9 @@ def test_odd_rows_and_a_flaw_without_examples(spark):
 
 def test_without_labels_everything_is_kept(spark):
     frame = documents(spark, {1: "a", 2: None})
-    assert fit_quality_classifier(frame, small_table(spark, [], LABELS)).drop_rejected(frame, "source", "lang").count() == 2
+    assert fit_quality_classifier(
+        frame, small_table(spark, [], LABELS)
+    ).drop_rejected(frame, "source", "lang").count() == 2
 
 
 def test_addresses(spark):

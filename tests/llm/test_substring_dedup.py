@@ -45,7 +45,9 @@ def test_lengths_at_the_threshold_crowds_periods_and_odd_rows(spark):
     texts += [halves, halves[:300], halves[300:], twin, twin, f"é{accented}é", f"©{accented}è", noise(200_000) + common]
     texts += [noise(chance.randrange(60), "ab") + common[number % 50 :] + noise(20, "ab") for number in range(150)]
     rows = [(None if number < 3 else number // 2, text, f"{number:03}") for number, text in enumerate(texts)]
-    result = remove_repeated_substrings(with_clashing_columns(documents(spark, rows), "spans")).orderBy("lang").collect()
+    result = remove_repeated_substrings(
+        with_clashing_columns(documents(spark, rows), "spans")
+    ).orderBy("lang").collect()
     assert_matches_a_loop(result, texts, 400)
     assert_clashing_columns_survive(result)
 

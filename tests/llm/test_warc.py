@@ -35,7 +35,11 @@ def test_odd_pages_survive_a_round_trip(spark, tmp_path, no_broadcasts):
     write_pages(pages.coalesce(2), str(tmp_path), maxFileBytes=600)
     (tmp_path / "lost.warc.gz.open").write_bytes(b"half a draft")
     expected = brute_force.page_inventory(markups)
-    assert tuples(page_inventory(spark, str(tmp_path)).drop("url")) == [(None, *expected[-2][1:]), *expected, expected[-1]]
+    assert tuples(page_inventory(spark, str(tmp_path)).drop("url")) == [
+        (None, *expected[-2][1:]),
+        *expected,
+        expected[-1],
+    ]
     archives = [gzip.decompress(path.read_bytes()) for path in tmp_path.glob("*.warc.gz")]
     assert len(archives) > 2 and b"".join(archives).count(b"same") == 2
 
