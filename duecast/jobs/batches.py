@@ -38,9 +38,11 @@ def write_batches(
     row per client; a batch's rows lie together, in order, in one file. The ledger is read and folded
     once. Histories are shuffled and sorted as text, and only embedded and padded as they are written.
     """
-    histories = fold_histories(standardize_columns(read_data(spark, data)), ["description"], min_transactions, max_length)
+    transactions = standardize_columns(read_data(spark, data))
+    histories = fold_histories(transactions, ["description"], min_transactions, max_length)
     texts = histories.where(is_labelled()).withColumn("steps", F.col("transactions.description")).drop("transactions")
-    clients = splits.split_temporal(write_parquet(texts, work_folder(spark, "histories")), "last_date", "client_id", ratios)
+    folded = write_parquet(texts, work_folder(spark, "histories"))
+    clients = splits.split_temporal(folded, "last_date", "client_id", ratios)
     embedder = TextEmbedder(read_parquet(spark, word_vectors))
     sizes = {splits.TRAIN: train_batch_size, splits.VAL: eval_batch_size, splits.TEST: eval_batch_size}
 
@@ -62,7 +64,8 @@ def padded_batches(clients: DataFrame, split: str, batch_size: int, embedder: Te
     else:
         weighted = part.withColumn("weight", F.lit(1.0))
     offer = offer_vector("last_date", "seq_length").alias("offer_features")
-    bucketed = batching.with_length_bucket(weighted.select("client_id", "target", "seq_length", "weight", "steps", offer))
+    examples = weighted.select("client_id", "target", "seq_length", "weight", "steps", offer)
+    bucketed = batching.with_length_bucket(examples)
     batches = batching.batch_by_bucket(bucketed, "client_id", batch_size, seed=seed)
     in_order = batching.with_padded_length(embedder.readable(batches))
     return batching.pad(as_step_vectors(in_order, embedder.reader), F.col("padded_length"), embedder.width)

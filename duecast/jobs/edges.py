@@ -34,7 +34,8 @@ def bucket_histories(spark: SparkSession, edges: str, applications: str, data: s
     transactions, values = read_data(spark, data), buckets.history_values("applied_at")
     if "amount" not in transactions.columns:
         del values["amount"]
-    lists = _histories(_requests(spark, applications), transactions).withColumns(values).select("application_id", *values)
+    histories = _histories(_requests(spark, applications), transactions)
+    lists = histories.withColumns(values).select("application_id", *values)
     saved = buckets.edges_from_table(read_parquet(spark, edges), buckets.HISTORY_FEATURES)
     return publish(buckets.apply_buckets(lists, saved).drop(*values), output)
 

@@ -166,7 +166,8 @@ def known_categories(codes: DataFrame, settings: ModelSettings) -> dict[str, np.
     counts = dict(codes.groupBy("column_name").count().collect())
     if sum(count * settings.category_width(count) for count in counts.values()) > MAX_PARAMETERS:
         raise ValueError(f"The vectors of {counts} categories are too large for a task; lower max_category_width")
-    table = codes.select("column_name", "code", category_hash(F.col("category")).alias("hash")).toArrow().sort_by("code")
+    hashed = codes.select("column_name", "code", category_hash(F.col("category")).alias("hash"))
+    table = hashed.toArrow().sort_by("code")
     return {name: table.filter(pc.field("column_name") == name)["hash"].to_numpy() for name in counts}
 
 

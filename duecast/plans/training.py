@@ -81,7 +81,8 @@ def transfer_saved_encoder(spark: SparkSession, data_dir: str, fit_before: date
     inputs = [table_path(data_dir, name) for name in ("word_vectors", "bank_txns", "loan_applications")]
     transfer_encoder(spark, table_path(data_dir, "model_layers"), *inputs, f"{folder}/layers", fit_before)
     scored = prediction.predict_applications(spark, f"{folder}/layers", *inputs, f"{folder}/predictions")
-    marked = read_table(spark, data_dir, "loan_applications").select("application_id", is_fitted(fit_before).alias("in_fit"))
+    applications = read_table(spark, data_dir, "loan_applications")
+    marked = applications.select("application_id", is_fitted(fit_before).alias("in_fit"))
     return marked.join(scored.drop("history_rows"), "application_id")
 
 
@@ -192,7 +193,8 @@ def _all_clients(spark: SparkSession, data_dir: str, settings: ModelSettings) ->
 
 
 def _random_search(clients: DataFrame, data_dir: str, folder: str) -> list[search.Trial]:
-    examples, layout = client_search_features(clients, read_table(clients.sparkSession, data_dir, "word_vectors"), folder)
+    word_vectors = read_table(clients.sparkSession, data_dir, "word_vectors")
+    examples, layout = client_search_features(clients, word_vectors, folder)
     return search.run_search(examples, layout, search.candidates("random", layout), f"{folder}/model", TRIAL_TOLERANCE)
 
 

@@ -56,9 +56,28 @@ def read_csv(
     double or string by all of their values. The usual spellings of a missing value become null.
     Only with ``multi_line`` may quoted text span lines. ``row_limit`` keeps that many records.
     """
-    read = exports.read_spanning_records if multi_line else exports.read_lines
-    lines = read(spark, [_unhidden(spark, current_version(spark, path))])
-    lines = materialize(lines) if multi_line else lines
+    names, records = _split_records(spark, current_version(spark, path), row_limit, multi_line)
+    declared = {field.name: field.dataType for field in StructType.fromDDL(types)} if types else {}
+    texts = [F.col(f"text{at}") for at in range(len(names))]
+    typed = [(text, declared[name]) for name, text in zip(names, texts) if name in declared]
+    fault = F.coalesce("malformed", *[F.when(text.try_cast(kind).isNull(), text) for text, kind in typed])
+    faults, example, *breadths = records.agg(
+        F.count(fault), F.min(F.substring(fault, 1, 200)), *[F.max(exports.type_breadth(text)) for text in texts]
+    ).first()
+    if faults:
+        hint = "" if multi_line else "; if quoted text spans lines, ask for multi_line"
+        raise ValueError(f"{path} has {faults} malformed records, such as {example!r}{hint}")
+    inferred = [exports.INFERRED_TYPES[-1 if breadth is None else breadth] for breadth in breadths]
+    kinds = map(declared.get, names, inferred)
+    return records.select(*[text.cast(kind) for text, kind in zip(texts, kinds)]).toDF(*names)
+
+
+def _split_records(
+    spark: SparkSession, path: str, row_limit: int | None, multi_line: bool
+) -> tuple[list[str], DataFrame]:
+    """The header's names, and the stored records as ``text0``, ``text1`` and so on, or as ``malformed``."""
+    paths = [_unhidden(spark, path)]
+    lines = materialize(exports.read_spanning_records(spark, paths)) if multi_line else exports.read_lines(spark, paths)
     files = exports.file_headers(lines)
     headers = files.table.select("header", "names").distinct().take(2)
     if len(headers) != 1 or headers[0]["names"] is None:
@@ -66,31 +85,11 @@ def read_csv(
     header, names = headers[0]
     records = lines.where("line <> ''").withColumns({"names": F.lit(names), "is_header": F.col("line") == header})
     split = exports.with_fields(records if row_limit is None else records.where("NOT is_header").limit(row_limit))
-    stored = materialize(
-        split.select(
-            "is_header",
-            F.when(F.isnull("fields"), F.col("line")).alias("malformed"),
-            *[csv_fields.field_value(F.get("fields", at)).alias(f"text{at}") for at in range(len(names))],
-        )
-    )
+    texts = [csv_fields.field_value(F.get("fields", at)).alias(f"text{at}") for at in range(len(names))]
+    stored = materialize(split.select("is_header", F.expr("if(fields IS NULL, line, NULL) AS malformed"), *texts))
     if stored.where("is_header").count() > files.rows:
         raise ValueError(f"{path} has malformed records that repeat the header")
-    stored = stored.where("NOT is_header")
-    declared = {field.name: field.dataType for field in StructType.fromDDL(types)} if types else {}
-    texts = [F.col(f"text{at}") for at in range(len(names))]
-
-    def misfit(text: Column, kind: DataType) -> Column:
-        return F.when(text.try_cast(kind).isNull(), text)
-
-    fault = F.coalesce("malformed", *[misfit(text, declared[name]) for name, text in zip(names, texts) if name in declared])
-    faults, example, *breadths = stored.agg(
-        F.count(fault), F.min(F.substring(fault, 1, 200)), *[F.max(exports.type_breadth(text)) for text in texts]
-    ).first()
-    if faults:
-        hint = "" if multi_line else "; if quoted text spans lines, ask for multi_line"
-        raise ValueError(f"{path} has {faults} malformed records, such as {example!r}{hint}")
-    inferred = [exports.INFERRED_TYPES[-1 if breadth is None else breadth] for breadth in breadths]
-    return stored.select(*[text.cast(declared.get(name, kind)).alias(name) for name, text, kind in zip(names, texts, inferred)])
+    return names, stored.where("NOT is_header")
 
 
 def read_data(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:

@@ -37,7 +37,9 @@ class ClientRescorer(HistoryUpdater):
         settings = model.settings
         if settings.categories or settings.numbers:
             raise ValueError("A stream can only be scored by a model that reads nothing but histories")
-        fields = ", ".join(f"{name} {'double' if name == 'amount' else 'string'}" for name in settings.transaction_fields)
+        fields = ", ".join(
+            f"{name} {'double' if name == 'amount' else 'string'}" for name in settings.transaction_fields
+        )
         limits = {"min_transactions": settings.min_transactions, "max_length": settings.max_length}
         super().__init__(spark, output, fields=fields, **limits)
         self._model = model

@@ -38,7 +38,9 @@ def application_histories(data_dir: str) -> list[tuple[dict, list[dict]]]:
     clients, found = rows_by_client(data_dir), []
     for application in sorted(read_rows(data_dir, "loan_applications"), key=lambda row: row["application_id"]):
         applied, own = application["applied_at"], clients.get(application["client_id"], [])
-        found.append((application, [row for row in own if applied and row["txn_date"] and row["txn_date"] < applied][-550:]))
+        found.append(
+            (application, [row for row in own if applied and row["txn_date"] and row["txn_date"] < applied][-550:])
+        )
     return found
 
 

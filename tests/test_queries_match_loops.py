@@ -49,7 +49,9 @@ def tokens(description: str | None) -> list[str]:
 
 
 def by_model(rows: list[dict], output: str = "score") -> dict[str, list[dict]]:
-    return grouped([row for row in rows if is_finite(row[output]) and row["target"] in (0, 1)], lambda row: row["model_name"])
+    return grouped(
+        [row for row in rows if is_finite(row[output]) and row["target"] in (0, 1)], lambda row: row["model_name"]
+    )
 
 
 def column(rows: list[dict], name: str) -> list:
@@ -67,14 +69,18 @@ def by_decile(rows: list, value) -> dict[int, list]:
 
 def validations(table) -> dict[int, list[dict]]:
     entries = sorted(table("metric_log"), key=lambda row: row["entry_id"])
-    return grouped([row for row in entries if (row["stage"], row["metric"]) == ("val", "gini")], lambda row: row["run_id"])
+    return grouped(
+        [row for row in entries if (row["stage"], row["metric"]) == ("val", "gini")], lambda row: row["run_id"]
+    )
 
 
 def test_score_summaries_curves_and_deciles(check, table):
     summary, curves, deciles = {}, {}, {}
     for model, rows in grouped(table("score_log"), lambda row: row["model_name"]).items():
         scores = list(filter(is_finite, column(rows, "score")))
-        summary[model] = len(scores), len(rows) - len(scores), *(way(scores) if scores else None for way in (fmean, pstdev, min, max))
+        summary[model] = len(scores), len(rows) - len(scores), *(
+            way(scores) if scores else None for way in (fmean, pstdev, min, max)
+        )
     for model, rows in by_model(table("score_log")).items():
         totals = Counter(column(rows, "target"))
         for threshold in column(rows, "score"):
@@ -83,7 +89,12 @@ def test_score_summaries_curves_and_deciles(check, table):
             curves[model, threshold] = above[1], above[0], *rates, above[1] / above.total()
         for bucket, own in by_decile(rows, lambda row: row["score"]).items():
             deciles[model, bucket] = len(own), fmean(column(own, "target")), fmean(column(own, "score"))
-    check(evaluation.prediction_summary, "model_name", "score_count missing_count mean_score std_score min_score max_score", summary)
+    check(
+        evaluation.prediction_summary,
+        "model_name",
+        "score_count missing_count mean_score std_score min_score max_score",
+        summary,
+    )
     check(evaluation.threshold_curves, "model_name threshold", "tp fp tpr fpr precision_value", curves)
     check(evaluation.default_rate_by_score_bucket, "model_name bucket", "row_count default_rate mean_score", deciles)
 
@@ -94,7 +105,9 @@ def test_losses(check, table):
         logits, targets = (np.array(column(rows, name)) for name in ("logit", "target"))
         weights = np.array([weight if is_finite(weight) else 1 for weight in column(rows, "weight")])
         losses = np.logaddexp(0, np.where(targets, -logits, logits))
-        plain[model] = losses.mean(), losses.mean() * weights.mean(), losses @ weights / weights.sum() if weights.sum() else None
+        plain[
+            model
+        ] = losses.mean(), losses.mean() * weights.mean(), losses @ weights / weights.sum() if weights.sum() else None
         ratio = (1 - targets).sum() / targets.sum() if targets.any() else None
         focal = np.where(targets, 0.25, 0.75) * (1 - np.exp(-losses)) ** 2 * losses
         rare[model] = focal.mean(), ratio, None if ratio is None else (losses * np.where(targets, ratio, 1)).mean()
@@ -104,7 +117,10 @@ def test_losses(check, table):
 
 def test_gini_by_segment_and_by_period(check, table):
     usable = [row for rows in by_model(table("score_log")).values() for row in rows]
-    segments = {row["application_id"]: (row["product"], row["applied_at"] and row["applied_at"].year) for row in table("loan_applications")}
+    segments = {
+        row["application_id"]: (row["product"], row["applied_at"] and row["applied_at"].year)
+        for row in table("loan_applications")
+    }
     matched = [row for row in usable if row["application_id"] in segments]
     by_segment = grouped(matched, lambda row: (row["model_name"], *segments[row["application_id"]]))
     expected = {key: (sum(column(rows, "target")), gini(rows)) for key, rows in by_segment.items()}
@@ -128,12 +144,19 @@ def test_best_epochs_and_configurations(check, table):
                 best = used, entry["epoch"], entry["metric_value"]
         stops[run] = patience, used - best[0] == patience, used, *(best if best[0] else [None] * 3)
         peaks[run] = max(filter(is_finite, column(entries, "metric_value")), default=None)
-    check(evaluation.best_epoch, "run_id", "patience stopped_early validations_used best_validation best_epoch best_gini", stops)
+    check(
+        evaluation.best_epoch,
+        "run_id",
+        "patience stopped_early validations_used best_validation best_epoch best_gini",
+        stops,
+    )
 
     settings, expected = "rnn_type hidden_size optimizer scheduler", {}
     for key, own in grouped(sorted(runs), lambda run: tuple(runs[run][name] for name in settings.split())).items():
         scored = [run for run in own if peaks.get(run) is not None]
-        expected[key] = len(own), fmean(map(peaks.get, scored)) if scored else None, max(scored, key=peaks.get, default=None)
+        expected[key] = len(own), fmean(map(peaks.get, scored)) if scored else None, max(
+            scored, key=peaks.get, default=None
+        )
     check(evaluation.compare_configurations, settings, "run_count mean_gini top_run_id", expected)
 
 
@@ -145,14 +168,23 @@ def test_conforming_cutting_and_padding(check, table):
         return own + [[0] * 4] * (size - len(own)), [at < len(own) for at in range(size)], len(own)
 
     conformed = {
-        row["example_id"]: (row["steps"], 1 if row["stated_length"] is None else row["stated_length"], row["weight"] or 1)
+        row["example_id"]: (
+            row["steps"],
+            1 if row["stated_length"] is None else row["stated_length"],
+            row["weight"] or 1,
+        )
         for row in rows
         if None not in (row["steps"], row["target"])
     }
     check(examples.conform_examples, "example_id", "steps seq_length weight", conformed)
     cut = {example: (own[-550:], len(own[:-550])) for example, own in steps.items()}
     check(examples.truncate_sequences, "example_id", "steps dropped_steps", cut)
-    check(examples.pad_fixed, "example_id", "steps mask seq_length", {example: padded(own, 550) for example, (own, _) in cut.items()})
+    check(
+        examples.pad_fixed,
+        "example_id",
+        "steps mask seq_length",
+        {example: padded(own, 550) for example, (own, _) in cut.items()},
+    )
     in_batches = {
         (example, number, place): padded(own, max(len(other) for _, other in batch))
         for number, batch in enumerate(batched(steps.items(), 256))
@@ -172,7 +204,9 @@ def test_batch_counts_and_padding_waste(check, table):
         batches = [batch for group in groups for batch in batched(group, 128)]
         return len(batches), sum(max(batch) * len(batch) - sum(batch) for batch in batches), 0
 
-    fixed = math.ceil(len(lengths) / 128), *(sum(max(sign * (550 - length), 0) for length in lengths) for sign in (1, -1))
+    fixed = math.ceil(len(lengths) / 128), *(
+        sum(max(sign * (550 - length), 0) for length in lengths) for sign in (1, -1)
+    )
     waste = {"fixed": fixed, "variable": padding([lengths]), "bucket": padding(buckets.values())}
     check(examples.padding_waste, "pad_mode", "batch_count padding_steps cut_steps", waste)
 
@@ -183,7 +217,9 @@ def test_application_examples(check, embed, awkward_dir):
         offer = one["applied_at"].month - 1 if one["applied_at"] else 0, min(len(rows) // 50, 10)
         coded = [seen.setdefault(one[name], len(seen)) for name, seen in codes.items()]
         expected[one["application_id"]] = list(map(embed, column(rows, "description") or [None])), coded, offer
-    check(examples.assemble_application_examples, "application_id", "steps categorical_features offer_features", expected)
+    check(
+        examples.assemble_application_examples, "application_id", "steps categorical_features offer_features", expected
+    )
 
 
 def test_entity_vectors_follow_the_text_vector(check, embed, table):
@@ -195,7 +231,11 @@ def test_entity_vectors_follow_the_text_vector(check, embed, table):
     for row in table("bank_txns"):
         flag = look_up("send_flag", "unknown" if row["send_flag"] is None else row["send_flag"])
         channel = look_up("channel", row["channel"])
-        expected[row["txn_id"]] = flag["code"], channel["code"], [*embed(row["description"]), *flag["vector"], *channel["vector"]]
+        expected[row["txn_id"]] = flag["code"], channel["code"], [
+            *embed(row["description"]),
+            *flag["vector"],
+            *channel["vector"],
+        ]
     check(text.entity_embed, "txn_id", "flag_code channel_code embedding", expected)
 
 
@@ -204,25 +244,41 @@ def test_tfidf_and_coverage(check, table):
     holding = Counter(token for row in rows for token in set(tokens(row["description"])))
     for row in rows:
         counts = Counter(tokens(row["description"]))
-        products = {token: count * (math.log((1 + len(rows)) / (1 + holding[token])) + 1) for token, count in counts.items()}
-        weighted |= {(row["txn_id"], token): (counts[token], products[token] / math.hypot(*products.values())) for token in counts}
+        products = {
+            token: count * (math.log((1 + len(rows)) / (1 + holding[token])) + 1) for token, count in counts.items()
+        }
+        weighted |= {
+            (row["txn_id"], token): (counts[token], products[token] / math.hypot(*products.values()))
+            for token in counts
+        }
     check(text.tfidf_descriptions, "txn_id token", "term_count tfidf", weighted)
 
     for month, own in grouped(rows, lambda row: row["txn_date"] and row["txn_date"].date().replace(day=1)).items():
         for variant, read in (("lowered", tokens), ("cleaned", lambda one: plain_python.cleaned(one).split())):
             texts = list(map(read, column(own, "description")))
             used = [token for one in texts for token in one]
-            coverage[variant, month] = len(used), sum(token in known for token in used), len(set(used) - known), sum(map(known.isdisjoint, texts))
+            coverage[variant, month] = len(used), sum(token in known for token in used), len(set(used) - known), sum(
+                map(known.isdisjoint, texts)
+            )
     check(text.vocabulary_coverage, "variant txn_month", "token_count known_count unknown_distinct zero_rows", coverage)
 
 
 def test_class_counts_and_default_rates(check, table, awkward_dir):
-    ordered = sorted(table("loan_applications"), key=lambda row: plain_python.time_key(row["applied_at"], row["application_id"]))
+    ordered = sorted(
+        table("loan_applications"), key=lambda row: plain_python.time_key(row["applied_at"], row["application_id"])
+    )
     splits = plain_python.split_names(len(ordered))
-    classes = Counter((split, target if target == target else None) for split, target in zip(splits, column(ordered, "target")))
+    classes = Counter(
+        (split, target if target == target else None) for split, target in zip(splits, column(ordered, "target"))
+    )
     expected = {("class", *key): (rows, rows / splits.count(key[0])) for key, rows in classes.items()}
     expected |= {("split", split, None): (rows, rows / len(splits)) for split, rows in Counter(splits).items()}
-    check(sampling.class_distribution, "scope split target", "row_count share", expected | {("all", None, None): (len(splits), 1)})
+    check(
+        sampling.class_distribution,
+        "scope split target",
+        "row_count share",
+        expected | {("all", None, None): (len(splits), 1)},
+    )
 
     rates = {}
     for bucket, own in by_decile(list(plain_python.client_histories(awkward_dir).values()), len).items():

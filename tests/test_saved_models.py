@@ -29,7 +29,9 @@ def auc_by_split(scored: list, data_dir: str) -> dict[str, float]:
     assert sorted((row.client_id, row.split) for row in scored) == sorted(expected.items())
     assert all(0 <= row.default_probability <= 1 for row in scored)
     return {
-        split: plain_python.auc(*zip(*[(row.default_probability, histories[row.client_id][-1]["target"]) for row in rows]))
+        split: plain_python.auc(
+            *zip(*[(row.default_probability, histories[row.client_id][-1]["target"]) for row in rows])
+        )
         for split, rows in plain_python.grouped(scored, lambda row: row.split).items()
         if split != "unlabelled"
     }
@@ -55,7 +57,9 @@ def test_saved_edges_bucket_later_histories_too(spark, any_dir):
 
 
 def test_absent_features_are_skipped_and_unfitted_ones_are_null(spark, awkward_dir, tmp_path):
-    applications, edges, data = table_path(awkward_dir, "loan_applications"), str(tmp_path / "edges"), str(tmp_path / "data")
+    applications, edges, data = table_path(
+        awkward_dir, "loan_applications"
+    ), str(tmp_path / "edges"), str(tmp_path / "data")
     read_table(spark, awkward_dir, "bank_txns").drop("amount").write.parquet(data)
     save_edges(spark, applications, data, edges, before="1900-01-01")
     result = bucket_histories(spark, edges, applications, data, str(tmp_path / "out"))
@@ -76,11 +80,15 @@ def test_a_model_from_the_raw_ledger_ignores_prior_cleaning_and_test_targets(spa
 
     is_tested = F.col("client_id").isin([row.client_id for row in scored if row.split == "test"])
     flipped = F.when(is_tested & F.col("target").isin(0, 1), 1 - F.col("target")).otherwise(F.col("target"))
-    altered = read_table(spark, bank_dir, "bank_txns").withColumns({"description": clean_text("description"), "target": flipped})
+    altered = read_table(spark, bank_dir, "bank_txns").withColumns(
+        {"description": clean_text("description"), "target": flipped}
+    )
     ledger, model = table_path(str(tmp_path), "bank_txns"), str(tmp_path / "model")
     altered.repartition(3).write.parquet(ledger)
     monkeypatch.setattr(training, "work_folder", lambda *_: model)
-    assert tuples(training.train_from_raw_ledger(spark, str(tmp_path))) == [(*row[:2], pytest.approx(row[2])) for row in scored]
+    assert tuples(training.train_from_raw_ledger(spark, str(tmp_path))) == [
+        (*row[:2], pytest.approx(row[2])) for row in scored
+    ]
     with pytest.raises(ValueError, match="no encoder"):
         prediction.explain(spark, model, None, ledger, str(tmp_path / "out"))
     with pytest.raises(ValueError, match="has its own word vectors"):
@@ -92,7 +100,11 @@ def test_the_transferred_classifier_is_the_unique_minimum(spark, filled_dir):
     encoder, histories = plain_python.SavedModel(filled_dir), plain_python.application_histories(filled_dir)
     inputs = np.array(
         [
-            [*encoder.embedding(rows), one["applied_at"].month - 1 if one["applied_at"] else 0, min(len(rows) // 50, 10)]
+            [
+                *encoder.embedding(rows),
+                one["applied_at"].month - 1 if one["applied_at"] else 0,
+                min(len(rows) // 50, 10),
+            ]
             for one, rows in histories
         ]
     )
@@ -108,8 +120,15 @@ def test_the_transferred_classifier_is_the_unique_minimum(spark, filled_dir):
 
 def test_training_batches_are_neither_sorted_nor_shuffled_once_embedded(spark, awkward_dir):
     clients = spark.range(50).selectExpr(
-        "id AS client_id", "'val' AS split", "0D AS target", "1 AS seq_length", "array('a') AS steps", "localtimestamp() AS last_date"
+        "id AS client_id",
+        "'val' AS split",
+        "0D AS target",
+        "1 AS seq_length",
+        "array('a') AS steps",
+        "localtimestamp() AS last_date",
+    )
+    plan = physical_plan(
+        padded_batches(clients, "val", 8, TextEmbedder(read_table(spark, awkward_dir, "word_vectors")), 1)
     )
-    plan = physical_plan(padded_batches(clients, "val", 8, TextEmbedder(read_table(spark, awkward_dir, "word_vectors")), 1))
     above, embedding, _ = plan.partition("MapInArrow")
     assert embedding and "Sort" not in above and "Exchange" not in above

@@ -70,7 +70,10 @@ def test_quarantined_lines_never_come_back_as_transactions(spark, drop_folder, t
     output = str(tmp_path / "out")
     counts = dict(ingest_exports(spark, str(drop_folder), output).groupBy("status").count().collect())
     assert files.read_data(spark, output).where("txn_id IS NOT NULL").count() == files.read_data(spark, output).count()
-    assert counts == {"loaded": files.read_data(spark, output).count(), "rejected": read_quarantine(spark, output).count()}
+    assert counts == {
+        "loaded": files.read_data(spark, output).count(),
+        "rejected": read_quarantine(spark, output).count(),
+    }
 
 
 def test_missing_inputs_are_errors(spark, drop_folder, tmp_path):

@@ -145,7 +145,9 @@ def test_each_of_very_many_employers_gets_its_own_vector(spark, awkward_dir, tmp
 
 
 def test_one_class_still_gives_a_real_model_where_that_is_allowed(examples, tmp_path):
-    config = Config(ModelSettings(recurrent_layers=0, dense_sizes=(4,)), replace(QUICK, sample_weights="none", allow_one_class=True))
+    config = Config(
+        ModelSettings(recurrent_layers=0, dense_sizes=(4,)), replace(QUICK, sample_weights="none", allow_one_class=True)
+    )
     assert fit_on_examples(examples.where("target = 0"), StepReader(4), config, str(tmp_path)).epoch == 2
     assert list((tmp_path / "checkpoints").glob("epoch-*.parquet"))
 
