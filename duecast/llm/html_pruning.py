@@ -12,6 +12,7 @@ MIN_IMPORTANCE = 0.01
 MAIN_SHARE = 1 / 3
 MAX_LINK_SHARE = 2 / 3
 SENTENCE_HOLDERS = PROSE - {"dl", "ol", "ul"} | {"td", "th"}
+TABLE_PARTS = frozenset("table tbody td tfoot th thead tr".split())
 UNSEEN = (1.0, 1.0)
 
 
@@ -33,9 +34,11 @@ def main_text(page: Page, style_tree: Mapping[int, tuple[float, float]], min_imp
     headline = _headline(page, furniture, peaks)
     main = _main_branch(page, headline, _totals(page, worth))
     threshold = min_importance * style_tree.get(max(page.elements, key=worth).node, UNSEEN)[0]
+    # A table inside the article holds data; one around it, or in a page without one, may be layout.
+    prose = PROSE if main.tag in ("html", *TABLE_PARTS) else PROSE | TABLE_PARTS
     kept = {main, headline} - {None}
     for element in page.elements:
-        is_noise = peaks[element] < threshold and not (element.is_plain and element.tag in PROSE)
+        is_noise = peaks[element] < threshold and not (element.is_plain and element.tag in prose)
         is_menu = element.tag not in SENTENCE_HOLDERS and link_chars[element] > MAX_LINK_SHARE * chars[element]
         if element.parent in kept and not (element in furniture or is_noise or is_menu):
             kept.add(element)
