@@ -132,7 +132,7 @@ def test_each_of_very_many_employers_gets_its_own_vector(spark, awkward_dir, tmp
         "id",
         "array(named_struct('description', '')) AS transactions",
         "TIMESTAMP_NTZ '2024-01-01' AS scoring_date",
-        "concat('employer ', id) AS employer",
+        "concat('employer ', id % 21000) AS employer",
         "double(id % 2) AS target",
         "if(id < 21000, 'train', 'val') AS split",
     )
