@@ -19,10 +19,11 @@ from duecast.llm.substring_dedup import remove_repeated_substrings
 from duecast.llm.text import utf8
 from duecast.llm.warc import page_inventory, write_pages
 from duecast.operators.joins import Lookup
-from duecast.runtime import work_folder
+from duecast.runtime import estimated_bytes, work_folder
 from duecast.sources.storage import literal_path
 from duecast.sources.tables import table_path
 
+MIN_TASK_BYTES = 2 * 2**20
 SHARDS = 16
 # The source catalogue: which sources make up a domain. All others are web crawl.
 DOMAIN_SOURCES = {
@@ -36,7 +37,11 @@ OTHER_LANGUAGE_WEIGHT = 0.05
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(literal_path(table_path(data_dir, name)))
+    """The table as stored. A small single file would be one task's work, so it is dealt to idle cores."""
+    table = spark.read.parquet(literal_path(table_path(data_dir, name)))
+    tasks = estimated_bytes(table) // MIN_TASK_BYTES
+    is_narrow = 1 < tasks <= 2 * spark.sparkContext.defaultParallelism and len(table.inputFiles()) == 1
+    return table.repartition(tasks) if is_narrow else table
 
 
 def domain() -> Column:

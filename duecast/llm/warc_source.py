@@ -8,6 +8,7 @@ import posixpath
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import chain
 from urllib.parse import urlparse
@@ -189,7 +190,9 @@ class WarcWriter(datasource.DataSourceArrowWriter):
     def abort(self, messages: list[Drafts | None]) -> None:
         system, _ = _locate(self._path)
         for path in _drafts(messages):
-            system.delete_file(path)
+            # A commit that failed half-way has already renamed some.
+            with suppress(FileNotFoundError):
+                system.delete_file(path)
 
     def _encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
         for batch in batches:

@@ -3,10 +3,11 @@ import random
 
 from duecast.llm.decontamination import PositionalIndex, benchmark_phrases, contamination, drop_contaminated
 from duecast.llm.queries import benchmark_contamination
+from duecast.llm.queries_sql import BENCHMARK_CONTAMINATION
 from duecast.runtime import small_table
 from tests.llm import brute_force
 from tests.llm.corpora import assert_clashing_columns_survive, documents, stored_column, text, with_clashing_columns
-from tests.support import tuples
+from tests.support import assert_matches_sql, tuples
 
 BENCHMARK = "item_id bigint, text string"
 REPORT = ("doc_id", "n_words", "n_hit", "item_ids", "contaminated")
@@ -16,7 +17,9 @@ def test_the_query_matches_a_loop(spark, bank_dir):
     texts = stored_column(bank_dir, "documents", "doc_id", "text")
     expected = brute_force.contamination(texts, list(stored_column(bank_dir, "benchmark", "item_id", "text").items()))
     assert any(row[-1] for row in expected)
-    assert tuples(benchmark_contamination(spark, bank_dir)) == [
+    result = benchmark_contamination(spark, bank_dir)
+    assert_matches_sql(result, BENCHMARK_CONTAMINATION, bank_dir)
+    assert tuples(result) == [
         (*counts, len(items), hashlib.sha256(",".join(items).encode()).hexdigest(), flagged)
         for *counts, items, flagged in expected
     ]
