@@ -15,10 +15,12 @@ from duecast.functions.columns import array_literal, exact_product
 from duecast.functions.losses import cross_entropy, focal
 from duecast.functions.missing import finite, is_finite, is_labelled
 from duecast.operators.buckets import NUM_BUCKETS, bucket_by_rank
-from duecast.operators.ordering import running_sum, with_running
+from duecast.operators.ordering import MIN_RANGE_ROWS, running_sum, with_running
 from duecast.runtime import for_sketching, materialize
 
 THRESHOLD = 0.5
+# A model is evaluated after every epoch, where cutting fewer scores than this into ranges only adds jobs.
+MIN_EVALUATION_RANGE = 10_000
 FOCAL_ALPHA, FOCAL_GAMMA = 0.25, 2.0
 
 
@@ -57,7 +59,7 @@ def threshold_metrics(scored: DataFrame, by: Sequence[str] = (), threshold: floa
     )
 
 
-def score_levels(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def score_levels(scored: DataFrame, by: Sequence[str] = (), min_range_rows: int = MIN_RANGE_ROWS) -> DataFrame:
     """One row per group and distinct score.
 
     ``pos`` and ``neg`` count the rows at that score, ``tp`` and ``fp`` those at or above it, and
@@ -69,7 +71,7 @@ def score_levels(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .agg(F.expr("count_if(target = 1) AS pos"), F.expr("count_if(target = 0) AS neg"))
     )
     counts = {"tp": running_sum("pos"), "fp": running_sum("neg")}
-    return with_running(levels, [-F.col("score")], counts, by, totals=True)
+    return with_running(levels, [-F.col("score")], counts, by, totals=True, min_range_rows=min_range_rows)
 
 
 def ranking_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -109,7 +111,7 @@ def evaluate_probabilities(scored: DataFrame, by: Sequence[str] = ()) -> DataFra
 
     The scores are computed once, so they may come straight from a model.
     """
-    totals = score_levels(scored, by).groupBy(*by).agg(
+    totals = score_levels(scored, by, MIN_EVALUATION_RANGE).groupBy(*by).agg(
         F.expr("coalesce(sum(pos), 0) AS pos"),
         F.expr("coalesce(sum(neg), 0) AS neg"),
         F.expr(f"coalesce(sum(if(score >= {THRESHOLD}, pos, 0)), 0) AS tp"),

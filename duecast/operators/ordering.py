@@ -108,6 +108,7 @@ def with_running(
     by: Sequence[str] = (),
     rows: int | None = None,
     totals: bool = False,
+    min_range_rows: int = MIN_RANGE_ROWS,
 ) -> DataFrame:
     """Add each aggregate over the group's rows up to and including this one.
 
@@ -115,8 +116,9 @@ def with_running(
     roughly how many ``rows`` there are saves the pass that counts them.
     """
     keyed = frame.withColumn("_key", sort_key([*by, *order]))
-    wanted = RANGES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
-    ranges = KeyRanges.fit(keyed, frame.count() if rows is None else rows, wanted)
+    rows = frame.count() if rows is None else rows
+    wanted = min(RANGES_PER_PARTITION * shuffle_partitions(frame.sparkSession), rows // min_range_rows)
+    ranges = KeyRanges.fit(keyed, rows, wanted)
     ranged = _mark_straddlers(ranges.assign(keyed).drop("_key"), ranges, by)
 
     # At most two groups per range touch a cut, so this table is bounded by the number of ranges.

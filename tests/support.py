@@ -11,15 +11,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecast.sources.tables import SCHEMAS
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(name)
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 

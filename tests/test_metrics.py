@@ -64,6 +64,6 @@ def test_the_exported_history_has_a_column_per_series(spark, awkward_dir, tmp_pa
 
 def test_nearly_equal_scores_are_ranked_by_many_tasks(spark, set_conf):
     set_conf("spark.sql.adaptive.enabled", False)
-    scored = spark.range(4000).selectExpr("0.3 + id / 1e12 AS score", "int(id >= 3000) AS target")
-    assert largest_partition_share(metrics.score_levels(scored)) < 0.4
+    scored = spark.range(320_000).selectExpr("0.3 + id / 1e12 AS score", "int(id >= 300000) AS target")
+    assert largest_partition_share(metrics.score_levels(scored, (), metrics.MIN_EVALUATION_RANGE)) < 0.4
     assert metrics.evaluate_probabilities(scored).first().auc == 1

@@ -90,7 +90,7 @@ def test_csv_goes_in_and_out_with_any_batch_size(spark, small_dir, tmp_path, cap
         csv.writer(file).writerows([("txn_id", "client_id", "date", "description"), *rows])
     model, vectors = table_path(small_dir, "model_layers"), table_path(small_dir, "word_vectors")
     with caplog.at_level(logging.INFO, "duecast"):
-        prediction.predict(spark, model, vectors, str(source), str(output), batch_size=3)
+        prediction.predict(spark, model, vectors, str(source), str(output), batch_size=3, multi_line=True)
 
     written = [row for part in output.glob("*/*.csv") for row in csv.DictReader(part.read_text().splitlines())]
     assert {int(row["id"]): float(row["default_probability"]) for row in written} == expected_probabilities(small_dir)
