@@ -90,7 +90,7 @@ class CheckpointFolder:
         pq.write_table(table, content, use_dictionary=False)
         self._storage.create(self.path(checkpoint.epoch), content.getvalue().to_pybytes())
         for epoch in range(1, checkpoint.epoch):
-            if epoch != checkpoint.best["epoch"]:
+            if not checkpoint.best or epoch != checkpoint.best["epoch"]:
                 self._storage.discard(self.path(epoch))
 
     def last(self) -> Checkpoint | None:

@@ -80,10 +80,12 @@ class TrainingSettings:
     holds one shard, so there are more only where one would exceed ``shard_rows`` examples.
     ``sample_weights`` is a weighting method, 'none', or 'given' for examples that bring their own
     ``weight``. Training rows of a single class are an error unless ``allow_one_class`` is set.
+    Every ``validate_every``-th epoch and the last are validated, and ``patience`` counts validations.
     """
 
     epochs: int = 50
     patience: int = 10
+    validate_every: int = 1
     stopping_metric: str = "gini"
     batch_size: int = 128
     learning_rate: float = 1e-3
@@ -102,8 +104,8 @@ class TrainingSettings:
         _require_choice("schedule", self.schedule, SCHEDULES)
         _require_choice("stopping_metric", self.stopping_metric, STOPPING_METRICS)
         _require_choice("sample_weights", self.sample_weights, ("none", "given", *WEIGHTING_METHODS))
-        if min(self.epochs, self.patience, self.batch_size, self.shard_rows, self.shards) < 1:
-            raise ValueError("Epochs, patience, batch size and shard sizes must be positive")
+        if min(self.epochs, self.patience, self.validate_every, self.batch_size, self.shard_rows, self.shards) < 1:
+            raise ValueError("Epochs, patience, validation interval, batch size and shard sizes must be positive")
         if not 0 <= self.dropout < 1:
             raise ValueError(f"Dropout is a share below 1, not {self.dropout}")
 

@@ -195,6 +195,14 @@ class TestCheckpoints:
         with pytest.raises(ValueError, match="other data"):
             self.fit(examples.withColumn("target", 1 - F.col("target")), tmp_path, config)
 
+    def test_patience_counts_validations_when_epochs_are_skipped(self, examples, tmp_path):
+        config = Config(
+            self.CONFIG.model, replace(QUICK, epochs=9, patience=1, validate_every=2, sample_weights="none")
+        )
+        finished = self.fit(examples.where("split = 'train' OR target = 0"), tmp_path, config)
+        verdicts = [(record["val_gini"], record["is_best"]) for record in finished.history]
+        assert verdicts == [(None, False), (0, True), (None, False), (0, False)]
+
     def test_training_needs_both_classes(self, examples, tmp_path):
         with pytest.raises(ValueError, match="Both classes"):
             self.fit(examples.where("target = 0"), tmp_path)
