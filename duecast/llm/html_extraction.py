@@ -3,7 +3,8 @@
 The pages of a host are merged into one tree, in which elements with the same path of tags and class
 names are one node. A node whose text and layout vary from page to page is important; one that is
 the same everywhere belongs to the site's template. The tree is a table with a row per node, built
-by aggregation, so no task ever holds a whole site.
+by aggregation, so no task ever holds a whole site. Pages with the same nodes share a template, and
+it is the templates, far fewer than the pages, that fetch their part of the tree.
 """
 
 from collections import Counter
@@ -37,39 +38,52 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", mi
     An empty table stays empty. The two results replace input columns of the same names.
     """
     site = F.xxhash64(F.coalesce(urls.host(url), filled(html)))
-    rows = carry(pages, site=site, page=F.xxhash64(site, filled(html)))
+    rows = carry(pages, site=site)
     markup = filled(F.col("row")[html])
+    templates = _templates(rows.select(F.xxhash64("site", markup), "site", markup))
 
+    def prune(outlines: pa.Array, nodes: pa.Array, contents: pa.Array, layouts: pa.Array) -> pa.Array:
+        texts = []
+        for values in zip(outlines, nodes, contents, layouts):
+            outline, known, content, layout = (value.as_py() for value in values)
+            style_tree = dict(zip(known, zip(content, layout))) if known else {}
+            texts.append(main_text(Page.from_bytes(outline), style_tree, min_importance))
+        return pa.array(texts, pa.string())
+
+    parse = F.arrow_udf(_parse, "struct<template:bigint, outline:binary>")
+    parsed = rows.select("row", F.inline(F.array(parse(markup, "site"))))
+    text = F.arrow_udf(prune, "string")("outline", "nodes.node", "nodes.content", "nodes.presentation")
+    extracted = join_counted(parsed, templates, ["template"], how="left").withColumn("text", computed_once(text))
+    return unpack(extracted, {"text": "text", "n_chars": F.length("text").cast("long")})
+
+
+def _templates(pages: DataFrame) -> DataFrame:
+    """Per ``template``, its ``count`` of pages and the importance of its ``nodes`` in the site's tree."""
+    schema = "page bigint, site bigint, template bigint, node array<bigint>, feature array<bigint>, size array<int>"
+    observed = map_rows(pages, _observe, schema)
+    alike = [F.first(name).alias(name) for name in observed.columns[1:]]
     with Scratch(pages.sparkSession) as scratch:
-        schema = "page bigint, site bigint, node array<bigint>, feature array<bigint>, size array<int>"
-        observed = map_rows(rows.select("page", "site", markup), _observe, schema)
-        alike = [F.first(name).alias(name) for name in observed.columns[1:]]
         distinct = scratch.store(observed.groupBy("page").agg(F.count("*").alias("copies"), *alike))
-        features = distinct.select("page", "site", "copies", F.inline(F.arrays_zip("node", "feature", "size")))
+        features = distinct.select("site", "template", "copies", F.inline(F.arrays_zip("node", "feature", "size")))
         tree = scratch.store(_style_tree(features, scratch.store(distinct.groupBy("site").count())))
+        used = features.where("size = 0").groupBy("template", "node").agg(F.sum("copies").alias("pages"))
         importance = F.struct("node", "content", "presentation")
-        branches = keep(
-            join_counted(features.where("size = 0").select("page", "copies", "node"), tree, ["node"], ["page"])
-            .groupBy("page")
-            .agg(F.max("copies").alias("count"), F.collect_list(importance).alias("nodes"))
+        return keep(
+            join_counted(used, tree, ["node"], ["template"])
+            .groupBy("template")
+            .agg(F.max("pages").alias("count"), F.collect_list(importance).alias("nodes"))
         )
 
-    def prune(sources: pa.Array, sites: pa.Array, nodes: pa.Array, contents: pa.Array, layouts: pa.Array) -> pa.Array:
-        texts = []
-        for values in zip(sources, sites, nodes, contents, layouts):
-            source, site_key, known, content, layout = (value.as_py() for value in values)
-            style_tree = dict(zip(known, zip(content, layout))) if known else {}
-            texts.append(main_text(Page(source, site_key), style_tree, min_importance))
-        return pa.array(texts, pa.string())
 
-    text = F.arrow_udf(prune, "string")(markup, "site", "nodes.node", "nodes.content", "nodes.presentation")
-    extracted = join_counted(rows, branches, ["page"], how="left").select("row", computed_once(text).alias("text"))
-    return unpack(extracted, {"text": "text", "n_chars": F.length("text").cast("long")})
+def _parse(sources: pa.Array, sites: pa.Array) -> pa.Array:
+    pages = (Page.parse(source.as_py(), site.as_py()) for source, site in zip(sources, sites))
+    kind = pa.struct({"template": pa.int64(), "outline": pa.binary()})
+    return pa.array([(page.template, page.to_bytes()) for page in pages], kind)
 
 
 def _observe(key: int, site: int, source: str) -> Iterator[tuple]:
     """A page's features by node: each block's text without digits, and with size 0 the node's layout."""
-    page = Page(source, site)
+    page = Page.parse(source, site)
     layouts = Counter({element.node: 0 for element in page.elements})
     for node, parent in {element.node: element.parent.node for element in page.elements[1:]}.items():
         layouts[parent] ^= node
@@ -77,7 +91,7 @@ def _observe(key: int, site: int, source: str) -> Iterator[tuple]:
     for element, text in page.blocks:
         wording = text.encode().translate(None, b"0123456789")
         features.add((element.node, xxh3_64_intdigest(wording) >> 1, len(wording) + 1))
-    yield key, site, *zip(*features)
+    yield key, site, page.template, *zip(*features)
 
 
 def _style_tree(features: DataFrame, sites: DataFrame) -> DataFrame:

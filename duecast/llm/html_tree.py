@@ -1,5 +1,6 @@
 """A page as a tree of block elements and the texts in them, tolerant of broken markup."""
 
+import marshal
 import re
 from collections import Counter
 from dataclasses import dataclass, field
@@ -67,9 +68,42 @@ class Element:
         return Element(self, tag, node, not names, tag in LANDMARKS or tag == "form" or not FURNITURE.isdisjoint(names))
 
 
+@dataclass(frozen=True)
 class Page:
     """The ``elements`` in document order from the root, and the ``blocks`` of text with their element."""
 
+    elements: list[Element]
+    blocks: list[tuple[Element, str]]
+
+    @classmethod
+    def parse(cls, html: str, site: int) -> "Page":
+        parser = _Parser(html, site)
+        return cls(parser.elements, parser.blocks)
+
+    @property
+    def template(self) -> int:
+        """The same for all pages that consist of the same nodes."""
+        return sum({element.node for element in self.elements}) % 2**63
+
+    def to_bytes(self) -> bytes:
+        """A form for passing the page between two steps of a job, without its markup and scripts."""
+        number = {element: at for at, element in enumerate(self.elements)}
+        rows = [
+            (number.get(one.parent), one.tag, one.node, one.is_plain, one.is_furniture, one.chars, one.link_chars)
+            for one in self.elements
+        ]
+        return marshal.dumps((rows, [(number[element], text) for element, text in self.blocks]))
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "Page":
+        rows, blocks = marshal.loads(stored)
+        elements = []
+        for parent, *values in rows:
+            elements.append(Element(None if parent is None else elements[parent], *values))
+        return cls(elements, [(elements[at], text) for at, text in blocks])
+
+
+class _Parser:
     def __init__(self, html: str, site: int):
         self.elements = [Element(None, "html", site % 2**63)]
         self.blocks: list[tuple[Element, str]] = []
