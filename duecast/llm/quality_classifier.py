@@ -81,7 +81,7 @@ class QualityClassifier:
         """Learn each of ``flaws``, a condition on ``labels`` that is null where it is unknown.
 
         The models are fitted on a seeded sample of at most ``max_examples`` labelled ids, with at most
-        ``max_markers`` words each. That bounds what is broadcast and what the driver holds. Equal
+        ``max_markers`` words each. That bounds what is broadcast and what is collected. Equal
         texts count once, and an id or a text that has conflicting labels counts as flawed.
         """
         names = [f"flaw{number}" for number in range(len(flaws))]

@@ -24,7 +24,7 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's ``size``, its ``byte_offset`` in the corpus, its ``shard`` and its ``slot`` there.
 
-    The order is split into key ranges. Only their totals reach the driver, and a row's offset is
+    The order is split into key ranges. Only their totals are collected, and a row's offset is
     the sum of the earlier ranges plus a running sum inside its own. A row belongs to the shard that
     holds its middle byte, so no shard misses the equal target by more than the largest row.
 
