@@ -124,8 +124,8 @@ def sum_partials(partials: DataFrame, slots: int, size: int) -> np.ndarray:
     """Add up arrays of ``size`` values from up to ``slots`` tasks.
 
     Their pieces are added in a tree on the executors, so no task receives more than ``SUM_FAN_IN``
-    pieces, and the driver no more than that or one whole array. They are added in slot order, so the
-    sum is the same to the last bit on every run.
+    pieces, and no more than that or one whole array is collected. They are added in slot order, so
+    the sum is the same to the last bit on every run.
     """
 
     def add(table: pa.Table) -> np.ndarray:
