@@ -3,7 +3,7 @@
 Suffixes whose first ``span`` symbols agree form one interval of the suffix array, and the interval's
 ``rank`` orders it among the others. Sorting the pairs (rank here, rank further on) ranks prefixes up
 to twice as long. A suffix that is alone in its interval is in its final place and part of no longer
-repeat, so it is discarded (Dementiev et al., 2008), and each round works on fewer rows.
+repeat, so it is discarded (Dementiev et al., 2008), and each step works on fewer rows.
 """
 
 from collections.abc import Iterator
@@ -13,7 +13,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duecast.llm.scratch import Scratch, join_counted
+from duecast.llm.scratch import Scratch
+from duecast.operators.joins import HotKeys
 
 
 def repeated_prefixes(
@@ -46,7 +47,8 @@ def repeated_prefixes(
         further = [
             F.when(grows, F.lead(name, offset).over(in_sequence)).alias(f"next_{name}") for name in ("rank", "stop")
         ]
-        ranked = join_counted(suffixes, intervals, key, ["seq", "position"])
+        hot = HotKeys.from_counts(intervals, key)
+        ranked = hot.scatter(suffixes, F.xxhash64("seq", "position")).join(hot.replicate(intervals), [*key, "_salt"])
         level = scratch.store(ranked.select(*where, "rank", "first", *further))
         scratch.release(intervals)
         levels.append(level.select(F.lit(span).alias("span"), *where, "rank", "first"))
