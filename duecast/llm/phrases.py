@@ -39,12 +39,19 @@ class Phrasing:
         cuts, first_stretch, stretch_stop = _cuts(data, gram, grams)
         last_stretch = window - (grams + gram - 1)
         windows = len(data) - window + 1
-        changes = np.concatenate([[0, windows], stretch_stop, first_stretch - last_stretch])
-        bounds = np.unique(changes.clip(0, windows))
+        changes = np.sort(np.concatenate([stretch_stop, first_stretch - last_stretch, [-1, 0, windows]]))
+        bounds = changes[1:][(changes[1:] > changes[:-1]) & (changes[1:] >= 0) & (changes[1:] <= windows)]
         first = np.searchsorted(stretch_stop, bounds[:-1], "right")
         last = np.searchsorted(first_stretch, bounds[:-1] + last_stretch, "right") - 1
         return cls(cuts, bounds[:-1], bounds[1:], first, np.maximum(last - first, 0))
 
+    @property
+    def shortest_core(self) -> int:
+        """The fewest bytes in the core of any window."""
+        if not self.phrases.all():
+            return 0
+        return int((self.cuts[self.first_cuts + self.phrases] - self.cuts[self.first_cuts]).min())
+
 
 def _cuts(data: bytes, gram: int, grams: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The cuts in order, and for each the range of stretches that make it."""
@@ -56,9 +63,9 @@ def _cuts(data: bytes, gram: int, grams: int) -> tuple[np.ndarray, np.ndarray, n
     upward = (hashes & 0xFFFFFF00) | np.arange(count, dtype=np.uint32).astype(np.uint8)
     lowest, mirrored = _sliding_minimum(upward, grams), _sliding_minimum(upward ^ 0xFF, grams)
     changes = np.flatnonzero((lowest[1:] != lowest[:-1]) | (mirrored[1:] != mirrored[:-1])) + 1
-    starts, stops = np.append(0, changes), np.append(changes, len(lowest))
-    alone = lowest[starts] ^ mirrored[starts] == 0xFF
-    starts, stops = starts[alone], stops[alone]
+    bounds = np.concatenate([[0], changes, [len(lowest)]])
+    alone = (lowest ^ mirrored)[bounds[:-1]] == 0xFF
+    starts, stops = bounds[:-1][alone], bounds[1:][alone]
     return starts + (lowest[starts] - starts) % MAX_STRETCH_GRAMS, starts, stops
 
 

@@ -1,7 +1,7 @@
 """Removing every byte that lies in a long string which occurs twice anywhere in the corpus.
 
 This is exact substring deduplication (Lee et al., 2022) with a sparse suffix array. A suffix per
-byte would shuffle some twenty times the corpus in each round. Here texts are cut into ``phrases``
+byte would shuffle some twenty times the corpus in each step. Here texts are cut into ``phrases``
 of about an eighth of the window, and prefix doubling ranks the suffixes that start at a cut, until
 each is unique or has passed the window's length. Every window then falls into one of three cases:
 
@@ -72,11 +72,10 @@ def _phrase_sequences(texts: DataFrame, window: int) -> DataFrame:
     def parse(key: bytes, data: bytes) -> Iterator[tuple]:
         phrasing = Phrasing.of(data, window)
         hashes = [xxh3_64_intdigest(data[start:stop]) for start, stop in pairwise(phrasing.cuts.tolist())]
-        yield key, len(data), not phrasing.phrases.all(), phrasing.cuts, np.array(hashes, np.uint64).view(np.int64)
+        yield key, len(data), phrasing.shortest_core, phrasing.cuts, np.array(hashes, np.uint64).view(np.int64)
 
-    parsed = map_rows(
-        texts, parse, "text_key binary, size int, periodic boolean, cuts array<bigint>, hashes array<bigint>"
-    )
+    schema = "text_key binary, size int, shortest_core int, cuts array<bigint>, hashes array<bigint>"
+    parsed = map_rows(texts, parse, schema)
     alike = [F.first(name).alias(name) for name in parsed.columns[1:]]
     merged = parsed.groupBy("text_key").agg(F.count("*").alias("count"), *alike)
     return merged.withColumn("seq", F.monotonically_increasing_id())
@@ -91,9 +90,10 @@ def _window_blocks(texts: DataFrame, distinct: DataFrame, window: int, scratch:
     ranked = (
         repeated_prefixes(symbols, F.col("seq"), scratch, threshold=window)
         .groupBy("seq")
-        .agg(F.flatten(F.collect_list(prefix)).alias("prefixes"))
-        .join(distinct.select("seq", "text_key", "periodic"), "seq", "right")
-        .where("prefixes IS NOT NULL OR periodic")
+        .agg(F.flatten(F.collect_list(prefix)).alias("prefixes"), F.expr("max(stop - start) AS longest"))
+        .join(distinct.select("seq", "text_key", "shortest_core"), "seq", "right")
+        # A core repeats only if both its halves do, which rules out texts that share mere scraps.
+        .where("2 * coalesce(longest, 0) >= shortest_core")
     )
     found = texts.dropDuplicates(["text_key"]).join(ranked, "text_key")
     with_ranks = found.select("seq", "data", F.coalesce("prefixes", F.array()))
@@ -116,16 +116,12 @@ def _blocks_of_text(window: int, seq: int, data: bytes, prefixes: np.ndarray) ->
     stood_for = is_long & (is_later == 1)
     starts, stops = merge_ranges(np.append(-1, first_window[stood_for]), np.append(-1, window_stop[stood_for]))
     needed = stops[np.searchsorted(starts, phrasing.starts, "right") - 1] < phrasing.stops
-    blocks = np.column_stack([phrasing.starts, phrasing.stops, phrasing.first_cuts, phrasing.phrases])[needed]
-    rank_at = dict(zip(zip(spans.tolist(), positions.tolist()), ranks.tolist()))
+    halves = 1 << np.log2(np.maximum(phrasing.phrases, 1)).astype(np.int64)
+    wanted = np.array([phrasing.first_cuts, phrasing.first_cuts + phrasing.phrases - halves])
+    core_ranks = _look_up((spans << 32) + positions, ranks, (halves << 32) + wanted) * (phrasing.phrases > 0)
+    blocks = np.array([phrasing.starts, phrasing.stops, phrasing.first_cuts, phrasing.phrases, *core_ranks])
     cuts = phrasing.cuts.tolist()
-    for block_start, block_stop, first, phrases in blocks.tolist():
-        head = tail = 0
-        if phrases:
-            half = 1 << (phrases.bit_length() - 1)
-            head, tail = rank_at.get((half, first)), rank_at.get((half, first + phrases - half))
-            if head is None or tail is None:
-                continue
+    for block_start, block_stop, first, phrases, head, tail in blocks.T[needed & (core_ranks >= 0).all(0)].tolist():
         for start in range(block_start, block_stop, MAX_BLOCK_WINDOWS):
             windows = min(MAX_BLOCK_WINDOWS, block_stop - start)
             end = start + windows - 1 + window
@@ -136,6 +132,15 @@ def _blocks_of_text(window: int, seq: int, data: bytes, prefixes: np.ndarray) ->
             yield seq, start, windows, phrases, head, tail, lead, ends
 
 
+def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The values of the ``wanted`` keys, and -1 for those that are absent."""
+    if not len(keys):
+        return np.full_like(wanted, -1)
+    order = np.argsort(keys)
+    found = order[np.searchsorted(keys[order], wanted, "right") - 1]
+    return np.where(keys[found] == wanted, values[found], -1)
+
+
 def _lone_windows(blocks: DataFrame, scratch: Scratch) -> DataFrame:
     """Per block, the bits of its windows that no other window equals in core and ends.
 
