@@ -32,7 +32,7 @@ class NgramRatio:
     def fit(
         cls, trusted: DataFrame, raw: DataFrame, text: str = "text", buckets: int = 16_384, smoothing: float = 10.0
     ) -> "NgramRatio":
-        """Count every n-gram of both tables. Only the ``buckets`` totals reach the driver.
+        """Count every n-gram of both tables. Only the ``buckets`` totals are collected.
 
         The trusted counts get ``smoothing`` n-grams per bucket, spread like the raw corpus. Little
         trusted text thus gives ratios near zero, and none gives exactly zero.
@@ -40,7 +40,14 @@ class NgramRatio:
         texts = trusted.select(filled(text).alias("text"), F.lit(True).alias("trusted")).union(
             raw.select(filled(text), F.lit(False))
         )
-        counts = texts.select("trusted", F.explode(_ngram_buckets("text", buckets)).alias("bucket"))
+        # Hashing after the explosion runs as generated code, unlike a function inside ``transform``.
+        counts = (
+            texts.select("trusted", matches("text", TOKEN).alias("tokens"))
+            .select("*", F.posexplode_outer("tokens").alias("place", "token"))
+            .select("trusted", F.stack(F.lit(2), *_buckets(F.col("token"), F.expr("get(tokens, place + 1)"), buckets)))
+            .toDF("trusted", "bucket")
+            .dropna()
+        )
         in_trusted, in_raw = [0] * buckets, [1] * buckets
         for is_trusted, bucket, count in counts.groupBy("trusted", "bucket").count().collect():
             (in_trusted if is_trusted else in_raw)[bucket] += count
@@ -50,13 +57,18 @@ class NgramRatio:
 
     def score(self, text: ColumnLike) -> Column:
         """The mean log ratio of a text's n-grams, in nats; 0 for a text without any."""
-        table = array_literal(self.log_ratios, "int")
+        table = array_literal(self.log_ratios, "bigint")
+
+        def log_ratio(token: Column, following: Column) -> Column:
+            single, pair = _buckets(token, following, len(self.log_ratios))
+            return table[single] + F.coalesce(table[pair], F.lit(0))
 
-        def mean(buckets: Column) -> Column:
-            total = F.aggregate(buckets, F.lit(0).cast("long"), lambda so_far, bucket: so_far + table[bucket])
-            return total * NATS_PER_UNIT / F.greatest(F.size(buckets), F.lit(1))
+        def mean(tokens: Column) -> Column:
+            ratios = F.zip_with(tokens, _skip(tokens, 1), log_ratio)
+            total = F.aggregate(ratios, F.lit(0).cast("long"), lambda so_far, ratio: so_far + ratio)
+            return total * NATS_PER_UNIT / F.greatest(2 * F.size(tokens) - 1, F.lit(1))
 
-        return let(_ngram_buckets(text, len(self.log_ratios)), mean)
+        return let(matches(text, TOKEN), mean)
 
 
 def apply_quality_rules(
@@ -100,32 +112,40 @@ def text_statistics(text: ColumnLike) -> Column:
             "word_chars": F.length(F.concat_ws("", found)),
             "n_symbols": F.regexp_count(filled(text), F.lit(SYMBOL)),
             "n_dup_lines": let(lines, _surplus),
-            "n_repeat_words": let(_window_hashes(F.transform(found, _hash), REPEAT_WINDOW), _repeated_words),
+            "n_repeat_words": let(_window_hashes(found), _repeated_words),
         }
         return F.struct(*[value.cast("long").alias(name) for name, value in counts.items()])
 
     return let(words(text), count)
 
 
-def _hash(value: Column) -> Column:
-    return F.xxhash64(value)
+def _buckets(token: Column, following: Column, buckets: int) -> list[Column]:
+    """The bucket of a token and that of its pair with the following one; null where there is none."""
+    return [
+        F.when(token.isNotNull(), F.pmod(F.hash(token), F.lit(buckets))),
+        F.when(following.isNotNull(), F.pmod(F.hash(token, following), F.lit(buckets))),
+    ]
+
+
+def _skip(values: Column, count: int) -> Column:
+    return F.slice(values, count + 1, F.size(values))
 
 
 def _surplus(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _window_hashes(hashes: Column, width: int) -> Column:
-    def combine(bound: Column) -> Column:
-        starts = F.slice(bound, 1, F.greatest(F.size(bound) - (width - 1), F.lit(0)))
-        return F.transform(starts, lambda first, at: F.xxhash64(first, *[bound[at + step] for step in range(1, width)]))
+def _window_hashes(found: Column) -> Column:
+    """A hash of every five consecutive words, built up from those of one, two and four."""
 
-    return let(hashes, combine)
+    def extend(heads: Column, tails: Column, offset: int) -> Column:
+        return F.zip_with(heads, _skip(tails, offset), lambda head, tail: head.bitwiseXOR(F.shiftleft(tail, offset)))
 
+    def fives(ones: Column) -> Column:
+        return extend(let(extend(ones, ones, 1), lambda twos: extend(twos, twos, 2)), ones, 4)
 
-def _ngram_buckets(text: ColumnLike, buckets: int) -> Column:
-    ngrams = let(F.transform(matches(text, TOKEN), _hash), lambda tokens: F.concat(tokens, _window_hashes(tokens, 2)))
-    return F.transform(ngrams, lambda ngram: F.pmod(ngram, F.lit(buckets)).cast("int"))
+    hashes = let(F.transform(found, lambda word: F.xxhash64(word)), fives)
+    return F.slice(hashes, 1, F.greatest(F.size(found) - (REPEAT_WINDOW - 1), F.lit(0)))
 
 
 def _repeated_words(windows: Column) -> Column:
