@@ -6,7 +6,8 @@ independent trees make up for the pairs that any one of them parts.
 
 Branching cannot shrink a crowd of near copies. A crowded node is therefore first compared with its
 most central set, the pivot. Those linked to the pivot are connected already and need no comparison
-with each other, so the work on such a crowd grows with its size and not with its pairs.
+with each other, so the work on such a crowd grows with its size and not with its pairs. The others,
+its outsiders, are compared with the crowd in small blocks where that is less work than branching on.
 """
 
 import math
@@ -14,10 +15,11 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecast.llm.rows import computed_once, map_rows
@@ -81,47 +83,45 @@ class ChosenPathJoin:
         ``sets`` has a ``vertex``, its ``size`` and its ``roots``. ``load`` adds the binary ``shingles``
         to a table of vertices, and is only asked for those that share a node with another.
         """
-        members = sets.select(F.explode("roots").alias("node"), F.lit(0).cast("long").alias("lane"), "vertex", "size")
-        members = self._in_shared_nodes(members, scratch)
+        roots = sets.selectExpr("explode(roots) AS node", "0L AS lane", "vertex", "size", "false AS linked")
+        members = self._in_open_nodes(roots, scratch)
         loaded = crowd = scratch.store(load(members.select("vertex").distinct()))
         leaves, pivot_links = [], []
-        while True:
-            leaves.append(members.where("count <= capacity").select("node", "lane", "vertex", "capacity", "vertex"))
+        for depth in count():
+            leaves.append(members.where("count <= capacity").select("node", "lane", "vertex", "capacity"))
             crowded = members.where("count > capacity")
             if crowded.isEmpty():
-                return reduce(DataFrame.union, pivot_links, self._compare(reduce(DataFrame.union, leaves), loaded))
-            centrality = crowded.groupBy("vertex").agg(F.sum("count").alias("centrality"))
-            crowd = scratch.store(centrality.join(crowd.select("vertex", "shingles"), "vertex"))
-            checked = scratch.store(self._against_pivots(crowded.drop("count"), crowd, scratch))
+                break
+            crowd = scratch.store(crowd.join(crowded, "vertex", "semi"))
+            checked = scratch.store(self._against_pivots(crowded, crowd, scratch))
             pivot_links.append(checked.where("linked").select("vertex", "pivot"))
 
-            outsiders = F.count_if(~F.col("linked")).alias("outsiders")
-            tally = checked.groupBy("node").agg(F.count("*").alias("count"), outsiders)
-            open_nodes = scratch.store(tally.where("outsiders > 0 AND count > 1"))
-            undecided = join_counted(checked, open_nodes, ["node"], ["vertex"])
-            leaves.append(_outsiders_against_slices(undecided.where("outsiders <= capacity")))
-            children = scratch.store(self._branch(undecided.where("outsiders > capacity"), crowd))
-            members = self._in_shared_nodes(children, scratch)
+            undecided = join_counted(checked, scratch.store(_plan_crowds(checked)), ["pivot"], ["vertex"])
+            leaves.append(_block_leaves(undecided.where("in_blocks"), depth))
+            children = scratch.store(self._branch(undecided.where("NOT in_blocks"), crowd))
+            members = self._in_open_nodes(children, scratch)
+        return reduce(DataFrame.union, pivot_links, self._compare(reduce(DataFrame.union, leaves), loaded))
 
     @property
     def _threshold(self) -> Fraction:
         return Fraction(self.similarity).limit_denominator(10**6)
 
-    def _in_shared_nodes(self, members: DataFrame, scratch: Scratch) -> DataFrame:
-        """The members of nodes with several sets, with the node's ``count`` and a leaf's ``capacity``."""
+    def _in_open_nodes(self, members: DataFrame, scratch: Scratch) -> DataFrame:
+        """The members of nodes that may hold a new link, with the node's ``count`` and a leaf's ``capacity``."""
         fitting = F.greatest((self.leaf_shingles / F.max("size")).cast("int"), F.lit(2))
         capacity = F.least(fitting, F.lit(self.leaf_sets)).alias("capacity")
-        nodes = scratch.store(members.groupBy("node").agg(F.count("*").alias("count"), capacity).where("count > 1"))
-        return scratch.store(join_counted(members.drop("size"), nodes, ["node"], ["vertex"]))
+        sized = members.groupBy("node").agg(F.count("*").alias("count"), capacity, F.every("linked").alias("settled"))
+        nodes = scratch.store(sized.where("count > 1 AND NOT settled").drop("settled"))
+        return scratch.store(join_counted(members.drop("size", "linked"), nodes, ["node"], ["vertex"]))
 
     def _against_pivots(self, members: DataFrame, crowd: DataFrame, scratch: Scratch) -> DataFrame:
-        """All members but their node's ``pivot``, and whether each is ``linked`` to it.
+        """Per set and ``pivot`` that it meets: in which ``nodes``, and whether the two are ``linked``.
 
         The pivot is the set with the most company over all trees, so most trees agree on it and a
         set is compared with it only once.
         """
         most_central = F.max(F.struct("centrality", "vertex")).vertex.alias("pivot")
-        ranked = members.join(crowd.select("vertex", "centrality"), "vertex")
+        ranked = members.withColumn("centrality", F.sum("count").over(Window.partitionBy("vertex")))
         pivots = scratch.store(ranked.groupBy("node").agg(most_central, F.count("*").alias("count")))
         pivot_sets = scratch.store(
             pivots.groupBy("pivot")
@@ -129,7 +129,7 @@ class ChosenPathJoin:
             .join(crowd.selectExpr("vertex AS pivot", "shingles AS pivot_shingles"), "pivot")
         )
         pairs = (
-            join_counted(members, pivots, ["node"], ["vertex"])
+            join_counted(members.drop("count"), pivots, ["node"], ["vertex"])
             .where("vertex <> pivot")
             .repartition("vertex")
             .groupBy("vertex", "pivot")
@@ -144,35 +144,33 @@ class ChosenPathJoin:
 
         linked = F.arrow_udf(confirm, "boolean")("shingles", "pivot_shingles")
         confirmed = join_counted(pairs, pivot_sets, ["pivot"], ["vertex"]).withColumn("linked", linked)
-        return confirmed.select("vertex", "pivot", "linked", F.inline("nodes"))
+        return confirmed.select("vertex", "pivot", "linked", "nodes")
 
     def _branch(self, members: DataFrame, crowd: DataFrame) -> DataFrame:
         """Move members to their child nodes. A ``lane`` is the series of turns that led to a node."""
         tokens = self.tokens
 
-        def descend(vertex: int, stored: bytes, nodes: np.ndarray, lanes: np.ndarray) -> Iterator[tuple]:
+        def descend(vertex: int, linked: bool, stored: bytes, nodes: np.ndarray, lanes: np.ndarray) -> Iterator[tuple]:
             shingles = np.frombuffer(stored, np.uint64)
             for node, lane in zip(nodes.tolist(), lanes.tolist()):
-                yield vertex, len(shingles), lane, child_nodes(shingles, node, FAN_OUT, tokens)
+                yield vertex, linked, len(shingles), lane, child_nodes(shingles, node, FAN_OUT, tokens)
 
-        places = members.groupBy("vertex").agg(F.collect_list(F.struct("node", "lane")).alias("places"))
-        held = places.join(crowd, "vertex").select("vertex", "shingles", "places.node", "places.lane")
-        moved = map_rows(held, descend, "vertex bigint, size bigint, lane bigint, children array<bigint>")
-        turns = moved.select("*", F.posexplode("children").alias("turn", "node"))
-        return turns.select("node", F.xxhash64("lane", "turn").alias("lane"), "vertex", "size")
+        held = members.join(crowd, "vertex").select("vertex", "linked", "shingles", "nodes.node", "nodes.lane")
+        schema = "vertex bigint, linked boolean, size bigint, lane bigint, children array<bigint>"
+        turns = map_rows(held, descend, schema).select("*", F.posexplode("children").alias("turn", "node"))
+        return turns.select("node", F.xxhash64("lane", "turn").alias("lane"), "vertex", "size", "linked")
 
     def _compare(self, members: DataFrame, loaded: DataFrame) -> DataFrame:
         """Compare the sets of each leaf exhaustively, and link each to the first one it reaches.
 
-        The leaves with one anchor and lane, at most one per tree, mostly hold the same sets. They are
-        merged where that fits, so that a set is sent to a few tasks instead of one per tree.
+        The leaves with one lowest set and lane, at most one per tree, mostly hold the same sets. They
+        are merged where that fits, so that a set is sent to a few tasks instead of one per tree.
         """
         leaves = (
-            members.toDF("node", "lane", "vertex", "capacity", "anchor")
-            .groupBy("node", "lane")
-            .agg(F.expr("sort_array(collect_list(vertex)) AS leaf"), *map(_lowest, ("anchor", "capacity")))
-            .groupBy("anchor", "lane")
-            .agg(F.collect_set("leaf").alias("leaves"), _lowest("capacity"))
+            members.groupBy("node", "lane")
+            .agg(F.sort_array(F.collect_list("vertex")).alias("leaf"), F.min("capacity").alias("capacity"))
+            .groupBy(F.col("leaf")[0], "lane")
+            .agg(F.collect_set("leaf").alias("leaves"), F.min("capacity").alias("capacity"))
             .withColumn("merged", computed_once(F.sort_array(F.array_distinct(F.flatten("leaves")))))
         )
         fits = F.size("merged") <= MERGED_LEAF_FACTOR * F.col("capacity")
@@ -193,18 +191,33 @@ class ChosenPathJoin:
         return map_rows(gathered.select("sets.vertex", "sets.shingles"), connect, "vertex bigint, first bigint")
 
 
-def _outsiders_against_slices(members: DataFrame) -> DataFrame:
-    """Turn a node with few outsiders into leaves that each hold them all and a slice of the rest.
+def _plan_crowds(checked: DataFrame) -> DataFrame:
+    """Per pivot with outsiders, how its crowd from all trees would be cut into blocks.
 
-    The number of slices is a power of two, so that the nodes of different trees are sliced alike.
+    It is compared ``in_blocks`` if that makes no more copies of its sets than one more branching.
     """
-    sliced = members.withColumn("slices", F.expr("int(power(2, ceil(log2(greatest(count / capacity, 1)))))"))
-    own_slice = F.array(F.pmod(F.xxhash64("vertex"), "slices").cast("int"))
-    parts = F.explode(F.when(F.col("linked"), own_slice).otherwise(F.sequence(F.lit(0), F.col("slices") - 1)))
-    return sliced.withColumn("slice", parts).select(
-        F.xxhash64("node", "slice"), F.xxhash64("lane", "slices", "slice"), "vertex", "capacity", "pivot"
+    return (
+        checked.groupBy("pivot")
+        .agg(
+            F.expr("count(*) AS count"),
+            F.expr("count_if(NOT linked) AS outsiders"),
+            F.expr("min(array_min(nodes.capacity)) AS capacity"),
+            F.expr(f"{FAN_OUT} * sum(size(nodes)) AS branched"),
+        )
+        .where("outsiders > 0 AND count > 1")
+        .withColumn("outer_blocks", F.expr("ceil(outsiders / capacity)"))
+        .withColumn("inner_blocks", F.expr("ceil((count - outsiders) / capacity)"))
+        .withColumn("in_blocks", F.expr("count * outer_blocks + outsiders * inner_blocks <= branched"))
     )
 
 
-def _lowest(name: str) -> Column:
-    return F.min(name).alias(name)
+def _block_leaves(members: DataFrame, depth: int) -> DataFrame:
+    """A leaf for each block of a crowd's outsiders with each of its other blocks."""
+    own = "if(linked, outer_blocks + pmod(xxhash64(vertex), inner_blocks), pmod(xxhash64(vertex), outer_blocks))"
+    leaf = F.xxhash64(F.lit(depth), "pivot", F.least("own", "other"), F.greatest("own", "other"))
+    return (
+        members.withColumn("own", F.expr(own))
+        .withColumn("other", F.expr("explode(sequence(0, outer_blocks + if(linked, 0, inner_blocks) - 1))"))
+        .where("other <> own OR outer_blocks + inner_blocks = 1")
+        .select(leaf.alias("node"), leaf.alias("lane"), "vertex", "capacity")
+    )

@@ -10,6 +10,7 @@ from duecast.llm.chosen_path import ChosenPathJoin
 from duecast.llm.components import connected_components
 from duecast.llm.near_duplicates import NearDuplicates
 from duecast.llm.queries import near_duplicate_groups
+from duecast.llm.queries_sql import NEAR_DUPLICATE_GROUPS
 from duecast.llm.scratch import Scratch
 from duecast.llm.shingles import child_nodes, lowest_reachable, shingle_set
 from duecast.runtime import small_table
@@ -22,7 +23,7 @@ from tests.llm.corpora import (
     text,
     with_clashing_columns,
 )
-from tests.support import tuples
+from tests.support import assert_matches_sql, tuples
 
 
 def numbered(name: str, start: int, stop: int) -> str:
@@ -31,10 +32,13 @@ def numbered(name: str, start: int, stop: int) -> str:
 
 def test_the_query_matches_all_pairs(spark, small_dir):
     texts = stored_column(small_dir, "documents", "doc_id", "text")
-    assert tuples(near_duplicate_groups(spark, small_dir)) == brute_force.near_duplicate_groups(texts, 4)
+    result = near_duplicate_groups(spark, small_dir)
+    assert tuples(result) == brute_force.near_duplicate_groups(texts, 4)
+    assert_matches_sql(result, NEAR_DUPLICATE_GROUPS, small_dir)
 
 
-def test_crowds_chains_and_pairs_at_the_threshold(spark):
+@pytest.mark.parametrize("leaf_sets", [2, 20])
+def test_crowds_chains_and_pairs_at_the_threshold(spark, leaf_sets):
     chance, base, texts = random.Random(1), prose("crowd", 120), []
     for copy in range(150):
         edited = list(base)
@@ -45,8 +49,10 @@ def test_crowds_chains_and_pairs_at_the_threshold(spark):
     for pair in range(20):
         # 80 of 100 shingles are shared, and in every other pair one fewer.
         texts += [numbered(f"p{pair}_", 0, 103), numbered(f"p{pair}_", 0, 83 - pair % 2)]
+    # These only meet through their common passage, apart from the near twins among them.
+    texts += [f"{numbered('passage', 0, 40)} {numbered(f'own{page % 130}_', 0, 60)} {page}" for page in range(150)]
     chance.shuffle(texts)
-    found = NearDuplicates(documents(spark, list(enumerate(texts))), 4, ChosenPathJoin(leaf_sets=20))
+    found = NearDuplicates(documents(spark, list(enumerate(texts))), 4, ChosenPathJoin(leaf_sets=leaf_sets))
     assert tuples(found.membership()) == brute_force.near_duplicate_groups(dict(enumerate(texts)), 4)
 
 
