@@ -12,15 +12,16 @@ from duecast.llm.text import WHITE_SPACE, filled
 
 def remove_repeated_lines(
     documents: DataFrame,
-    min_lines: int = 2,
+    min_lines: int = 1,
     lone_line_chars: int | None = 50,
     id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """Delete every run of at least ``min_lines`` lines that also starts earlier in the corpus.
 
-    Earlier means in a document with a lower id, or further up in the same one. A line with at least
-    ``lone_line_chars`` characters is deleted even if it repeats alone; None turns that off. Lines are
+    Earlier means in a document with a lower id, or further up in the same one. By default every later
+    copy of a line goes, however short. If ``min_lines`` is raised, a line with at least
+    ``lone_line_chars`` characters is still deleted when it repeats alone; None turns that off. Lines are
     compared without their outer white space. Blank ones are skipped, and go with the line before them.
 
     Every row stays, with its shortened ``text``, ``n_removed_lines`` and its ``repeated_runs``. A run

@@ -115,7 +115,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of lines, and the long single lines, that occurred before."""
+    """Every document without the lines that occurred before, alone or in runs and whatever their length."""
     return remove_repeated_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 

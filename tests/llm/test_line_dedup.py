@@ -18,7 +18,16 @@ RESULT = ("doc_id", "text", "n_removed_lines")
 
 def test_the_query_matches_a_loop(spark, small_dir):
     texts = stored_column(small_dir, "documents", "doc_id", "text")
-    assert tuples(repeated_line_removal(spark, small_dir), *RESULT) == brute_force.without_repeated_lines(texts, 2, 50)
+    expected = brute_force.without_repeated_lines(texts, 1, None)
+    assert tuples(repeated_line_removal(spark, small_dir), *RESULT) == expected
+
+
+def test_a_short_line_that_repeats_alone_stays_only_once(spark):
+    texts = {doc: f"start {doc}\nRead more\nmiddle {doc}\n*\nend {doc}" for doc in range(40)}
+    assert tuples(remove_repeated_lines(documents(spark, texts)), *RESULT) == [
+        (0, texts[0], 0),
+        *[(doc, f"start {doc}\nmiddle {doc}\nend {doc}", 2) for doc in range(1, 40)],
+    ]
 
 
 def test_ranks_sort_the_repeated_prefixes(spark):
