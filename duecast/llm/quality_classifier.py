@@ -4,6 +4,9 @@ For each flaw, a logistic model turns a text into evidence. That evidence is the
 common the flaw is under the document's path and host. Both rates are empirical Bayes estimates:
 a path is shrunk toward its host and a host toward the corpus, by as much as the spread between
 paths and between hosts warrants.
+
+A text's terms are its hashed words and the n-grams within them. Every term of the examples has a
+weight, the posterior chance that it marks the flaw, so a rare term counts for little but not for nothing.
 """
 
 import string
@@ -16,10 +19,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from duecast.functions.columns import ColumnLike, as_column, seeded_hash
 from duecast.llm.rows import carry, computed_once, map_rows, unpack
 from duecast.llm.scratch import Scratch, join_counted, keep
+from duecast.llm.shingles import GOLDEN
 from duecast.llm.text import filled
 
 # The kinds of bytes whose shares describe a text's shape.
@@ -38,8 +43,12 @@ BYTE_KINDS = (
 KIND_OF_BYTE = np.array([[byte in kind for kind in BYTE_KINDS] for byte in range(256)], dtype=float)
 SHAPE_FEATURES = len(BYTE_KINDS) + 4
 PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-# A word marks a flaw if its G statistic is above this, which chance exceeds once in 10,000 times.
-MIN_MARKER_STATISTIC = 15.1
+# Words are hashed to the lower half of the terms, and their n-grams to the upper half.
+HASH_BITS = 21
+TERMS = 2 << HASH_BITS
+NGRAM_BYTES = 7
+# Before any label is seen: the share of terms that mark a flaw, and how often a marker brings it about.
+MARKER_SHARE, MARKER_STRENGTH = 0.001, 0.9
 RIDGE = 0.3
 MAX_NEWTON_STEPS = 50
 MIN_RATE = 1e-6
@@ -48,16 +57,16 @@ MIN_PRIOR_STRENGTH, MAX_PRIOR_STRENGTH = 1.0, 1e9
 
 @dataclass(frozen=True)
 class FlawModel:
-    """A logistic model over a text's shape and the presence of marker words."""
+    """A logistic model over a text's shape and the pooled weights of its terms."""
 
     shape_weights: np.ndarray
-    marker_weights: dict[bytes, float]
+    term_weights: np.ndarray
+    pooled_weights: np.ndarray
     intercept: float
     labelled_rate: float
 
-    def log_odds(self, shape: np.ndarray, vocabulary: set[bytes]) -> float:
-        markers = sorted(self.marker_weights.keys() & vocabulary)
-        return self.intercept + shape @ self.shape_weights + sum(map(self.marker_weights.get, markers))
+    def log_odds(self, shape: np.ndarray, terms: np.ndarray) -> float:
+        return self.intercept + shape @ self.shape_weights + pool(terms, self.term_weights[terms]) @ self.pooled_weights
 
 
 @dataclass(frozen=True)
@@ -75,13 +84,12 @@ class QualityClassifier:
         id_column: str = "doc_id",
         text: str = "text",
         max_examples: int = 10_000,
-        max_markers: int = 512,
         seed: int = 42,
     ) -> "QualityClassifier":
         """Learn each of ``flaws``, a condition on ``labels`` that is null where it is unknown.
 
-        The models are fitted on a seeded sample of at most ``max_examples`` labelled ids, with at most
-        ``max_markers`` words each. That bounds what is broadcast and what is collected. Equal
+        The models are fitted on a seeded sample of at most ``max_examples`` labelled ids, with all
+        their words, hashed. That bounds what is broadcast and what is collected. Equal
         texts count once, and an id or a text that has conflicting labels counts as flawed.
         """
         names = [f"flaw{number}" for number in range(len(flaws))]
@@ -101,10 +109,10 @@ class QualityClassifier:
                 map_rows(
                     by_id.groupBy("text").agg(F.array(*any_flawed)),
                     _describe_example,
-                    "shape array<double>, words array<binary>, flawed array<boolean>",
+                    "shape array<double>, terms array<int>, flawed array<boolean>",
                 )
             )
-            fitted = [_fit_flaw(examples, number, max_markers) for number in range(len(flaws))]
+            fitted = [_fit_flaw(examples, number) for number in range(len(flaws))]
         return cls(dict(zip(flaws, fitted)))
 
     def classify(self, documents: DataFrame, host: ColumnLike, path: ColumnLike, text: str = "text") -> DataFrame:
@@ -138,19 +146,40 @@ class QualityClassifier:
         return unpack(self.classify(carry(documents, host=host, path=path, text=text), "host", "path").where("kept"))
 
 
-def describe(text: str) -> tuple[np.ndarray, set[bytes]]:
-    """A text's shape features and its distinct lower-cased words."""
+def describe(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A text's shape features and the distinct terms of its lower-cased words, in order."""
     data = np.frombuffer(text.encode(), np.uint8)
     found = text.lower().encode().translate(PUNCTUATION_TO_SPACE).split()
     vocabulary = set(found)
     shares = np.sqrt(np.bincount(data, minlength=256) @ KIND_OF_BYTE / max(len(data), 1))
     sizes = np.log1p([len(data), len(found), len(vocabulary)])
-    return np.concatenate([shares, sizes, [len(vocabulary) / max(len(found), 1)]]), vocabulary
+    return np.concatenate([shares, sizes, [len(vocabulary) / max(len(found), 1)]]), _terms(vocabulary)
+
+
+def pool(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The total and the highest of the terms' weights, for words and for n-grams."""
+    parts = np.split(weights.astype(float), [np.searchsorted(terms, TERMS // 2)])
+    return np.concatenate([np.log1p([part.sum() for part in parts]), np.sqrt([part.max(initial=0) for part in parts])])
+
+
+def _terms(vocabulary: set[bytes]) -> np.ndarray:
+    """An n-gram may begin or end with the space beside its word, but never spans two words."""
+    words = np.fromiter(map(xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
+    data = np.frombuffer(b" ".join([b"", *vocabulary, b""]), np.uint8)
+    count = max(len(data) - NGRAM_BYTES + 1, 0)
+    ngrams, in_word = np.zeros(count, np.uint64), np.ones(count, bool)
+    for step in range(NGRAM_BYTES):
+        ngrams = ngrams << 8 | data[step : step + count]
+    for step in range(1, NGRAM_BYTES - 1):
+        in_word &= data[step : step + count] != ord(" ")
+    terms = (np.concatenate([words, ngrams[in_word] * GOLDEN]) >> (64 - HASH_BITS)).astype(np.int32)
+    terms[len(words) :] += TERMS // 2
+    terms.sort()
+    return np.concatenate([terms[:1], terms[1:][terms[1:] != terms[:-1]]])
 
 
 def _describe_example(text: str, flawed: list[bool | None]) -> Iterator[tuple]:
-    shape, vocabulary = describe(text)
-    yield shape, list(vocabulary), flawed
+    yield *describe(text), flawed
 
 
 def _log_odds(models: Sequence[FlawModel], text: str) -> Column:
@@ -161,44 +190,43 @@ def _log_odds(models: Sequence[FlawModel], text: str) -> Column:
     return F.arrow_udf(apply, "array<double>")(filled(text))
 
 
-def _fit_flaw(examples: DataFrame, number: int, max_markers: int) -> FlawModel | None:
+def _fit_flaw(examples: DataFrame, number: int) -> FlawModel | None:
     known = examples.withColumn("flawed", F.col("flawed")[number]).dropna(subset="flawed")
     total, flawed = known.agg(F.count("*"), F.count_if("flawed")).first()
     if not 0 < flawed < total:
         return None
-    markers = _marker_words(known, flawed, total, max_markers)
-    places = {word: place for place, word in enumerate(markers)}
-
-    def encode(shape: list[float], words: list[bytes], is_flawed: bool):
-        present = np.zeros(len(places), np.uint8)
-        present[[places[word] for word in places.keys() & words]] = 1
-        yield shape, present.tobytes(), is_flawed
-
-    encoded = map_rows(known, encode, "shape array<double>, present binary, flawed boolean")
-    shapes, present, outcomes = zip(*sorted(encoded.collect()))
-    mean, spread = np.mean(shapes, axis=0), np.std(shapes, axis=0) + 0.01
-    presence = np.frombuffer(b"".join(present), np.uint8).reshape(total, len(markers))
-    weights = _fit_logistic(np.column_stack([(shapes - mean) / spread, presence, np.ones(total)]), np.array(outcomes))
-    shape_weights = weights[:SHAPE_FEATURES] / spread
-    marker_weights = dict(zip(markers, weights[SHAPE_FEATURES:-1].tolist()))
-    return FlawModel(shape_weights, marker_weights, weights[-1] - mean @ shape_weights, flawed / total)
-
-
-def _marker_words(examples: DataFrame, flawed: int, total: int, most: int) -> list[bytes]:
-    """The words that are most clearly commoner in flawed examples than in the others."""
-    counts = examples.select(F.explode("words").alias("word"), "flawed").groupBy("word")
-    hits, seen = F.count_if("flawed"), F.count("*")
     rate = flawed / total
-    cells = [
-        (hits, seen * rate),
-        (seen - hits, seen * (1 - rate)),
-        (flawed - hits, (total - seen) * rate),
-        (total - flawed - seen + hits, (total - seen) * (1 - rate)),
-    ]
-    statistic = 2 * sum(F.when(found > 0, found * F.log(found / expected)).otherwise(0) for found, expected in cells)
-    tested = counts.agg(F.when(hits > seen * rate, statistic).alias("statistic"))
-    best = tested.where(F.col("statistic") > MIN_MARKER_STATISTIC).orderBy(F.desc("statistic"), "word").limit(most)
-    return [bytes(row.word) for row in best.collect()]
+    hits, seen = _term_counts(known)
+
+    def encode(shape: list[float], terms: np.ndarray, is_flawed: bool):
+        # An example is left out of its own counts, or its rare terms would give its label away.
+        pooled = pool(terms, _marker_chances(hits[terms] - is_flawed, seen[terms] - 1, rate))
+        yield np.concatenate([shape, pooled]), is_flawed
+
+    features, outcomes = zip(*sorted(map_rows(known, encode, "features array<double>, flawed boolean").collect()))
+    mean, spread = np.mean(features, axis=0), np.std(features, axis=0) + 0.01
+    fitted = _fit_logistic(np.column_stack([(features - mean) / spread, np.ones(total)]), np.array(outcomes))
+    weights = fitted[:-1] / spread
+    term_weights = _marker_chances(hits, seen, rate).astype(np.float32)
+    intercept = fitted[-1] - mean @ weights
+    return FlawModel(weights[:SHAPE_FEATURES], term_weights, weights[SHAPE_FEATURES:], intercept, rate)
+
+
+def _term_counts(examples: DataFrame) -> np.ndarray:
+    """For every term, how many flawed examples hold it, and how many examples in all."""
+    terms = examples.select(F.explode("terms").alias("term"), "flawed")
+    counted = terms.groupBy("term").agg(F.count_if("flawed"), F.count("*")).toArrow()
+    found, hits, seen = (column.to_numpy() for column in counted.columns)
+    counts = np.zeros((2, TERMS), np.min_scalar_type(seen.max(initial=0)))
+    counts[:, found] = hits, seen
+    return counts
+
+
+def _marker_chances(hits: np.ndarray, seen: np.ndarray, rate: float) -> np.ndarray:
+    """The chance that a term marks the flaw, if ``hits`` of the ``seen`` examples with it are flawed."""
+    per_hit, per_miss = np.log1p(MARKER_STRENGTH * (1 - rate) / rate), np.log1p(-MARKER_STRENGTH)
+    log_odds = np.log(MARKER_SHARE / (1 - MARKER_SHARE)) + hits * per_hit + (seen - hits) * per_miss
+    return (seen > 0) * (1 + np.tanh(log_odds / 2)) / 2
 
 
 def _fit_logistic(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:

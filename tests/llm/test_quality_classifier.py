@@ -1,8 +1,10 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from duecast.llm import urls
-from duecast.llm.quality_classifier import SHAPE_FEATURES, FlawModel, QualityClassifier
+from duecast.llm.quality_classifier import SHAPE_FEATURES, TERMS, FlawModel, QualityClassifier, describe, pool
 from duecast.llm.queries import fit_quality_classifier, quality_posteriors, read_corpus_table
 from duecast.runtime import small_table
 from tests.llm.corpora import assert_clashing_columns_survive, documents, text, with_clashing_columns
@@ -19,6 +21,23 @@ def test_held_out_labels_are_predicted(spark, bank_dir):
     assert np.mean([row.kept for row in held_out if row.quality and not row.toxic]) >= 0.97
 
 
+def test_toxic_text_is_found_in_languages_with_few_labels(spark):
+    # The insults are made up for the test.
+    insults = {"en": "grobble", "de": "knurzig", "fr": "flouque", "es": "zarrapo"}
+    kinds = [(lang, 1) for lang in insults for _ in range(20 if lang == "en" else 3)]
+    kinds += [(lang, 0) for lang in insults for _ in range(50)]
+    labels = small_table(spark, [(doc, 1, toxic) for doc, (_, toxic) in enumerate(kinds)], LABELS)
+    unlabelled = [(lang, int(number < 5)) for lang in insults for number in range(30)]
+    rows = [
+        (doc, f"{text(doc, 40)} {insults[lang] if toxic else 'welcome' if doc % 2 else ''}", lang, "a")
+        for doc, (lang, toxic) in enumerate(kinds + unlabelled)
+    ]
+    corpus = documents(spark, rows)
+    result = fit_quality_classifier(corpus, labels).classify(corpus, "source", "lang").where(f"doc_id >= {len(kinds)}")
+    rejected = Counter((row.lang, insults[row.lang] in row.text) for row in result.collect() if not row.kept)
+    assert rejected == {(lang, True): 5 for lang in insults}
+
+
 def test_the_query_judges_every_document(spark, small_dir):
     result = quality_posteriors(spark, small_dir).collect()
     assert len({row.doc_id for row in result}) == len(result) == read_corpus_table(
@@ -28,7 +47,11 @@ def test_the_query_judges_every_document(spark, small_dir):
 
 
 def test_sites_decide_doubtful_texts_and_sparse_sites_are_shrunk(spark, no_broadcasts):
-    model = FlawModel(np.zeros(SHAPE_FEATURES), {b"bad": 9.0, b"good": -9.0}, 0.0, 0.5)
+    terms, weights = [describe(word)[1] for word in ("bad", "good")], np.zeros(TERMS, np.float32)
+    weights[terms[0]], weights[terms[1]] = 1, 0.25
+    pooled_weights = np.linalg.pinv([pool(one, weights[one]) for one in terms]) @ [9.0, -9.0]
+    model = FlawModel(np.zeros(SHAPE_FEATURES), weights, pooled_weights, 0.0, 0.5)
+    assert [model.log_odds(*describe(word)) for word in ("bad", "good", "doubtful")] == pytest.approx([9, -9, 0])
     sites = {f"clean{host}.example/{path}": (2 + 2 * path, 38) for host in range(4) for path in range(2)}
     sites |= {"spam.example/a": (38, 2), "spam.example/b": (34, 6), "spam.example/new": (0, 0)}
     sites |= {
