@@ -1,7 +1,8 @@
 """Reducing one page to its main text, given the importance of the nodes of its site's style tree."""
 
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import takewhile
 
 from duecast.llm.html_tree import LANDMARKS, PROSE, Element, Page
 
@@ -31,16 +32,27 @@ def main_text(page: Page, style_tree: Mapping[int, tuple[float, float]], min_imp
         importance = max(style_tree.get(element.node, UNSEEN)[0], MIN_IMPORTANCE)
         return 0 if element in furniture else (element.chars - element.link_chars) * importance
 
-    headline = _headline(page, furniture, peaks)
-    main = _main_branch(page, headline, _totals(page, worth))
     threshold = min_importance * style_tree.get(max(page.elements, key=worth).node, UNSEEN)[0]
+    menus = {
+        element
+        for element in page.elements
+        if element.tag not in SENTENCE_HOLDERS and link_chars[element] > MAX_LINK_SHARE * chars[element]
+    }
+    headline = _headline(page, furniture, peaks)
+    set_aside = (furniture | menus).difference(_ancestry(headline))
+
+    def is_body_text(element: Element) -> bool:
+        return worth(element) > 0 and style_tree.get(element.node, UNSEEN)[0] >= threshold
+
+    body = set(filter(is_body_text, page.elements)) - _with_descendants(page, set_aside)
+    branches = _main_branches(page, headline, _totals(page, worth), body)
     # A table inside the article holds data; one around it, or in a page without one, may be layout.
-    prose = PROSE if main.tag in ("html", *TABLE_PARTS) else PROSE | TABLE_PARTS
-    kept = {main, headline} - {None}
+    article = _with_descendants(page, takewhile(lambda branch: branch.tag not in ("html", *TABLE_PARTS), branches))
+    kept = {*branches, headline} - {None}
     for element in page.elements:
-        is_noise = peaks[element] < threshold and not (element.is_plain and element.tag in prose)
-        is_menu = element.tag not in SENTENCE_HOLDERS and link_chars[element] > MAX_LINK_SHARE * chars[element]
-        if element.parent in kept and not (element in furniture or is_noise or is_menu):
+        is_prose = element.tag in PROSE or (element.tag in TABLE_PARTS and element in article)
+        is_noise = peaks[element] < threshold and not (element.is_plain and is_prose)
+        if element.parent in kept and not (element in furniture or is_noise or element in menus):
             kept.add(element)
     return "\n".join(text for element, text in page.blocks if element in kept)
 
@@ -91,6 +103,14 @@ def _ancestry(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
+def _with_descendants(page: Page, branches: Iterable[Element]) -> set[Element]:
+    found = set(branches)
+    for element in page.elements:
+        if element.parent in found:
+            found.add(element)
+    return found
+
+
 def _headline(page: Page, furniture: set[Element], peaks: Counter) -> Element | None:
     """The most important top heading, preferably one in an article, where it may sit in a header."""
     in_article = set()
@@ -107,15 +127,24 @@ def _headline(page: Page, furniture: set[Element], peaks: Counter) -> Element |
     return max(candidates, key=lambda element: (element in in_article, peaks[element], element.chars), default=None)
 
 
-def _main_branch(page: Page, headline: Element | None, worth: Counter) -> Element:
-    """The headline's article, or else the smallest branch around it with a fair share of the worth."""
+def _main_branches(page: Page, headline: Element | None, worth: Counter, body: set[Element]) -> list[Element]:
+    """The nested branches that hold the main text, from the inside out.
+
+    That is the headline's article. Without one, the smallest branch around the headline with a fair share
+    of the worth is widened to the enclosing ``main``, or else until it holds all of the ``body`` text.
+    """
     root = page.elements[0]
-    if headline:
-        around = list(_ancestry(headline.parent))
-        enough = worth[headline] + MAIN_SHARE * (worth[root] - worth[headline])
-        choices = [element for element in around if element.tag == "article"]
-        choices += [element for element in around if worth[element] >= enough]
-    else:
+    if not headline:
         choices = [element for element in page.elements if element.tag in ("article", "main")]
-        choices = [element for element in reversed(choices) if 2 * worth[element] > worth[root]]
-    return choices[0] if choices else root
+        return [element for element in choices if 2 * worth[element] > worth[root]][-1:] or [root]
+    around = list(_ancestry(headline.parent))
+    tags = [element.tag for element in around]
+    if "article" in tags:
+        return [around[tags.index("article")]]
+    enough = worth[headline] + MAIN_SHARE * (worth[root] - worth[headline])
+    inner = next((at for at, element in enumerate(around) if worth[element] >= enough), len(around) - 1)
+    if "main" in tags[inner:]:
+        return around[inner : tags.index("main", inner) + 1]
+    held = _totals(page, lambda element: element in body)
+    outer = next(at for at in range(inner, len(around)) if held[around[at]] == held[root])
+    return around[inner : outer + 1]
