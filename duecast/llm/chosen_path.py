@@ -38,8 +38,9 @@ class ChosenPathJoin:
     """Finds links between sets whose Jaccard similarity is at least ``similarity``.
 
     There are enough trees to find a pair at exactly that similarity with the probability ``recall``,
-    even if it has to be followed through four crowded nodes in a row. Pairs that are more similar or
-    less crowded, as nearly all are, are missed far more rarely. No link is ever false.
+    even if it has to be followed through four crowded nodes in a row. Sets in crowds that go deeper
+    get as many more trees as the depth reached calls for. Pairs that are more similar or less
+    crowded, as nearly all are, are missed far more rarely. No link is ever false.
     A node is small with at most ``leaf_sets`` sets and about ``leaf_shingles`` shingles.
     """
 
@@ -66,11 +67,7 @@ class ChosenPathJoin:
 
     @property
     def trees(self) -> int:
-        together = 1.0
-        for _ in range(PLANNED_BRANCHINGS):
-            together = 1 - (1 - together * self.similarity**self.tokens) ** FAN_OUT
-        parted = 1 - together * self.similarity**self.root_tokens
-        return math.ceil(math.log(1 - self.recall, parted)) if parted else 1
+        return self._trees_needed(PLANNED_BRANCHINGS)
 
     def root_finder(self) -> Callable[[np.ndarray], np.ndarray]:
         """A function from a set to its first node in every tree."""
@@ -83,10 +80,53 @@ class ChosenPathJoin:
         ``sets`` has a ``vertex``, its ``size`` and its ``roots``. ``load`` adds the binary ``shingles``
         to a table of vertices, and is only asked for those that share a node with another.
         """
+        found, deep, branchings = self._search(sets, load, scratch)
+        if deep is None:
+            return found
+
+        # A pair only goes as deep as both its sets, so further trees need no sets but the deep ones.
+        def load_deep(vertices: DataFrame) -> DataFrame:
+            return deep.join(vertices, "vertex", "semi")
+
+        missed, seed = self._parted(branchings) ** self.trees, self.seed
+        while missed > 1 - self.recall:
+            trees, seed = self._trees_needed(branchings, missed), seed + 1
+            more, _, branchings = self._search(scratch.store(self._plant(deep, seed, trees)), load_deep, scratch)
+            found = found.union(more)
+            missed *= self._parted(branchings) ** trees
+        return found
+
+    def _parted(self, branchings: int) -> float:
+        """The chance that one tree parts a pair at the threshold within so many branchings."""
+        together = 1.0
+        for _ in range(branchings):
+            together = 1 - (1 - together * self.similarity**self.tokens) ** FAN_OUT
+        return 1 - together * self.similarity**self.root_tokens
+
+    def _trees_needed(self, branchings: int, missed: float = 1.0) -> int:
+        """How many trees of that depth reach ``recall``, after others that miss a pair with the chance ``missed``."""
+        parted = self._parted(branchings)
+        return max(1, math.ceil(math.log((1 - self.recall) / missed, parted))) if parted else 1
+
+    def _plant(self, loaded: DataFrame, seed: int, trees: int) -> DataFrame:
+        """Each set's ``size`` and its ``roots`` in new trees."""
+        tokens = self.root_tokens
+
+        def sign(vertex: int, stored: bytes) -> Iterator[tuple]:
+            shingles = np.frombuffer(stored, np.uint64)
+            yield vertex, len(shingles), child_nodes(shingles, seed, trees, tokens)
+
+        return map_rows(loaded.select("vertex", "shingles"), sign, "vertex bigint, size bigint, roots array<bigint>")
+
+    def _search(
+        self, sets: DataFrame, load: Callable[[DataFrame], DataFrame], scratch: Scratch
+    ) -> tuple[DataFrame, DataFrame | None, int]:
+        """The links under the sets' roots, any sets that went deeper than planned, and the depth to allow for."""
         roots = sets.selectExpr("explode(roots) AS node", "0L AS lane", "vertex", "size", "false AS linked")
         members = self._in_open_nodes(roots, scratch)
         loaded = crowd = scratch.store(load(members.select("vertex").distinct()))
         leaves, pivot_links = [], []
+        deep, branchings = None, PLANNED_BRANCHINGS
         for depth in count():
             leaves.append(members.where("count <= capacity").select("node", "lane", "vertex", "capacity"))
             crowded = members.where("count > capacity")
@@ -99,8 +139,13 @@ class ChosenPathJoin:
             undecided = join_counted(checked, scratch.store(_plan_crowds(checked)), ["pivot"], ["vertex"])
             leaves.append(_block_leaves(undecided.where("in_blocks"), depth))
             children = scratch.store(self._branch(undecided.where("NOT in_blocks"), crowd))
+            if depth >= PLANNED_BRANCHINGS and not children.isEmpty():
+                branchings = depth + 1
+                if deep is None:
+                    deep = scratch.store(crowd.join(children, "vertex", "semi"))
             members = self._in_open_nodes(children, scratch)
-        return reduce(DataFrame.union, pivot_links, self._compare(reduce(DataFrame.union, leaves), loaded))
+        found = reduce(DataFrame.union, pivot_links, self._compare(reduce(DataFrame.union, leaves), loaded))
+        return found, deep, branchings
 
     @property
     def _threshold(self) -> Fraction:

@@ -56,6 +56,19 @@ def test_crowds_chains_and_pairs_at_the_threshold(spark, leaf_sets):
     assert tuples(found.membership()) == brute_force.near_duplicate_groups(dict(enumerate(texts)), 4)
 
 
+def test_recall_holds_in_a_crowd_that_goes_deeper_than_planned(spark, monkeypatch):
+    # With no branching planned, a few hundred sets are enough to outgrow the plan.
+    monkeypatch.setattr("duecast.llm.chosen_path.PLANNED_BRANCHINGS", 0)
+    # Twins share 80 of 100 words, and any other two texts 78 of 102.
+    texts = {
+        doc: f"{numbered('template', 0, 78)} {numbered(f'twin{doc // 2}_', 0, 2)} {numbered(f'own{doc}_', 0, 10)}"
+        for doc in range(600)
+    }
+    found = NearDuplicates(documents(spark, texts), 1, ChosenPathJoin(leaf_sets=10)).membership().collect()
+    assert all(row.component_id // 2 == row.doc_id // 2 for row in found)
+    assert sum(not row.kept for row in found) >= 299
+
+
 def test_odd_rows(spark, no_broadcasts):
     long = text("long", 60_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, ""), (5, "Two  Words"), (6, "two\twords"), (7, "É"), (8, "é")]
