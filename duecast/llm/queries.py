@@ -4,6 +4,8 @@ The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, q
 ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,10 @@ from duecast.llm.near_duplicates import NearDuplicates
 from duecast.llm.quality_classifier import QualityClassifier
 from duecast.llm.quality_rules import NgramRatio, apply_quality_rules
 from duecast.llm.sharding import assign_shards, stored_size
+from duecast.llm.simhash import SimHashGroups
 from duecast.llm.substring_dedup import remove_repeated_substrings
 from duecast.llm.text import utf8
+from duecast.llm.token_alignment import TokenAlignment, groups_digest
 from duecast.llm.warc import page_inventory, write_pages
 from duecast.operators.joins import Lookup
 from duecast.runtime import estimated_bytes, work_folder
@@ -34,6 +38,7 @@ DOMAIN_SOURCES = {
 DOMAIN_WEIGHTS = {"web": 0.45, "books": 0.25, "news": 0.2, "forums": 0.1}
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 OTHER_LANGUAGE_WEIGHT = 0.05
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -140,3 +145,23 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's article, without its site's template."""
     return extract_main_text(read_corpus_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash of three-word shingles, and its group of fingerprints linked at two bits."""
+    members = SimHashGroups(read_corpus_table(spark, data_dir, "documents")).membership()
+    return members.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How every document's byte-level and SentencePiece tokens line up, and how usual their links are.
+
+    The ``ALIGNED_TOKENIZERS`` lie in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
+    """
+    files = [os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_TOKENIZERS]
+    alignment = TokenAlignment(read_corpus_table(spark, data_dir, "documents"), *files)
+    lists = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes", "n_links": "a_sizes"}
+    sizes = [F.size(values).cast("long").alias(name) for name, values in lists.items()]
+    scores, digest = alignment.link_scores().alias("scores"), groups_digest().alias("groups_sha256")
+    summary = alignment.groups.select("doc_id", *sizes, scores, digest)
+    return summary.select("doc_id", *lists, "scores.*", "groups_sha256")

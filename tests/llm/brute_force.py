@@ -5,7 +5,9 @@ import hashlib
 import html
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import accumulate, combinations, pairwise
+
+from xxhash import xxh64_intdigest
 
 BLANKS = " \t\n\x0b\x0c\r"
 
@@ -130,3 +132,62 @@ def article_text(markup: str | None) -> str:
     article = re.search("<article>(.*)</article>", markup or "<article></article>", re.DOTALL)[1]
     blocks = [html.unescape(re.sub("<[^>]*>", "", part)) for part in re.split("</?(?:h1|p|br)>", article)]
     return "\n".join(" ".join(block.split()) for block in blocks if block.strip())
+
+
+def simhash(text: str | None) -> int:
+    found = words(fold(text))
+    runs = [found[at : at + 3] for at in range(max(len(found) - 2, 1))] if found else []
+    hashes = [xxh64_intdigest(" ".join(run).encode(), 42) for run in runs]
+    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
+
+
+def hamming_components(fingerprints: dict, distance: int) -> dict:
+    """For unsigned fingerprints by name, the lowest name that each can reach."""
+    pairs = combinations(fingerprints.items(), 2)
+    return components(fingerprints, [(one, two) for (one, a), (two, b) in pairs if (a ^ b).bit_count() <= distance])
+
+
+def is_one_edit_apart(one: str, other: str) -> bool:
+    short, long = sorted((one, other), key=len)
+    if len(short) == len(long):
+        return sum(a != b for a, b in zip(short, long)) == 1
+    return len(long) == len(short) + 1 and any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
+
+
+def spelling_variants(counts: dict[str, int]) -> list[tuple]:
+    near = {word: [other for other in counts if is_one_edit_apart(word, other)] for word in counts}
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    forms = {word: form for word, form in best.items() if counts[form] >= 2 * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in sorted(counts.items())
+    ]
+
+
+def token_groups(a_tokens: list[tuple[int, bytes]], b_tokens: list[tuple[int, bytes]]) -> list[tuple[list, list]]:
+    """The A ids and B ids between the offsets at which both sides end a token."""
+    sides = [list(accumulate((len(data) for _, data in tokens), initial=0)) for tokens in (a_tokens, b_tokens)]
+    a_place, b_place = ({offset: at for at, offset in enumerate(ends)} for ends in sides)
+    a_ids, b_ids = ([token for token, _ in tokens] for tokens in (a_tokens, b_tokens))
+    return [
+        (a_ids[a_place[start] : a_place[stop]], b_ids[b_place[start] : b_place[stop]])
+        for start, stop in pairwise(sorted(a_place.keys() & b_place.keys()))
+    ]
+
+
+def alignment_summaries(groups: list[list[tuple[list, list]]]) -> list[tuple]:
+    links = [[(a_ids[-1], b_ids[-1]) for a_ids, b_ids in own] for own in groups]
+    counts, highest = Counter(link for own in links for link in own), Counter()
+    for (_, b_id), count in counts.items():
+        highest[b_id] = max(highest[b_id], count)
+    result = []
+    for own, linked in zip(groups, links):
+        written = ";".join("|".join(",".join(map(str, ids)) for ids in group) for group in own)
+        sizes = [sum(len(group[side]) for group in own) for side in (0, 1)]
+        scores = sum(counts[link] == highest[link[1]] for link in linked), sum(map(counts.get, linked))
+        result.append((*sizes, len(own), len(linked), *scores, written and hashlib.sha256(written.encode()).hexdigest()))
+    return result
