@@ -63,6 +63,8 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--row-limit", type=int, help="keep only this many records, for a trial run")
     add_multi_line(dump)
     command("ingest-folder", ingest.ingest_folder, "folder", "output")
+    command("ingest-archive", ingest.ingest_archive, "folder", "output")
+    command("describe-archive", ingest.describe_archive, "folder", show=True)
 
     options = command("profile", profile.profile_table, show=True)
     options.add_argument("--data", required=True, help="any table, as CSV or Parquet")
@@ -96,7 +98,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--search-type", choices=SEARCH_TYPES)
     options.add_argument("--word-vectors", help=f"{_PATHS['word-vectors']}, if the data are transactions")
     options.add_argument("--trials", type=int, help="how many settings a random search tries")
-    options.add_argument("--tolerance", type=float, help="the relative gain in loss at which a fit ends")
+    options.add_argument("--tolerance", type=float, help="the share of its loss that a fit may leave to gain")
     options.add_argument("--seed", type=int)
 
     for options in (

@@ -15,7 +15,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from duecast.functions.columns import array_literal
+from duecast.functions.columns import ColumnLike, array_literal, as_column
 
 # How exports spell a missing value.
 MISSING_WORDS = ("", "NA", "N/A", "NaN", "null")
@@ -47,6 +47,11 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
+def column_names(header: ColumnLike) -> Column:
+    """The names in a header line, or null if its quoting is broken."""
+    return F.transform(split_fields(as_column(header)), unquote)
+
+
 def field_value(field: Column) -> Column:
     """The text of a field, or null if it spells a missing value."""
     spellings = [*MISSING_WORDS, *(f'"{word}"' for word in MISSING_WORDS)]

@@ -14,8 +14,8 @@ from pyspark.sql.types import StringType, StructType
 
 from duecast.functions import csv_fields
 from duecast.operators.joins import Lookup
-from duecast.operators.ordering import running_sum, with_running
 from duecast.runtime import materialize
+from duecast.sources.manifest import UNHIDDEN_PREFIX
 from duecast.sources.storage import literal_path
 
 # The transaction record of a branch office's export, and its header names where they differ.
@@ -29,12 +29,10 @@ EXPORT_REQUIRED = ("txn_id",)
 LINES_PER_SPLIT = 100_000
 LOADED, REJECTED = "loaded", "rejected"
 INFERRED_TYPES = ("bigint", "double", "string")
-# Spark does not open files whose names start with '_' or '.'. They are read from copies with this prefix.
-UNHIDDEN_PREFIX = "unhidden-by-duecast-"
 
 
 def with_origin(text: DataFrame) -> DataFrame:
-    """Tag the lines of a text source, batch or streaming, with their file and its ``split``, 0 the first."""
+    """Tag the lines of a text source with their file and its ``split``, 0 the first."""
     return text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -46,32 +44,6 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return with_origin(spark.read.text([literal_path(path) for path in paths]))
 
 
-def read_spanning_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Like ``read_lines``, but a line break inside quotes does not end the ``line``.
-
-    A line is inside quotes if its file has an odd number of quotes before it. That is a running sum,
-    so even one huge file is shared among tasks. A file whose last quote stays open is an error.
-    """
-    text = spark.read.text([literal_path(path) for path in paths], lineSep="\n")
-    quotes = F.regexp_count("line", F.lit('"'))
-    lines = materialize(with_origin(text).withColumns({"place": F.monotonically_increasing_id(), "odd": quotes % 2}))
-    if unclosed := lines.groupBy("path").agg(F.sum("odd").alias("odd")).where("odd % 2 = 1").first():
-        raise ValueError(f"{unclosed['path']} has a quote that is never closed")
-    counted = with_running(lines, ["split", "place"], {"turns": running_sum("odd")}, by=["path"])
-    # The lines from one odd line to the next make one record, and any other line is a record alone.
-    record = F.expr("if(odd = 1 OR turns % 2 = 1, array((turns + 1) div 2), array(split, place))")
-    return (
-        counted.groupBy("path", record)
-        .agg(F.sort_array(F.collect_list(F.struct("split", "place", "line"))).alias("parts"))
-        .select(
-            "path",
-            F.col("parts.split")[0].alias("split"),
-            F.regexp_replace(F.array_join("parts.line", "\n"), r"\r\z", "").alias("line"),
-            F.col("parts.place")[0].alias("read_order"),
-        )
-    )
-
-
 def lines_from_table(archive: DataFrame) -> DataFrame:
     """Like ``read_lines``, for files that are archived as rows of ``file_name``, ``line_no`` and ``line_text``."""
     return archive.selectExpr(
@@ -81,16 +53,18 @@ def lines_from_table(archive: DataFrame) -> DataFrame:
     )
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """One row per file: its ``path`` and its ``header`` line."""
+    starts = lines.where("split = 0").withColumn("read_order", F.monotonically_increasing_id())
+    return starts.groupBy("path").agg(F.min_by("line", "read_order").alias("header"))
+
+
 def file_headers(lines: DataFrame) -> Lookup:
-    """One row per file: its ``path``, its ``file_name``, its ``header`` line and the column ``names`` in it."""
-    starts = lines.where("split = 0")
-    if "read_order" not in lines.columns:
-        starts = starts.withColumn("read_order", F.monotonically_increasing_id())
-    first_lines = starts.groupBy("path").agg(F.min_by("line", "read_order").alias("header"))
+    """The ``first_lines`` with each ``file_name`` and the column ``names`` in its header."""
     stored_name = F.regexp_replace(F.substring_index("path", "/", -1), f"^{UNHIDDEN_PREFIX}", "")
     file_name = F.url_decode(F.replace(stored_name, F.lit("+"), F.lit("%2B")))
-    names = F.transform(csv_fields.split_fields(F.col("header")), csv_fields.unquote)
-    return Lookup.build(first_lines.withColumns({"file_name": file_name, "names": names}))
+    described = {"file_name": file_name, "names": csv_fields.column_names("header")}
+    return Lookup.build(first_lines(lines).withColumns(described))
 
 
 def _repeated_headers(header_lines: DataFrame, columns: Sequence[str]) -> DataFrame:

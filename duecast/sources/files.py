@@ -11,58 +11,62 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from duecast.functions import csv_fields
 from duecast.functions.columns import as_column
-from duecast.runtime import materialize, small_table, work_folder
-from duecast.sources import exports
+from duecast.runtime import materialize, small_table
+from duecast.sources import drift, exports, spanning
+from duecast.sources.manifest import Manifest
 from duecast.sources.outputs import current_version
-from duecast.sources.storage import Storage, base_name, literal_path
+from duecast.sources.storage import Storage, literal_path
 
 log = logging.getLogger(__name__)
 
 CSV_SUFFIXES = (".csv",)
 PARQUET_SUFFIXES = (".parquet", ".pq")
-
-
-def find_files(spark: SparkSession, folder: str, pattern: str, suffixes: tuple[str, ...] = ("",)) -> list[str]:
-    """Readable paths for all that matches ``pattern`` and a suffix; a missing folder or no match is an error.
-
-    Spark does not open files whose names start with '_' or '.', so those are copied to the shared folder.
-    """
-    storage = Storage(spark)
-    paths = [path for path in storage.find(storage.require(folder), pattern) if path.endswith(suffixes)]
-    if not paths:
-        raise FileNotFoundError(f"Nothing to read in {folder} matches {pattern!r}")
-    return [_unhidden(spark, path) for path in paths]
-
-
-def _unhidden(spark: SparkSession, path: str) -> str:
-    if not base_name(path).startswith(("_", ".")) or base_name(path) in (".", ".."):
-        return path
-    return Storage(spark).copy(path, f"{work_folder(spark, 'hidden')}/{exports.UNHIDDEN_PREFIX}{base_name(path)}")
+# A table's CSV files may also be packed in one of the ways that Spark unpacks.
+CSV_TABLE_SUFFIXES = (*CSV_SUFFIXES, *(f".csv.{codec}" for codec in ("bz2", "deflate", "gz", "lz4", "snappy", "zst")))
 
 
 def read_parquet(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a Parquet file, a Parquet folder or the current version of a job's output."""
-    frame = spark.read.parquet(literal_path(current_version(spark, path)))
+    """Read a Parquet file, the current version of a job's output, or a folder whose files may drift."""
+    version = current_version(spark, path)
+    files = _table_files(spark, path, PARQUET_SUFFIXES) if version == path else None
+    # A job's output has one layout. A table whose files have no suffix at all is left to Spark as well.
+    frame = drift.read_parquet_files(files) if files else spark.read.parquet(literal_path(version))
     return frame if columns is None else frame.select(*map(as_column, columns))
 
 
 def read_csv(
-    spark: SparkSession, path: str, row_limit: int | None = None, multi_line: bool = False, types: str = ""
+    spark: SparkSession,
+    path: str,
+    row_limit: int | None = None,
+    multi_line: bool = False,
+    types: str = "",
+    max_record_bytes: int = spanning.MAX_RECORD_BYTES,
 ) -> DataFrame:
-    """Read a CSV file, or a folder of them with one header, failing on any malformed record.
+    """Read a CSV file, or all CSV files of a folder under one header, failing on any malformed record.
 
     A record is malformed if its quoting is broken, it repeats or outgrows the header, or a value is
     not of the type that ``types``, such as 'amount double', declares. Other columns become bigint,
     double or string by all of their values. The usual spellings of a missing value become null.
-    Only with ``multi_line`` may quoted text span lines. ``row_limit`` keeps that many records.
+    Only with ``multi_line`` may quoted text span lines, in records of up to ``max_record_bytes``.
+    ``row_limit`` keeps that many records.
     """
-    names, records = _split_records(spark, current_version(spark, path), row_limit, multi_line)
+    if not (files := _table_files(spark, current_version(spark, path), CSV_TABLE_SUFFIXES)):
+        raise FileNotFoundError(f"There is no CSV file in {path}")
+    if multi_line:
+        lines = spanning.read_records(spark, files.readable().paths, max_record_bytes)
+        headers = lines.where("is_first").selectExpr("line AS header")
+    else:
+        lines = exports.read_lines(spark, files.readable().paths)
+        headers = exports.first_lines(lines)
+    names, records = _split_records(path, lines, headers, row_limit)
+
     declared = {field.name: field.dataType for field in StructType.fromDDL(types)} if types else {}
     texts = [F.col(f"text{at}") for at in range(len(names))]
     typed = [(text, declared[name]) for name, text in zip(names, texts) if name in declared]
     fault = F.coalesce("malformed", *[F.when(text.try_cast(kind).isNull(), text) for text, kind in typed])
+    undeclared = [F.lit(None) if name in declared else exports.type_breadth(text) for name, text in zip(names, texts)]
     faults, example, *breadths = records.agg(
-        F.count(fault), F.min(F.substring(fault, 1, 200)), *[F.max(exports.type_breadth(text)) for text in texts]
+        F.count(fault), F.min(F.substring(fault, 1, 200)), *map(F.max, undeclared)
     ).first()
     if faults:
         hint = "" if multi_line else "; if quoted text spans lines, ask for multi_line"
@@ -72,32 +76,41 @@ def read_csv(
     return records.select(*[text.cast(kind) for text, kind in zip(texts, kinds)]).toDF(*names)
 
 
+def _table_files(spark: SparkSession, path: str, suffixes: tuple[str, ...]) -> Manifest:
+    """The file at ``path`` whatever its name, or those of a folder that have one of the suffixes."""
+    everything = Manifest.below(spark, path)
+    if not Storage(spark).entry(path).is_folder:
+        return everything
+    if files := everything.with_suffix(suffixes):
+        everything.warn_of_others(suffixes)
+    return files
+
+
 def _split_records(
-    spark: SparkSession, path: str, row_limit: int | None, multi_line: bool
+    path: str, lines: DataFrame, headers: DataFrame, row_limit: int | None
 ) -> tuple[list[str], DataFrame]:
     """The header's names, and the stored records as ``text0``, ``text1`` and so on, or as ``malformed``."""
-    paths = [_unhidden(spark, path)]
-    lines = materialize(exports.read_spanning_records(spark, paths)) if multi_line else exports.read_lines(spark, paths)
-    files = exports.file_headers(lines)
-    headers = files.table.select("header", "names").distinct().take(2)
-    if len(headers) != 1 or headers[0]["names"] is None:
+    distinct = headers.groupBy("header").count().withColumn("names", csv_fields.column_names("header")).take(2)
+    if len(distinct) != 1 or distinct[0]["names"] is None:
         raise ValueError(f"{path} does not have one well-formed header throughout")
-    header, names = headers[0]
+    header, file_count, names = distinct[0]
     records = lines.where("line <> ''").withColumns({"names": F.lit(names), "is_header": F.col("line") == header})
     split = exports.with_fields(records if row_limit is None else records.where("NOT is_header").limit(row_limit))
     texts = [csv_fields.field_value(F.get("fields", at)).alias(f"text{at}") for at in range(len(names))]
     stored = materialize(split.select("is_header", F.expr("if(fields IS NULL, line, NULL) AS malformed"), *texts))
-    if stored.where("is_header").count() > files.rows:
+    if stored.where("is_header").count() > file_count:
         raise ValueError(f"{path} has malformed records that repeat the header")
     return names, stored.where("NOT is_header")
 
 
 def read_data(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read CSV or Parquet, going by the suffix of the path or of the files inside it."""
-    path = current_version(spark, path)
-    if path.endswith(CSV_SUFFIXES) or Storage(spark).find(path, "*.csv"):
-        return read_csv(spark, path, multi_line=multi_line)
-    return spark.read.parquet(literal_path(path))
+    """Read CSV or Parquet, going by the suffix of the file or of the files in the folder; not both at once."""
+    files = Manifest.below(spark, current_version(spark, path))
+    if not files.with_suffix(CSV_TABLE_SUFFIXES):
+        return read_parquet(spark, path)
+    if others := files.with_suffix(PARQUET_SUFFIXES):
+        raise ValueError(f"Beside its CSV files, {path} holds {others}; load it as a mixed folder")
+    return read_csv(spark, path, multi_line=multi_line)
 
 
 @dataclass(frozen=True)
@@ -119,67 +132,51 @@ def load_folder(
     header_names: Mapping[str, str] | None = None,
     required: Sequence[str] = (),
 ) -> FolderLoad:
-    """Load a folder's CSV and Parquet files into one table, aligning columns by name.
+    """Load a folder's CSV and Parquet files into one table, aligning columns by their exact names.
 
     Files with other suffixes are skipped, and ``source_format`` tells where a row came from.
-    With a ``schema`` only its columns are read; without one, all columns are, and CSV types are
-    inferred. CSV lines that ``exports.parse_exports`` rejects are left out and counted.
+    With a ``schema`` only its columns are read; without one, all columns are, each in the widest type
+    that any file needs (see ``drift``). CSV lines that ``exports.parse_exports`` rejects are left out
+    and counted.
     """
-    paths = find_files(spark, folder, pattern, CSV_SUFFIXES + PARQUET_SUFFIXES)
-    csv_paths = [path for path in paths if path.endswith(CSV_SUFFIXES)]
-    parquet_paths = [path for path in paths if path.endswith(PARQUET_SUFFIXES)]
-    wanted = None if schema is None else StructType.fromDDL(schema)
-
-    parts, rejected = {}, small_table(spark, [], "file_name string, raw_line string")
-    if csv_paths:
-        records = _parse_csv_files(exports.read_lines(spark, csv_paths), wanted, header_names or {}, required)
-        parts["csv"] = records.where(F.col("status") == exports.LOADED).drop("file_name", "status", "raw_line")
+    files = Manifest.matching(spark, folder, pattern, CSV_SUFFIXES + PARQUET_SUFFIXES)
+    csv_files, parquet_files = files.with_suffix(CSV_SUFFIXES), files.with_suffix(PARQUET_SUFFIXES)
+    declared = None if schema is None else StructType.fromDDL(schema)
+    layouts = drift.group_by_layout(parquet_files) if parquet_files else []
+
+    parts, rejected = [], small_table(spark, [], "file_name string, raw_line string")
+    types = drift.common_types(layouts, declared)
+    if csv_files:
+        lines = exports.read_lines(spark, csv_files.readable().paths)
+        number_format, own_schema = csv_fields.DECIMAL, declared
+        if declared is None:
+            number_format, own_schema = csv_fields.SCIENTIFIC, _common_schema(lines, header_names or {}, types)
+        records = exports.parse_exports(lines, own_schema, header_names or {}, required, number_format)
+        loaded = drift.Layout(csv_files, records.where(F.col("status") == exports.LOADED))
+        values = loaded._replace(rows=loaded.rows.drop("file_name", "status", "raw_line"))
+        types = drift.common_types([values, *layouts], declared)
+        parts.append(("csv", drift.conform(loaded, types, F.col("file_name"))))
         rejected = records.where(F.col("status") == exports.REJECTED).select(rejected.columns)
-    if parquet_paths:
-        parts["parquet"] = _load_parquet_files(spark, parquet_paths, wanted)
+    parts += [("parquet", drift.conform(layout, types)) for layout in layouts]
 
-    tagged = [part.select(F.lit(kind).alias("source_format"), "*") for kind, part in parts.items()]
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-    load = FolderLoad(rows, rejected, len(paths), rows.count(), rejected.count())
+    rows = reduce(DataFrame.union, [part.select(F.lit(kind).alias("source_format"), "*") for kind, part in parts])
+    load = FolderLoad(rows, rejected, len(files), rows.count(), rejected.count())
     log.info("Read %d files: %d rows, %d lines left out", load.files_read, load.rows_loaded, load.lines_left_out)
     return load
 
 
-def _parse_csv_files(
-    lines: DataFrame, schema: StructType | None, header_names: Mapping[str, str], required: Sequence[str]
-) -> DataFrame:
-    number_format = csv_fields.DECIMAL
-    if schema is None:
-        schema, number_format = _common_schema(lines, header_names), csv_fields.SCIENTIFIC
-    return exports.parse_exports(lines, schema, header_names, required, number_format)
-
+def _common_schema(lines: DataFrame, header_names: Mapping[str, str], stored: dict[str, DataType]) -> StructType:
+    """Every column of every CSV file, with the widest type that any of them needs for it.
 
-def _common_schema(lines: DataFrame, header_names: Mapping[str, str]) -> StructType:
-    """Every column of every file, with the widest type that any file needs for it."""
+    Text says nothing about its type, so such a column has the one in which Parquet files have ``stored`` it.
+    """
     has_values = F.col("row_count") > F.col("missing_count")
     breadth = F.array_position(F.lit(list(exports.INFERRED_TYPES)), F.col("inferred_type"))
     widest = F.coalesce(F.max_by("inferred_type", F.when(has_values, breadth)), F.lit("string"))
     columns = exports.infer_column_types(lines).groupBy("column_name").agg(widest, F.min("column_pos"))
-    renamed = {header: name for name, header in header_names.items()}
-    return StructType(
-        [
-            StructField(renamed.get(header, header), DataType.fromDDL(kind))
-            for header, kind, _ in sorted(columns.collect(), key=lambda row: (row[2], row[0]))
-        ]
-    )
-
-
-def _load_parquet_files(
-    spark: SparkSession, paths: Sequence[str], schema: StructType | None
-) -> DataFrame:
-    stored = spark.read.parquet(*map(literal_path, paths), mergeSchema=True)
-    if schema is None:
-        return stored
-    return stored.select(
-        *[
-            (as_column(field.name) if field.name in stored.columns else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in schema
-        ]
-    )
+    renamed, fields = {header: name for name, header in header_names.items()}, []
+    for header, kind, _ in sorted(columns.collect(), key=lambda row: (row[2], row[0])):
+        name, inferred = renamed.get(header, header), DataType.fromDDL(kind)
+        is_text = "string" in (kind, stored.get(name, inferred).simpleString())
+        fields.append(StructField(name, stored.get(name, inferred) if is_text else inferred))
+    return StructType(fields)

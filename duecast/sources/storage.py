@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -15,13 +16,22 @@ def base_name(path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 
 
+class Entry(NamedTuple):
+    """A file or folder under its qualified path."""
+
+    path: str
+    size: int
+    is_folder: bool
+
+
 class Storage:
     """Lists folders and keeps markers, settings and checkpoints beside the tables."""
 
     def __init__(self, spark: SparkSession):
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._file_util = spark._jvm.org.apache.hadoop.fs.FileUtil
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        self._scala = getattr(spark._jvm, "scala.Predef")
         self._written: set[str] = set()
 
     def _locate(self, path: str):
@@ -37,10 +47,33 @@ class Storage:
             raise FileNotFoundError(f"{path} does not exist")
         return path
 
+    def qualified(self, path: str) -> str:
+        """The absolute path, with the name of its file system."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
+    def entry(self, path: str) -> Entry:
+        system, location = self._locate(self.require(path))
+        return _to_entry(system.getFileStatus(location))
+
+    def entries(self, folder: str, pattern: str) -> list[Entry]:
+        """Like ``find``, with sizes and kinds."""
+        return sorted(map(_to_entry, self._glob(folder, pattern) or ()))
+
     def find(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths under ``folder`` that match a pattern such as ``*/*.csv``."""
+        if not (matches := self._glob(folder, pattern)):
+            return []
+        # Joined in the JVM, any number of paths crosses to Python in one call.
+        return sorted(self._scala.genericWrapArray(self._file_util.stat2Paths(matches)).mkString("\0").split("\0"))
+
+    def total_size(self, folder: str) -> int:
+        system, location = self._locate(folder)
+        return system.getContentSummary(location).getLength()
+
+    def _glob(self, folder: str, pattern: str):
         system, location = self._locate(f"{literal_path(folder)}/{pattern}")
-        return sorted(entry.getPath().toString() for entry in system.globStatus(location) or ())
+        return system.globStatus(location)
 
     def read(self, path: str) -> bytes:
         system, location = self._locate(self.require(path))
@@ -87,3 +120,7 @@ class Storage:
             system, location = self._locate(path)
             system.delete(location, True)
             self._written.remove(path)
+
+
+def _to_entry(status) -> Entry:
+    return Entry(status.getPath().toString(), status.getLen(), status.isDirectory())

@@ -13,6 +13,7 @@ from duecast.jobs.prediction import predict
 from duecast.runtime import materialize
 from duecast.sources import exports, files
 from duecast.sources.incremental import KeyedTable
+from duecast.sources.manifest import Manifest
 from duecast.sources.outputs import publish, read_quarantine
 from duecast.sources.storage import Storage
 from duecast.sources.tables import table_path
@@ -89,7 +90,7 @@ def test_missing_inputs_are_errors(spark, drop_folder, tmp_path):
 
 
 def test_types_are_inferred_per_file_from_all_values(spark, drop_folder):
-    paths = files.find_files(spark, str(drop_folder), "[hr]*.csv")
+    paths = Manifest.matching(spark, str(drop_folder), "[hr]*.csv").paths
     inferred = exports.infer_column_types(exports.read_lines(spark, paths))
     described = inferred.orderBy("file_name", "column_pos").drop("file_name", "column_pos")
     assert [tuple(row) for row in described.collect()] == [
@@ -173,7 +174,8 @@ def test_records_that_span_lines_and_tasks_are_read_unchanged(spark, tmp_path, s
 def test_exports_are_parsed_in_one_pass(spark, drop_folder, monkeypatch):
     plans = []
     monkeypatch.setattr(exports, "materialize", lambda frame: plans.append(physical_plan(frame)) or materialize(frame))
-    records = exports.parse_exports(exports.read_lines(spark, files.find_files(spark, str(drop_folder), "*.csv")))
+    paths = Manifest.matching(spark, str(drop_folder), "*.csv").paths
+    records = exports.parse_exports(exports.read_lines(spark, paths))
     assert [plan.count("FileScan text") for plan in (*plans, physical_plan(records))] == [1, 0]
 
 

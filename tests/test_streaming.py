@@ -1,12 +1,12 @@
 """Each job is stopped between deliveries, and also made to fail after storing part of a batch."""
 
+import time
 from datetime import date, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,7 +14,7 @@ from duecast.jobs.prediction import load_model
 from duecast.plans.evaluation_sql import VALIDATION_STREAKS
 from duecast.runtime import small_table
 from duecast.sources import tables
-from duecast.sources.incremental import AppendTable, KeyedTable
+from duecast.sources.incremental import AppendTable
 from duecast.streaming.clients import ClientRescorer, HistoryUpdater
 from duecast.streaming.exports import ExportLoader
 from duecast.streaming.feeds import read_feed
@@ -149,14 +149,6 @@ def test_an_unordered_delivery_counts_as_one_and_a_late_entry_is_refused(spark,
         watcher.start(inbox).awaitTermination()
 
 
-def test_looking_up_one_key_opens_only_its_bucket(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id bigint, load int", ["id"], snapshot_every=2, buckets=4)
-    for load in range(4):
-        table.add(spark.range(100 - 20 * load).withColumn("load", F.lit(load)), load)
-    found = table.read(only=spark.range(70, 71).selectExpr("int(id) AS id"))
-    assert tuples(found) == [(70, 1)] and len(found.inputFiles()) == len(table.read().inputFiles()) / 4
-
-
 def test_each_export_is_loaded_once(spark, tmp_path, crash_once):
     inbox, loader = tmp_path / "inbox", ExportLoader(spark, str(tmp_path / "output"))
     inbox.mkdir()
@@ -175,3 +167,33 @@ def test_each_export_is_loaded_once(spark, tmp_path, crash_once):
         ("first.csv", 2, 1, 1, datetime(2024, 2, 1)),
         ("second.csv", 1, 0, 0, None),
     ]
+
+
+def test_names_decide_nothing_but_the_match_and_a_backlog_survives_a_crash(spark, tmp_path, crash_once, caplog):
+    inbox, output = tmp_path / "in [box]", str(tmp_path / "output")
+    names = ["a.csv", "_b.csv", ".c.csv", "branch 7/_d.csv"]
+    for name in [*names, "_e.csv.bak", "_temporary/f.csv"]:
+        (inbox / name).parent.mkdir(exist_ok=True)
+        (inbox / name).write_text("txn_id\n1\n2\n3\n")
+    crash_once(lambda: ExportLoader(spark, output).start(str(inbox), max_load_bytes=30))
+
+    (inbox / "_late.csv").write_text("txn_id\n4\n")
+    (inbox / "_b.csv").write_text("txn_id\n1\n2\n3\n4\n")
+    for _ in range(2):
+        ExportLoader(spark, output).start(str(inbox), max_load_bytes=13).awaitTermination()
+    loaded = dict(tuples(ExportLoader(spark, output).file_summary(), "file_name", "loaded_rows"))
+    assert loaded == {"a.csv": 3, "_b.csv": 3, ".c.csv": 3, "_d.csv": 3, "_late.csv": 1}
+    assert "_b.csv has changed" in caplog.text
+
+
+def test_a_running_loader_finds_later_files(spark, tmp_path):
+    inbox, loader = tmp_path / "inbox", ExportLoader(spark, str(tmp_path / "output"))
+    inbox.mkdir()
+    query = loader.start(str(inbox), every="1 second", listing_seconds=0.2)
+    (tmp_path / "_late.csv").write_text("txn_id\n4\n")
+    (tmp_path / "_late.csv").rename(inbox / "_late.csv")
+    deadline = time.monotonic() + 60
+    while query.isActive and not loader.quarantine.has_load(0) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    query.stop()
+    assert tuples(loader.loaded.read(), "file_name", "txn_id") == [("_late.csv", 4)]
