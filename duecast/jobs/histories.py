@@ -51,7 +51,7 @@ class HistoryStore:
 
     Per client it keeps the number of rows seen and the newest ``max_length`` of them, with the
     extra ``fields``. Clients below the minimum are kept too, since later rows may lift them.
-    Clients are dealt into ``buckets``, fixed for the life of the store, and a load reads only its own.
+    The store is paged by client, so a small load reads and writes little more than its own clients.
     """
 
     def __init__(
@@ -61,7 +61,6 @@ class HistoryStore:
         fields: str = "target double",
         min_transactions: int = MIN_TRANSACTIONS,
         max_length: int = MAX_LENGTH,
-        buckets: int = 16,
     ):
         self.fields = StructType.fromDDL(fields).names
         self.min_transactions, self.max_length = min_transactions, max_length
@@ -69,7 +68,7 @@ class HistoryStore:
             "client_id bigint, rows_seen bigint, active_since string, changed_in string, entries"
             f" array<struct<undated boolean, txn_date timestamp_ntz, txn_id bigint, {fields}>>"
         )
-        self._table = KeyedTable(spark, folder, schema, ["client_id"], buckets=buckets)
+        self._table = KeyedTable(spark, folder, schema, ["client_id"], paged=True)
 
     def merge(self, transactions: DataFrame, load_id: str | int) -> None:
         """Upsert the clients of one load. A load that is already merged changes nothing."""

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
@@ -23,6 +23,11 @@ SALTS_PER_PARTITION = 16
 MIN_ROWS_PER_SALT = 32
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may take in memory to be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that would overfill a shuffle partition, and over how many salts to spread each.
@@ -120,8 +125,7 @@ class Lookup:
     def measure(cls, table: DataFrame) -> "Lookup":
         """For a table that is already stored."""
         rows, size_bytes = table.agg(F.count("*"), F.sum(_row_bytes(table))).collect()[0]
-        limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        return cls(table, rows, (size_bytes or 0) <= limit)
+        return cls(table, rows, (size_bytes or 0) <= broadcast_limit(table.sparkSession))
 
     @classmethod
     def build(cls, table: DataFrame) -> "Lookup":

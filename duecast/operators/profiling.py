@@ -11,6 +11,7 @@ from duecast.functions.columns import as_column
 from duecast.functions.dates import month_start
 from duecast.functions.missing import finite, nan_to_null
 from duecast.operators.buckets import fit_edges
+from duecast.operators.key_filter import mark_possible_keys
 from duecast.runtime import for_sketching, materialize, small_table
 
 log = logging.getLogger(__name__)
@@ -29,26 +30,39 @@ def quality_report(frame: DataFrame, table_name: str) -> DataFrame:
     """Per column its type and missing values, with the table's size and repeated rows.
 
     Null and NaN are both missing, and equal to each other; empty text is a value. Every column
-    with missing values is also logged as a warning. The table is read once.
+    with missing values is also logged as a warning.
+
+    The table is read twice. The first pass shuffles only a fingerprint per row. The second shuffles just
+    the rows whose fingerprint may repeat, and compares all their values, so the count is exact.
     """
-    floats = (FloatType, DoubleType)
-    values = [
-        (nan_to_null if isinstance(field.dataType, floats) else as_column)(field.name).alias(f"c{number}")
-        for number, field in enumerate(frame.schema)
-    ]
-    gaps = [F.expr(f"sum(count) FILTER (WHERE c{number} IS NULL)") for number in range(len(values))]
-    totals = frame.groupBy(*values).count().agg(F.sum("count"), F.count("*"), *gaps).collect()[0]
-    rows, distinct_rows, *missing_counts = [total or 0 for total in totals]
+    names = [f"c{number}" for number in range(len(frame.columns))]
+    floats = [name for name, field in zip(names, frame.schema) if isinstance(field.dataType, (FloatType, DoubleType))]
+    table = frame.toDF(*names).withColumns({name: nan_to_null(name) for name in floats})
+    fingerprint = row_fingerprint(table)
+    repeated = table.groupBy(fingerprint).count().where("count > 1").drop("count")
+    # All rows that are surely unique fall into one group, which each task counts before the shuffle.
+    groups = (
+        mark_possible_keys(table, fingerprint, repeated, "may_repeat")
+        .groupBy("may_repeat", *[F.expr(f"if(may_repeat, {name}, NULL)") for name in names])
+        .agg(F.count("*").alias("rows"), *[F.count(name).alias(name) for name in names])
+    )
+    sums = [F.sum("rows"), F.expr("sum(if(may_repeat, 1, rows))"), *[F.expr(f"sum(rows - {name})") for name in names]]
+    rows, distinct_rows, *missing_counts = [total or 0 for total in groups.agg(*sums).collect()[0]]
 
     report = []
     for (name, kind), missing in zip(frame.dtypes, missing_counts):
         percent = 100 * missing / rows if rows else None
         if missing:
             log.warning("%s.%s lacks %d values (%.1f%%)", table_name, name, missing, percent)
-        report.append((table_name, name, kind, missing, percent, rows, len(values), rows - distinct_rows))
+        report.append((table_name, name, kind, missing, percent, rows, len(names), rows - distinct_rows))
     return small_table(frame.sparkSession, report, QUALITY_SCHEMA)
 
 
+def row_fingerprint(table: DataFrame) -> Column:
+    """Eight bytes that are the same for equal rows. Spark cannot hash maps, so those play no part."""
+    return F.xxhash64(F.lit(0), *[name for name, kind in table.dtypes if "map<" not in kind])
+
+
 def column_statistics(
     frame: DataFrame, table_name: str, columns: Sequence[str] | None = None
 ) -> DataFrame:

@@ -34,22 +34,30 @@ _VERSIONS = f"{_NUMBER}*"
 def new_version(spark: SparkSession, folder: str, label: str = "") -> Iterator[str]:
     """Yield a path to write to; it becomes the current version if the block succeeds."""
     storage = Storage(spark)
-    taken = [int(base_name(path)[1 : 1 + _DIGITS]) for path in storage.find(folder, _VERSIONS)]
-    path = f"{folder}/v{max(taken, default=0) + 1:0{_DIGITS}d}" + (f"-{label}" if label else "")
+    taken = max((version_name(path)[0] for path in all_versions(storage, folder)), default=0)
+    path = f"{folder}/v{taken + 1:0{_DIGITS}d}" + (f"-{label}" if label else "")
     yield path
     storage.create(f"{path}/{COMPLETE_MARKER}")
 
 
+def all_versions(storage: Storage, folder: str, label: str | None = None) -> list[str]:
+    """The paths of the versions, unfinished ones too, newest first. That takes one listing of the folder."""
+    return storage.find(folder, _VERSIONS if label is None else f"{_NUMBER}-{label}")[::-1]
+
+
+def is_complete(storage: Storage, version: str) -> bool:
+    return storage.exists(f"{version}/{COMPLETE_MARKER}")
+
+
 def complete_versions(spark: SparkSession, folder: str, label: str | None = None) -> Iterator[str]:
     """The paths of the complete versions, newest first. Each is checked only when it is asked for."""
     storage = Storage(spark)
-    for path in reversed(storage.find(folder, _VERSIONS if label is None else f"{_NUMBER}-{label}")):
-        if storage.exists(f"{path}/{COMPLETE_MARKER}"):
-            yield path
+    return (path for path in all_versions(storage, folder, label) if is_complete(storage, path))
 
 
-def version_label(path: str) -> str:
-    return base_name(path).partition("-")[2]
+def version_name(path: str) -> tuple[int, str]:
+    """A version's number and label."""
+    return int(base_name(path)[1 : 1 + _DIGITS]), base_name(path).partition("-")[2]
 
 
 def current_version(spark: SparkSession, path: str) -> str:
