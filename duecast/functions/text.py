@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from duecast.functions.columns import ColumnLike, as_column
 
-# Unicode white space and the four ASCII separators, as the inside of a character class.
-WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
+# Unicode white space, as the inside of a character class that both Java and Arrow read.
+WHITE_SPACE = r"\t-\r\x85\pZ"
+# The file, group, record and unit separators, which Python's str.split also takes for white space.
+ASCII_SEPARATORS = r"\x1c-\x1f"
 # What cleaning keeps besides white space: lower-case Russian and Latin letters, and digits.
 KEPT_CHARACTERS = "а-яa-z0-9"
 
@@ -16,28 +18,32 @@ def lowered(text: ColumnLike) -> Column:
     return F.lower(F.coalesce(as_column(text), F.lit("")))
 
 
-def words(text: ColumnLike) -> Column:
-    """The pieces of the text between white space, as written."""
-    return F.array_remove(F.split(as_column(text), f"[{WHITE_SPACE}]"), "")
+def words(text: ColumnLike, ascii_separators: bool = False) -> Column:
+    """The pieces of the text between white space and, if asked, the ``ASCII_SEPARATORS``; as written."""
+    return F.array_remove(F.split(as_column(text), f"[{_blanks(ascii_separators)}]"), "")
 
 
-def tokens(text: ColumnLike) -> Column:
-    """The lower-cased words of the text, with their punctuation."""
-    return words(lowered(text))
+def tokens(text: ColumnLike, ascii_separators: bool = False) -> Column:
+    """The lower-cased ``words`` of the text, with their punctuation."""
+    return words(lowered(text), ascii_separators)
 
 
-def without_special(text: ColumnLike) -> Column:
-    """The text with nothing but ``KEPT_CHARACTERS`` and white space."""
-    return F.regexp_replace(as_column(text), f"[^{KEPT_CHARACTERS}{WHITE_SPACE}]", "")
+def without_special(text: ColumnLike, ascii_separators: bool = False) -> Column:
+    """The text with nothing but ``KEPT_CHARACTERS`` and what parts its ``words``."""
+    return F.regexp_replace(as_column(text), f"[^{KEPT_CHARACTERS}{_blanks(ascii_separators)}]", "")
 
 
 def clean_text(text: ColumnLike, lowercase: bool = True, remove_special: bool = True) -> Column:
     """Reduce a text to ``KEPT_CHARACTERS`` and single spaces.
 
     Other characters are deleted without leaving a gap, so "Web-Shop №7" becomes "webshop 7".
-    Capitals count as other characters when ``lowercase`` is off.
+    Capitals count as other characters when ``lowercase`` is off. The ``ASCII_SEPARATORS`` count as spaces.
     """
     cleaned = lowered(text) if lowercase else F.coalesce(as_column(text), F.lit(""))
     if remove_special:
-        cleaned = without_special(cleaned)
-    return F.array_join(words(cleaned), " ")
+        cleaned = without_special(cleaned, ascii_separators=True)
+    return F.array_join(words(cleaned, ascii_separators=True), " ")
+
+
+def _blanks(ascii_separators: bool) -> str:
+    return WHITE_SPACE + ASCII_SEPARATORS if ascii_separators else WHITE_SPACE

@@ -14,6 +14,7 @@ from duecast.models.risk_model import RiskModel
 from duecast.models.scoring import PATH_POINTS, SCORING_BATCH_SIZE
 from duecast.models.search import SearchedModel
 from duecast.models.settings import Config
+from duecast.models.sparse import SparseModel
 from duecast.models.transfer import SETTINGS_FILE
 from duecast.operators.metrics import evaluate_probabilities, score_summary
 from duecast.operators.transactions import standardize_columns
@@ -28,7 +29,7 @@ _NEEDED_TO_SCORE = ("client_id", "txn_date")
 
 def load_model(
     spark: SparkSession, model: str, word_vectors: str | None = None, config: str | None = None
-) -> RiskModel | SearchedModel:
+) -> RiskModel | SearchedModel | SparseModel:
     """Load the folder of a trained model or of a search, or a table of layers that fits the ``config`` file.
 
     Without a file, the layers must fit the settings saved beside them, or else the default ones.
@@ -38,8 +39,9 @@ def load_model(
     settings = Config.load(spark, config).model if config else None
     if SearchedModel.is_saved_in(spark, model):
         trained = SearchedModel.load(spark, model, vectors)
-    elif ModelFolder(spark, model).exists():
-        trained = RiskModel.from_folder(spark, model, vectors)
+    elif (folder := ModelFolder(spark, model)).exists():
+        is_sparse = folder.config().model.text_embedding == "tfidf"
+        trained = SparseModel.load(spark, model) if is_sparse else RiskModel.from_folder(spark, model, vectors)
     else:
         beside = f"{current_version(spark, model)}/{SETTINGS_FILE}"
         if vectors is None:

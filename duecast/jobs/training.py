@@ -11,7 +11,7 @@ from duecast.functions.missing import is_labelled
 from duecast.jobs.prediction import load_network
 from duecast.models import search
 from duecast.models.features import application_subjects, client_subjects, fit_history_vocabulary
-from duecast.models.fitting import fit_on_assembled, fit_on_subjects
+from duecast.models.fitting import fit_on_assembled, fit_on_subjects, fit_on_tfidf
 from duecast.models.logistic import TOLERANCE
 from duecast.models.settings import Config, ModelSettings, preset_names
 from duecast.models.training import metric_history
@@ -30,10 +30,11 @@ def train(
 
     ``config`` is a settings file or the name of a preset. Without ``word_vectors`` the model learns
     its own. Running the job again with the same data and ``output`` continues an interrupted run.
+    A model on TF-IDF vectors has neither word vectors nor epochs, and gives one row of metrics.
     """
     chosen = _config(spark, config)
     subjects = _labelled_clients(read_data(spark, train_data), read_data(spark, val_data), chosen.model)
-    return metric_history(spark, fit_on_subjects(subjects, _vectors(spark, word_vectors), chosen, output))
+    return _fit(subjects, word_vectors, chosen, output)
 
 
 def train_on_applications(
@@ -43,7 +44,7 @@ def train_on_applications(
     chosen = _config(spark, config)
     transactions = standardize_columns(read_data(spark, data), required=("client_id", "txn_date"))
     subjects = split_applications(read_data(spark, applications), transactions, chosen.model)
-    return metric_history(spark, fit_on_subjects(subjects, _vectors(spark, word_vectors), chosen, output))
+    return _fit(subjects, word_vectors, chosen, output)
 
 
 def split_applications(applications: DataFrame, transactions: DataFrame, settings: ModelSettings) -> DataFrame:
@@ -132,8 +133,12 @@ def _config(spark: SparkSession, name_or_path: str) -> Config:
     return Config.preset(name_or_path) if name_or_path in preset_names() else Config.load(spark, name_or_path)
 
 
-def _vectors(spark: SparkSession, path: str | None) -> DataFrame | None:
-    return read_parquet(spark, path) if path else None
+def _fit(subjects: DataFrame, word_vectors: str | None, config: Config, output: str) -> DataFrame:
+    spark = subjects.sparkSession
+    if config.model.text_embedding == "tfidf":
+        return fit_on_tfidf(subjects, config, output)
+    vectors = read_parquet(spark, word_vectors) if word_vectors else None
+    return metric_history(spark, fit_on_subjects(subjects, vectors, config, output))
 
 
 def _labelled_clients(train_rows: DataFrame, val_rows: DataFrame, settings: ModelSettings) -> DataFrame:

@@ -3,10 +3,12 @@
 A saved network is a Parquet table with a row per layer: ``layer_name``, ``weights`` (an array per
 output unit) and ``bias``. A checkpoint is such a table in a single file, with the optimizer's
 state in further columns and the run's metrics so far in the file's metadata. Being one file, it
-is either there whole or not at all.
+is either there whole or not at all. The vectors of rare categories are a table beside it, which is
+complete before the checkpoint names it.
 """
 
 import json
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duecast.models.network import Architecture, Network
 from duecast.operators.tensors import list_lengths, to_lists, to_vectors
-from duecast.sources.storage import Storage
+from duecast.sources.storage import Storage, literal_path
 
 LAYER_COLUMNS = ("layer_name", "weights", "bias")
 _MOMENT_COLUMNS = ("first_moment", "second_moment")
@@ -46,12 +48,13 @@ def _to_network(table: pa.Table, architecture: Architecture) -> Network:
 
 @dataclass(frozen=True)
 class Checkpoint:
-    """All that a run needs to go on: the network, Adam's state and every epoch's metrics."""
+    """All that a run needs to go on: the network, Adam's state, every epoch's metrics and any rare vectors."""
 
     network: Network
     moments: np.ndarray
     updates: float = 0.0
     history: tuple[dict, ...] = ()
+    rare_table: str | None = None
 
     @property
     def epoch(self) -> int:
@@ -72,6 +75,21 @@ class CheckpointFolder:
 
     def __init__(self, spark: SparkSession, run_folder: str, architecture: Architecture):
         self._storage, self._folder, self._architecture = Storage(spark), f"{run_folder}/checkpoints", architecture
+        self._spark, self._tables_by_epoch = spark, {}
+
+    def store_table(self, rows: DataFrame) -> str:
+        """Write a table beside the checkpoints, and return its name."""
+        name = f"table-{uuid.uuid4().hex[:12]}"
+        self._storage.create_folder(f"{self._folder}/{name}")
+        rows.write.parquet(f"{self._folder}/{name}/rows")
+        return name
+
+    def table(self, name: str, schema: str) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(literal_path(f"{self._folder}/{name}/rows"))
+
+    def discard_table(self, name: str | None) -> None:
+        """Drop a table, provided that this object stored it."""
+        self._storage.discard(f"{self._folder}/{name}")
 
     def save(self, checkpoint: Checkpoint) -> None:
         """Store the newest checkpoint, then drop this object's own that are neither best nor last."""
@@ -84,14 +102,16 @@ class CheckpointFolder:
             pa.array([bias for _, bias in layers.values()], pa.list_(pa.float32())),
             *[to_lists(pa.array(moment), sizes) for moment in checkpoint.moments],
         ]
-        progress = json.dumps({"updates": checkpoint.updates, "history": checkpoint.history})
+        progress = json.dumps({name: getattr(checkpoint, name) for name in ("updates", "history", "rare_table")})
         table = pa.table(columns, [*LAYER_COLUMNS, *_MOMENT_COLUMNS], metadata={"progress": progress})
         content = pa.BufferOutputStream()
         pq.write_table(table, content, use_dictionary=False)
         self._storage.create(self.path(checkpoint.epoch), content.getvalue().to_pybytes())
+        self._tables_by_epoch[checkpoint.epoch] = checkpoint.rare_table
         for epoch in range(1, checkpoint.epoch):
             if not checkpoint.best or epoch != checkpoint.best["epoch"]:
                 self._storage.discard(self.path(epoch))
+                self.discard_table(self._tables_by_epoch.get(epoch))
 
     def last(self) -> Checkpoint | None:
         paths = self._storage.find(self._folder, "epoch-*.parquet")
@@ -111,4 +131,4 @@ class CheckpointFolder:
         progress = json.loads(table.schema.metadata[b"progress"])
         moments = np.array([table[name].combine_chunks().flatten().to_numpy() for name in _MOMENT_COLUMNS])
         network = _to_network(table, self._architecture)
-        return Checkpoint(network, moments, progress["updates"], tuple(progress["history"]))
+        return Checkpoint(network, moments, progress["updates"], tuple(progress["history"]), progress.get("rare_table"))

@@ -5,6 +5,7 @@ that the model's settings name and, for training, a ``target``.
 """
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -139,7 +140,8 @@ def number_names(settings: ModelSettings, text_width: int) -> list[str]:
 
 def fit_history_vocabulary(subjects: DataFrame, settings: ModelSettings) -> DataFrame:
     """The TF-IDF vocabulary of the descriptions in the subjects' histories."""
-    return fit_vocabulary(history_texts(subjects, settings), size=settings.vocabulary_size)
+    texts = history_texts(subjects, settings)
+    return fit_vocabulary(texts, size=settings.vocabulary_size, ascii_separators=settings.ascii_separators)
 
 
 def category_hash(value: Column) -> Column:
@@ -161,19 +163,27 @@ def fit_vector_codes(subjects: DataFrame, settings: ModelSettings) -> DataFrame:
     return ranked.withColumn("code", F.col("code") + 1)
 
 
-def known_categories(codes: DataFrame, settings: ModelSettings) -> dict[str, np.ndarray]:
-    """Per column, the hashes of its categories by code. Too many for a model is an error, before any is fetched."""
-    counts = dict(codes.groupBy("column_name").count().collect())
-    if sum(count * settings.category_width(count) for count in counts.values()) > MAX_PARAMETERS:
-        raise ValueError(f"The vectors of {counts} categories are too large for a task; lower max_category_width")
-    hashed = codes.select("column_name", "code", category_hash(F.col("category")).alias("hash"))
-    table = hashed.toArrow().sort_by("code")
-    return {name: table.filter(pc.field("column_name") == name)["hash"].to_numpy() for name in counts}
+def known_categories(codes: DataFrame, settings: ModelSettings) -> tuple[dict[str, np.ndarray], dict[str, int]]:
+    """Per column, the hashes of its resident categories by code, and the number of all its categories.
+
+    More resident ones than a task can take is an error, before any is fetched.
+    """
+    counts, limit = dict(codes.groupBy("column_name").count().collect()), settings.resident_categories
+    if sum(min(n, limit) * settings.category_width(n, name) for name, n in counts.items()) > MAX_PARAMETERS:
+        raise ValueError(f"The vectors of {counts} categories are too large for a task; lower resident_categories")
+    resident = codes.where(F.col("code") <= limit)
+    table = resident.select("column_name", "code", category_hash(F.col("category")).alias("hash")).toArrow()
+    by_code = table.sort_by("code")
+    return {name: by_code.filter(pc.field("column_name") == name)["hash"].to_numpy() for name in counts}, counts
 
 
 @dataclass(frozen=True)
 class InputReader:
-    """Reads a batch of examples into network inputs, applying fitted codes and scaling."""
+    """Reads a batch of examples into network inputs, applying fitted codes and scaling.
+
+    ``known`` has the hashes of the categories whose vectors are in the network. A column's
+    ``category_counts`` is higher if it also has rare ones (see ``rare_vectors``).
+    """
 
     settings: ModelSettings
     steps: StepReader
@@ -181,6 +191,14 @@ class InputReader:
     known: dict[str, np.ndarray] = field(default_factory=dict)
     means: np.ndarray | float = 0.0
     deviations: np.ndarray | float = 1.0
+    category_counts: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def has_rare(self) -> bool:
+        return any(count > self.settings.resident_categories for count in self.category_counts.values())
+
+    def resident(self, column: str) -> np.ndarray:
+        return self.known.get(column, np.zeros(0, np.int64))
 
     @property
     def columns(self) -> list[str]:
@@ -194,8 +212,8 @@ class InputReader:
 
     def architecture(self) -> Architecture:
         def shapes(columns: tuple[str, ...]) -> tuple[CategoryShape, ...]:
-            counts = {name: len(self.known.get(name, ())) for name in columns}
-            return tuple(CategoryShape(name, n + 1, settings.category_width(n)) for name, n in counts.items())
+            widths = {name: settings.category_width(self.category_counts.get(name, 0), name) for name in columns}
+            return tuple(CategoryShape(name, len(self.resident(name)) + 1, width) for name, width in widths.items())
 
         settings = self.settings
         return Architecture(
@@ -227,8 +245,15 @@ class InputReader:
         return Inputs(steps, step_codes, lengths, np.where(np.isfinite(numbers), numbers, 0.0), codes)
 
     def _codes(self, hashes: pa.Array, columns: tuple[str, ...]) -> np.ndarray:
-        places = [
-            pc.index_in(values, pa.array(self.known.get(name, []), pa.int64())).fill_null(-1)
-            for name, values in zip(columns, to_matrix(hashes, len(columns)).T)
-        ]
-        return np.column_stack(places) + 1
+        codes = []
+        for name, values in zip(columns, to_matrix(hashes, len(columns)).T):
+            ordered, their_codes = self._sorted_hashes[name]
+            places = np.searchsorted(ordered, values)
+            codes.append(np.where(ordered[places] == values, their_codes[places], 0))
+        return np.column_stack(codes)
+
+    @cached_property
+    def _sorted_hashes(self) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        """Per column, its hashes in order with their codes, and a last entry at which every search can end."""
+        last, tables = np.iinfo(np.int64).max, {name: self.resident(name) for name in self.settings.all_categories}
+        return {name: (np.append(np.sort(own), last), np.append(own.argsort() + 1, 0)) for name, own in tables.items()}

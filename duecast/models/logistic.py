@@ -1,93 +1,150 @@
-"""Logistic default models with MLlib.
+"""Logistic default models on dense features, any number of them from the same few passes over the data.
 
-Examples have a ``target`` of 0 or 1 and ``features``, an array of numbers.
+Examples have a ``target`` of 0 or 1 and ``features``, an array of up to several hundred numbers. A pass
+sums the loss, the gradient and the curvature of every model that is still moving, and Newton's method
+needs about ten passes, however strongly the features are correlated and however many models there are.
 """
 
 import json
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from duecast.models.losses import Loss
 from duecast.models.network import sigmoid
 from duecast.operators.metrics import evaluate_probabilities
-from duecast.operators.tensors import map_slices, to_matrix, to_vectors
+from duecast.operators.tensors import Passes, map_slices, to_matrix, to_vectors
 from duecast.sources.outputs import current_version, new_version
 from duecast.sources.storage import Storage
 
 WEIGHT_DECAY = 1e-4
 TOLERANCE = 1e-9
-MAX_STEPS = 3000
-# Every step of the optimizer is a Spark job, so a task should have this many values to work on.
-VALUES_PER_TASK = 1_000_000
+MAX_PASSES = 200
 
 
-def fit_logistic(
+@dataclass(frozen=True)
+class LinearModel:
+    """A logit of ``intercept`` plus the ``coefficients`` times the features at ``positions``."""
+
+    positions: list[int]
+    coefficients: list[float]
+    intercept: float
+
+    def logits(self, features: np.ndarray) -> np.ndarray:
+        # Unlike a matrix product, this gives equal rows the same logit to the last bit, so that ties stay ties.
+        return (features[:, self.positions] * self.coefficients).sum(axis=1) + self.intercept
+
+
+@dataclass
+class _Descent:
+    """One model on its way to the minimum. A point lists its coefficients and then its intercept."""
+
+    positions: list[int]
+    weight_decay: float
+    trial: np.ndarray = field(init=False)
+    accepted: np.ndarray | None = None
+    lowest: float = np.inf
+    is_done: bool = False
+
+    def __post_init__(self):
+        self.trial = np.zeros(len(self.positions) + 1)
+
+    def advance(self, means: np.ndarray, tolerance: float) -> None:
+        """Choose the next trial point from the loss, the gradient and the curvature at this one."""
+        width = len(self.trial)
+        penalty = np.append(np.full(width - 1, self.weight_decay), 0)
+        objective = means[0] + penalty @ self.trial**2 / 2
+        if objective > self.lowest * (1 + tolerance):
+            self.trial = (self.trial + self.accepted) / 2
+            return
+        gradient = means[1 : 1 + width] + penalty * self.trial
+        curvature = means[1 + width :].reshape(width, width) + np.diag(penalty)
+        scale = 1 / np.sqrt(np.maximum(curvature.diagonal(), np.finfo(float).tiny))
+        step = scale * np.linalg.lstsq(scale[:, None] * curvature * scale, scale * gradient)[0]
+        self.accepted, self.lowest, self.trial = self.trial, objective, self.trial - step
+        self.is_done = gradient @ step / 2 <= tolerance * objective
+
+
+def fit_logistics(
     train: DataFrame,
-    positions: Sequence[int],
-    weight_decay: float = WEIGHT_DECAY,
+    choices: Sequence[tuple[Sequence[int], float]],
     weight_column: str | None = None,
     tolerance: float = TOLERANCE,
-    rows: int | None = None,
-) -> PipelineModel:
-    """Fit on the given ``positions`` of ``features``, which stay unscaled.
+) -> list[LinearModel]:
+    """One model per choice of positions in ``features``, which stay unscaled, and of a weight decay.
 
-    The loss is the weighted mean cross-entropy plus ``weight_decay / 2`` times the squared
-    coefficients; the intercept is free. Passing the number of ``rows`` saves counting them.
+    The loss is the weighted mean cross-entropy plus half the weight decay times the squared coefficients;
+    the intercept is free. A fit ends when less than the share ``tolerance`` of its loss is left to gain.
     """
-    slicer = VectorSlicer(inputCol="features", outputCol="chosen_features", indices=list(positions))
-    regression = LogisticRegression(
-        featuresCol="chosen_features",
-        labelCol="target",
-        family="binomial",
-        regParam=weight_decay,
-        standardization=False,
-        tol=tolerance,
-        maxIter=MAX_STEPS,
-    )
-    if weight_column:
-        regression.setWeightCol(weight_column)
-    tasks = 1 + (train.count() if rows is None else rows) * len(positions) // VALUES_PER_TASK
-    vectors = train.withColumn("features", array_to_vector(F.col("features")))
-    return Pipeline(stages=[slicer, regression]).fit(vectors.coalesce(tasks))
-
-
-def score_logistic(examples: DataFrame, models: Sequence[PipelineModel]) -> DataFrame:
+    weight = F.col(weight_column) if weight_column else F.lit(1.0)
+    passes = Passes(train.select("features", "target", weight.alias("weight")))
+    descents = [_Descent(list(positions), weight_decay) for positions, weight_decay in choices]
+    for _ in range(MAX_PASSES):
+        if not (moving := [descent for descent in descents if not descent.is_done]):
+            return [LinearModel(one.positions, one.trial[:-1].tolist(), float(one.trial[-1])) for one in descents]
+        cuts = np.cumsum([1, *(1 + len(one.trial) * (1 + len(one.trial)) for one in moving)])
+        sums = passes.total(partial(_newton_sums, [(one.positions, one.trial) for one in moving]), int(cuts[-1]))
+        if not (np.isfinite(sums).all() and sums[0] > 0):
+            raise ArithmeticError("A logistic model needs examples, with finite features and positive weights")
+        for descent, own in zip(moving, np.split(sums, cuts)[1:]):
+            descent.advance(own / sums[0], tolerance)
+    raise ArithmeticError(f"No minimum was reached in {MAX_PASSES} passes; try a higher weight decay")
+
+
+def fit_logistic(
+    train: DataFrame, positions: Sequence[int], weight_decay: float = WEIGHT_DECAY, weight_column: str | None = None
+) -> LinearModel:
+    return fit_logistics(train, [(positions, weight_decay)], weight_column)[0]
+
+
+def _newton_sums(points: list[tuple[list[int], np.ndarray]], batch: pa.RecordBatch) -> np.ndarray:
+    """The batch's weight, and then its weighted loss, gradient and curvature at each point."""
+    features, targets, weights = _matrix(batch), batch["target"].to_numpy(), batch["weight"].to_numpy()
+    sums = [[weights.sum()]]
+    for positions, point in points:
+        design = np.column_stack([features[:, positions], np.ones(len(batch))])
+        logits = design @ point
+        losses, slopes = Loss().with_slopes(logits, targets)
+        scaled = design * np.sqrt(weights * sigmoid(logits) * sigmoid(-logits))[:, None]
+        sums += [[weights @ losses], (weights * slopes) @ design, np.ravel(scaled.T @ scaled)]
+    return np.concatenate(sums)
+
+
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return to_matrix(batch["features"], len(batch["features"][0]))
+
+
+def score_logistic(examples: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
     """One row per example and ``model_no`` with its ``score``, from a single pass."""
-    fitted = [
-        (slicer.getIndices(), regression.coefficients.toArray(), regression.intercept)
-        for slicer, regression in (model.stages for model in models)
-    ]
 
     def apply_all(batch: pa.RecordBatch) -> list[pa.Array]:
-        features = to_matrix(batch["features"], len(batch["features"][0]))
-        logits = [(features[:, positions] * weights).sum(axis=1) + bias for positions, weights, bias in fitted]
-        return [to_vectors(sigmoid(np.column_stack(logits)), np.float64)]
+        features = _matrix(batch)
+        return [to_vectors(sigmoid(np.column_stack([model.logits(features) for model in models])), np.float64)]
 
     scored = map_slices(examples, ["features"], apply_all, "scores array<double>")
     return scored.select("*", F.posexplode("scores").alias("model_no", "score")).drop("scores")
 
 
-def evaluate_logistic(examples: DataFrame, models: Sequence[PipelineModel]) -> list[Row]:
+def evaluate_logistic(examples: DataFrame, models: Sequence[LinearModel]) -> list[Row]:
     """Each model's ``gini`` and ``recall`` on the examples; 0 where they are undefined."""
     measured = evaluate_probabilities(score_logistic(examples, models), ["model_no"])
     by_number = {row["model_no"]: row for row in measured.fillna(0.0).collect()}
     return [by_number.get(number, Row(gini=0.0, recall=0.0)) for number in range(len(models))]
 
 
-def save_logistic(spark: SparkSession, model: PipelineModel, settings: dict, folder: str) -> None:
-    """Replace the model in ``folder``, with its settings as JSON beside it."""
+def save_logistic(spark: SparkSession, model: LinearModel, settings: dict, folder: str) -> None:
+    """Replace the model in ``folder``, with its settings beside it."""
     with new_version(spark, folder) as path:
-        model.save(f"{path}/pipeline")
-        Storage(spark).create(f"{path}/settings.json", json.dumps(settings, indent=2).encode())
+        for name, content in {"model": asdict(model), "settings": settings}.items():
+            Storage(spark).create(f"{path}/{name}.json", json.dumps(content, indent=2).encode())
 
 
-def load_logistic(spark: SparkSession, folder: str) -> tuple[PipelineModel, dict]:
+def load_logistic(spark: SparkSession, folder: str) -> tuple[LinearModel, dict]:
     path = current_version(spark, folder)
-    return PipelineModel.load(f"{path}/pipeline"), json.loads(Storage(spark).read(f"{path}/settings.json"))
+    model, settings = (json.loads(Storage(spark).read(f"{path}/{name}.json")) for name in ("model", "settings"))
+    return LinearModel(**model), settings

@@ -6,6 +6,8 @@
   rows, where it applies;
 * ``checkpoints``: the best and the last epoch;
 * ``metrics``: a CSV row per epoch.
+
+A model on TF-IDF vectors has the single table ``terms`` in place of fitted tables and checkpoints.
 """
 
 from collections.abc import Sequence
@@ -18,6 +20,7 @@ from duecast.functions.columns import as_column
 from duecast.models.checkpoints import CheckpointFolder
 from duecast.models.features import InputReader, known_categories
 from duecast.models.network import Network
+from duecast.models.rare_vectors import RARE_SCHEMA
 from duecast.models.settings import Config, ModelSettings
 from duecast.operators.buckets import HISTORY_FEATURES, Edges, edges_from_table
 from duecast.operators.embedding import StepReader, TextEmbedder
@@ -74,18 +77,22 @@ class ModelFolder:
         return self.table("word_vectors") if has_own else given
 
     def embedder(self, settings: ModelSettings, word_vectors: DataFrame | None) -> TextEmbedder:
-        return TextEmbedder(self.word_vectors(word_vectors), self.table("vocabulary") if settings.use_tfidf else None)
+        vocabulary = self.table("vocabulary") if settings.use_tfidf else None
+        return TextEmbedder(self.word_vectors(word_vectors), vocabulary, settings.ascii_separators)
 
     def edges(self, settings: ModelSettings) -> Edges:
         return edges_from_table(self.table("edges"), HISTORY_FEATURES) if settings.bucket_shares else {}
 
     def reader(self, settings: ModelSettings, steps: StepReader) -> InputReader:
         means, deviations = Normalizer.from_table(self.table("scaling")).as_arrays()
-        known = known_categories(self.table("codes"), settings) if settings.all_categories else {}
-        return InputReader(settings, steps, len(means), known, means, deviations)
-
-    def best_network(self, reader: InputReader) -> Network:
-        return CheckpointFolder(self.spark, self.path, reader.architecture()).best().network
+        known, counts = known_categories(self.table("codes"), settings) if settings.all_categories else ({}, {})
+        return InputReader(settings, steps, len(means), known, means, deviations, counts)
+
+    def best_network(self, reader: InputReader) -> tuple[Network, DataFrame | None]:
+        """The best epoch's network, and its table of rare vectors if it has one."""
+        checkpoints = CheckpointFolder(self.spark, self.path, reader.architecture())
+        best = checkpoints.best()
+        return best.network, checkpoints.table(best.rare_table, RARE_SCHEMA) if best.rare_table else None
 
     @property
     def _config_path(self) -> str:

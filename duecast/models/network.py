@@ -42,7 +42,7 @@ class Inputs(NamedTuple):
         return np.arange(lengths.sum()) + np.repeat(shifts, lengths)
 
     def take(self, rows: np.ndarray) -> "Inputs":
-        at = self.step_rows(rows)
+        at = self.step_rows(rows) if len(self.steps) else rows[:0]
         return Inputs(self.steps[at], self.step_codes[at], *(part[rows] for part in self[2:]))
 
 
@@ -69,6 +69,14 @@ class Architecture:
         if self.parameter_count() > MAX_PARAMETERS:
             raise ValueError(f"{self.parameter_count()} parameters are too many to send to every task")
 
+    @property
+    def tables(self) -> tuple[CategoryShape, ...]:
+        return self.step_categories + self.categories
+
+    def vector_values(self) -> int:
+        """How many parameters the category vectors take. They come before all others."""
+        return sum(table.vectors * table.width for table in self.tables)
+
     def directions(self, level: int) -> list[str]:
         """The suffixes of a recurrent level's layer names, one per reading direction."""
         suffix = f"_{level + 1}" if level else ""
@@ -76,8 +84,7 @@ class Architecture:
 
     def shapes(self) -> dict[str, tuple[int, int, int]]:
         """Each layer's rows and columns of weights, and the size of its bias."""
-        tables = self.step_categories + self.categories
-        shapes = {f"vectors:{table.column}": (table.vectors, table.width, 0) for table in tables}
+        shapes = {f"vectors:{table.column}": (table.vectors, table.width, 0) for table in self.tables}
         hidden, encoded = self.hidden_size, 0
         width = self.step_width + sum(table.width for table in self.step_categories)
         for level in range(self.recurrent_layers):
@@ -115,11 +122,11 @@ class Network:
 
     @classmethod
     def untrained(cls, architecture: Architecture, seed: int) -> "Network":
-        """Glorot-uniform weights, zero biases and category vectors close to zero."""
+        """Glorot-uniform weights, and zeros for biases and category vectors."""
         network = cls(architecture, np.zeros(architecture.parameter_count(), np.float32))
         random = np.random.default_rng(seed)
-        for weights, bias in network.layers.values():
-            reach = np.sqrt(6 / sum(weights.shape)) if len(bias) else 0.02
+        for weights, _ in list(network.layers.values())[len(architecture.tables) :]:
+            reach = np.sqrt(6 / sum(weights.shape))
             weights[:] = random.uniform(-reach, reach, weights.shape)
         return network
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecast.models import features, scoring
+from duecast.models import features, rare_vectors, scoring
 from duecast.models.checkpoints import read_network
 from duecast.models.features import InputReader
 from duecast.models.model_folder import ModelFolder
@@ -26,6 +26,7 @@ class RiskModel:
     embedder: TextEmbedder
     reader: InputReader
     network: Network
+    rare: DataFrame | None = None
     edges: Edges = field(default_factory=dict)
 
     @classmethod
@@ -36,7 +37,7 @@ class RiskModel:
         settings = settings or ModelSettings()
         if settings.use_tfidf or settings.all_categories or settings.bucket_shares:
             raise ValueError("These settings need fitted tables; load the model's whole folder")
-        embedder = TextEmbedder(word_vectors)
+        embedder = TextEmbedder(word_vectors, ascii_separators=settings.ascii_separators)
         reader = InputReader(settings, embedder.reader, len(features.number_names(settings, embedder.width)))
         return cls(embedder, reader, read_network(layers, reader.architecture()))
 
@@ -47,7 +48,7 @@ class RiskModel:
         settings = folder.config().model
         embedder = folder.embedder(settings, word_vectors)
         reader = folder.reader(settings, embedder.reader)
-        return cls(embedder, reader, folder.best_network(reader), folder.edges(settings))
+        return cls(embedder, reader, *folder.best_network(reader), folder.edges(settings))
 
     @property
     def settings(self) -> ModelSettings:
@@ -83,17 +84,20 @@ class RiskModel:
             }
         )
 
-    def category_vectors(self, spark: SparkSession) -> DataFrame:
-        """The learned ``vector`` of each ``column_name`` and ``code``."""
-        rows = [
-            (column, code, vector)
-            for column in self.settings.all_categories
-            for code, vector in enumerate(self.network.category_table(column))
-        ]
-        return small_table(spark, rows, "column_name string, code bigint, vector array<float>")
+    def category_vectors(self, codes: DataFrame) -> DataFrame:
+        """The learned ``vector`` of each ``column_name`` and ``code``, given the model's table of ``codes``."""
+        columns = self.settings.all_categories
+        rows = [(name, *pair) for name in columns for pair in enumerate(self.network.category_table(name))]
+        resident = small_table(codes.sparkSession, rows, "column_name string, code bigint, vector array<float>")
+        if self.rare is None:
+            return resident
+        named = rare_vectors.without_moments(self.rare).withColumn("column_name", F.lit([*columns])[F.col("column_no")])
+        hashed = codes.withColumn("hash", features.category_hash(F.col("category")))
+        return resident.union(hashed.join(named, ["column_name", "hash"]).select("column_name", "code", "state"))
 
     def _examples(self, subjects: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-        return features.to_examples(subjects, self.settings, self.embedder, keep, self.edges)
+        examples = features.to_examples(subjects, self.settings, self.embedder, keep, self.edges)
+        return rare_vectors.attach(examples, self.settings, self.rare)
 
 
 def score_assembled(assembled: DataFrame, id_column: str, path: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -101,4 +105,5 @@ def score_assembled(assembled: DataFrame, id_column: str, path: str, keep: tuple
     folder = ModelFolder(assembled.sparkSession, path)
     reader = folder.reader(folder.config().model, StepReader.for_vectors(assembled))
     examples = features.from_assembled(assembled, id_column, reader.settings, reader.steps, keep)
-    return scoring.predict(examples, reader, folder.best_network(reader))
+    network, rare = folder.best_network(reader)
+    return scoring.predict(rare_vectors.attach(examples, reader.settings, rare), reader, network)

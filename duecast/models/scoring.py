@@ -1,4 +1,7 @@
-"""Applying a network to a table of examples. Each function is a map without any shuffle."""
+"""Applying a network to a table of examples. Each function is a map without any shuffle.
+
+For a model with rare categories, the examples must bring their vectors (see ``rare_vectors.attach``).
+"""
 
 from collections.abc import Callable, Iterator
 
@@ -8,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from duecast.models.features import InputReader
 from duecast.models.network import Inputs, Network, sigmoid
+from duecast.models.rare_vectors import LocalState
 from duecast.operators.embedding import StepReader
 from duecast.operators.tensors import list_lengths, map_slices, to_lists, to_matrix, to_vectors
 
@@ -20,12 +24,12 @@ def predict(
 ) -> DataFrame:
     """Replace the input columns by ``logit`` and ``score``, the probability of default."""
 
-    def compute(batch: pa.RecordBatch) -> list[np.ndarray]:
-        exact = network.in_double_precision()
-        logits = _in_batches(reader(batch), batch_size, lambda inputs: exact.forward(inputs)[0])
+    def compute(inputs: Inputs, local: Network) -> list[np.ndarray]:
+        exact = local.in_double_precision()
+        logits = _in_batches(inputs, batch_size, lambda part: exact.forward(part)[0])
         return [logits, sigmoid(logits)]
 
-    return map_slices(examples, reader.columns, compute, "logit double, score double")
+    return _map_inputs(examples, reader, network, compute, "logit double, score double")
 
 
 def embed(
@@ -35,11 +39,11 @@ def embed(
     if not network.architecture.recurrent_layers:
         raise ValueError("This model has no encoder; its history vector is the pooled text vectors")
 
-    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        exact = network.in_double_precision()
-        return [to_vectors(_in_batches(reader(batch), batch_size, lambda inputs: exact.encode(inputs)[0]))]
+    def compute(inputs: Inputs, local: Network) -> list[pa.Array]:
+        exact = local.in_double_precision()
+        return [to_vectors(_in_batches(inputs, batch_size, lambda part: exact.encode(part)[0]))]
 
-    return map_slices(examples, reader.columns, compute, "embedding array<float>")
+    return _map_inputs(examples, reader, network, compute, "embedding array<float>")
 
 
 def attribute(
@@ -56,13 +60,13 @@ def attribute(
     add up to ``logit - blank_logit``, the more closely the more ``path_points`` are taken.
     """
 
-    def compute(batch: pa.RecordBatch) -> list:
-        inputs, exact = reader(batch), network.in_double_precision()
+    def compute(inputs: Inputs, local: Network) -> list:
+        exact = local.in_double_precision()
         logits = _in_batches(inputs, batch_size, lambda part: exact.forward(part)[0])
-        blank_logits = _in_batches(inputs, batch_size, lambda part: network.forward(_faded(part, 0))[0])
+        blank_logits = _in_batches(inputs, batch_size, lambda part: local.forward(_faded(part, 0))[0])
         of_steps, of_numbers = np.zeros(len(inputs.steps)), np.zeros_like(inputs.numbers)
         for rows in _similar_lengths(inputs.lengths, batch_size):
-            shares = _integrate_gradients(network, inputs.take(rows), path_points)
+            shares = _integrate_gradients(local, inputs.take(rows), path_points)
             of_steps[inputs.step_rows(rows)], of_numbers[rows] = shares
         return [
             sigmoid(logits),
@@ -76,7 +80,7 @@ def attribute(
         "score double, logit double, blank_logit double,"
         " step_importance array<double>, feature_importance array<double>"
     )
-    return map_slices(examples, reader.columns, compute, outputs)
+    return _map_inputs(examples, reader, network, compute, outputs)
 
 
 def predict_with(
@@ -111,6 +115,18 @@ def predict_with(
     return map_slices(examples, ["steps", *code_columns], compute, "score double")
 
 
+def _map_inputs(
+    examples: DataFrame, reader: InputReader, network: Network, compute: Callable[[Inputs, Network], list], outputs: str
+) -> DataFrame:
+    """Give ``compute`` each slice's inputs, and the network with the rare vectors that the slice brings."""
+
+    def apply(batch: pa.RecordBatch) -> list:
+        local = LocalState(reader, network.parameters[None], batch["rare"].flatten() if reader.has_rare else None)
+        return compute(local.reader(batch), Network(local.reader.architecture(), local.state[0]))
+
+    return map_slices(examples, [*reader.columns, "rare"], apply, outputs)
+
+
 def _similar_lengths(lengths: np.ndarray, batch_size: int) -> Iterator[np.ndarray]:
     if batch_size < 1:
         raise ValueError(f"A batch holds at least one example, not {batch_size}")

@@ -1,7 +1,7 @@
 """Comparing settings of a logistic model on pooled sequences by their validation Gini.
 
 Every feature that any candidate may use is computed once. Candidates pick their positions from
-that table, are fitted side by side, and are all validated in one pass.
+that table, share every pass of their fits, and are all validated in one more.
 """
 
 import math
@@ -11,7 +11,6 @@ from dataclasses import asdict, astuple, dataclass
 from functools import partial
 from itertools import product
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +18,10 @@ from duecast.functions.missing import is_labelled
 from duecast.functions.sequences import length
 from duecast.models.logistic import (
     TOLERANCE,
+    LinearModel,
     evaluate_logistic,
     fit_logistic,
+    fit_logistics,
     load_logistic,
     save_logistic,
     score_logistic,
@@ -117,7 +118,7 @@ def candidates(search_type: str, layout: FeatureLayout, trials: int = 8, seed: i
 @dataclass(frozen=True)
 class Trial:
     candidate: Candidate
-    model: PipelineModel
+    model: LinearModel
     val_gini: float
     is_best: bool
 
@@ -127,16 +128,12 @@ def run_search(
 ) -> list[Trial]:
     """Fit each candidate on ``split`` 'train', and save the best on 'val' to ``folder``.
 
-    A fit ends when its loss improves by less than the share ``tolerance``.
+    A fit ends when less than the share ``tolerance`` of its loss is left to gain.
     """
     spark, train = examples.sparkSession, only(examples, TRAIN)
-    rows = sum(balancing.class_sizes(train))
-
-    def fit(candidate: Candidate) -> PipelineModel:
-        positions = layout.positions(candidate.pooling, candidate.use_tfidf)
-        return fit_logistic(train, positions, candidate.weight_decay, tolerance=tolerance, rows=rows)
-
-    models = concurrently(spark, [partial(fit, candidate) for candidate in tried])
+    balancing.class_sizes(train)
+    choices = [(layout.positions(one.pooling, one.use_tfidf), one.weight_decay) for one in tried]
+    models = fit_logistics(train, choices, tolerance=tolerance)
     ginis = [row["gini"] for row in evaluate_logistic(only(examples, VAL), models)]
     best = ginis.index(max(ginis))
     settings = {**asdict(tried[best]), "val_gini": ginis[best], "features": layout.names}
@@ -148,7 +145,7 @@ def run_search(
 class SearchedModel:
     """The saved winner of a search on client histories. It scores subjects as a ``RiskModel`` does."""
 
-    pipeline: PipelineModel
+    model: LinearModel
     word_vectors: DataFrame
     vocabulary: DataFrame
     settings: ModelSettings = ModelSettings()
@@ -160,13 +157,13 @@ class SearchedModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str, word_vectors: DataFrame | None = None) -> "SearchedModel":
         folder = ModelFolder(spark, path)
-        pipeline, _ = load_logistic(spark, f"{path}/model")
-        return cls(pipeline, folder.word_vectors(word_vectors), folder.table("vocabulary"))
+        model, _ = load_logistic(spark, f"{path}/model")
+        return cls(model, folder.word_vectors(word_vectors), folder.table("vocabulary"))
 
     def score(self, subjects: DataFrame, keep: tuple[str, ...] = (), batch_size: int | None = None) -> DataFrame:
         """``id``, the ``keep`` columns and ``score``. A linear model has no use for a ``batch_size``."""
         examples, _ = history_features(subjects, self.word_vectors, self.vocabulary, keep)
-        return score_logistic(examples, [self.pipeline]).drop("model_no")
+        return score_logistic(examples, [self.model]).drop("model_no")
 
 
 def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
@@ -183,7 +180,7 @@ def compare_balancing(examples: DataFrame, layout: FeatureLayout) -> DataFrame:
     spark, train, validation = examples.sparkSession, only(examples, TRAIN), only(examples, VAL)
     sizes = balancing.class_sizes(train)
 
-    def fit(method: str) -> PipelineModel:
+    def fit(method: str) -> LinearModel:
         if method == "class_weight":
             return fit_logistic(with_class_weight(train), layout.positions(), weight_column="class_weight")
         rows = train if method == "none" else materialize(balancing.rebalance(train, "id", method))

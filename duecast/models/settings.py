@@ -9,6 +9,7 @@ from importlib import resources
 from pyspark.sql import SparkSession
 
 from duecast.operators.histories import MAX_LENGTH
+from duecast.operators.metrics import FOCAL_ALPHA, FOCAL_GAMMA
 from duecast.operators.splits import SEED
 from duecast.operators.tensors import POOLINGS
 from duecast.operators.tfidf import VOCABULARY_SIZE
@@ -18,7 +19,9 @@ from duecast.sources.storage import Storage
 
 CATEGORY_SIZINGS = ("sqrt", "log2", "fixed")
 SCHEDULES = ("constant", "cosine", "cyclical")
-STOPPING_METRICS = ("gini", "auc", "accuracy", "f1")
+STOPPING_METRICS = ("gini", "auc", "accuracy", "f1", "loss")
+LOSSES = ("bce", "focal", "weighted_bce")
+TEXT_EMBEDDINGS = ("words", "tfidf")
 
 
 @dataclass(frozen=True)
@@ -29,14 +32,24 @@ class ModelSettings:
     ``step_categories`` name fields of a transaction; ``categories`` and ``numbers`` name columns
     of the client or application that is scored. ``clean_text`` reduces descriptions to letters and
     digits first. ``bucket_shares`` adds the history's shares of each decile of amount and of age.
+    With ``ascii_separators``, words also end at U+001C to U+001F.
+
+    A column's vectors are as wide as ``category_widths`` states, or else sized by its number of categories.
+    Those of its ``resident_categories`` most frequent ones travel with the network, and all others are kept
+    in a partitioned table. That number decides where the work is done, not what is learned.
+
+    The ``text_embedding`` 'tfidf' takes the place of the word vectors and of all layers: it gives a logistic
+    model on the histories' mean TF-IDF vectors, ``vocabulary_size`` wide.
     """
 
+    text_embedding: str = "words"
     recurrent_layers: int = 1
     hidden_size: int = 64
     bidirectional: bool = False
     pooling: str = "both"
     dense_sizes: tuple[int, ...] = (128, 64)
     clean_text: bool = False
+    ascii_separators: bool = False
     use_tfidf: bool = False
     vocabulary_size: int = VOCABULARY_SIZE
     step_categories: tuple[str, ...] = ()
@@ -45,12 +58,19 @@ class ModelSettings:
     bucket_shares: bool = False
     category_sizing: str = "sqrt"
     max_category_width: int = 50
+    category_widths: tuple[tuple[str, int], ...] = ()
+    resident_categories: int = 32_768
     min_transactions: int = MIN_TRANSACTIONS
     max_length: int = MAX_LENGTH
 
     def __post_init__(self):
         _require_choice("pooling", self.pooling, tuple(POOLINGS))
         _require_choice("category_sizing", self.category_sizing, CATEGORY_SIZINGS)
+        _require_choice("text_embedding", self.text_embedding, TEXT_EMBEDDINGS)
+        if self.text_embedding == "tfidf" and (self.all_categories or self.numbers or self.bucket_shares):
+            raise ValueError("A model on TF-IDF vectors reads nothing but descriptions")
+        if any(name not in self.all_categories or width < 1 for name, width in self.category_widths):
+            raise ValueError(f"{self.category_widths} must give positive widths to some of {self.all_categories}")
         if len(set(self.all_categories)) < len(self.all_categories):
             raise ValueError(f"A category column is named twice in {self.all_categories}")
         if self.step_categories and not self.recurrent_layers:
@@ -63,35 +83,45 @@ class ModelSettings:
     @property
     def transaction_fields(self) -> tuple[str, ...]:
         """What the model reads of each transaction, besides its date."""
-        return ("description", *self.step_categories, *(["amount"] if self.bucket_shares else []))
+        return tuple(dict.fromkeys(["description", *self.step_categories, *(["amount"] if self.bucket_shares else [])]))
 
-    def category_width(self, category_count: int) -> int:
+    def category_width(self, category_count: int, column: str | None = None) -> int:
         """The size of the vectors of a column with this many categories."""
         rule = {"sqrt": math.sqrt, "log2": math.log2}.get(self.category_sizing)
         wanted = math.ceil(rule(max(category_count, 2))) if rule else self.max_category_width
-        return min(wanted, self.max_category_width)
+        return dict(self.category_widths).get(column, min(wanted, self.max_category_width))
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
     """How a model is trained.
 
-    The examples are dealt into ``shards`` that train side by side in batches of ``batch_size``. A task
-    holds one shard, so there are more only where one would exceed ``shard_rows`` examples.
+    The examples are dealt into ``shards`` that train side by side in batches of ``batch_size``, one task
+    each. They are averaged whenever each has seen about ``shard_rows`` examples, and at the end of an epoch.
     ``sample_weights`` is a weighting method, 'none', or 'given' for examples that bring their own
     ``weight``. Training rows of a single class are an error unless ``allow_one_class`` is set.
     Every ``validate_every``-th epoch and the last are validated, and ``patience`` counts validations.
+
+    The ``loss`` is cross-entropy ('bce'), focal loss with ``focal_alpha`` and ``focal_gamma``, or cross-entropy
+    in which a default counts ``pos_weight`` times ('weighted_bce'), by default as many as balances the classes.
+    ``l1_weight`` and ``weight_decay`` are the L1 and L2 penalties. A model on TF-IDF vectors is fitted to
+    its minimum, so of all these settings only those two and ``sample_weights`` apply to it.
     """
 
     epochs: int = 50
     patience: int = 10
     validate_every: int = 1
     stopping_metric: str = "gini"
+    loss: str = "bce"
+    focal_alpha: float = FOCAL_ALPHA
+    focal_gamma: float = FOCAL_GAMMA
+    pos_weight: float | None = None
     batch_size: int = 128
     learning_rate: float = 1e-3
     schedule: str = "constant"
     cycle_epochs: int = 4
     weight_decay: float = 1e-4
+    l1_weight: float = 0.0
     dropout: float = 0.3
     clip_norm: float = 1.0
     sample_weights: str = "temporal"
@@ -103,9 +133,14 @@ class TrainingSettings:
     def __post_init__(self):
         _require_choice("schedule", self.schedule, SCHEDULES)
         _require_choice("stopping_metric", self.stopping_metric, STOPPING_METRICS)
+        _require_choice("loss", self.loss, LOSSES)
         _require_choice("sample_weights", self.sample_weights, ("none", "given", *WEIGHTING_METHODS))
         if min(self.epochs, self.patience, self.validate_every, self.batch_size, self.shard_rows, self.shards) < 1:
             raise ValueError("Epochs, patience, validation interval, batch size and shard sizes must be positive")
+        if not 0 < self.focal_alpha < 1 or self.focal_gamma < 0 or not (self.pos_weight is None or self.pos_weight > 0):
+            raise ValueError("focal_alpha lies between 0 and 1, focal_gamma is not negative and pos_weight is positive")
+        if min(self.l1_weight, self.weight_decay) < 0:
+            raise ValueError("A penalty cannot be negative")
         if not 0 <= self.dropout < 1:
             raise ValueError(f"Dropout is a share below 1, not {self.dropout}")
 
@@ -126,6 +161,10 @@ class Config:
     model: ModelSettings = field(default_factory=ModelSettings)
     training: TrainingSettings = field(default_factory=TrainingSettings)
 
+    def __post_init__(self):
+        if self.model.text_embedding == "tfidf" and self.training.loss != "bce":
+            raise ValueError("A model on TF-IDF vectors is fitted by cross-entropy; balance it with sample_weights")
+
     @classmethod
     def from_dict(cls, sections: dict) -> "Config":
         kinds = {"model": ModelSettings, "training": TrainingSettings}
@@ -165,7 +204,13 @@ def _presets():
 
 
 def _frozen(values: dict) -> dict:
-    return {name: tuple(value) if isinstance(value, list) else value for name, value in values.items()}
+    """The settings with lists as tuples, and with tables as tuples of pairs."""
+
+    def freeze(value):
+        items = value.items() if isinstance(value, dict) else value
+        return tuple(map(freeze, items)) if isinstance(value, (dict, list)) else value
+
+    return {name: freeze(value) for name, value in values.items()}
 
 
 def _require_choice(setting: str, value: str, choices: tuple[str, ...]) -> None:

@@ -18,8 +18,6 @@ from duecast.sources.tables import SCHEMAS
 
 # The settings that a table of layers fits, if they are stored beside it.
 SETTINGS_FILE = "_config.json"
-# An encoder's outputs are strongly correlated, so the loss is flat long before the coefficients settle.
-TOLERANCE = 1e-12
 
 
 def fit_new_classifier(
@@ -35,15 +33,15 @@ def fit_new_classifier(
     offered = labelled.withColumn("offer", offer_vector("scoring_date", length("transactions")))
     features = F.concat(F.col("embedding").cast("array<double>"), F.col("offer").cast("array<double>"))
     examples = materialize(model.embed(offered, ("target", "offer")).select("target", features.alias("features")))
-    rows, width = sum(class_sizes(examples)), model.network.layers["d1"][0].shape[1]
-    fitted = fit_logistic(examples, range(width), weight_decay, tolerance=TOLERANCE, rows=rows).stages[-1]
+    class_sizes(examples)
+    fitted = fit_logistic(examples, range(model.network.layers["d1"][0].shape[1]), weight_decay)
 
     layers = [
         (name, weights.tolist(), bias.tolist())
         for name, (weights, bias) in model.network.layers.items()
         if not name.startswith("d")
     ]
-    layers.append(("d1", [fitted.coefficients.toArray().tolist()], [fitted.intercept]))
+    layers.append(("d1", [fitted.coefficients], [fitted.intercept]))
     with new_version(spark, output) as path:
         small_table(spark, layers, SCHEMAS["model_layers"]).coalesce(1).write.parquet(path)
         Storage(spark).create(f"{path}/{SETTINGS_FILE}", Config(replace(settings, dense_sizes=())).to_json())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from duecast.functions.dates import month_start
 from duecast.functions.sequences import ordered_list
-from duecast.functions.text import lowered, tokens, without_special, words
+from duecast.functions.text import ASCII_SEPARATORS, WHITE_SPACE, lowered, tokens, without_special, words
 from duecast.operators.joins import Lookup
 from duecast.operators.tensors import (
     POOLINGS,
@@ -39,6 +39,7 @@ class StepReader:
 
     width: int
     word_vectors: Broadcast | None = None
+    ascii_separators: bool = False
 
     @classmethod
     def for_vectors(cls, frame: DataFrame) -> "StepReader":
@@ -62,8 +63,7 @@ class StepReader:
     def embed(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's vector and its number of known tokens."""
         row_of_token, weights, weighted_vectors = self.word_vectors.value
-        # Arrow's splitter looks past the end of a text that ends in white space, so trim first.
-        pieces = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts.fill_null("")))
+        pieces = self._split(texts.fill_null(""))
         distinct = pieces.flatten().dictionary_encode()
         rows = [row_of_token.get(word.lower(), -1) for word in distinct.dictionary.to_pylist()]
         rows = np.array(rows, np.int64)[distinct.indices.to_numpy()]
@@ -74,16 +74,25 @@ class StepReader:
         means /= np.where(known, np.bincount(owners, weights[rows], len(texts)), 1.0)[:, None]
         return means, known
 
+    def _split(self, texts: pa.Array) -> pa.Array:
+        """Arrow's own splitter is by far the quickest, but it always splits at the ASCII separators too."""
+        if not self.ascii_separators and pc.any(pc.match_substring_regex(texts, f"[{ASCII_SEPARATORS}]")).as_py():
+            return pc.split_pattern_regex(texts, f"[{WHITE_SPACE}]+")
+        # It also looks past the end of a text that ends in white space, so trim first.
+        return pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
+
 
 class TextEmbedder:
     """Embeds text with a table of ``token`` and ``vector``.
 
     A table that is measured to be small is sent to every task, and embedding needs no shuffle.
     A larger one is joined to the tokens. With a TF-IDF ``vocabulary`` each occurrence weighs its
-    token's ``idf``, and tokens outside that vocabulary are skipped.
+    token's ``idf``, and tokens outside that vocabulary are skipped. With ``ascii_separators``, words
+    also end at U+001C to U+001F.
     """
 
-    def __init__(self, word_vectors: DataFrame, vocabulary: DataFrame | None = None):
+    def __init__(self, word_vectors: DataFrame, vocabulary: DataFrame | None = None, ascii_separators: bool = False):
+        self._ascii_separators = ascii_separators
         if vocabulary is None:
             table = word_vectors.select("token", "vector", F.lit(1.0).alias("idf"))
             self._words = Lookup.measure(table)
@@ -138,7 +147,7 @@ class TextEmbedder:
         weighted = to_matrix(table["vector"].combine_chunks(), width) * weights[:, None]
         row_of_token = {token: row for row, token in enumerate(table["token"].to_pylist())}
         context = self._words.table.sparkSession.sparkContext
-        return StepReader(width, context.broadcast((row_of_token, weights, weighted)))
+        return StepReader(width, context.broadcast((row_of_token, weights, weighted)), self._ascii_separators)
 
     def _measure_width(self) -> int:
         return self._words.table.select(F.array_size("vector")).first()[0]
@@ -146,7 +155,8 @@ class TextEmbedder:
     def _join_means(self, texts: DataFrame) -> DataFrame:
         """``known_tokens`` and ``embedding`` of each ``text``; the other columns are its key."""
         keys = [name for name in texts.columns if name != "text"]
-        matched = self._words.join(texts.select(*keys, F.explode_outer(tokens("text")).alias("token")), ["token"])
+        uses = texts.select(*keys, F.explode_outer(tokens("text", self._ascii_separators)).alias("token"))
+        matched = self._words.join(uses, ["token"])
         means = ", ".join(f"coalesce(sum(idf * vector[{at}]) / sum(idf), 0)" for at in range(self.width))
         return matched.groupBy(*keys).agg(
             F.count("idf").cast("int").alias("known_tokens"), F.expr(f"array({means}) AS embedding")

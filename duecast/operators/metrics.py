@@ -6,7 +6,7 @@ They work on the number of positives and negatives per distinct score, so tied s
 before any shuffle, and on ranges of scores, so a large group is shared among tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,8 +59,10 @@ def threshold_metrics(scored: DataFrame, by: Sequence[str] = (), threshold: floa
     )
 
 
-def score_levels(scored: DataFrame, by: Sequence[str] = (), min_range_rows: int = MIN_RANGE_ROWS) -> DataFrame:
-    """One row per group and distinct score.
+def score_levels(
+    scored: DataFrame, by: Sequence[str] = (), min_range_rows: int = MIN_RANGE_ROWS, also: Sequence[Column] = ()
+) -> DataFrame:
+    """One row per group and distinct score, with any aggregates that are ``also`` wanted.
 
     ``pos`` and ``neg`` count the rows at that score, ``tp`` and ``fp`` those at or above it, and
     ``tp_total`` and ``fp_total`` those of the whole group.
@@ -68,7 +70,7 @@ def score_levels(scored: DataFrame, by: Sequence[str] = (), min_range_rows: int
     levels = materialize(
         usable(scored)
         .groupBy(*by, "score")
-        .agg(F.expr("count_if(target = 1) AS pos"), F.expr("count_if(target = 0) AS neg"))
+        .agg(F.expr("count_if(target = 1) AS pos"), F.expr("count_if(target = 0) AS neg"), *also)
     )
     counts = {"tp": running_sum("pos"), "fp": running_sum("neg")}
     return with_running(levels, [-F.col("score")], counts, by, totals=True, min_range_rows=min_range_rows)
@@ -106,12 +108,17 @@ def _summarize_levels(levels: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def evaluate_probabilities(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``row_count``, ``accuracy``, ``recall``, ``f1``, exact ``auc`` and ``gini``.
+def evaluate_probabilities(
+    scored: DataFrame, by: Sequence[str] = (), sums: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """``row_count``, ``accuracy``, ``recall``, ``f1``, exact ``auc`` and ``gini``, and any named ``sums`` over rows.
 
     The scores are computed once, so they may come straight from a model.
     """
-    totals = score_levels(scored, by, MIN_EVALUATION_RANGE).groupBy(*by).agg(
+    sums = sums or {}
+    levels = score_levels(scored, by, MIN_EVALUATION_RANGE, [F.sum(value).alias(name) for name, value in sums.items()])
+    totals = levels.groupBy(*by).agg(
+        *[F.sum(name).alias(name) for name in sums],
         F.expr("coalesce(sum(pos), 0) AS pos"),
         F.expr("coalesce(sum(neg), 0) AS neg"),
         F.expr(f"coalesce(sum(if(score >= {THRESHOLD}, pos, 0)), 0) AS tp"),
@@ -126,6 +133,7 @@ def evaluate_probabilities(scored: DataFrame, by: Sequence[str] = ()) -> DataFra
         "coalesce(try_divide(2 * tp, tp + fp + pos), 0) AS f1",
         "auc",
         "2 * auc - 1 AS gini",
+        *sums,
     )
 
 

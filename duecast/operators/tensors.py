@@ -11,10 +11,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from duecast.runtime import checkpoint
+
 POOLINGS = {"max": ("max",), "avg": ("avg",), "both": ("max", "avg")}
 PARTIAL_SCHEMA = "slot bigint, piece bigint, numbers binary"
 
@@ -142,3 +145,22 @@ def sum_partials(partials: DataFrame, slots: int, size: int) -> np.ndarray:
         partials = spread.groupBy("group", "piece").applyInArrow(add_group, PARTIAL_SCHEMA)
     rest = partials.toArrow()
     return np.concatenate([add(rest.filter(pc.field("piece") == piece)) for piece in pieces])
+
+
+class Passes:
+    """Rows that are stored once for an optimizer, which then sums functions over them again and again."""
+
+    def __init__(self, rows: DataFrame):
+        self._rows = checkpoint(rows)
+        self._tasks = self._rows.rdd.getNumPartitions()
+
+    def total(self, function: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+        """The sum over all batches of a function that gives ``size`` values."""
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = sum(map(function, filter(len, batches)), np.zeros(size))
+            return partial_sum(TaskContext.get().partitionId(), own)
+
+        if not self._tasks:
+            return np.zeros(size)
+        return sum_partials(self._rows.mapInArrow(add_up, PARTIAL_SCHEMA), self._tasks, size)

@@ -9,17 +9,20 @@ from duecast.operators.joins import Lookup
 VOCABULARY_SIZE = 40_000
 
 
-def fit_vocabulary(texts: DataFrame, text: str = "description", size: int = VOCABULARY_SIZE) -> DataFrame:
+def fit_vocabulary(
+    texts: DataFrame, text: str = "description", size: int = VOCABULARY_SIZE, ascii_separators: bool = False
+) -> DataFrame:
     """The ``size`` most frequent tokens, with ``occurrences``, ``doc_count`` and ``idf``.
 
     Ties go to the token with the lower code points. Every row is a document, even an empty one,
-    and ``idf`` is ``ln((1 + documents) / (1 + doc_count)) + 1``.
+    and ``idf`` is ``ln((1 + documents) / (1 + doc_count)) + 1``. With ``ascii_separators``, tokens also
+    end at U+001C to U+001F; pass the same to whatever uses the vocabulary.
     """
     documents = texts.count()
     # Both counts come from one list per text: its tokens, followed by its distinct tokens. In the
     # usual case of no repeats the two parts are the same, and the list holds them only once.
     uses = (
-        texts.select(tokens(text).alias("tokens"))
+        texts.select(tokens(text, ascii_separators).alias("tokens"))
         .selectExpr("tokens", "array_distinct(tokens) AS once")
         .selectExpr(
             "size(tokens) AS occurrences_end",
@@ -39,14 +42,16 @@ def fit_vocabulary(texts: DataFrame, text: str = "description", size: int = VOCA
     )
 
 
-def tfidf_terms(texts: DataFrame, vocabulary: DataFrame, id_column: str, text: str = "description") -> DataFrame:
+def tfidf_terms(
+    texts: DataFrame, vocabulary: DataFrame, id_column: str, text: str = "description", ascii_separators: bool = False
+) -> DataFrame:
     """Each text as a sparse vector of unit length: a row per ``token`` with ``term_count`` and ``tfidf``.
 
     Rows with the same id are copies and count once. Dropping them is the only shuffle, since the
     later steps also work by id.
     """
     distinct = texts.select(id_column, text).dropDuplicates([id_column])
-    uses = distinct.select(id_column, F.explode(tokens(text)).alias("token"))
+    uses = distinct.select(id_column, F.explode(tokens(text, ascii_separators)).alias("token"))
     weighted = Lookup.measure(vocabulary.select("token", "idf")).join(uses, ["token"], "inner")
     terms = weighted.groupBy(id_column, "token", "idf").agg(F.count("*").cast("int").alias("term_count"))
     product = F.col("term_count") * F.col("idf")

@@ -1,6 +1,7 @@
 """DuckDB SQL fragments that the statements of several query modules share."""
 
-WHITE_SPACE = r"\t-\r\x1c-\x20\x85\pZ"
+WHITE_SPACE = r"\t-\r\x85\pZ"
+WHITE_SPACE_AND_SEPARATORS = rf"{WHITE_SPACE}\x1c-\x1f"
 ZERO_TEXT_VECTOR = "list_transform(range(50), lambda i: 0.0::DOUBLE)"
 
 
@@ -17,8 +18,8 @@ def days_between(earlier: str, later: str) -> str:
     return f"({elapsed} // {day} - ({elapsed} % {day} < 0)::BIGINT)"
 
 
-def words(text: str) -> str:
-    return f"regexp_extract_all(coalesce({text}, ''), '[^{WHITE_SPACE}]+')"
+def words(text: str, blanks: str = WHITE_SPACE) -> str:
+    return f"regexp_extract_all(coalesce({text}, ''), '[^{blanks}]+')"
 
 
 def deciles(values: str) -> str:
@@ -38,11 +39,13 @@ def deciles(values: str) -> str:
             WHERE sorted IS NOT NULL))"""
 
 
-def text_vectors(weighted_words: str = "SELECT token, vector, 1 AS idf FROM word_vectors") -> str:
+def text_vectors(
+    weighted_words: str = "SELECT token, vector, 1 AS idf FROM word_vectors", blanks: str = WHITE_SPACE
+) -> str:
     """``txn_id``, ``known_tokens`` and ``vector`` of each distinct transaction."""
     return f"""
     WITH texts AS (SELECT DISTINCT txn_id, description FROM bank_txns),
-    uses AS (SELECT txn_id, unnest({words("lower(description)")}) AS token FROM texts),
+    uses AS (SELECT txn_id, unnest({words("lower(description)", blanks)}) AS token FROM texts),
     cells AS (
         SELECT txn_id, idf, unnest(vector)::DOUBLE AS value, generate_subscripts(vector, 1) AS dim
         FROM uses JOIN ({weighted_words}) USING (token)),

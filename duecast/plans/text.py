@@ -22,8 +22,8 @@ def clean_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved vocabulary of the descriptions, with inverse document frequencies."""
-    vocabulary = tfidf.fit_vocabulary(read_table(spark, data_dir, "bank_txns"))
+    """The saved vocabulary of the descriptions, with inverse document frequencies; U+001C to U+001F part words."""
+    vocabulary = tfidf.fit_vocabulary(read_table(spark, data_dir, "bank_txns"), ascii_separators=True)
     return publish(vocabulary, work_folder(spark, "vocabulary"))
 
 
@@ -34,8 +34,9 @@ def tfidf_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each description as the mean of its word vectors."""
-    embedded = _embedder(spark, data_dir).embed_texts(read_table(spark, data_dir, "bank_txns"))
+    """Each description as the mean of its word vectors; U+001C to U+001F part words too."""
+    embedder = TextEmbedder(read_table(spark, data_dir, "word_vectors"), ascii_separators=True)
+    embedded = embedder.embed_texts(read_table(spark, data_dir, "bank_txns"))
     return embedded.select("txn_id", "known_tokens", "embedding")
 
 

@@ -1,37 +1,45 @@
 """What the queries in ``text`` return, as DuckDB SQL."""
 
-from duecast.plans.common_sql import HISTORY_ROWS, WHITE_SPACE, text_vectors, words
+from duecast.plans.common_sql import HISTORY_ROWS, WHITE_SPACE, WHITE_SPACE_AND_SEPARATORS, text_vectors, words
 
 _TOKENS = words("lower(description)")
-_CLEAN_TOKENS = words(f"regexp_replace(lower(description), '[^а-яa-z0-9{WHITE_SPACE}]', '', 'g')")
 
-CLEAN_DESCRIPTIONS = f"""
-    SELECT txn_id, coalesce(array_to_string({_CLEAN_TOKENS}, ' '), '') AS clean_text
-    FROM bank_txns"""
 
-FIT_TFIDF = f"""
+def _clean_tokens(blanks: str) -> str:
+    return words(f"regexp_replace(lower(description), '[^а-яa-z0-9{blanks}]', '', 'g')", blanks)
+
+
+def _vocabulary(blanks: str) -> str:
+    return f"""
     WITH documents AS (SELECT row_number() OVER () AS document, description FROM bank_txns),
-    uses AS (SELECT document, unnest({_TOKENS}) AS token FROM documents)
+    uses AS (SELECT document, unnest({words("lower(description)", blanks)}) AS token FROM documents)
     SELECT token, count(*) AS occurrences, count(DISTINCT document) AS doc_count,
            ln((1 + (SELECT count(*) FROM bank_txns)) / (1 + count(DISTINCT document))) + 1 AS idf
     FROM uses GROUP BY token ORDER BY occurrences DESC, token LIMIT 40000"""
 
+
+CLEAN_DESCRIPTIONS = f"""
+    SELECT txn_id, coalesce(array_to_string({_clean_tokens(WHITE_SPACE_AND_SEPARATORS)}, ' '), '') AS clean_text
+    FROM bank_txns"""
+
+FIT_TFIDF = _vocabulary(WHITE_SPACE_AND_SEPARATORS)
+
 TFIDF_DESCRIPTIONS = f"""
     WITH uses AS (
         SELECT txn_id, unnest({_TOKENS}) AS token
         FROM (SELECT DISTINCT txn_id, description FROM bank_txns)),
     terms AS (
         SELECT txn_id, token, count(*)::INTEGER AS term_count, sum(idf) AS weight
-        FROM uses JOIN ({FIT_TFIDF}) USING (token) GROUP BY txn_id, token)
+        FROM uses JOIN ({_vocabulary(WHITE_SPACE)}) USING (token) GROUP BY txn_id, token)
     SELECT txn_id, token, term_count,
            weight / sqrt(sum(weight * weight) OVER (PARTITION BY txn_id)) AS tfidf
     FROM terms"""
 
 EMBED_DESCRIPTIONS = f"""
     SELECT txn_id, known_tokens, vector::FLOAT[] AS embedding
-    FROM bank_txns JOIN ({text_vectors()}) USING (txn_id)"""
+    FROM bank_txns JOIN ({text_vectors(blanks=WHITE_SPACE_AND_SEPARATORS)}) USING (txn_id)"""
 
-WEIGHTED_WORDS = f"SELECT token, vector, idf FROM word_vectors JOIN ({FIT_TFIDF}) USING (token)"
+WEIGHTED_WORDS = f"SELECT token, vector, idf FROM word_vectors JOIN ({_vocabulary(WHITE_SPACE)}) USING (token)"
 
 EMBED_DESCRIPTIONS_TFIDF = f"""
     SELECT txn_id, vector::FLOAT[] AS embedding
@@ -74,7 +82,7 @@ VOCABULARY_COVERAGE = f"""
         FROM bank_txns),
     variants AS (
         SELECT 'lowered' AS variant, *, {_TOKENS} AS tokens FROM documents
-        UNION ALL SELECT 'cleaned', *, {_CLEAN_TOKENS} FROM documents),
+        UNION ALL SELECT 'cleaned', *, {_clean_tokens(WHITE_SPACE)} FROM documents),
     uses AS (
         SELECT variant, txn_month, document, unnest(list_append(tokens, NULL)) AS token
         FROM variants)

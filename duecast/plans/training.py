@@ -3,11 +3,13 @@
 import logging
 from dataclasses import replace
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.functions.missing import is_labelled
+from duecast.functions.sequences import length
 from duecast.jobs import prediction
 from duecast.jobs.training import (
     client_search_features,
@@ -18,10 +20,10 @@ from duecast.jobs.training import (
 )
 from duecast.models import logistic, search
 from duecast.models.features import client_subjects
-from duecast.models.fitting import fit_on_assembled, fit_on_examples, fit_on_subjects
+from duecast.models.fitting import fit_on_assembled, fit_on_examples, fit_on_subjects, fit_on_tfidf
 from duecast.models.model_folder import ModelFolder
 from duecast.models.risk_model import RiskModel, score_assembled
-from duecast.models.settings import Config, ModelSettings, TrainingSettings
+from duecast.models.settings import LOSSES, Config, ModelSettings, TrainingSettings
 from duecast.models.training import metric_history
 from duecast.operators import splits
 from duecast.operators.categories import category_rows
@@ -29,15 +31,14 @@ from duecast.operators.embedding import StepReader
 from duecast.operators.joins import Lookup
 from duecast.operators.metrics import evaluate_probabilities
 from duecast.plans.features import FIT_BEFORE
-from duecast.runtime import materialize, small_table, work_folder
+from duecast.runtime import concurrently, materialize, small_table, work_folder
 from duecast.sources.outputs import publish
+from duecast.sources.storage import Storage
 from duecast.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
 WITHOUT_TEST = splits.Ratios(train=0.6, val=0.4, test=0.0)
-# Random trials are only ranked by their Gini, which settles long before the last digits of the loss.
-TRIAL_TOLERANCE = 1e-5
 POOLED_EXAMPLE_MODEL = Config(
     ModelSettings(recurrent_layers=0, dense_sizes=(16,)),
     TrainingSettings(batch_size=32, learning_rate=0.02, dropout=0.0, sample_weights="none"),
@@ -64,6 +65,40 @@ def train_from_raw_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("client_id", "split", "default_probability")
 
 
+def train_sparse_tfidf_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit an L1-penalized logistic model on TF-IDF vectors, and score all clients from the saved model."""
+    config, folder = Config.preset("sparse_tfidf"), work_folder(spark, "sparse-model")
+    clients = _all_clients(spark, data_dir, config.model)
+    fit_on_tfidf(clients, config, folder)
+    scored = _predict_saved(clients, folder, data_dir)
+    _log_held_out_metrics(scored.withColumnRenamed("default_probability", "score"))
+    return scored.select("client_id", "split", "default_probability")
+
+
+def train_with_imbalance_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train under plain, focal and positive-weighted cross-entropy, and score every labelled example with each.
+
+    A run stops on its own validation loss. ``val_loss`` is that of its ``best_epoch``, which gives the scores.
+    """
+    usable = read_table(spark, data_dir, "prepared_examples").where(is_labelled() & (length("steps") > 0))
+    examples, preset = splits.split_in_order(usable, ["example_id"]), Config.preset("imbalanced")
+
+    def run(loss: str) -> DataFrame:
+        config, folder = replace(preset, training=replace(preset.training, loss=loss)), work_folder(spark, loss)
+        finished = fit_on_assembled(examples, "example_id", config, folder)
+        return score_assembled(examples, "example_id", folder, keep=("split",)).select(
+            F.lit(loss).alias("loss_type"),
+            F.col("id").alias("example_id"),
+            "split",
+            F.col("score").alias("default_probability"),
+            F.lit(finished.best["epoch"]).alias("best_epoch"),
+            F.lit(finished.epoch).alias("epochs_run"),
+            F.lit(finished.best["val_loss"]).alias("val_loss"),
+        )
+
+    return reduce(DataFrame.union, concurrently(spark, [partial(run, loss) for loss in LOSSES]))
+
+
 def score_with_searched_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search eight settings, save the winner, and score all clients with it through the prediction job."""
     clients, folder = _all_clients(spark, data_dir, ModelSettings()), work_folder(spark, "searched-model")
@@ -79,7 +114,8 @@ def transfer_saved_encoder(spark: SparkSession, data_dir: str, fit_before: date
     """Fit loan outcomes of the earlier applications on the saved model's encoder, and score all of them."""
     folder = work_folder(spark, "transferred-model")
     inputs = [table_path(data_dir, name) for name in ("word_vectors", "bank_txns", "loan_applications")]
-    transfer_encoder(spark, table_path(data_dir, "model_layers"), *inputs, f"{folder}/layers", fit_before)
+    Storage(spark).create(config := f"{folder}/encoder.json", Config(ModelSettings(ascii_separators=True)).to_json())
+    transfer_encoder(spark, table_path(data_dir, "model_layers"), *inputs, f"{folder}/layers", fit_before, config)
     scored = prediction.predict_applications(spark, f"{folder}/layers", *inputs, f"{folder}/predictions")
     applications = read_table(spark, data_dir, "loan_applications")
     marked = applications.select("application_id", is_fitted(fit_before).alias("in_fit"))
@@ -114,17 +150,31 @@ def fit_entity_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     subjects = _split_applications(spark, data_dir, config.model)
     word_vectors = read_table(spark, data_dir, "word_vectors")
     fit_on_subjects(subjects, word_vectors, config, folder)
-    model = RiskModel.from_folder(spark, folder, word_vectors)
+    model, trained = RiskModel.from_folder(spark, folder, word_vectors), ModelFolder(spark, folder).table("codes")
     codes = (
         category_rows(subjects, model.settings.categories)
-        .unionByName(ModelFolder(spark, folder).table("codes"), allowMissingColumns=True)
+        .unionByName(trained, allowMissingColumns=True)
         .groupBy("column_name", "category")
         .agg(*[F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("code", "train_rows")])
     )
-    vectors = Lookup.measure(model.category_vectors(spark)).join(codes, ["column_name", "code"])
+    vectors = Lookup.measure(model.category_vectors(trained)).join(codes, ["column_name", "code"])
     return publish(vectors.select("column_name", "category", "code", "train_rows", "vector"), f"{folder}/vectors")
 
 
+def fit_description_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vector that a recurrent client model learns for each distinct description of its training histories.
+
+    Their number grows with the ledger, so all but the most frequent are trained in a partitioned table.
+    """
+    config, folder = Config.preset("descriptions"), work_folder(spark, "description-vectors")
+    word_vectors = read_table(spark, data_dir, "word_vectors")
+    fit_on_subjects(_split_clients(spark, data_dir, config.model, WITHOUT_TEST), word_vectors, config, folder)
+    codes = ModelFolder(spark, folder).table("codes")
+    vectors = RiskModel.from_folder(spark, folder, word_vectors).category_vectors(codes)
+    learned = codes.join(vectors, ["column_name", "code"])
+    return publish(learned.selectExpr("category AS description", "code", "train_rows", "vector"), f"{folder}/vectors")
+
+
 def resume_training(spark: SparkSession, data_dir: str, halt_after: int = 5) -> DataFrame:
     """The metrics per epoch of a run that is halted and then continued from its checkpoint."""
     examples, layout = _split_examples(spark, data_dir, WITHOUT_TEST)
@@ -144,8 +194,7 @@ def fit_logistic_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
         model = logistic.fit_logistic(examples, layout.positions(), weight_column="weight")
         settings = {"weight_decay": logistic.WEIGHT_DECAY, "features": layout.names}
         logistic.save_logistic(spark, model, settings, work_folder(spark, "logistic-model"))
-        fitted = model.stages[-1]
-        terms = [*zip(layout.names, fitted.coefficients.toArray().tolist()), ("intercept", fitted.intercept)]
+        terms = [*zip(layout.names, model.coefficients), ("intercept", model.intercept)]
     return small_table(spark, terms, "term string, coefficient double")
 
 
@@ -195,7 +244,7 @@ def _all_clients(spark: SparkSession, data_dir: str, settings: ModelSettings) ->
 def _random_search(clients: DataFrame, data_dir: str, folder: str) -> list[search.Trial]:
     word_vectors = read_table(clients.sparkSession, data_dir, "word_vectors")
     examples, layout = client_search_features(clients, word_vectors, folder)
-    return search.run_search(examples, layout, search.candidates("random", layout), f"{folder}/model", TRIAL_TOLERANCE)
+    return search.run_search(examples, layout, search.candidates("random", layout), f"{folder}/model")
 
 
 def _predict_saved(clients: DataFrame, folder: str, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ BUSY_INSTANT = datetime(2023, 9, 1)
 ODD_TIMES = [None, datetime(1969, 12, 31, 23, 59, 59, 1), datetime(2024, 3, 10, 2, 30), BUSY_INSTANT]
 KNOWN_WORDS = ["оплата", "кофе", "ёлка", "займ", "taxi", "café", "rent", "42"]
 OTHER_WORDS = ["ОПЛАТА", "Taxi,", "№7", "web-shop", "🎁", "支付", "cafe\u0301", '"rent"', "RENT"]
-SPACES = [" ", "  ", "\t", "\n", "\u00a0", "\u2009", "\u3000"]
+SPACES = [" ", " \t", "\x1f", "\n", "\u00a0", "\u2009", "\u3000"]
 
 _LONG, _INT, _REAL, _TEXT, _TIME = pa.int64(), pa.int32(), pa.float64(), pa.string(), pa.timestamp("us")
 _VECTOR = pa.list_(pa.float32())

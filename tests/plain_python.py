@@ -55,6 +55,11 @@ def is_finite(value) -> bool:
     return value is not None and math.isfinite(value)
 
 
+def tokens(text: str | None) -> list[str]:
+    """The lower-cased words between Unicode white space, which unlike Python's leaves out U+001C to U+001F."""
+    return re.findall(r"[\S\x1c-\x1f]+", (text or "").lower())
+
+
 def cleaned(text: str | None) -> str:
     return " ".join(re.sub(r"[^а-яa-z0-9\s]", "", (text or "").lower()).split())
 
@@ -116,7 +121,7 @@ class SavedModel:
     def embedding(self, history: list[dict]) -> np.ndarray:
         state, states = np.zeros(64), []
         for description in [row["description"] for row in history] or [None]:
-            known = [self._words[word] for word in (description or "").lower().split() if word in self._words]
+            known = [self._words[word] for word in tokens(description) if word in self._words]
             step = np.mean(known, axis=0) if known else np.zeros(50)
             reset = sigmoid(self._apply("xr", step) + self._apply("hr", state))
             update = sigmoid(self._apply("xz", step) + self._apply("hz", state))

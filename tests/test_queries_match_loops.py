@@ -1,6 +1,7 @@
 """Reports and reshaping queries against plain loops over the awkward tables, independently of their SQL."""
 
 import math
+import re
 from collections import Counter
 from itertools import batched
 from statistics import fmean, pstdev
@@ -8,9 +9,9 @@ from statistics import fmean, pstdev
 import numpy as np
 import pytest
 
-from duecast.plans import evaluation, examples, histories, sampling, text
+from duecast.plans import evaluation, examples, features, histories, sampling, text
 from tests import plain_python
-from tests.plain_python import auc, exact_edges, grouped, is_finite, read_rows
+from tests.plain_python import auc, exact_edges, grouped, is_finite, read_rows, tokens
 
 
 @pytest.fixture
@@ -44,8 +45,8 @@ def embed(table):
     return mean_vector
 
 
-def tokens(description: str | None) -> list[str]:
-    return (description or "").lower().split()
+def cleaned_tokens(description: str | None) -> list[str]:
+    return list(filter(None, (re.sub("[^а-яa-z0-9]", "", token) for token in tokens(description))))
 
 
 def by_model(rows: list[dict], output: str = "score") -> dict[str, list[dict]]:
@@ -222,6 +223,32 @@ def test_application_examples(check, embed, awkward_dir):
     )
 
 
+def test_client_examples(check, table, awkward_dir):
+    rows, vectors = table("bank_txns"), {row["token"]: row["vector"] for row in table("word_vectors")}
+    holding = Counter(token for row in rows for token in set(tokens(row["description"])))
+    channels = list(dict.fromkeys(row["channel"] for row in sorted(rows, key=lambda row: row["txn_id"])))
+
+    def weighted_mean(description: str | None) -> np.ndarray:
+        known = [word for word in tokens(description) if word in vectors]
+        weights = [math.log((1 + len(rows)) / (1 + holding[word])) + 1 for word in known]
+        return np.average([vectors[word] for word in known], 0, weights) if known else np.zeros(50)
+
+    expected = {}
+    for client, own in plain_python.client_histories(awkward_dir).items():
+        steps, last = list(map(weighted_mean, column(own, "description"))), own[-1]
+        offer = last["txn_date"].month - 1 if last["txn_date"] else 0, min(len(own) // 50, 10)
+        expected[client] = steps, [channels.index(last["channel"])], offer
+    check(examples.assemble_client_examples, "client_id", "steps categorical_features offer_features", expected)
+
+
+def test_normalized_steps(check, table):
+    rows = table("prepared_examples")
+    steps = np.array([step for row in rows for step in row["steps"] or []])
+    mean, deviation = steps.mean(axis=0), np.where(np.ptp(steps, axis=0), steps.std(axis=0), 1)
+    expected = {row["example_id"]: [row["steps"] and (row["steps"] - mean) / deviation] for row in rows}
+    check(features.normalize_steps, "example_id", "steps", expected)
+
+
 def test_entity_vectors_follow_the_text_vector(check, embed, table):
     features, expected = grouped(table("entity_vectors"), lambda row: row["feature"]), {}
 
@@ -254,7 +281,7 @@ def test_tfidf_and_coverage(check, table):
     check(text.tfidf_descriptions, "txn_id token", "term_count tfidf", weighted)
 
     for month, own in grouped(rows, lambda row: row["txn_date"] and row["txn_date"].date().replace(day=1)).items():
-        for variant, read in (("lowered", tokens), ("cleaned", lambda one: plain_python.cleaned(one).split())):
+        for variant, read in (("lowered", tokens), ("cleaned", cleaned_tokens)):
             texts = list(map(read, column(own, "description")))
             used = [token for one in texts for token in one]
             coverage[variant, month] = len(used), sum(token in known for token in used), len(set(used) - known), sum(

@@ -11,16 +11,22 @@ from duecast.operators import tfidf
 from duecast.operators.embedding import StepReader, TextEmbedder, as_step_vectors, pool_steps
 from duecast.operators.word_vectors import learn_word_vectors
 from duecast.plans.text import embed_descriptions, fit_word_vectors
+from tests import plain_python
 from tests.plain_python import read_rows
 from tests.support import physical_plan, tuples
 
 
+@pytest.fixture
+def ascii_separators():
+    return False
+
+
 @pytest.fixture(params=["broadcast", "joined"])
-def embedder(request, spark):
+def embedder(request, spark, ascii_separators):
     if request.param == "joined":
         request.getfixturevalue("no_broadcasts")
     words = [("a", [3.0, 0.0]), ("b", [0.0, -3.0]), ("οδος", [1.0, 1.0]), ("i\u0307", [2.0, 2.0]), ("", [9.0, 9.0])]
-    return TextEmbedder(spark.createDataFrame(words, "token string, vector array<float>"))
+    return TextEmbedder(spark.createDataFrame(words, "token string, vector array<float>"), None, ascii_separators)
 
 
 @pytest.mark.parametrize(
@@ -37,11 +43,12 @@ def test_cleaning(spark, text, options, cleaned):
     assert spark.range(1).select(clean_text(F.lit(text).cast("string"), **options)).first()[0] == cleaned
 
 
-def test_every_way_of_tokenizing_splits_at_the_same_characters(spark, embedder):
+@pytest.mark.parametrize("ascii_separators", [False, True])
+def test_every_way_of_tokenizing_splits_at_the_same_characters(spark, embedder, ascii_separators):
     characters = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace()] + list("\u200b\u180e\ufeff\0")
     texts = spark.createDataFrame([(f"{one}A{one}b{one}",) for one in characters], "description string")
-    for row in embedder.embed_texts(texts).withColumn("tokens", tokens("description")).collect():
-        assert row.tokens == row.description.lower().split()
+    for row in embedder.embed_texts(texts).withColumn("tokens", tokens("description", ascii_separators)).collect():
+        assert row.tokens == (str.split if ascii_separators else plain_python.tokens)(row.description.lower())
         assert row.known_tokens == (2 if row.tokens == ["a", "b"] else 0)
 
 
@@ -96,7 +103,7 @@ def test_the_vocabulary_keeps_the_most_frequent_tokens_with_ties_by_code_point(s
 
 
 def test_every_frequent_token_gets_a_usable_vector(spark, any_dir):
-    counts = Counter(" ".join(row["description"] or "" for row in read_rows(any_dir, "bank_txns")).lower().split())
+    counts = Counter(word for row in read_rows(any_dir, "bank_txns") for word in plain_python.tokens(row["description"]))
     learned = fit_word_vectors(spark, any_dir).collect()
     assert {row.token: row.occurrences for row in learned} == {word: n for word, n in counts.items() if n >= 5}
     assert all(len(row.vector) == 50 and np.isfinite(row.vector).all() and np.any(row.vector) for row in learned)

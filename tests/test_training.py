@@ -1,9 +1,11 @@
 import csv
+import json
 import math
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -12,11 +14,13 @@ from duecast.models import logistic, search
 from duecast.models.checkpoints import read_network
 from duecast.models.features import client_subjects
 from duecast.models.fitting import fit_on_examples, fit_on_subjects
+from duecast.models.network import sigmoid
 from duecast.models.risk_model import RiskModel
 from duecast.models.settings import Config, ModelSettings, TrainingSettings, preset_names
 from duecast.operators.embedding import StepReader
 from duecast.operators.metrics import evaluate_probabilities
 from duecast.operators.splits import split_in_order, split_temporal
+from duecast.operators.tensors import Passes
 from duecast.plans import training
 from duecast.runtime import materialize
 from duecast.sources.tables import read_table
@@ -275,18 +279,40 @@ def test_balancing_raises_recall(spark, bank_dir):
         assert method == "none" or row.val_recall > methods["none"].val_recall
 
 
-def test_a_saved_logistic_model_scores_as_before(spark, tmp_path):
+def test_a_saved_logistic_model_scores_as_one_from_mllib(spark, tmp_path):
     examples = spark.range(40).selectExpr("id", "int(id % 3 = 0) AS target", "array(id / 9, id % 3) AS features")
     model = logistic.fit_logistic(examples, [0, 1], weight_decay=0.1)
     logistic.save_logistic(spark, model, {"weight_decay": 0.1}, str(tmp_path))
-    loaded, settings = logistic.load_logistic(spark, str(tmp_path))
-    assert settings == {"weight_decay": 0.1}
-    by_pipeline = model.transform(examples.withColumn("features", array_to_vector(F.col("features"))))
-    assert tuples(logistic.score_logistic(examples, [loaded]), "id", "score") == [
-        (row.id, pytest.approx(row.probability[1])) for row in by_pipeline.collect()
+    assert logistic.load_logistic(spark, str(tmp_path)) == (model, {"weight_decay": 0.1})
+    vectors = examples.withColumn("features", array_to_vector(F.col("features")))
+    by_mllib = LogisticRegression(labelCol="target", regParam=0.1, standardization=False, tol=1e-14).fit(vectors)
+    assert tuples(logistic.score_logistic(examples, [model]), "id", "score") == [
+        (row.id, pytest.approx(row.probability[1])) for row in by_mllib.transform(vectors).collect()
     ]
 
 
+def test_more_candidates_take_no_more_passes(spark, small_dir, monkeypatch):
+    examples, layout = search.example_features(read_table(spark, small_dir, "prepared_examples"), "example_id")
+    passes, total = [], Passes.total
+    monkeypatch.setattr(Passes, "total", lambda *arguments: passes.append(arguments[0]) or total(*arguments))
+    choices = [(layout.positions(pooling), 10.0**-power) for power in range(6, 0, -1) for pooling in ("both", "max")]
+    logistic.fit_logistics(examples, choices[:2])
+    models = logistic.fit_logistics(examples, choices)
+    assert passes.count(passes[-1]) <= passes.count(passes[0]) + 1 <= 12
+    features, targets, _ = pooled_examples(small_dir)
+    for (positions, weight_decay), model in zip(choices, models):
+        minimum = plain_python.logistic_minimum(features[:, positions], targets, np.ones(len(targets)), weight_decay)
+        np.testing.assert_allclose([*model.coefficients, model.intercept], minimum, atol=1e-6)
+
+
+def test_separable_and_repeated_features_still_have_a_minimum(spark):
+    examples = spark.range(60).selectExpr("int(id > 56) AS target", "array(id * 1000D, id * 1000D, 0D) AS features")
+    model = logistic.fit_logistic(examples, [0, 1, 2], weight_decay=1e-3)
+    features, targets = np.arange(60)[:, None] * [1000.0, 1000.0, 0.0], np.arange(60) > 56
+    errors = sigmoid(model.logits(features)) - targets
+    np.testing.assert_allclose(errors @ features / 60, -1e-3 * np.array(model.coefficients), atol=1e-7)
+
+
 class TestSettings:
     @pytest.mark.parametrize(
         ("name", "text"),
@@ -304,7 +330,16 @@ class TestSettings:
         assert Config.load(spark, str(tmp_path / name)) == expected
 
     @pytest.mark.parametrize(
-        "sections", [{"modle": {}}, {"model": {"size": 1}}, {"model": {"pooling": "sum"}}, {"training": {"epochs": 0}}]
+        "sections",
+        [
+            {"modle": {}},
+            {"model": {"size": 1}},
+            {"model": {"pooling": "sum"}},
+            {"model": {"category_widths": {"absent": 4}}},
+            {"model": {"text_embedding": "tfidf"}, "training": {"loss": "focal"}},
+            {"training": {"epochs": 0}},
+            {"training": {"pos_weight": 0}},
+        ],
     )
     def test_mistakes_are_refused(self, sections):
         with pytest.raises(ValueError):
@@ -312,6 +347,7 @@ class TestSettings:
 
     def test_presets_load(self):
         assert len({Config.preset(name) for name in preset_names()}) == len(preset_names()) >= 4
+        assert all(Config.from_dict(json.loads(one.to_json())) == one for one in map(Config.preset, preset_names()))
 
     def test_schedules_and_category_widths(self):
         cyclical = TrainingSettings(learning_rate=1, schedule="cyclical")
