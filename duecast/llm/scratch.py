@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecast.operators.joins import HotKeys
+from duecast.operators.joins import HotKeys, Lookup
+from duecast.operators.key_filter import mark_possible_keys
 from duecast.runtime import estimated_bytes, session_setting, work_folder
 from duecast.sources.storage import Storage, literal_path
 
@@ -61,10 +62,25 @@ def join_counted(
 ) -> DataFrame:
     """Join ``rows`` to a stored table that has one row per key and its ``count`` of matching rows.
 
-    The table is broadcast if its files are within the session's broadcast threshold. Otherwise the
-    keys with the highest counts are salted by the ``salt_by`` columns and the input partition.
+    A table that is measured to be small is broadcast. Otherwise the keys with the highest counts are
+    salted by the ``salt_by`` columns and the input partition.
     """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if estimated_bytes(table) <= threshold:
+    if _is_small(table):
         return rows.join(F.broadcast(table), list(on), how)
     return HotKeys.from_counts(table, on).join(rows, table, how, F.xxhash64(*salt_by, F.spark_partition_id()))
+
+
+def join_few(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left ``join_counted`` for wide rows of which most have no partner. Those pass by without a shuffle."""
+    if _is_small(table):
+        return rows.join(F.broadcast(table), list(on), "left")
+    marked = mark_possible_keys(rows, F.xxhash64(*on), table.select(F.xxhash64(*on)), "_may_match")
+    joined = HotKeys.from_counts(table, on).join(marked.where("_may_match"), table, "left", F.spark_partition_id())
+    return joined.unionByName(marked.where("NOT _may_match"), allowMissingColumns=True).drop("_may_match")
+
+
+def _is_small(table: DataFrame) -> bool:
+    """Whether its files are within Spark's broadcast threshold, and also any lists in them once unpacked."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    has_lists = any("array<" in kind for _, kind in table.dtypes)
+    return estimated_bytes(table) <= threshold and (not has_lists or Lookup.measure(table).is_small)

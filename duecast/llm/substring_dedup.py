@@ -22,9 +22,10 @@ from xxhash import xxh3_64_intdigest
 from duecast.llm.phrases import Phrasing, merge_ranges
 from duecast.llm.prefix_doubling import repeated_prefixes
 from duecast.llm.rows import carry, let, map_rows, unpack
-from duecast.llm.scratch import Scratch, join_counted, keep
+from duecast.llm.scratch import Scratch, join_few, keep
 from duecast.llm.text import text_key, utf8
 from duecast.operators.joins import HotKeys
+from duecast.operators.key_filter import mark_possible_keys
 from duecast.runtime import spread_by
 
 CORE = ["phrases", "head", "tail"]
@@ -51,7 +52,10 @@ def remove_repeated_substrings(documents: DataFrame, min_bytes: int = 400, text:
     texts = long_enough.select(text_key(F.col("data").cast("string")).alias("text_key"), "data")
     with Scratch(documents.sparkSession) as scratch:
         distinct = scratch.store(_phrase_sequences(texts, min_bytes))
-        blocks = scratch.store(_window_blocks(texts, distinct, min_bytes, scratch))
+        with Scratch(documents.sparkSession) as levels:
+            ranked = scratch.store(_ranked_texts(distinct, min_bytes, levels))
+        blocks = scratch.store(_window_blocks(texts, ranked, min_bytes))
+        scratch.release(ranked)
         spans = keep(_removed_spans(distinct, blocks, _lone_windows(blocks, scratch), min_bytes))
 
     rows = carry(documents, text_key=text_key(text))
@@ -63,7 +67,7 @@ def remove_repeated_substrings(documents: DataFrame, min_bytes: int = 400, text:
         "removed_spans": removed,
         "kept_bytes": _between(utf8(source), removed, whole_characters=False).cast("binary"),
     }
-    return unpack(join_counted(rows, spans, ["text_key"], how="left"), results)
+    return unpack(join_few(rows, spans, ["text_key"]), results)
 
 
 def _phrase_sequences(texts: DataFrame, window: int) -> DataFrame:
@@ -81,13 +85,13 @@ def _phrase_sequences(texts: DataFrame, window: int) -> DataFrame:
     return merged.withColumn("seq", F.monotonically_increasing_id())
 
 
-def _window_blocks(texts: DataFrame, distinct: DataFrame, window: int, scratch: Scratch) -> DataFrame:
-    """Rank the suffixes, and list the blocks of windows that the ranks do not show to be unique."""
+def _ranked_texts(distinct: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+    """Rank the suffixes, and list the shared ``prefixes`` of each text in which a window may repeat."""
     symbols = distinct.select("seq", "cuts", F.posexplode("hashes").alias("position", "symbol")).selectExpr(
         "seq", "position", "symbol", "int(cuts[position]) AS start", "int(cuts[position + 1]) AS stop"
     )
     prefix = F.expr("array(span, position, rank, int(seq > first))")
-    ranked = (
+    return (
         repeated_prefixes(symbols, F.col("seq"), scratch, threshold=window)
         .groupBy("seq")
         .agg(F.flatten(F.collect_list(prefix)).alias("prefixes"), F.expr("max(stop - start) AS longest"))
@@ -95,7 +99,13 @@ def _window_blocks(texts: DataFrame, distinct: DataFrame, window: int, scratch:
         # A core repeats only if both its halves do, which rules out texts that share mere scraps.
         .where("2 * coalesce(longest, 0) >= shortest_core")
     )
-    found = texts.dropDuplicates(["text_key"]).join(ranked, "text_key")
+
+
+def _window_blocks(texts: DataFrame, ranked: DataFrame, window: int) -> DataFrame:
+    """The blocks of windows that the ranks do not show to be unique. Hardly any other text is shuffled."""
+    key = F.xxhash64("text_key")
+    wanted = mark_possible_keys(texts, key, ranked.select(key), "is_wanted").where("is_wanted")
+    found = wanted.dropDuplicates(["text_key"]).join(ranked, "text_key")
     with_ranks = found.select("seq", "data", F.coalesce("prefixes", F.array()))
     return map_rows(with_ranks, partial(_blocks_of_text, window), BLOCK_SCHEMA)
 
