@@ -125,13 +125,14 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substring_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every document loses to repeated strings of 400 bytes, and a digest of what is left."""
+    """What every document loses to repeated strings of 400 bytes, a digest of what is left, and that ``text``."""
     return remove_repeated_substrings(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "text",
     )
 
 
