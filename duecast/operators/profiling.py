@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
-from duecast.functions.columns import as_column
 from duecast.functions.dates import month_start
 from duecast.functions.missing import finite, nan_to_null
 from duecast.operators.buckets import fit_edges

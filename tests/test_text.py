@@ -103,7 +103,8 @@ def test_the_vocabulary_keeps_the_most_frequent_tokens_with_ties_by_code_point(s
 
 
 def test_every_frequent_token_gets_a_usable_vector(spark, any_dir):
-    counts = Counter(word for row in read_rows(any_dir, "bank_txns") for word in plain_python.tokens(row["description"]))
+    rows = read_rows(any_dir, "bank_txns")
+    counts = Counter(word for row in rows for word in plain_python.tokens(row["description"]))
     learned = fit_word_vectors(spark, any_dir).collect()
     assert {row.token: row.occurrences for row in learned} == {word: n for word, n in counts.items() if n >= 5}
     assert all(len(row.vector) == 50 and np.isfinite(row.vector).all() and np.any(row.vector) for row in learned)
