@@ -13,46 +13,52 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from duecast.llm import urls
-from duecast.llm.html_pruning import main_text
-from duecast.llm.html_tree import Page
+from duecast.llm.html_pruning import StyleNode, main_text
+from duecast.llm.html_tree import Page, text_feature
 from duecast.llm.rows import carry, computed_once, map_rows, unpack
 from duecast.llm.scratch import Scratch, join_counted, keep
 from duecast.llm.text import filled
 
 # A site counts as having this many more pages, so that two or three pages prove little.
 UNSEEN_PAGES = 2
+# A text is part of a site's stock if this share of its pages, the unseen ones included, has it in the same node.
+STOCK_SHARE = 0.8
+TEMPLATES_HELD = 1024
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", min_importance: float = 0.6) -> DataFrame:
     """Add each page's main ``text``, one line per block, and its length ``n_chars``.
 
     Branches below ``min_importance`` times the importance of the page's body text are removed, as
-    are scripts, forms, link lists and what the markup calls menus, adverts, comments and the like.
+    are scripts, link lists and paragraphs that nearly all pages of the host have. Markup that calls
+    a branch a menu, advert, form or comment lowers its importance, unless it holds the body.
     Character references are decoded, and white space inside a block becomes one space.
 
     A null or empty html gives the empty text, and long or broken pages are read in full. A page
     without a host is a site of its own. Equal pages of a host count once and get the same text.
-    An empty table stays empty. The two results replace input columns of the same names.
+    Of headlines that tie, the first counts. An empty table stays empty. The two results replace
+    input columns of the same names.
     """
     site = F.xxhash64(F.coalesce(urls.host(url), filled(html)))
     rows = carry(pages, site=site)
     markup = filled(F.col("row")[html])
     templates = _templates(rows.select(F.xxhash64("site", markup), "site", markup))
 
-    def prune(outlines: pa.Array, nodes: pa.Array, contents: pa.Array, layouts: pa.Array) -> pa.Array:
-        texts = []
-        for values in zip(outlines, nodes, contents, layouts):
-            outline, known, content, layout = (value.as_py() for value in values)
-            style_tree = dict(zip(known, zip(content, layout))) if known else {}
-            texts.append(main_text(Page.from_bytes(outline), style_tree, min_importance))
+    def prune(outlines: pa.Array, keys: pa.Array, node_lists: pa.Array) -> pa.Array:
+        texts, style_trees = [], {}
+        for outline, key, nodes in zip(outlines, keys.to_pylist(), node_lists):
+            if key not in style_trees:
+                style_trees[key] = {node.pop("node"): StyleNode(**node) for node in nodes.as_py() or ()}
+            texts.append(main_text(Page.from_bytes(outline.as_py()), style_trees[key], min_importance))
+            if len(style_trees) > TEMPLATES_HELD:
+                style_trees.clear()
         return pa.array(texts, pa.string())
 
     parse = F.arrow_udf(_parse, "struct<template:bigint, outline:binary>")
     parsed = rows.select("row", F.inline(F.array(parse(markup, "site"))))
-    text = F.arrow_udf(prune, "string")("outline", "nodes.node", "nodes.content", "nodes.presentation")
+    text = F.arrow_udf(prune, "string")("outline", "template", "nodes")
     extracted = join_counted(parsed, templates, ["template"], how="left").withColumn("text", computed_once(text))
     return unpack(extracted, {"text": "text", "n_chars": F.length("text").cast("long")})
 
@@ -67,7 +73,7 @@ def _templates(pages: DataFrame) -> DataFrame:
         features = distinct.select("site", "template", "copies", F.inline(F.arrays_zip("node", "feature", "size")))
         tree = scratch.store(_style_tree(features, scratch.store(distinct.groupBy("site").count())))
         used = features.where("size = 0").groupBy("template", "node").agg(F.sum("copies").alias("pages"))
-        importance = F.struct("node", "content", "presentation")
+        importance = F.struct("node", "content", "presentation", "stock")
         return keep(
             join_counted(used, tree, ["node"], ["template"])
             .groupBy("template")
@@ -82,7 +88,10 @@ def _parse(sources: pa.Array, sites: pa.Array) -> pa.Array:
 
 
 def _observe(key: int, site: int, source: str) -> Iterator[tuple]:
-    """A page's features by node: each block's text without digits, and with size 0 the node's layout."""
+    """A page's features by node: each block's text without digits, and with size 0 the node's layout.
+
+    A block that has digits also gives its exact text, without a size, as only that can be stock.
+    """
     page = Page.parse(source, site)
     layouts = Counter({element.node: 0 for element in page.elements})
     for node, parent in {element.node: element.parent.node for element in page.elements[1:]}.items():
@@ -90,7 +99,9 @@ def _observe(key: int, site: int, source: str) -> Iterator[tuple]:
     features = {(node, layout, 0) for node, layout in layouts.items()}
     for element, text in page.blocks:
         wording = text.encode().translate(None, b"0123456789")
-        features.add((element.node, xxh3_64_intdigest(wording) >> 1, len(wording) + 1))
+        features.add((element.node, text_feature(wording), len(wording) + 1))
+        if wording != text.encode():
+            features.add((element.node, text_feature(text.encode()), None))
     yield key, site, page.template, *zip(*features)
 
 
@@ -99,22 +110,27 @@ def _style_tree(features: DataFrame, sites: DataFrame) -> DataFrame:
 
     ``presentation`` is the entropy of the node's layouts. ``content`` is one minus the entropy with
     which its texts are spread over the site's pages, averaged by size. Both are scaled by their maximum.
+    ``stock`` lists the features of the texts that nearly all pages have, which is hardly more than one page holds.
     """
-    is_layout, seen = F.col("size") == 0, F.col("count")
-    nodes = (
+    # The features that just one page has, which are most, are added up before they are joined to their site.
+    counted = (
         features.groupBy("site", "node", "feature", "size")
-        .count()
-        .groupBy("site", "node")
-        .agg(
-            F.sum(F.when(is_layout, seen)).alias("pages"),
-            F.sum(F.when(is_layout, seen * F.log(seen))).alias("sameness"),
-            F.try_divide(F.sum(F.col("size") * seen * F.log(seen)), F.sum(F.col("size") * seen)).alias("spread"),
-        )
-        .where("pages > 1")
+        .agg(F.count("*").alias("seen"))
+        .selectExpr("*", "size <=> 0 AS is_layout", "if(seen > 1, feature, 0) AS shared")
+        .groupBy("site", "node", "seen", "is_layout", "shared")
+        .agg(F.expr("sum(seen) AS uses"), F.expr("sum(size * seen) AS bytes"))
+    )
+    is_stock = f"NOT is_layout AND seen >= {STOCK_SHARE} * (count + {UNSEEN_PAGES})"
+    nodes = join_counted(counted, sites, ["site"], ["node"]).groupBy("node", "count").agg(
+        F.expr("sum(uses) FILTER (WHERE is_layout) AS pages"),
+        F.expr("sum(uses * ln(seen)) FILTER (WHERE is_layout) AS sameness"),
+        F.expr("try_divide(sum(bytes * ln(seen)), sum(bytes)) AS spread"),
+        F.expr(f"collect_list(shared) FILTER (WHERE {is_stock}) AS stock"),
     )
-    return join_counted(nodes, sites, ["site"], ["node"]).selectExpr(
+    return nodes.where("pages > 1").selectExpr(
         "node",
         "pages AS count",
         f"round(1 - coalesce(spread, 0) / ln(count + {UNSEEN_PAGES}), 6) AS content",
         "round(1 - sameness / (pages * ln(pages)), 6) AS presentation",
+        "stock",
     )

@@ -1,10 +1,16 @@
-"""Reducing one page to its main text, given the importance of the nodes of its site's style tree."""
+"""Reducing one page to its main text, given the nodes of its site's style tree.
+
+The tree decides: a branch goes if its importance is well below that of the page's body. What the markup
+says about an element only scales that importance, which is all that a lone page has to go by, and it
+never counts against the branch that holds the body.
+"""
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from itertools import takewhile
+from typing import NamedTuple
 
-from duecast.llm.html_tree import LANDMARKS, PROSE, Element, Page
+from duecast.llm.html_tree import HEADINGS, LANDMARKS, PROSE, Element, Page, text_feature
 
 # How much of a node's importance comes from what it contains rather than from how it is laid out.
 ATTENUATION = 0.9
@@ -12,49 +18,66 @@ ATTENUATION = 0.9
 MIN_IMPORTANCE = 0.01
 MAIN_SHARE = 1 / 3
 MAX_LINK_SHARE = 2 / 3
+# Site-wide blocks that make up more of a text than this are the article itself, on a site of near copies.
+MAX_STOCK_SHARE = 2 / 3
 SENTENCE_HOLDERS = PROSE - {"dl", "ol", "ul"} | {"td", "th"}
 TABLE_PARTS = frozenset("table tbody td tfoot th thead tr".split())
-UNSEEN = (1.0, 1.0)
 
 
-def main_text(page: Page, style_tree: Mapping[int, tuple[float, float]], min_importance: float) -> str:
+class StyleNode(NamedTuple):
+    """A node's two importances, and the features of its ``stock`` texts, which nearly all pages have there."""
+
+    content: float = 1.0
+    presentation: float = 1.0
+    stock: Collection[int] = ()
+
+
+UNSEEN = StyleNode()
+
+
+def main_text(page: Page, style_tree: Mapping[int, StyleNode], min_importance: float) -> str:
     """The blocks of the page's main branch, without the branches of low importance inside it.
 
-    ``style_tree`` has each node's content and presentation importance. A branch is noise if nothing
-    in it reaches ``min_importance`` times the importance of the body text. Plain prose in the main
-    branch is never noise by itself, since an article may well repeat a sentence of another.
+    A branch is noise if nothing in it reaches ``min_importance`` times the importance of the body text.
+    Plain prose in the main branch is judged block by block instead, since an article may well repeat a
+    sentence of another: only its stock blocks go, and headings and table cells stay even then.
     """
-    peaks = _peak_importance(page, style_tree)
+    nodes = {element: style_tree.get(element.node, UNSEEN) for element in page.elements}
     chars, link_chars = _totals(page, lambda element: element.chars), _totals(page, lambda element: element.link_chars)
-    furniture = _furniture(page, chars)
+    unscaled = {one: (one.chars - one.link_chars) * max(node.content, MIN_IMPORTANCE) for one, node in nodes.items()}
+    scales, peaks = _markup_scales(page, chars, unscaled), _peak_importance(page, nodes)
 
     def worth(element: Element) -> float:
-        importance = max(style_tree.get(element.node, UNSEEN)[0], MIN_IMPORTANCE)
-        return 0 if element in furniture else (element.chars - element.link_chars) * importance
+        return unscaled[element] * scales[element]
 
-    threshold = min_importance * style_tree.get(max(page.elements, key=worth).node, UNSEEN)[0]
+    threshold = min_importance * max(nodes[max(page.elements, key=worth)].content, MIN_IMPORTANCE)
     menus = {
         element
         for element in page.elements
         if element.tag not in SENTENCE_HOLDERS and link_chars[element] > MAX_LINK_SHARE * chars[element]
     }
-    headline = _headline(page, furniture, peaks)
-    set_aside = (furniture | menus).difference(_ancestry(headline))
-
-    def is_body_text(element: Element) -> bool:
-        return worth(element) > 0 and style_tree.get(element.node, UNSEEN)[0] >= threshold
-
-    body = set(filter(is_body_text, page.elements)) - _with_descendants(page, set_aside)
+    headline = _headline(page, {element for element, scale in scales.items() if scale < min_importance}, peaks)
+    body = {one for one, node in nodes.items() if worth(one) and node.content * scales[one] >= threshold}
+    body -= _with_descendants(page, menus.difference(_ancestry(headline)))
     branches = _main_branches(page, headline, _totals(page, worth), body)
     # A table inside the article holds data; one around it, or in a page without one, may be layout.
     article = _with_descendants(page, takewhile(lambda branch: branch.tag not in ("html", *TABLE_PARTS), branches))
     kept = {*branches, headline} - {None}
     for element in page.elements:
         is_prose = element.tag in PROSE or (element.tag in TABLE_PARTS and element in article)
-        is_noise = peaks[element] < threshold and not (element.is_plain and is_prose)
-        if element.parent in kept and not (element in furniture or is_noise or element in menus):
+        is_noise = peaks[element] * scales[element] < threshold and not (element.is_plain and is_prose)
+        if element.parent in kept and not (is_noise or element in menus):
             kept.add(element)
-    return "\n".join(text for element, text in page.blocks if element in kept)
+    return "\n".join(_without_stock([block for block in page.blocks if block[0] in kept], nodes))
+
+
+def _without_stock(blocks: list[tuple[Element, str]], nodes: Mapping[Element, StyleNode]) -> list[str]:
+    def is_stock(element: Element, text: str) -> bool:
+        may_be = nodes[element].stock and element.tag not in HEADINGS and element.tag not in TABLE_PARTS
+        return bool(may_be) and text_feature(text.encode()) in nodes[element].stock
+
+    whole, own = [text for _, text in blocks], [text for element, text in blocks if not is_stock(element, text)]
+    return own if sum(map(len, own)) >= (1 - MAX_STOCK_SHARE) * sum(map(len, whole)) else whole
 
 
 def _totals(page: Page, value: Callable[[Element], float]) -> Counter:
@@ -65,11 +88,11 @@ def _totals(page: Page, value: Callable[[Element], float]) -> Counter:
     return totals
 
 
-def _peak_importance(page: Page, style_tree: Mapping[int, tuple[float, float]]) -> Counter:
+def _peak_importance(page: Page, nodes: Mapping[Element, StyleNode]) -> Counter:
     """The highest composite importance in each branch."""
     chars, weighted, peaks = Counter(), Counter(), Counter()
     for element in reversed(page.elements):
-        importance, presentation = style_tree.get(element.node, UNSEEN)
+        importance, presentation = max(nodes[element].content, MIN_IMPORTANCE), nodes[element].presentation
         size = chars[element] + element.chars
         if chars[element]:
             contained = (weighted[element] + importance * element.chars) / size
@@ -82,19 +105,29 @@ def _peak_importance(page: Page, style_tree: Mapping[int, tuple[float, float]])
     return peaks
 
 
-def _furniture(page: Page, chars: Counter) -> set[Element]:
-    """What the markup itself declares not to be the article, which is all that a lone page has to go by.
+def _markup_scales(page: Page, chars: Counter, worth: Mapping[Element, float]) -> dict[Element, float]:
+    """The lowest ``scale`` on the way to each element, passing over the wrappers of the article and of the body.
 
-    Wrappers around the article are exempt, whatever they are called.
+    The body is in the element whose own text and paragraphs are worth the most even as scaled.
     """
     headlines = _totals(page, lambda element: element.tag == "h1")
     articles = _totals(page, lambda element: element.tag in ("article", "main"))
-    found = set()
-    for element in page.elements:
-        wraps_article = headlines[element] and (articles[element] or 2 * chars[element] > chars[page.elements[0]])
-        if element.parent in found or element.tag in LANDMARKS or (element.is_furniture and not wraps_article):
-            found.add(element)
-    return found
+
+    def wraps_article(element: Element) -> bool:
+        is_large = articles[element] or 2 * chars[element] > chars[page.elements[0]]
+        return bool(headlines[element] and is_large) and element.tag not in LANDMARKS
+
+    def inherited(exempt: set[Element]) -> dict[Element, float]:
+        scales = {}
+        for element in page.elements:
+            scales[element] = min(scales.get(element.parent, 1.0), 1.0 if element in exempt else element.scale)
+        return scales
+
+    wrappers, held = set(filter(wraps_article, page.elements)), Counter()
+    for element, scale in inherited(wrappers).items():
+        if element.tag not in HEADINGS:
+            held[element.parent if element.tag in PROSE else element] += worth[element] * scale
+    return inherited(wrappers.union(_ancestry(max(held, key=held.get))))
 
 
 def _ancestry(element: Element | None) -> Iterator[Element]:
@@ -112,7 +145,10 @@ def _with_descendants(page: Page, branches: Iterable[Element]) -> set[Element]:
 
 
 def _headline(page: Page, furniture: set[Element], peaks: Counter) -> Element | None:
-    """The most important top heading, preferably one in an article, where it may sit in a header."""
+    """The most important top heading, preferably one in an article, where it may sit in a header.
+
+    Among equally important ones it is the longest, and then the first.
+    """
     in_article = set()
     for element in page.elements:
         if element.parent in in_article or (element.tag == "article" and element not in furniture):
@@ -130,8 +166,9 @@ def _headline(page: Page, furniture: set[Element], peaks: Counter) -> Element |
 def _main_branches(page: Page, headline: Element | None, worth: Counter, body: set[Element]) -> list[Element]:
     """The nested branches that hold the main text, from the inside out.
 
-    That is the headline's article. Without one, the smallest branch around the headline with a fair share
-    of the worth is widened to the enclosing ``main``, or else until it holds all of the ``body`` text.
+    That is the headline's article, if there is more in it than headings. Otherwise the smallest branch around
+    the headline with a fair share of the worth is widened to the enclosing ``main``, or else until it holds
+    all of the ``body`` text.
     """
     root = page.elements[0]
     if not headline:
@@ -139,8 +176,9 @@ def _main_branches(page: Page, headline: Element | None, worth: Counter, body: s
         return [element for element in choices if 2 * worth[element] > worth[root]][-1:] or [root]
     around = list(_ancestry(headline.parent))
     tags = [element.tag for element in around]
-    if "article" in tags:
-        return [around[tags.index("article")]]
+    texts = _totals(page, lambda element: element.chars and worth[element] and element.tag not in HEADINGS)
+    if "article" in tags and texts[article := around[tags.index("article")]]:
+        return [article]
     enough = worth[headline] + MAIN_SHARE * (worth[root] - worth[headline])
     inner = next((at for at, element in enumerate(around) if worth[element] >= enough), len(around) - 1)
     if "main" in tags[inner:]:

@@ -5,9 +5,12 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
+from duecast.llm.html_names import DECLARED, EXCLUDED, UNSUSPECTED, name_scale, name_words
+
 MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
     |(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1[^>]*>|\Z)
@@ -16,11 +19,11 @@ MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements by their part in a page.
-PROSE = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre tr ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | frozenset("blockquote dd dl dt li ol p pre tr ul".split())
 LANDMARKS = frozenset("aside dialog footer header menu nav".split())
 CONTAINERS = frozenset(
     "address article caption center details div fieldset figcaption figure form hgroup main section summary"
@@ -38,34 +41,34 @@ ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Words in a class, id or role with which authors mark what is not the article.
-FURNITURE = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent"
-    " contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice"
-    " pager pagination popup promo related replies share sidebar signup social sponsor sponsored"
-    " subscribe widget".split()
-)
+
+
+def text_feature(data: bytes) -> int:
+    return xxh3_64_intdigest(data) >> 1
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. Elements in the same place of a site's pages have the same ``node``."""
+    """A block element. Elements in the same place of a site's pages have the same ``node``.
+
+    Its ``scale`` is what its tag and names leave of its importance.
+    """
 
     parent: "Element | None"
     tag: str
     node: int
     is_plain: bool = True
-    is_furniture: bool = False
+    scale: float = UNSUSPECTED
     chars: int = 0
     link_chars: int = 0
     child_styles: dict[str, int] = field(default_factory=dict)
 
-    def add_child(self, tag: str, names: list[str]) -> "Element":
+    def add_child(self, tag: str, names: list[str], scale: float) -> "Element":
         """Containers of one style are told apart by their order, while prose of one style is one node."""
         style = " ".join([tag, *names])
         number = self.child_styles[style] = 1 if tag in PROSE else self.child_styles.get(style, 0) + 1
         node = xxh3_64_intdigest(f"{style} {number}".encode(), self.node) >> 1
-        return Element(self, tag, node, not names, tag in LANDMARKS or tag == "form" or not FURNITURE.isdisjoint(names))
+        return Element(self, tag, node, not names, scale)
 
 
 @dataclass(frozen=True)
@@ -89,7 +92,7 @@ class Page:
         """A form for passing the page between two steps of a job, without its markup and scripts."""
         number = {element: at for at, element in enumerate(self.elements)}
         rows = [
-            (number.get(one.parent), one.tag, one.node, one.is_plain, one.is_furniture, one.chars, one.link_chars)
+            (number.get(one.parent), one.tag, one.node, one.is_plain, one.scale, one.chars, one.link_chars)
             for one in self.elements
         ]
         return marshal.dumps((rows, [(number[element], text) for element, text in self.blocks]))
@@ -103,14 +106,24 @@ class Page:
         return cls(elements, [(elements[at], text) for at, text in blocks])
 
 
+class _Open(NamedTuple):
+    """An open tag, the innermost block ``element`` there, and what that means for text at this place."""
+
+    tag: str
+    element: Element
+    is_shown: bool = True
+    is_link: bool = False
+    is_furniture: bool = False
+
+
 class _Parser:
     def __init__(self, html: str, site: int):
         self.elements = [Element(None, "html", site % 2**63)]
         self.blocks: list[tuple[Element, str]] = []
-        # Each open tag, with the innermost block element there and whether its text is shown.
-        self._open = [("", self.elements[0], True)]
+        self._open = [_Open("", self.elements[0])]
         self._depths = Counter()
         self._pieces: list[str] = []
+        self._chars, self._link_chars, self._furniture_chars = 0, 0, 0
         parts = MARKUP.split(html)
         self._add_text(parts[0].removeprefix("\ufeff"))
         for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
@@ -127,49 +140,62 @@ class _Parser:
             if tag in ("br", "hr"):
                 self._end_block()
             return
-        names, is_shown = _names(attributes) if attributes else ([], True)
+        names, scale, is_shown, is_link = _describe(tag, attributes) if attributes else ([], UNSUSPECTED, True, False)
         if tag in BLOCKS:
-            while (innermost := self._open[-1][1].tag) == "p" or innermost in ENDS.get(tag, ()):
+            while (innermost := self._open[-1].element.tag) == "p" or innermost in ENDS.get(tag, ()):
                 self._end(innermost)
             self._end_block()
-            element = self._open[-1][1].add_child(tag, names)
+            # By the standard, an article inside another is a comment on it or related to it.
+            if tag == "form" or (tag == "article" and self._depths[tag]):
+                scale = min(scale, DECLARED)
+            element = self._open[-1].element.add_child(tag, names, EXCLUDED if tag in LANDMARKS else scale)
             self.elements.append(element)
         elif attributes.endswith("/") and tag != "a":
             return
         else:
-            element = self._open[-1][1]
-            is_shown = is_shown and tag not in WITHOUT_TEXT and (self._depths["pre"] or FURNITURE.isdisjoint(names))
-        self._open.append((tag, element, is_shown and self._open[-1][2]))
+            element, is_shown = self._open[-1].element, is_shown and tag not in WITHOUT_TEXT
+        around = self._open[-1]
+        is_furniture = tag not in BLOCKS and not self._depths["pre"] and (around.is_furniture or scale <= DECLARED)
+        self._open.append(_Open(tag, element, is_shown and around.is_shown, is_link or around.is_link, is_furniture))
         self._depths[tag] += 1
 
     def _end(self, tag: str) -> None:
         """Close the tag and what is open inside it. An inline end tag never closes a block."""
         if tag in BLOCKS and self._depths[tag]:
             self._end_block()
-        while self._depths[tag] and (tag in BLOCKS or self._open[-1][0] not in BLOCKS):
-            closed = self._open.pop()[0]
+        while self._depths[tag] and (tag in BLOCKS or self._open[-1].tag not in BLOCKS):
+            closed = self._open.pop().tag
             self._depths[closed] -= 1
             if closed == tag:
                 break
 
     def _add_text(self, text: str) -> None:
-        _, element, is_shown = self._open[-1]
-        if is_shown:
+        place = self._open[-1]
+        if place.is_shown:
             self._pieces.append(unescape(text))
             chars = len(self._pieces[-1].strip())
-            element.chars += chars
-            element.link_chars += chars if self._depths["a"] else 0
+            self._chars += chars
+            self._link_chars += chars * place.is_link
+            self._furniture_chars += chars * place.is_furniture
 
     def _end_block(self) -> None:
-        if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append((self._open[-1][1], text))
-            self._pieces.clear()
+        """Inline furniture is left out only where it is the whole block, so no name ever cuts into a sentence."""
+        if self._chars > self._furniture_chars:
+            element = self._open[-1].element
+            element.chars += self._chars
+            element.link_chars += self._link_chars
+            self.blocks.append((element, " ".join("".join(self._pieces).split())))
+        self._pieces, self._chars, self._link_chars, self._furniture_chars = [], 0, 0, 0
+
 
+def _describe(tag: str, attributes: str) -> tuple[list[str], float, bool, bool]:
+    """The words of a tag's class, id and role, their scale, whether it is displayed and whether it is a link.
 
-def _names(attributes: str) -> tuple[list[str], bool]:
-    """The words of a tag's class, id and role without their numbers, and whether it is displayed."""
+    A heading's id merely repeats its text, so it is passed over.
+    """
     values = {name.lower(): value for name, value in ATTRIBUTE.findall(attributes)}
-    named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    sources = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = name_words(" ".join(values.get(source, "") for source in sources).split())
     is_shown = "hidden" not in values and not INVISIBLE.search(values.get("style", ""))
-    return sorted({part.lower() for part in NAME_PART.findall(named)}), is_shown
+    scale = min(map(name_scale, names), default=UNSUSPECTED)
+    return sorted({word for words in names for word in words}), scale, is_shown, tag == "a" and "href" in values
