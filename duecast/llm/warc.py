@@ -1,5 +1,6 @@
 """Web pages to and from WARC archives, in which a repeated payload is stored only once."""
 
+import json
 import string
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -19,18 +20,19 @@ HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nConten
 SPARK_DIGITS, RFC_DIGITS = string.digits + string.ascii_uppercase[:22], string.ascii_uppercase + "234567"
 
 
-def read_warc(spark: SparkSession, path: str, payload: bool = True, fields: Sequence[str] = ()) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, payload: bool = True, fields: Sequence[str] = (), where: Sequence[tuple] = ()
+) -> DataFrame:
     """The records of an archive, or of all archives under a folder; ``WarcSource`` describes them.
 
-    Filters on header columns are pushed into the reader, for which the session's Python filter
-    pushdown is switched on. Spark keeps one set of pushed filters per loaded frame, so call this
-    again for each differently filtered use within one query. A damaged archive fails the read.
+    ``where`` lists conditions on header columns, such as ``("record_type", "=", "response")``. They are
+    pushed into the reader, which steps over the block of any record that fails one. The frame may then be
+    filtered, joined and reused freely; that never changes what it reads. A damaged archive fails the read.
     """
     _register(spark)
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     options = {"payload": payload, "fields": ",".join(fields), "maxPartitionBytes": partition_bytes}
-    # Without any filter to push, Spark would reuse those of the frame's previous query.
-    return spark.read.load(path, "warc", **options).where("content_length >= 0")
+    return spark.read.load(path, "warc", where=json.dumps(list(where)), **options)
 
 
 def write_pages(
@@ -79,7 +81,7 @@ def page_inventory(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def records(kind: str, payload: bool) -> DataFrame:
-        found = read_warc(spark, path, payload, [PAGE_ID_FIELD]).where(F.col("record_type") == kind)
+        found = read_warc(spark, path, payload, [PAGE_ID_FIELD], where=[("record_type", "=", kind)])
         return found.withColumns({"page_id": F.col("page_id").cast("long"), "url": F.col("target_uri")})
 
     measures = ["bigint(length(payload)) AS payload_bytes", "sha1(payload) AS sha1"]
@@ -94,7 +96,6 @@ def page_inventory(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _register(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     if not spark._jsparkSession.sessionState().dataSourceManager().dataSourceExists(WarcSource.name()):
         spark.dataSource.register(WarcSource)
 

@@ -2,12 +2,13 @@
 
 import gzip
 import io
+import json
 import operator
 import os
 import posixpath
 import uuid
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from itertools import chain
@@ -33,14 +34,17 @@ STANDARD_FIELDS = {
     "refers_to": "WARC-Refers-To",
 }
 COMPARISONS = {
-    datasource.EqualTo: operator.eq,
-    datasource.GreaterThan: operator.gt,
-    datasource.GreaterThanOrEqual: operator.ge,
-    datasource.LessThan: operator.lt,
-    datasource.LessThanOrEqual: operator.le,
-    datasource.StringStartsWith: str.startswith,
-    datasource.StringEndsWith: str.endswith,
-    datasource.StringContains: operator.contains,
+    "=": operator.eq,
+    "!=": operator.ne,
+    ">": operator.gt,
+    ">=": operator.ge,
+    "<": operator.lt,
+    "<=": operator.le,
+    "in": lambda value, choices: value in choices,
+    "not in": lambda value, choices: value not in choices,
+    "startswith": str.startswith,
+    "endswith": str.endswith,
+    "contains": operator.contains,
 }
 SUFFIXES = (".warc", ".warc.gz", ".wet", ".wet.gz", ".wat", ".wat.gz")
 BATCH_BYTES = 4 * 2**20
@@ -52,8 +56,12 @@ class WarcSource(datasource.DataSource):
     """One row per record, with a column per standard header field.
 
     Reading takes these options: ``fields``, further header fields by comma, such as
-    ``WARC-IP-Address`` for a column ``ip_address``; ``payload``, false for headers alone; and
-    ``maxPartitionBytes``. Conditions on header columns are decided before a record's block is touched.
+    ``WARC-IP-Address`` for a column ``ip_address``; ``payload``, false for headers alone;
+    ``maxPartitionBytes``; and ``where``, a JSON list of ``[column, comparison, value]`` on header columns,
+    which is decided before a record's block is touched. An absent field only meets ``= null``.
+
+    The conditions are an option of the load because Spark keeps just one set of pushed filters for all
+    uses of a Python source's frame, so that two differently filtered uses would read the same records.
 
     Writing takes a binary ``block`` and string columns, each a standard column or a field's name.
     Its options are ``gzipLevel``, 0 for plain files, and ``maxFileBytes``.
@@ -71,7 +79,8 @@ class WarcSource(datasource.DataSource):
 
     def reader(self, schema: StructType) -> "WarcReader":
         max_partition_bytes = int(self.options.get("maxPartitionBytes", 2**27))
-        return WarcReader(self.options["path"], schema, self._fields(), max_partition_bytes)
+        conditions = json.loads(self.options.get("where", "[]"))
+        return WarcReader(self.options["path"], schema, self._fields(), conditions, max_partition_bytes)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -86,21 +95,14 @@ class WarcSource(datasource.DataSource):
 
 
 class WarcReader(datasource.DataSourceReader):
-    def __init__(self, path: str, schema: StructType, fields: dict[str, str], max_partition_bytes: int):
+    def __init__(
+        self, path: str, schema: StructType, fields: dict[str, str], conditions: list[list], max_partition_bytes: int
+    ):
         self._path, self._schema, self._fields = path, schema, fields
-        self._max_partition_bytes = max_partition_bytes
-        self._tests: list[tuple[str, Callable]] = []
-
-    def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
-        """Take over the conditions on header columns, and hand all others back to Spark."""
-        left_over = []
-        for condition in filters:
-            column, test = _compile(condition)
-            if test and column in (*self._fields, "content_length"):
-                self._tests.append((column, test))
-            else:
-                left_over.append(condition)
-        return left_over
+        self._conditions, self._max_partition_bytes = conditions, max_partition_bytes
+        for column, comparison, _ in conditions:
+            if column not in (*fields, "content_length") or comparison not in COMPARISONS:
+                raise ValueError(f"'{column} {comparison}' is not one of {list(COMPARISONS)} on a header column")
 
     def partitions(self) -> list[datasource.InputPartition]:
         """Pack the archives, largest first. One is never split, as gzip has no marks to resume at."""
@@ -138,7 +140,7 @@ class WarcReader(datasource.DataSourceReader):
         return int(fields["content-length"]) if column == "content_length" else fields.get(self._fields[column])
 
     def _is_wanted(self, fields: dict[str, str]) -> bool:
-        return all(test(self._value(fields, column)) for column, test in self._tests)
+        return all(_meets(self._value(fields, column), *test) for column, *test in self._conditions)
 
     def _read_file(self, system: fs.FileSystem, path: str) -> Iterator[dict]:
         with system.open_input_file(path) as file:
@@ -212,16 +214,5 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
-def _compile(condition: datasource.Filter) -> tuple[str, Callable | None]:
-    """A condition's column, and its test of a value under SQL's rules for null, if it has one here."""
-    negated = isinstance(condition, datasource.Not)
-    plain = condition.child if negated else condition
-    column = ".".join(plain.attribute)
-    if isinstance(plain, (datasource.IsNull, datasource.IsNotNull)):
-        wants_null = isinstance(plain, datasource.IsNull) != negated
-        return column, lambda value: (value is None) == wants_null
-    if isinstance(plain, datasource.In) and None not in plain.value:
-        return column, lambda value: value is not None and (value in plain.value) != negated
-    if (compare := COMPARISONS.get(type(plain))) and plain.value is not None:
-        return column, lambda value: value is not None and compare(value, plain.value) != negated
-    return column, None
+def _meets(value: str | int | None, comparison: str, wanted) -> bool:
+    return (value is not None or wanted is None) and COMPARISONS[comparison](value, wanted)

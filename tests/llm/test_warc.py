@@ -10,7 +10,7 @@ from duecast.llm.warc_format import encode_record, read_records
 from duecast.runtime import small_table
 from tests.llm import brute_force
 from tests.llm.corpora import PAGES, stored_column, with_clashing_columns
-from tests.support import physical_plan, tuples
+from tests.support import tuples
 
 # A made-up archive as another crawler might write it.
 CHUNKED = b"HTTP/1.1 404 Gone\r\ntransfer-encoding: chunked\r\n\r\n2\r\nab\r\n1;x=y\r\nc\r\n0\r\n\r\n"
@@ -44,13 +44,36 @@ def test_odd_pages_survive_a_round_trip(spark, tmp_path, no_broadcasts):
     assert len(archives) > 2 and b"".join(archives).count(b"same") == 2
 
 
+def test_the_query_turns_repeated_payloads_into_revisits(spark, tmp_path):
+    markups = {page: f"<p>{page % 4}" for page in range(10)}
+    small_table(spark, [(page, None, html) for page, html in markups.items()], PAGES).write.parquet(
+        str(tmp_path / "pages.parquet")
+    )
+    assert tuples(warc_round_trip(spark, str(tmp_path)).drop("url")) == brute_force.page_inventory(markups)
+
+
 def test_header_conditions_are_pushed_into_the_reader(spark, tmp_path):
     (tmp_path / "foreign.warc").write_bytes(FOREIGN)
-    records = read_warc(spark, str(tmp_path), fields=["WARC-IP-Address"])
-    chosen = records.where("record_type IN ('response', 'resource') AND ip_address LIKE '192.%'")
-    assert tuples(chosen, "http_status", "payload") == [(404, b"abc")] and "Filter (" not in physical_plan(chosen)
-    assert records.count() == 3
-    assert tuples(records.where(~F.col("target_uri").startswith("http")), "record_type") == [("resource",)]
+
+    def read(*conditions: tuple):
+        return read_warc(spark, str(tmp_path), fields=["WARC-IP-Address"], where=conditions)
+
+    chosen = read(("record_type", "in", ["response", "resource"]), ("ip_address", "startswith", "192."))
+    others = read(("target_uri", "!=", "http://a.example/")).union(read(("target_uri", "=", None)))
+    assert tuples(chosen.union(others), "record_type", "http_status", "payload") == [
+        ("resource", None, b""),
+        ("response", 404, b"abc"),
+        ("warcinfo", None, b"hi"),
+    ]
+
+
+def test_one_frame_may_be_filtered_twice_in_a_query(spark, tmp_path):
+    (tmp_path / "foreign.warc").write_bytes(FOREIGN)
+    records = read_warc(spark, str(tmp_path))
+    response, resource = (records.where(F.col("record_type") == kind) for kind in ("response", "resource"))
+    assert tuples(response.union(resource), "record_type") == [("resource",), ("response",)]
+    joined = response.join(resource.selectExpr("file", "target_uri AS other"), "file")
+    assert tuples(joined, "target_uri", "other") == [("http://a.example/", "ftp://b.example/")]
 
 
 def test_unwanted_blocks_are_not_read():
