@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecast.functions.dates import age_days, timestamp
+from duecast.functions.dates import age_days, month_start, timestamp
 from duecast.functions.missing import is_labelled
 from duecast.jobs.histories import HistoryStore, prepare_histories
 from duecast.operators import buckets
@@ -82,5 +82,20 @@ def refresh_client_histories(spark: SparkSession, data_dir: str, since: date = R
     )
 
 
+def merge_latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the last month's loads into a store of all earlier ones, and list the active clients that they touch.
+
+    That is a small load into a large store, of which it reads and writes only its own clients.
+    """
+    ledger, month = read_table(spark, data_dir, "bank_txns"), month_start("loaded_at")
+    is_latest = month == F.lit(ledger.agg(F.max(month)).first()[0])
+    store = HistoryStore(spark, work_folder(spark, "history-store"))
+    store.merge(ledger.where(~is_latest), "earlier")
+    store.merge(ledger.where(is_latest), "latest")
+    return store.histories(touched_by="latest").selectExpr(
+        "client_id", "rows_seen", "transactions.txn_id AS txn_ids", "last_date", "target"
+    )
+
+
 def _seq_length() -> Column:
     return F.least("row_count", F.lit(MAX_LENGTH)).cast("int").alias("seq_length")

@@ -57,3 +57,10 @@ REFRESH_CLIENT_HISTORIES = f"""
                 WHEN earlier.txn_ids = rebuilt.txn_ids THEN 'unchanged'
                 ELSE 'updated' END AS outcome
     FROM rebuilt JOIN ({ACTIVE_CLIENTS}) USING (client_id) LEFT JOIN earlier USING (client_id)"""
+
+MERGE_LATEST_MONTH = f"""
+    SELECT client_id, rows_seen, txn_ids, last_date, target
+    FROM ({ACTIVE_CLIENTS}) JOIN ({HISTORY_IDS}) USING (client_id)
+    WHERE client_id IN (
+        SELECT client_id FROM bank_txns
+        WHERE loaded_at >= (SELECT date_trunc('month', max(loaded_at)) FROM bank_txns))"""

@@ -43,7 +43,7 @@ def group_by_layout(manifest: Manifest) -> list[Layout]:
         raise ValueError(f"These files in {broken[0].root} are not Parquet: {replace(manifest, files=broken)}")
     groups = defaultdict(dict)
     for file, copy, footer in zip(manifest.files, readable.files, footers):
-        partition_columns = tuple(folder.partition("=")[0] for folder in file.name.split("/")[:-1] if "=" in folder)
+        partition_columns = tuple(folder.partition("=")[0] for folder in file.name.split("/")[:-1])
         groups[footer, partition_columns, partition_columns and copy.root][file] = literal_path(copy.path)
     layouts = []
     for (_, _, root), paths in groups.items():

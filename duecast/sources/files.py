@@ -27,13 +27,19 @@ CSV_TABLE_SUFFIXES = (*CSV_SUFFIXES, *(f".csv.{codec}" for codec in ("bz2", "def
 
 def read_parquet(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a Parquet file, the current version of a job's output, or a folder whose files may drift."""
-    version = current_version(spark, path)
-    files = _table_files(spark, path, PARQUET_SUFFIXES) if version == path else None
-    # A job's output has one layout. A table whose files have no suffix at all is left to Spark as well.
-    frame = drift.read_parquet_files(files) if files else spark.read.parquet(literal_path(version))
+    if (version := current_version(spark, path)) == path:
+        frame = _read_parquet(Manifest.below(spark, path), path)
+    else:
+        frame = spark.read.parquet(literal_path(version))
     return frame if columns is None else frame.select(*map(as_column, columns))
 
 
+def _read_parquet(listed: Manifest, path: str) -> DataFrame:
+    """A table whose files have no suffix at all, as Hive writes them, is left to Spark."""
+    files = _table_files(listed, path, PARQUET_SUFFIXES)
+    return drift.read_parquet_files(files) if files else listed.spark.read.parquet(literal_path(path))
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -50,13 +56,25 @@ def read_csv(
     Only with ``multi_line`` may quoted text span lines, in records of up to ``max_record_bytes``.
     ``row_limit`` keeps that many records.
     """
-    if not (files := _table_files(spark, current_version(spark, path), CSV_TABLE_SUFFIXES)):
+    listed = Manifest.below(spark, current_version(spark, path))
+    return _read_csv(listed, path, multi_line, row_limit, types, max_record_bytes)
+
+
+def _read_csv(
+    listed: Manifest,
+    path: str,
+    multi_line: bool,
+    row_limit: int | None = None,
+    types: str = "",
+    max_record_bytes: int = spanning.MAX_RECORD_BYTES,
+) -> DataFrame:
+    if not (paths := _table_files(listed, path, CSV_TABLE_SUFFIXES).readable().paths):
         raise FileNotFoundError(f"There is no CSV file in {path}")
     if multi_line:
-        lines = spanning.read_records(spark, files.readable().paths, max_record_bytes)
+        lines = spanning.read_records(listed.spark, paths, max_record_bytes)
         headers = lines.where("is_first").selectExpr("line AS header")
     else:
-        lines = exports.read_lines(spark, files.readable().paths)
+        lines = exports.read_lines(listed.spark, paths)
         headers = exports.first_lines(lines)
     names, records = _split_records(path, lines, headers, row_limit)
 
@@ -76,14 +94,9 @@ def read_csv(
     return records.select(*[text.cast(kind) for text, kind in zip(texts, kinds)]).toDF(*names)
 
 
-def _table_files(spark: SparkSession, path: str, suffixes: tuple[str, ...]) -> Manifest:
-    """The file at ``path`` whatever its name, or those of a folder that have one of the suffixes."""
-    everything = Manifest.below(spark, path)
-    if not Storage(spark).entry(path).is_folder:
-        return everything
-    if files := everything.with_suffix(suffixes):
-        everything.warn_of_others(suffixes)
-    return files
+def _table_files(listed: Manifest, path: str, suffixes: tuple[str, ...]) -> Manifest:
+    """A file that is named outright is read whatever its suffix."""
+    return listed.table_files(suffixes) if Storage(listed.spark).entry(path).is_folder else listed
 
 
 def _split_records(
@@ -105,12 +118,12 @@ def _split_records(
 
 def read_data(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read CSV or Parquet, going by the suffix of the file or of the files in the folder; not both at once."""
-    files = Manifest.below(spark, current_version(spark, path))
-    if not files.with_suffix(CSV_TABLE_SUFFIXES):
-        return read_parquet(spark, path)
-    if others := files.with_suffix(PARQUET_SUFFIXES):
+    listed = Manifest.below(spark, path := current_version(spark, path))
+    if not listed.with_suffix(CSV_TABLE_SUFFIXES):
+        return _read_parquet(listed, path)
+    if others := listed.with_suffix(PARQUET_SUFFIXES):
         raise ValueError(f"Beside its CSV files, {path} holds {others}; load it as a mixed folder")
-    return read_csv(spark, path, multi_line=multi_line)
+    return _read_csv(listed, path, multi_line)
 
 
 @dataclass(frozen=True)

@@ -53,14 +53,14 @@ class Manifest:
     def matching(cls, spark: SparkSession, folder: str, pattern: str, suffixes: tuple[str, ...] = ("",)) -> "Manifest":
         """The files that match ``pattern`` and a suffix; a missing folder or no match is an error.
 
-        A folder that matches, such as a table that Spark wrote, stands for its files with such a suffix.
+        A folder that matches, such as a table that Spark wrote, stands for its ``table_files``.
         """
         storage = Storage(spark)
         matched = storage.entries(storage.require(folder), pattern)
         entered = [entry for entry in matched if entry.path.endswith(suffixes) and not _is_writers_folder(entry)]
         inside = "*" if any(suffixes) else base_name(pattern)
         found = cls(spark, tuple(file for entry in entered for file in _files_of(storage, entry, inside)))
-        if not (manifest := found.with_suffix(suffixes)):
+        if not (manifest := found.table_files(suffixes)):
             raise FileNotFoundError(f"Nothing to read in {folder} matches {pattern!r}")
         return manifest
 
@@ -78,11 +78,20 @@ class Manifest:
     def with_suffix(self, suffixes: tuple[str, ...]) -> "Manifest":
         return replace(self, files=tuple(file for file in self.files if file.path.endswith(suffixes)))
 
-    def warn_of_others(self, suffixes: tuple[str, ...]) -> None:
-        """Log the files without one of the suffixes, apart from the markers that writers leave."""
-        others = [file for file in self.files if not (file.path.endswith(suffixes) or _is_hidden(file.path))]
-        if others:
-            log.warning("Skipped in %s, going by the suffix: %s", others[0].root, replace(self, files=tuple(others)))
+    def table_files(self, suffixes: tuple[str, ...]) -> "Manifest":
+        """The files that are part of their root's table: with a suffix, and in no folder but those of columns.
+
+        If there are any, the others are logged, apart from the hidden markers that writers leave.
+        """
+        parts, others = [], []
+        for file in self.files:
+            if file.path.endswith(suffixes) and all("=" in folder for folder in file.name.split("/")[:-1]):
+                parts.append(file)
+            elif file.path.endswith(suffixes) or not _is_hidden(file.path):
+                others.append(file)
+        if parts and others:
+            log.warning("Not read as part of %s: %s", others[0].root, replace(self, files=tuple(others)))
+        return replace(self, files=tuple(parts))
 
     def in_parts(self, max_bytes: int) -> Iterator["Manifest"]:
         """The files by name, in runs of at most ``max_bytes`` or of one file."""

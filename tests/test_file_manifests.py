@@ -25,12 +25,13 @@ def write(folder: Path, name: str, **columns) -> None:
 
 @pytest.mark.parametrize("multi_line", [False, True])
 def test_a_csv_folder_is_read_by_suffix_and_never_by_prefix(spark, tmp_path, caplog, multi_line):
-    for number, name in enumerate(["a.csv", "_b.csv", ".c [1].csv", "sub/_d.csv", "a.csv.bak", "_temporary/e.csv"]):
+    names = ["a.csv", "_b.csv", ".c [1].csv", "day=1/_d.csv", "a.csv.bak", "done/a.csv", "_temporary/e.csv", "_SUCCESS"]
+    for number, name in enumerate(names):
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(f"id\n{number}\n")
     (tmp_path / "_packed.csv.gz").write_bytes(gzip.compress(b"id\n9\n"))
     assert tuples(files.read_data(spark, str(tmp_path), multi_line)) == [(0,), (1,), (2,), (3,), (9,)]
-    assert "going by the suffix: a.csv.bak" in caplog.text
+    assert ": a.csv.bak, done/a.csv\n" in caplog.text
 
 
 def test_a_folder_of_both_formats_is_not_read_as_one_of_them(spark, tmp_path):

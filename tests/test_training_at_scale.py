@@ -106,7 +106,7 @@ def test_a_million_categories_each_learn_their_own_vector(spark, word_vectors, t
         recurrent_layers=0, dense_sizes=(), categories=("employer",), max_category_width=4, resident_categories=100
     )
     training = replace(TRAINING, epochs=1, batch_size=4096, shards=8, shard_rows=70_000, dropout=0.0)
-    rows = subjects(spark, 1_000_100, 1_000_000, "id")
+    rows = subjects(spark, 1_000_100, 1_000_000, "id").withColumn("transactions", F.slice("transactions", 1, 0))
     fit_on_subjects(rows, word_vectors, Config(settings, training), str(tmp_path))
     model = RiskModel.from_folder(spark, str(tmp_path), word_vectors)
     assert len(model.network.parameters) < 500 and model.rare.count() == 999_900
