@@ -51,7 +51,7 @@ def no_broadcasts(set_conf):
 
 def _data_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
@@ -65,6 +65,11 @@ def bank_dir() -> str:
     return _data_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return _data_folder("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"))
