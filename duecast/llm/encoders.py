@@ -2,7 +2,7 @@
 
 import os
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -94,23 +94,27 @@ def _sentence_piece(content: bytes) -> Encoder:
     return Encoder(pa.array(spells), encode)
 
 
-def distinct_words(texts: Sequence[bytes], keep_whole: bool) -> tuple[pa.Array, pa.Array]:
-    """The distinct words of texts that are empty or start with a space, and each text as a list of their numbers.
+def distinct_words(texts: Iterable[pa.Array], keep_whole: bool) -> tuple[pa.Array, list[pa.Array]]:
+    """The distinct words in arrays of texts, and each text as a list of their numbers.
 
-    A word runs from a lone space in front of a ``WORD_START`` up to the next one. Unless a vocabulary
-    ``joins_words``, a text's tokens are those of its words; where one does, texts are ``keep_whole``.
+    A text is empty or starts with a space. A word runs from a lone space in front of a ``WORD_START`` up to
+    the next one. Unless a vocabulary ``joins_words``, a text's tokens are those of its words; where one
+    does, texts are ``keep_whole``.
     """
-    content = b"".join(texts)
-    data = np.frombuffer(content, np.uint8)
-    bounds = np.cumsum([0, *map(len, texts)])
-    is_start = np.zeros(len(data) + 1, bool)
-    if not keep_whole:
-        starts_word = np.array([bool(re.match(WORD_START, bytes([value]))) for value in range(256)])
-        is_space = data == ord(" ")
+    starts_word = np.array([not keep_whole and bool(re.match(WORD_START, bytes([value]))) for value in range(256)])
+    words, first_words = [], []
+    for some in texts:
+        _, offsets, content = some.buffers()
+        bounds = np.frombuffer(offsets, np.int32)[some.offset :][: len(some) + 1]
+        data = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
+        is_start, is_space = np.zeros(len(data) + 1, bool), data == ord(" ")
         is_start[1:-2] = is_space[1:-1] & ~is_space[:-2] & starts_word[data[2:]]
-    is_start[bounds] = True
-    starts = np.flatnonzero(is_start).astype(np.int32)
-    words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(content)])
-    numbered = words.dictionary_encode()
-    first_words = np.searchsorted(starts, bounds.astype(np.int32)).astype(np.int32)
-    return numbered.dictionary, pa.ListArray.from_arrays(first_words, numbered.indices)
+        is_start[bounds - bounds[0]] = True
+        starts = np.flatnonzero(is_start).astype(np.int32) + bounds[0]
+        words.append(pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), content]))
+        first_words.append(np.searchsorted(starts, bounds).astype(np.int32))
+    # The system's allocator hands the hash table back at once, which Arrow's own would keep.
+    numbered = pc.dictionary_encode(pa.chunked_array(words), memory_pool=pa.system_memory_pool()).chunks
+    distinct, numbers = numbered[0].dictionary if numbered else words[0], (chunk.indices for chunk in numbered)
+    no_words = pa.array([], pa.int32())
+    return distinct, [pa.ListArray.from_arrays(own, next(numbers) if own[-1] else no_words) for own in first_words]

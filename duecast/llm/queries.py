@@ -164,5 +164,5 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     lists = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes", "n_links": "a_sizes"}
     sizes = [F.size(values).cast("long").alias(name) for name, values in lists.items()]
     scores, digest = alignment.link_scores().alias("scores"), groups_digest().alias("groups_sha256")
-    summary = alignment.groups.select("doc_id", *sizes, scores, digest)
+    summary = alignment.summarize("doc_id", *sizes, scores, digest)
     return summary.select("doc_id", *lists, "scores.*", "groups_sha256")

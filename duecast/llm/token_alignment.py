@@ -15,18 +15,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duecast.functions.columns import as_column
+from duecast.functions.columns import ColumnLike, as_column
 from duecast.llm.encoders import TokenizerFile, distinct_words
 from duecast.llm.scratch import keep, write_table
 from duecast.llm.shared_cuts import group_ends
 from duecast.llm.text import utf8
 from duecast.operators.tensors import list_lengths, to_lists
-from duecast.runtime import work_folder
+from duecast.runtime import session_setting, work_folder
 
 GROUP_COLUMNS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
-VALUES_PER_SLICE = 2**16
-# Readers decode a row group's lists at once, and a row holds several numbers per word of its text.
+SLICE_SIZE = 2**17
+# A row holds several numbers per word of its text, so only a few are decoded or sent to Python at once.
 ROWS_PER_GROUP = 256
+BATCH_BYTES = 8 * 2**20
 
 
 class TokenAlignment:
@@ -48,7 +49,8 @@ class TokenAlignment:
         self, documents: DataFrame, tokenizer_a: str, tokenizer_b: str, id_column: str = "doc_id", text: str = "text"
     ):
         files = TokenizerFile.read(tokenizer_a), TokenizerFile.read(tokenizer_b)
-        texts = documents.select(as_column(id_column), utf8(text)).toDF("doc_id", "data")
+        spaced = F.concat(F.lit(" "), F.nullif(as_column(text), F.lit("")))
+        texts = documents.select(as_column(id_column), utf8(spaced)).toDF("doc_id", "data")
         lists = ", ".join(f"{name} array<int>" for name in GROUP_COLUMNS)
         aligned = texts.mapInArrow(partial(_align, files), f"doc_id {texts.dtypes[0][1]}, {lists}")
         folder = work_folder(documents.sparkSession, "alignment")
@@ -57,7 +59,11 @@ class TokenAlignment:
         partial_counts = self.groups.select(*GROUP_COLUMNS).mapInArrow(_count_links, "a_id int, b_id int, count bigint")
         counts = partial_counts.groupBy("a_id", "b_id").agg(F.sum("count").alias("count"))
         highest = F.max("count").over(Window.partitionBy("b_id"))
-        self.link_counts = keep(counts.withColumn("is_best", F.col("count") == highest))
+        self.link_counts = _keep_in_small_batches(counts.withColumn("is_best", F.col("count") == highest))
+
+    def summarize(self, *columns: ColumnLike) -> DataFrame:
+        """Compute and store columns of ``groups``, such as ``link_scores()``, in one pass and in little memory."""
+        return _keep_in_small_batches(self.groups.select(*columns))
 
     def link_scores(self) -> Column:
         """For a row of ``groups``, a struct of ``n_best``, its links that are best, and their ``count_sum``.
@@ -74,7 +80,7 @@ class TokenAlignment:
         def score(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
             known, worth = shared.value
             totals = [np.zeros((2, 0), np.int64)]
-            for part in _slices(pa.record_batch([a_ids, b_ids, a_sizes, b_sizes], names=GROUP_COLUMNS), "a_ids"):
+            for part in _slices(pa.record_batch([a_ids, b_ids, a_sizes, b_sizes], names=GROUP_COLUMNS)):
                 links = pa.array(_links(part)).dictionary_encode()
                 places = np.searchsorted(known, links.dictionary.to_numpy())[links.indices.to_numpy()]
                 totals.append([_list_sums(row[places], list_lengths(part["a_sizes"])) for row in worth])
@@ -89,9 +95,10 @@ def groups_digest() -> Column:
     @F.arrow_udf("string")
     def digest(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
         highest = max(pc.max(ids.flatten()).as_py() or 0 for ids in (a_ids, b_ids))
-        spellings = pa.array([f"{token}{mark}".encode() for token in range(highest + 1) for mark in ",|;"])
+        ids, marks = np.divmod(np.arange(3 * (highest + 1)), 3)
+        spellings = pc.binary_join_element_wise(pc.cast(ids, pa.string()), pa.array([",", "|", ";"]).take(marks), "")
         digests = []
-        for part in _slices(pa.record_batch([a_ids, b_ids, a_sizes, b_sizes], names=GROUP_COLUMNS), "a_ids"):
+        for part in _slices(pa.record_batch([a_ids, b_ids, a_sizes, b_sizes], names=GROUP_COLUMNS)):
             written = spellings.take(_in_writing_order(part))
             offsets, content = np.frombuffer(written.buffers()[1], np.int32), memoryview(written.buffers()[2])
             tokens = list_lengths(part["a_ids"]) + list_lengths(part["b_ids"])
@@ -102,17 +109,23 @@ def groups_digest() -> Column:
     return digest(*GROUP_COLUMNS)
 
 
+def _keep_in_small_batches(frame: DataFrame) -> DataFrame:
+    with session_setting(frame.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES)):
+        return keep(frame)
+
+
 def _align(files: tuple[TokenizerFile, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoders = []
     for batch in filter(len, batches):
         encoders = encoders or [file.load() for file in files]
         keep_whole = any(encoder.joins_words for encoder in encoders)
-        words, numbers = distinct_words([data and b" " + data for data in batch["data"].to_pylist()], keep_whole)
+        parts = list(_slices(batch, pc.binary_length(batch["data"])))
+        words, numbers = distinct_words([part["data"].cast(pa.binary()) for part in parts], keep_whole)
         (a_words, a_is_exact), (b_words, b_is_exact) = (encoder.token_ids(words) for encoder in encoders)
         a_widths, b_widths = (pc.binary_length(encoder.spells).to_numpy() for encoder in encoders)
         is_garbled = ~(a_is_exact & b_is_exact)
-        for part in _slices(pa.record_batch({"doc_id": batch["doc_id"], "words": numbers}), "words"):
-            lengths, used = list_lengths(part["words"]), part["words"].flatten().to_numpy()
+        for part, texts in zip(parts, numbers):
+            lengths, used = list_lengths(texts), texts.flatten().to_numpy()
             is_sound = _list_sums(is_garbled[used], lengths) == 0
             lengths, used = lengths * is_sound, used[is_sound.repeat(lengths)]
             (a_ids, n_a), (b_ids, n_b) = (_concatenate(ids.take(used), lengths) for ids in (a_words, b_words))
@@ -126,7 +139,7 @@ def _align(files: tuple[TokenizerFile, ...], batches: Iterator[pa.RecordBatch])
 
 def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        keys, counts = pa.chunked_array(list(map(_links, _slices(batch, "a_ids")))).value_counts().flatten()
+        keys, counts = pa.chunked_array(list(map(_links, _slices(batch)))).value_counts().flatten()
         a_ids, b_ids = (half.astype(np.int32) for half in np.divmod(keys.to_numpy(), 2**32))
         yield pa.record_batch({"a_id": a_ids, "b_id": b_ids, "count": counts})
 
@@ -153,9 +166,9 @@ def _in_writing_order(rows: pa.RecordBatch) -> np.ndarray:
     return codes
 
 
-def _slices(batch: pa.RecordBatch, lists: str) -> Iterator[pa.RecordBatch]:
-    """Whole rows with about ``VALUES_PER_SLICE`` values in the column ``lists``, which bounds the working arrays."""
-    filled = list_lengths(batch[lists]).cumsum() // VALUES_PER_SLICE
+def _slices(batch: pa.RecordBatch, sizes: pa.Array | None = None) -> Iterator[pa.RecordBatch]:
+    """Runs of whole rows whose ``sizes``, by default their numbers of A tokens, add up to about ``SLICE_SIZE``."""
+    filled = np.cumsum(list_lengths(batch["a_ids"]) if sizes is None else sizes) // SLICE_SIZE
     for start, stop in pairwise([0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(batch)]):
         yield batch.slice(start, stop - start)
 
