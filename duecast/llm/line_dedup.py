@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecast.functions.columns import as_column
-from duecast.llm.prefix_doubling import repeated_prefixes
+from duecast.llm.prefix_doubling import PLACE, longest_earlier_prefixes, repeated_prefixes
 from duecast.llm.rows import carry, let, unpack
 from duecast.llm.scratch import Scratch, keep
 from duecast.llm.text import WHITE_SPACE, filled
@@ -26,7 +26,8 @@ def remove_repeated_lines(
 
     Every row stays, with its shortened ``text``, ``n_removed_lines`` and its ``repeated_runs``. A run
     has its ``start`` and ``stop`` among the lines that are not blank, and the ``source_id`` and
-    ``source_start`` of an earlier copy. Runs from different sources may overlap.
+    ``source_start`` of its earliest copy. Runs are maximal: no longer stretch around one has an earlier copy.
+    They may overlap.
 
     Null and empty texts stay as they are, and long ones are searched in full. Null ids come last,
     and equal ids are ordered by a hash of the text. Rows that repeat both id and text are one
@@ -45,12 +46,12 @@ def remove_repeated_lines(
         symbols = sequences.select("seq", F.posexplode("lines").alias("position", "symbol")).selectExpr(
             "*", "position AS start", "position + 1 AS stop"
         )
-        place = F.struct("seq", "position")
-        later = repeated_prefixes(symbols, place, scratch, through_span=min_lines).where(place != F.col("first"))
-        copies = later.where(F.col("span") >= min_lines)
+        levels = repeated_prefixes(symbols, F.expr(PLACE), scratch)
+        copies = longest_earlier_prefixes(levels, scratch).where(F.col("length") >= min_lines)
         if lone_line_chars is not None and min_lines > 1:
             long_lines = symbols.where(F.col("symbol.chars") >= lone_line_chars)
-            copies = copies.unionByName(later.where("span = 1").join(long_lines, ["seq", "position"], "semi"))
+            later = levels.where(f"span = 1 AND first < {PLACE}").join(long_lines, ["seq", "position"], "semi")
+            copies = copies.union(later.select("seq", "position", "span", "first"))
         runs = keep(_maximal_runs(copies))
 
     found = F.col("runs")
@@ -79,28 +80,16 @@ def _line_ids(text: Column) -> Column:
 def _maximal_runs(copies: DataFrame) -> DataFrame:
     """Per document, its repeated ``runs`` in order and the number of lines ``removed`` with them.
 
-    A copy is a later member of a common-prefix interval. Copies inside a longer one are dropped, and
-    those that continue one another in both the document and its source become one run.
+    A copy is a suffix's longest common prefix with an earlier one, and those inside another are dropped.
     """
-    in_order = Window.partitionBy("seq").orderBy("start", F.desc("stop"))
-    reached = F.coalesce(F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    alignment = F.struct("first.seq", (F.col("first.position") - F.col("start")).alias("shift"))
-    continues = (F.col("start") <= F.col("reached")) & alignment.eqNullSafe(F.lag(alignment).over(in_order))
-    run = F.struct("start", "stop", "source_id", "source_start")
+    earlier = Window.partitionBy("seq").orderBy("start", F.desc("stop")).rowsBetween(Window.unboundedPreceding, -1)
+    run = F.expr("struct(start, stop, source.seq.id AS source_id, source.position AS source_start)")
     return (
-        copies.withColumn("reached", reached)
+        copies.selectExpr("seq", "source", "position AS start", "position + length AS stop")
+        .withColumn("reached", F.coalesce(F.max("stop").over(earlier), F.lit(0)))
         .where("stop > reached")
-        .withColumn("is_new", ~continues)
-        .withColumn("run", F.count_if("is_new").over(in_order))
-        .groupBy("seq", "run", F.col("first.seq.id").alias("source_id"))
-        .agg(
-            F.min("start").alias("start"),
-            F.max("stop").alias("stop"),
-            F.min("first.position").alias("source_start"),
-            F.expr("sum(stop - greatest(start, reached)) AS removed"),
-        )
         .groupBy("seq")
-        .agg(F.sort_array(F.collect_list(run)).alias("runs"), F.sum("removed").alias("removed"))
+        .agg(F.sort_array(F.collect_list(run)).alias("runs"), F.expr("sum(stop - greatest(start, reached)) AS removed"))
     )
 
 

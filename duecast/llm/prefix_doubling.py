@@ -6,9 +6,7 @@ to twice as long. A suffix that is alone in its interval is in its final place a
 repeat, so it is discarded (Dementiev et al., 2008), and each step works on fewer rows.
 """
 
-from collections.abc import Iterator
 from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,23 +14,23 @@ from pyspark.sql import functions as F
 from duecast.llm.scratch import Scratch
 from duecast.operators.joins import HotKeys
 
+PLACE = "struct(seq, position)"
 
-def repeated_prefixes(
-    symbols: DataFrame, place: Column, scratch: Scratch, through_span: int = 1, threshold: int | None = None
-) -> DataFrame:
+
+def repeated_prefixes(symbols: DataFrame, place: Column, scratch: Scratch, threshold: int | None = None) -> DataFrame:
     """Every suffix, for every ``span`` at which its prefix is shared with another suffix.
 
     ``symbols`` must be cheap to read twice. It has one row per ``seq`` and gapless ``position``, with
     the ``symbol`` there and the ``start`` and ``stop`` of what it stands for. The result has the
     prefix's ``start``, ``stop`` and ``rank``, and as ``first`` the lowest ``place`` in its interval.
 
-    Spans double from 1, with a shorter step where that is needed to include ``through_span``.
-    A prefix grows until it is unique, meets the end of its sequence, or covers ``threshold``.
+    Spans double from 1. A prefix grows until it is unique, meets the end of its sequence, or covers ``threshold``.
     """
     in_sequence = Window.partitionBy("seq").orderBy("position")
     where = ["seq", "position", "start", "stop"]
     suffixes, key, levels = symbols, ["symbol"], []
-    for span, next_span in pairwise(_spans(through_span)):
+    while True:
+        span = 2 ** len(levels)
         intervals = scratch.store(
             suffixes.groupBy(*key)
             .agg(F.count("*").alias("count"), F.min(place).alias("first"))
@@ -40,16 +38,13 @@ def repeated_prefixes(
             .orderBy(*key)
             .withColumn("rank", F.monotonically_increasing_id())
         )
-        offset = next_span - span
-        grows = F.lead("position", offset).over(in_sequence) == F.col("position") + offset
+        grows = F.lead("position", span).over(in_sequence) == F.col("position") + span
         if threshold is not None:
             grows &= F.col("stop") - F.col("start") < threshold
         further = [
-            F.when(grows, F.lead(name, offset).over(in_sequence)).alias(f"next_{name}") for name in ("rank", "stop")
+            F.when(grows, F.lead(name, span).over(in_sequence)).alias(f"next_{name}") for name in ("rank", "stop")
         ]
-        hot = HotKeys.from_counts(intervals, key)
-        ranked = hot.scatter(suffixes, F.xxhash64("seq", "position")).join(hot.replicate(intervals), [*key, "_salt"])
-        level = scratch.store(ranked.select(*where, "rank", "first", *further))
+        level = scratch.store(_in_intervals(suffixes, intervals, key).select(*where, "rank", "first", *further))
         scratch.release(intervals)
         levels.append(level.select(F.lit(span).alias("span"), *where, "rank", "first"))
 
@@ -58,12 +53,44 @@ def repeated_prefixes(
             "seq", "position", "start", "next_stop AS stop", "rank AS head", "next_rank AS tail"
         )
         if suffixes.isEmpty():
-            break
-    return reduce(DataFrame.union, levels)
+            return reduce(DataFrame.union, levels)
 
 
-def _spans(through: int) -> Iterator[int]:
-    span = 1
-    while True:
-        yield span
-        span = through if span < through < 2 * span else 2 * span
+def longest_earlier_prefixes(levels: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each suffix's longest common prefix with any earlier one: its ``length``, and its earliest ``source``.
+
+    ``levels`` are the ``repeated_prefixes`` with ``PLACE`` as the place. They give the highest power of two
+    in each length. The lower bits follow one by one: the suffixes that share a prefix are grouped by the
+    rank of what comes next, and all but the earliest of a group thereby share a longer one.
+    """
+    place, key = F.expr(PLACE), ["length", "source", "rank"]
+
+    def longest(matches: DataFrame) -> DataFrame:
+        best = matches.groupBy("seq", "position").agg(F.expr("max(struct(length, source)) AS best"))
+        return best.select("seq", "position", "best.*")
+
+    later = levels.where(place != F.col("first")).selectExpr("seq", "position", "span AS length", "first AS source")
+    rough = scratch.store(longest(later))
+    step = rough.agg(F.max("length")).first()[0] or 1
+    matches = rough.where(F.col("length") == step)
+    while step := step // 2:
+        sources = matches.select("source.*", "length", "source").distinct()
+        following = levels.where(F.col("span") == step).selectExpr("seq", "position AS after", "rank")
+        members = matches.union(sources).withColumn("after", F.col("position") + F.col("length"))
+        ranked = scratch.store(members.join(following, ["seq", "after"], "left"))
+        continued = ranked.where("rank IS NOT NULL")
+        groups = continued.groupBy(key).agg(F.count("*").alias("count"), F.min(place).alias("first"))
+        grouped = _in_intervals(continued, scratch.store(groups), key)
+        grows = f"first < {PLACE}"
+        matches = (
+            grouped.unionByName(ranked.where("rank IS NULL"), allowMissingColumns=True)
+            .where(place != F.col("source"))
+            .selectExpr("seq", "position", f"if({grows}, length + {step}, length)", f"if({grows}, first, source)")
+        )
+        matches = rough.where(F.col("length") == step).union(matches)
+    return matches
+
+
+def _in_intervals(suffixes: DataFrame, intervals: DataFrame, key: list[str]) -> DataFrame:
+    hot = HotKeys.from_counts(intervals, key)
+    return hot.scatter(suffixes, F.xxhash64("seq", "position")).join(hot.replicate(intervals), [*key, "_salt"])

@@ -69,6 +69,17 @@ def without_repeated_lines(texts: dict[int, str | None], min_lines: int, lone_li
     return result
 
 
+def maximal_runs(sequences: list[str]) -> list[list[tuple]]:
+    """Per sequence, its stretches that start earlier too and lie in no longer such one, with their first place."""
+    first, result = {}, []
+    for number, own in enumerate(sequences):
+        stretches = combinations(range(len(own) + 1), 2)
+        runs = [(start, stop, *first.setdefault(own[start:stop], (number, start))) for start, stop in stretches]
+        runs = [run for run in runs if run[2:] != (number, run[0])]
+        result.append([run for run in runs if sum(start <= run[0] and run[1] <= stop for start, stop, *_ in runs) == 1])
+    return result
+
+
 def text_statistics(text: str | None) -> tuple:
     found = words(text)
     lines = [line for line in (text or "").split("\n") if words(line)]
@@ -189,5 +200,6 @@ def alignment_summaries(groups: list[list[tuple[list, list]]]) -> list[tuple]:
         written = ";".join("|".join(",".join(map(str, ids)) for ids in group) for group in own)
         sizes = [sum(len(group[side]) for group in own) for side in (0, 1)]
         scores = sum(counts[link] == highest[link[1]] for link in linked), sum(map(counts.get, linked))
-        result.append((*sizes, len(own), len(linked), *scores, written and hashlib.sha256(written.encode()).hexdigest()))
+        digest = written and hashlib.sha256(written.encode()).hexdigest()
+        result.append((*sizes, len(own), len(linked), *scores, digest))
     return result

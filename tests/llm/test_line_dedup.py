@@ -55,6 +55,16 @@ def test_random_lines_match_a_loop_and_runs_name_true_sources(spark, no_broadcas
             assert lines[row.doc_id][start:stop] == lines[source][source_start : source_start + stop - start]
 
 
+def test_the_runs_are_exactly_the_maximal_ones(spark):
+    chance, lines = random.Random(8), ["ABX", "YBC", "ABC", "ABC", "z" * 23]
+    for _ in range(60):
+        cuts = [(old, *sorted(chance.choices(range(len(old) + 1), k=2))) for old in chance.choices(lines[4:], k=3)]
+        lines.append("".join(old[start:stop] + chance.choice("abc") for old, start, stop in cuts))
+    result = remove_repeated_lines(documents(spark, dict(enumerate(map("\n".join, lines)))))
+    found = [runs for _, runs in tuples(result, "doc_id", "repeated_runs")]
+    assert found == brute_force.maximal_runs(lines) and found[3] == [(0, 3, 2, 0)]
+
+
 def test_odd_rows_and_a_maximal_run(spark):
     block, long = "a\nb\nc\nd\ne", "\n".join(f"line {number}" for number in range(30_000))
     rows = [(None, block), (1, None), (2, ""), (3, f"x\n{block}"), (3, f"x\n{block}"), (4, f"{long}\n{block}\n\ny")]
