@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from duecast.functions.columns import ColumnLike, as_column
 
-# Unicode white space, as the inside of a character class that both Java and Arrow read.
-WHITE_SPACE = r"\t-\r\x85\pZ"
+# Unicode white space, as the inside of a character class for Spark and for Arrow.
+WHITE_SPACE, ARROW_WHITE_SPACE = r"\p{IsWhite_Space}", r"\t-\r\x85\pZ"
 # The file, group, record and unit separators, which Python's str.split also takes for white space.
 ASCII_SEPARATORS = r"\x1c-\x1f"
 # What cleaning keeps besides white space: lower-case Russian and Latin letters, and digits.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from duecast.functions.dates import month_start
 from duecast.functions.sequences import ordered_list
-from duecast.functions.text import ASCII_SEPARATORS, WHITE_SPACE, lowered, tokens, without_special, words
+from duecast.functions.text import ARROW_WHITE_SPACE, ASCII_SEPARATORS, lowered, tokens, without_special, words
 from duecast.operators.joins import Lookup
 from duecast.operators.tensors import (
     POOLINGS,
@@ -77,7 +77,7 @@ class StepReader:
     def _split(self, texts: pa.Array) -> pa.Array:
         """Arrow's own splitter is by far the quickest, but it always splits at the ASCII separators too."""
         if not self.ascii_separators and pc.any(pc.match_substring_regex(texts, f"[{ASCII_SEPARATORS}]")).as_py():
-            return pc.split_pattern_regex(texts, f"[{WHITE_SPACE}]+")
+            return pc.split_pattern_regex(texts, f"[{ARROW_WHITE_SPACE}]+")
         # It also looks past the end of a text that ends in white space, so trim first.
         return pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
 

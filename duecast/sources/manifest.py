@@ -6,6 +6,7 @@ They list the files first, and read exactly those.
 """
 
 import logging
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -124,8 +125,8 @@ def _is_hidden(path: str) -> bool:
 
 
 def _is_writers_folder(entry: Entry) -> bool:
-    """A hidden folder that is named neither like a column's value nor, with a suffix, like a table."""
-    return entry.is_folder and _is_hidden(entry.path) and not {"=", "."} & set(base_name(entry.path)[1:])
+    """A hidden folder, unless it is named like a column's value, ``_day=1``, or like a table, ``_new.parquet``."""
+    return entry.is_folder and _is_hidden(entry.path) and not re.match("_.*[=.]", base_name(entry.path))
 
 
 def _files_of(storage: Storage, start: Entry, pattern: str) -> Iterator[DataFile]:

@@ -15,6 +15,7 @@ from duecast.plans.evaluation_sql import VALIDATION_STREAKS
 from duecast.runtime import small_table
 from duecast.sources import tables
 from duecast.sources.incremental import AppendTable
+from duecast.streaming.arrivals import ArrivalLog
 from duecast.streaming.clients import ClientRescorer, HistoryUpdater
 from duecast.streaming.exports import ExportLoader
 from duecast.streaming.feeds import read_feed
@@ -186,6 +187,15 @@ def test_names_decide_nothing_but_the_match_and_a_backlog_survives_a_crash(spark
     assert "_b.csv has changed" in caplog.text
 
 
+def test_a_log_that_has_fallen_behind_lists_no_file_twice(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    logs = [ArrivalLog(spark, str(inbox), "*", str(tmp_path / "log"), max_entry_bytes=100) for _ in range(2)]
+    for number in range(3):
+        (inbox / f"{number}.csv").write_text("id")
+        logs[number % 2].record()
+    assert tuples(spark.read.json(str(tmp_path / "log")), "entry", "name") == [(at, f"{at}.csv") for at in range(3)]
+
+
 def test_a_running_loader_finds_later_files(spark, tmp_path):
     inbox, loader = tmp_path / "inbox", ExportLoader(spark, str(tmp_path / "output"))
     inbox.mkdir()
