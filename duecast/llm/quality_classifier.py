@@ -132,6 +132,8 @@ class QualityClassifier:
         unknown = F.lit(None).cast("double")
         results = {f"{name}_{part}": unknown for name in self.models for part in ("prior", "probability")}
         if models:
+            # Weighing a text costs far more than storing it, and both the sites and the verdicts need the result.
+            rows = keep(rows)
             rows = join_counted(rows, _site_posteriors(rows, len(models)), ["site"], how="left")
         for number, (name, model) in enumerate(models.items()):
             own, posterior = F.col("log_odds")[number], F.col("posteriors")[number]

@@ -41,10 +41,13 @@ def test_odd_and_empty_tables_run_through(spark, tmp_path, is_empty):
         (3, "twin"),
         (4, "leak"),
         (5, text("long", 50_000), "en", "a"),
+        # The junk is made up for the test.
+        *[(doc, "$$$ ### " * doc, "en", "spam") for doc in range(6, 9)],
     ]
+    labels = [(None, None, None), *[(doc, int(doc < 6), 0) for doc in range(1, 9)]]
     tables = {
         "documents": with_clashing_columns(documents(spark, rows), "kept", "epoch"),
-        "labels": small_table(spark, [(None, None, None), (3, 1, 0)], "doc_id bigint, quality int, toxic int"),
+        "labels": small_table(spark, labels, "doc_id bigint, quality int, toxic int"),
         "benchmark": small_table(spark, [(None, None), (1, "leak")], "item_id bigint, text string"),
     }
     for name, table in tables.items():

@@ -8,6 +8,8 @@ from duecast.llm.quality_classifier import SHAPE_FEATURES, TERMS, FlawModel, Qua
 from duecast.llm.queries import fit_quality_classifier, quality_posteriors, read_corpus_table
 from duecast.runtime import small_table
 from tests.llm.corpora import assert_clashing_columns_survive, documents, text, with_clashing_columns
+from tests.plain_python import grouped, sigmoid
+from tests.support import physical_plan
 
 LABELS = "doc_id bigint, quality int, toxic int"
 
@@ -21,6 +23,14 @@ def test_held_out_labels_are_predicted(spark, bank_dir):
     assert np.mean([row.kept for row in held_out if row.quality and not row.toxic]) >= 0.97
 
 
+def test_held_out_toxic_text_is_found_in_every_language(spark, large_dir):
+    corpus, labels = (read_corpus_table(spark, large_dir, name) for name in ("documents", "labels"))
+    classified = fit_quality_classifier(corpus, labels.where("doc_id % 4 > 0")).classify(corpus, "source", "lang")
+    toxic = classified.join(labels.where("doc_id % 4 = 0 AND toxic = 1"), "doc_id")
+    recalls = dict(toxic.selectExpr("lang", "int(toxic_probability > 0.5) AS found").groupBy("lang").avg().collect())
+    assert len(recalls) == 4 and min(recalls.values()) >= 0.6, recalls
+
+
 def test_toxic_text_is_found_in_languages_with_few_labels(spark):
     # The insults are made up for the test.
     insults = {"en": "grobble", "de": "knurzig", "fr": "flouque", "es": "zarrapo"}
@@ -39,7 +49,9 @@ def test_toxic_text_is_found_in_languages_with_few_labels(spark):
 
 
 def test_the_query_judges_every_document(spark, small_dir):
-    result = quality_posteriors(spark, small_dir).collect()
+    verdicts = quality_posteriors(spark, small_dir)
+    assert "Python" not in physical_plan(verdicts)
+    result = verdicts.collect()
     assert len({row.doc_id for row in result}) == len(result) == read_corpus_table(
         spark, small_dir, "documents"
     ).count()
@@ -75,6 +87,38 @@ def test_sites_decide_doubtful_texts_and_sparse_sites_are_shrunk(spark, no_broad
     assert doubtful["clean0.example/0"].kept and not doubtful["clean0.example/forum"].kept
 
 
+def test_posteriors_match_a_plain_loop(spark):
+    model = FlawModel(np.eye(SHAPE_FEATURES)[-4] * 2, np.zeros(TERMS, np.float32), np.zeros(4), -4.0, 0.3)
+    rows = [(doc, "x" * (doc % 7 + doc % 4 * 5 + doc % 3 * 3), str(doc % 3), str(doc % 4)) for doc in range(100)]
+    odds = np.array([model.log_odds(*describe(row[1])) for row in rows])
+    chances, docs = sigmoid(odds), range(len(rows))
+    hosts, sites = grouped(docs, lambda doc: rows[doc][3]), grouped(docs, lambda doc: rows[doc][2:])
+
+    def strength(deviations: list[np.ndarray]) -> float:
+        together = sum((own.sum() ** 2 - own @ own) / (len(own) - 1) for own in deviations)
+        return max(sum(own @ own for own in deviations) / together - 1, 1)
+
+    of_corpus = strength([chances[own] - chances.mean() for own in hosts.values()])
+    of_host = strength([chances[own] - chances[hosts[host]].mean() for (_, host), own in sites.items()])
+    expected = []
+    for doc, _, path, host in rows:
+        elsewhere, beside = np.setdiff1d(hosts[host], sites[path, host]), np.setdiff1d(sites[path, host], doc)
+        host_rate = (chances[elsewhere].sum() + of_corpus * chances.mean()) / (len(elsewhere) + of_corpus)
+        prior = (chances[beside].sum() + of_host * host_rate) / (len(beside) + of_host)
+        expected.append(sigmoid(odds[doc] - np.log(0.3 / 0.7) + np.log(prior / (1 - prior))))
+    result = QualityClassifier({"junk": model}).classify(documents(spark, rows), "source", "lang").orderBy("doc_id")
+    assert [row.junk_probability for row in result.collect()] == pytest.approx(expected)
+
+
+def test_exactly_one_half_is_kept_and_conflicting_labels_count_as_flawed(spark):
+    undecided = FlawModel(np.zeros(SHAPE_FEATURES), np.zeros(TERMS, np.float32), np.zeros(4), 0.0, 0.5)
+    corpus = documents(spark, {1: "both labels", 2: "twin", 3: "twin", 4: "fine"})
+    verdicts = QualityClassifier({"junk": undecided}).classify(corpus, "source", "lang").collect()
+    assert {(row.junk_probability, row.kept) for row in verdicts} == {(0.5, True)}
+    labels = small_table(spark, [(1, 0, 0), (1, 1, 0), (2, 1, 0), (3, 0, 0), (4, 1, 0)], LABELS)
+    assert fit_quality_classifier(corpus, labels).models["junk"].labelled_rate == pytest.approx(2 / 3)
+
+
 def test_odd_rows_and_a_flaw_without_examples(spark):
     # The junk is made up for the test.
     rows = [(doc, text(doc, 30).replace(" ", "$$$ " if doc % 3 == 0 else " "), "en", "a") for doc in range(30)]
