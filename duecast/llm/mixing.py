@@ -1,6 +1,7 @@
 """Mixing sources to target weights by handing a token budget down a tree of groups."""
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
@@ -14,6 +15,8 @@ from duecast.llm.scratch import Scratch, join_counted, keep
 from duecast.llm.text import word_count
 from duecast.operators.ordering import running_sum, with_running
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Level:
@@ -48,13 +51,15 @@ def mix_sources(
     tokens: ColumnLike | None = None,
     identity: Sequence[ColumnLike] = ("doc_id", "text"),
     seed: int = 42,
+    on_report: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """The mixture: one row per document and ``epoch``, with its ``n_tokens`` and its ``draw``.
 
     ``budget`` tokens, or else ``corpus_share`` of all tokens, are divided by ``allocate_budget``.
     Each leaf then reads its documents epoch after epoch, each in the seeded order of ``draw``, and
     stops at the document boundary nearest to its quota. ``tokens`` defaults to the words of ``text``.
-    Only a cut per leaf is worked out, so the texts themselves are never sorted.
+    Only a cut per leaf is worked out, so the texts themselves are never sorted. ``on_report`` is called
+    with the ``share_report``, which shows where the supply kept the mixture from its weights.
 
     Null is a group like any other. Documents without tokens are never taken, and long ones are
     taken whole or not at all. Rows with the same ``identity`` have the same draw and are taken
@@ -79,7 +84,7 @@ def mix_sources(
             budget = round(corpus_share * (leaves.agg(F.sum("supply")).first()[0] or 0))
         quotas = scratch.store(
             allocate_budget(leaves, levels, budget, max_epochs).selectExpr(
-                "path", "count", "int(quota div supply) AS whole_epochs", "quota % supply AS rest"
+                "path", "count", "int(quota div supply) AS whole_epochs", "quota % supply AS rest", "quota"
             )
         )
         last_epoch = scratch.store(
@@ -91,9 +96,11 @@ def mix_sources(
             with_running(last_epoch, ["draw"], {"read": running_sum("tokens")}, by=["path"])
             .where("2 * read - tokens <= 2 * rest")
             .groupBy("path")
-            .agg(F.max("draw").alias("last_draw"))
+            .agg(F.max("draw").alias("last_draw"), F.max("read").alias("read"))
         )
         plan = keep(quotas.join(cuts, "path", "left"))
+    if on_report:
+        on_report(share_report(plan.selectExpr("path", "quota", "quota - rest + coalesce(read, 0) AS taken"), levels))
 
     epochs = F.col("whole_epochs") + F.when(draw("whole_epochs") <= F.col("last_draw"), 1).otherwise(0)
     each_epoch = F.explode(F.when((F.col("tokens") > 0) & (epochs > 0), F.sequence(F.lit(0), epochs - 1)))
@@ -127,6 +134,34 @@ def allocate_budget(leaves: DataFrame, levels: Sequence[Level], budget: int, max
     return wanted.join(shares.select("path", F.round("share").cast("long").alias("quota")), "path")
 
 
+def share_report(leaves: DataFrame, levels: Sequence[Level]) -> DataFrame:
+    """For every node above and at leaves with a ``path``: its token ``quota`` and how many were ``taken``.
+
+    ``target_share`` is its part of the mixture by the weights alone, among the nodes that have any supply,
+    and ``reached_share`` the part that it got.
+    """
+    total, reports = leaves.agg(F.sum("taken")).first()[0], []
+    for depth, level in enumerate(levels):
+        nodes = (
+            leaves.groupBy(F.slice("path", 1, depth + 1).alias("path"))
+            .agg(F.sum("quota").alias("quota"), F.sum("taken").alias("taken"))
+            .withColumns({"parent": F.slice("path", 1, depth), "weight": level.weight_of(F.col("path"))})
+        )
+        families = nodes.groupBy("parent").agg(F.expr("1 / sum(weight) AS share"))
+        if reports:
+            above = reports[-1].selectExpr("path AS parent", "target_share")
+            families = families.join(above, "parent").selectExpr("parent", "share * target_share AS share")
+        shares = F.expr("weight * share AS target_share"), F.try_divide("taken", F.lit(total)).alias("reached_share")
+        reports.append(nodes.join(families, "parent").select("path", "quota", "taken", *shares))
+    return reduce(DataFrame.union, reports)
+
+
+def warn_of_missed_shares(report: DataFrame, tolerance: float = 0.02) -> None:
+    """Log the nodes of a ``share_report`` that are off by more than ``tolerance``; a level has at most 2 / that."""
+    for node in report.where(F.abs(F.col("reached_share") - F.col("target_share")) > tolerance).collect():
+        log.warning("%s got %.3f of the mixture for a target of %.3f", node.path, node.reached_share, node.target_share)
+
+
 def _fill(nodes: DataFrame) -> DataFrame:
     """Share each parent's ``budget`` among its children by ``weight``, up to their ``capacity``.
 

@@ -1,8 +1,10 @@
 from collections import Counter
+from struct import pack
 
 import pytest
+from xxhash import xxh64_intdigest
 
-from duecast.llm.mixing import Level, allocate_budget, mix_sources
+from duecast.llm.mixing import Level, allocate_budget, mix_sources, warn_of_missed_shares
 from duecast.llm.queries import DOMAIN_WEIGHTS, source_mixture
 from duecast.runtime import small_table
 from tests.llm import brute_force
@@ -29,17 +31,25 @@ def test_shortages_go_to_siblings_before_ancestors(spark, budget, expected):
 
 
 def test_each_leaf_takes_a_prefix_of_its_seeded_epochs(spark, no_broadcasts):
-    frame = documents(
-        spark, [(doc, text(doc, 5 + doc % 7), "en", "big" if doc % 10 else "small") for doc in range(400)]
-    )
-    stream = mix_sources(frame, [Level("source")], 10**9, max_epochs=3).orderBy("epoch", "draw").collect()
+    rows = [(doc, text(doc, 5 + doc % 7), "en", "big" if doc % 10 else "small") for doc in range(400)]
+
+    def spark_hash(*values: bytes) -> int:
+        state = 42
+        for value in values:
+            state = xxh64_intdigest(value, state)
+        return state - (state >> 63 << 64)
+
+    def draw(epoch: int, doc: int, content: str) -> int:
+        return spark_hash(b"mix:42", pack("<i", epoch), pack("<q", spark_hash(pack("<q", doc), content.encode())))
+
     read, expected = Counter(), []
-    for row in stream:
-        read[row.source] += row.n_tokens
-        if read[row.source] - row.n_tokens / 2 <= 800:
-            expected.append(row)
-    mixed = mix_sources(frame.repartition(5), [Level("source")], 1600, max_epochs=3).orderBy("epoch", "draw").collect()
-    assert len(stream) == 1200 and mixed == expected
+    for epoch, _, doc, *_, source in sorted((epoch, draw(epoch, *row[:2]), *row) for epoch in range(3) for row in rows):
+        read[source] += 5 + doc % 7
+        if read[source] - (5 + doc % 7) / 2 <= 800:
+            expected.append((doc, epoch))
+    frame = documents(spark, rows).repartition(5)
+    mixed = mix_sources(frame, [Level("source")], 1600, max_epochs=3).orderBy("epoch", "draw").collect()
+    assert [(row.doc_id, row.epoch) for row in mixed] == expected
     assert {(row.source, row.epoch) for row in mixed} == {("big", 0), ("small", 0), ("small", 1), ("small", 2)}
 
 
@@ -49,6 +59,22 @@ def test_the_query_meets_the_budget_and_the_domain_weights(spark, bank_dir):
     assert {name: tokens / budget for name, tokens in taken.items()} == pytest.approx(DOMAIN_WEIGHTS, abs=0.02)
 
 
+def test_a_share_that_the_supply_cannot_fill_is_reported(spark, caplog):
+    frame = documents(spark, [(doc, "word", "en" if doc > 9 else "de", "ab"[doc % 2]) for doc in range(200)])
+    reports = []
+    mix_sources(frame, [Level("lang"), Level("source", {"a": 2})], budget=100, on_report=reports.append)
+    assert {"/".join(row.path): row[1:] for row in reports[0].collect()} == {
+        "de": pytest.approx((10, 10, 1 / 2, 0.1)),
+        "en": pytest.approx((90, 90, 1 / 2, 0.9)),
+        "de/a": pytest.approx((5, 5, 1 / 3, 0.05)),
+        "de/b": pytest.approx((5, 5, 1 / 6, 0.05)),
+        "en/a": pytest.approx((60, 60, 1 / 3, 0.6)),
+        "en/b": pytest.approx((30, 30, 1 / 6, 0.3)),
+    }
+    warn_of_missed_shares(reports[0])
+    assert "['de'] got 0.100 of the mixture for a target of 0.500" in caplog.text
+
+
 def test_odd_rows(spark):
     rows = [
         (1, None, "en"),
