@@ -1,14 +1,14 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes the session, the documents that its predecessor kept and the data folder. All but
-the last return rows with exactly the columns that they were given. What they make of nulls, empty
-and long texts, ties, repeated rows and empty tables is stated by the operators that they call.
+the last return rows with exactly the columns that they were given. Every stage reads long texts in full,
+leaves an empty table empty, and passes further columns through whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.llm.decontamination import drop_contaminated
-from duecast.llm.mixing import mix_sources
+from duecast.llm.mixing import mix_sources, warn_of_missed_shares
 from duecast.llm.near_duplicates import NearDuplicates
 from duecast.llm.queries import SHARDS, fit_quality_classifier, mixture_levels, read_corpus_table
 from duecast.llm.rows import carry, unpack
@@ -20,29 +20,46 @@ MIXTURE_SHARE = 0.8
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier learned from ``labels`` takes for junk or toxic. Without labels, all stay."""
+    """Drop what a classifier learned from ``labels`` takes for junk or toxic. Without labels, all stay.
+
+    A null text is judged as the empty one, a null source or language is a site of its own, repeated
+    rows share their verdict, and a probability of exactly one half is kept.
+    """
     classifier = fit_quality_classifier(docs, read_corpus_table(spark, sf_dir, "labels"))
     return classifier.drop_rejected(docs, host="source", path="lang")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of texts that share 80% of their five-word shingles."""
+    """Keep the lowest id of each group of texts that share 80% of their five-word shingles.
+
+    Null, empty and blank texts are in no group and stay. A null id ranks last, and of repeated rows one stays.
+    """
     return NearDuplicates(docs).survivors()
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which at least 5% of the words lie in 13-word passages of ``benchmark``."""
+    """Drop documents of which at least 5% of the words lie in 13-word passages of ``benchmark``.
+
+    Null and empty texts have no words and stay. Ids play no part, and repeated rows share their verdict.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take 80% of the tokens as near the target weights as is possible without repeating a document."""
+    """Take 80% of the tokens as near the target weights as is possible without repeating a document.
+
+    Each group that misses its share is logged. Null and empty texts have no tokens and go, a null source
+    or language is a group like any other, and repeated rows are taken together.
+    """
     rows = carry(docs, doc_id="doc_id", text="text", lang="lang", source="source")
-    return unpack(mix_sources(rows, mixture_levels(), corpus_share=MIXTURE_SHARE))
+    return unpack(mix_sources(rows, mixture_levels(), corpus_share=MIXTURE_SHARE, on_report=warn_of_missed_shares))
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's place in 16 shards of nearly equal bytes."""
+    """Add each document's place in 16 shards of nearly equal bytes.
+
+    Every row gets a slot of its own, also a repeated one. A null or empty text counts as one byte.
+    """
     return assign_shards(docs, SHARDS)
 
 
