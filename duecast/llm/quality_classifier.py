@@ -23,9 +23,9 @@ from xxhash import xxh3_64_intdigest
 
 from duecast.functions.columns import ColumnLike, as_column, seeded_hash
 from duecast.llm.rows import carry, computed_once, map_rows, unpack
-from duecast.llm.scratch import Scratch, join_counted, keep
+from duecast.llm.scratch import Scratch, join_counted, join_few, keep
 from duecast.llm.shingles import GOLDEN
-from duecast.llm.text import filled
+from duecast.llm.text import filled, text_key
 
 # The kinds of bytes whose shares describe a text's shape.
 BYTE_KINDS = (
@@ -126,9 +126,21 @@ class QualityClassifier:
         without a model has null results and rejects nothing. An empty table stays empty. The
         results replace input columns of the same names.
         """
+        return unpack(*self._judge(carry(documents, site=_site(host, path), log_odds=self._evidence(text))))
+
+    def drop_rejected(self, documents: DataFrame, host: ColumnLike, path: ColumnLike, text: str = "text") -> DataFrame:
+        """The rows that ``classify`` keeps, unchanged. No text is stored, and hardly a kept one is shuffled."""
+        keys = {"site": _site(host, path), "text_key": text_key(text)}
+        judged, results = self._judge(carry(documents, **keys, log_odds=self._evidence(text)).drop("row"))
+        rejected = keep(judged.where(~results["kept"]).groupBy(*keys).count())
+        return unpack(join_few(carry(documents, **keys), rejected, list(keys)).where("count IS NULL"))
+
+    def _evidence(self, text: str) -> Column:
+        return computed_once(_log_odds(list(filter(None, self.models.values())), text))
+
+    def _judge(self, rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+        """Rows of ``site`` and ``log_odds`` with their site's posteriors, and the results as columns over them."""
         models = {name: model for name, model in self.models.items() if model}
-        site = F.struct(as_column(host).cast("string").alias("host"), as_column(path).cast("string").alias("path"))
-        rows = carry(documents, site=site, log_odds=computed_once(_log_odds(list(models.values()), text)))
         unknown = F.lit(None).cast("double")
         results = {f"{name}_{part}": unknown for name in self.models for part in ("prior", "probability")}
         if models:
@@ -141,11 +153,11 @@ class QualityClassifier:
             evidence = own - _logit(F.lit(model.labelled_rate))
             results |= {f"{name}_prior": prior, f"{name}_probability": _sigmoid(evidence + _logit(prior))}
         kept = reduce(and_, [results[f"{name}_probability"] <= 0.5 for name in models], F.lit(True))
-        return unpack(rows, results | {"kept": kept})
+        return rows, results | {"kept": kept}
 
-    def drop_rejected(self, documents: DataFrame, host: ColumnLike, path: ColumnLike, text: str = "text") -> DataFrame:
-        """The rows that ``classify`` keeps, unchanged."""
-        return unpack(self.classify(carry(documents, host=host, path=path, text=text), "host", "path").where("kept"))
+
+def _site(host: ColumnLike, path: ColumnLike) -> Column:
+    return F.struct(as_column(host).cast("string").alias("host"), as_column(path).cast("string").alias("path"))
 
 
 def describe(text: str) -> tuple[np.ndarray, np.ndarray]:

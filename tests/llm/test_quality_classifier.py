@@ -119,7 +119,7 @@ def test_exactly_one_half_is_kept_and_conflicting_labels_count_as_flawed(spark):
     assert fit_quality_classifier(corpus, labels).models["junk"].labelled_rate == pytest.approx(2 / 3)
 
 
-def test_odd_rows_and_a_flaw_without_examples(spark):
+def test_odd_rows_and_a_flaw_without_examples(spark, no_broadcasts):
     # The junk is made up for the test.
     rows = [(doc, text(doc, 30).replace(" ", "$$$ " if doc % 3 == 0 else " "), "en", "a") for doc in range(30)]
     odd = [(40, None), (41, ""), (None, text("long", 80_000)), rows[1], rows[3]]
