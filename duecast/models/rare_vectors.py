@@ -52,16 +52,17 @@ def first_table(keys: DataFrame, reader: InputReader, seed: int) -> DataFrame:
     return keys.select(KEY).distinct().mapInArrow(start, RARE_SCHEMA)
 
 
-def rare_uses(examples: DataFrame, reader: InputReader, by: list[str]) -> DataFrame:
-    """The keys of the rare categories that each group of training examples uses, once per group."""
+def rare_uses(examples: DataFrame, reader: InputReader) -> DataFrame:
+    """One row per ``round`` and key of a rare category that its examples use, with the ``shards`` that do."""
     columns = enumerate(reader.settings.all_categories)
     resident = [(number, value) for number, name in columns for value in reader.resident(name).tolist()]
-    uses = examples.select(*by, F.inline(_keys_used(reader.settings)))
-    return uses.join(F.broadcast(small_table(examples.sparkSession, resident, KEY_SCHEMA)), KEY, "anti").distinct()
+    uses = examples.select("round", "shard", F.inline(_keys_used(reader.settings)))
+    rare = uses.join(F.broadcast(small_table(examples.sparkSession, resident, KEY_SCHEMA)), KEY, "anti")
+    return rare.groupBy(*KEY, "round").agg(F.collect_set("shard").alias("shards"))
 
 
-def with_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
-    """The table with each changed state replaced by its mean, by ``weight``, over the ``slot``s that changed it.
+def mean_states(changes: DataFrame) -> DataFrame:
+    """Each changed key's ``state`` as the mean, by ``weight``, over the ``slot``s that changed it.
 
     The slots are added in order, so the result is the same to the last bit on every run.
     """
@@ -69,8 +70,7 @@ def with_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
                          (sums, one) -> zip_with(sums, one.state, (sum, value) -> sum + one.weight * double(value)))"""
     mean = f"if(size(versions) = 1, versions[0].state, transform({total}, sum -> float(sum / weight))) AS state"
     gathered = F.sort_array(F.collect_list(F.struct("slot", "weight", "state"))).alias("versions")
-    changed = changes.groupBy(KEY).agg(gathered, F.sum("weight").alias("weight")).selectExpr(*KEY, mean)
-    return table.join(changes.select(KEY), KEY, "anti").unionByName(changed)
+    return changes.groupBy(KEY).agg(gathered, F.sum("weight").alias("weight")).selectExpr(*KEY, mean)
 
 
 def without_moments(table: DataFrame) -> DataFrame:
