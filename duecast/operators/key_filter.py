@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.operators.joins import broadcast_limit
@@ -11,6 +11,12 @@ from duecast.operators.joins import broadcast_limit
 # What a row of two numbers takes in a broadcast hash table.
 BYTES_PER_WORD = 64
 BITS_PER_KEY = 4
+KEYS_PER_WORD = 5
+
+
+def filter_capacity(spark: SparkSession) -> int:
+    """How many keys one filter takes before it wrongly marks more than about 1% of other rows."""
+    return KEYS_PER_WORD * _words(spark)
 
 
 def mark_possible_keys(rows: DataFrame, row_hash: Column, key_hashes: DataFrame, mark: str) -> DataFrame:
@@ -20,7 +26,7 @@ def mark_possible_keys(rows: DataFrame, row_hash: Column, key_hashes: DataFrame,
     however many keys there are. At the default limit it wrongly marks 1% of other rows for five million
     keys and 25% for twenty million. It never misses a row, so callers that go on to compare stay exact.
     """
-    words = max(broadcast_limit(rows.sparkSession) // BYTES_PER_WORD, 1)
+    words = _words(rows.sparkSession)
 
     def bits(value: Column) -> Column:
         """One bit in each quarter of a word, picked by the top bits of the hash."""
@@ -33,3 +39,7 @@ def mark_possible_keys(rows: DataFrame, row_hash: Column, key_hashes: DataFrame,
     probed = hashed.join(F.broadcast(table), F.pmod("_hash", words) == F.col("_word"), "left")
     is_marked = F.bit_count(F.col("_bits").bitwiseAND(bits(F.col("_hash")))).eqNullSafe(BITS_PER_KEY)
     return probed.withColumn(mark, is_marked).drop("_hash", "_word", "_bits")
+
+
+def _words(spark: SparkSession) -> int:
+    return max(broadcast_limit(spark) // BYTES_PER_WORD, 1)

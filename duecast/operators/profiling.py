@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType
 from duecast.functions.dates import month_start
 from duecast.functions.missing import finite, nan_to_null
 from duecast.operators.buckets import fit_edges
-from duecast.operators.key_filter import mark_possible_keys
+from duecast.operators.copies import count_copies, with_lots
 from duecast.runtime import for_sketching, materialize, small_table
 
 log = logging.getLogger(__name__)
@@ -32,19 +32,13 @@ def quality_report(frame: DataFrame, table_name: str) -> DataFrame:
     with missing values is also logged as a warning.
 
     The table is read twice. The first pass shuffles only a fingerprint per row. The second shuffles just
-    the rows whose fingerprint may repeat, and compares all their values, so the count is exact.
+    the rows whose fingerprint may repeat, and compares all their values, so the count is exact (see ``copies``).
     """
     names = [f"c{number}" for number in range(len(frame.columns))]
     floats = [name for name, field in zip(names, frame.schema) if isinstance(field.dataType, (FloatType, DoubleType))]
-    table = frame.toDF(*names).withColumns({name: nan_to_null(name) for name in floats})
-    fingerprint = row_fingerprint(table)
-    repeated = table.groupBy(fingerprint).count().where("count > 1").drop("count")
-    # All rows that are surely unique fall into one group, which each task counts before the shuffle.
-    groups = (
-        mark_possible_keys(table, fingerprint, repeated, "may_repeat")
-        .groupBy("may_repeat", *[F.expr(f"if(may_repeat, {name}, NULL)") for name in names])
-        .agg(F.count("*").alias("rows"), *[F.count(name).alias(name) for name in names])
-    )
+    table = with_lots(frame, names).withColumns({name: nan_to_null(name) for name in floats})
+    counts = {"rows": F.count("*")} | {name: F.count(name) for name in names}
+    groups = count_copies(table, row_fingerprint(table.select(names)), counts)
     sums = [F.sum("rows"), F.expr("sum(if(may_repeat, 1, rows))"), *[F.expr(f"sum(rows - {name})") for name in names]]
     rows, distinct_rows, *missing_counts = [total or 0 for total in groups.agg(*sums).collect()[0]]
 
