@@ -1,7 +1,7 @@
 """Working on a caller's rows without touching, or tripping over, the columns that they bring."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from duecast.functions.columns import ColumnLike, as_column
 
 ROWS_PER_STEP = 512
+BYTES_PER_STEP = 4 * 2**20
 
 
 def carry(frame: DataFrame, **working: ColumnLike) -> DataFrame:
@@ -45,23 +46,33 @@ def computed_once(value: Column) -> Column:
 def map_rows(frame: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """The rows that ``function`` yields for each row's values, converted a few hundred at a time.
 
+    Large rows are converted in fewer at a time, and their results sent on before more are read.
     Arrays of whole numbers reach the function as NumPy arrays.
     """
     result = to_arrow_schema(StructType.fromDDL(schema))
 
-    def produce(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for start in range(0, len(batch), ROWS_PER_STEP):
-                for values in zip(*map(_values, batch.slice(start, ROWS_PER_STEP).columns)):
-                    yield from function(*values)
+    def produce(part: pa.RecordBatch) -> Iterator[tuple]:
+        for start in range(0, len(part), ROWS_PER_STEP):
+            for values in zip(*map(_values, part.slice(start, ROWS_PER_STEP).columns)):
+                yield from function(*values)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batched(produce(batches), ROWS_PER_STEP):
-            yield record_batch(rows, result)
+        for part in chain.from_iterable(map(small_parts, batches)):
+            for rows in batched(produce(part), ROWS_PER_STEP):
+                yield record_batch(rows, result)
 
     return frame.toDF(*[f"value{at}" for at in range(len(frame.columns))]).mapInArrow(apply, schema)
 
 
+def small_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in order, halved until each part has at most ``BYTES_PER_STEP`` or is one row."""
+    if len(batch) <= 1 or batch.nbytes <= BYTES_PER_STEP:
+        yield batch
+    else:
+        yield from small_parts(batch.slice(0, len(batch) // 2))
+        yield from small_parts(batch.slice(len(batch) // 2))
+
+
 def record_batch(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(values, field.type) for values, field in zip(zip(*rows), schema)], schema=schema)
 
