@@ -17,6 +17,21 @@ MAX_STRETCH_GRAMS = 256
 GOLDEN = 0x9E3779B97F4A7C15
 
 
+@dataclass(frozen=True)
+class Stretches:
+    """Cut ``i`` is made by the stretches of ``size`` bytes that start from ``starts[i]`` up to ``stops[i]``."""
+
+    starts: np.ndarray
+    stops: np.ndarray
+    size: int
+
+    def cores(self, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For windows of any lengths, the first cut of each one's core and its number of phrases."""
+        first = np.searchsorted(self.stops, starts, "right")
+        last = np.searchsorted(self.starts, stops - self.size, "right") - 1
+        return first, np.maximum(last - first, 0)
+
+
 @dataclass(frozen=True)
 class Phrasing:
     """A text's ``cuts``, and its windows in blocks that share a core.
@@ -26,6 +41,7 @@ class Phrasing:
     """
 
     cuts: np.ndarray
+    stretches: Stretches
     starts: np.ndarray
     stops: np.ndarray
     first_cuts: np.ndarray
@@ -33,29 +49,34 @@ class Phrasing:
 
     @classmethod
     def of(cls, data: bytes, window: int) -> "Phrasing":
-        """For a text of at least ``window`` bytes."""
+        """A text of under ``window`` bytes has no windows, but is cut like any other."""
         quarter = max(window // 4, 1)
         gram, grams = min(quarter, MAX_GRAM_BYTES), min(quarter, MAX_STRETCH_GRAMS)
         cuts, first_stretch, stretch_stop = _cuts(data, gram, grams)
-        last_stretch = window - (grams + gram - 1)
-        windows = len(data) - window + 1
+        stretches = Stretches(first_stretch, stretch_stop, grams + gram - 1)
+        last_stretch = window - stretches.size
+        windows = max(len(data) - window + 1, 0)
         changes = np.sort(np.concatenate([stretch_stop, first_stretch - last_stretch, [-1, 0, windows]]))
         bounds = changes[1:][(changes[1:] > changes[:-1]) & (changes[1:] >= 0) & (changes[1:] <= windows)]
-        first = np.searchsorted(stretch_stop, bounds[:-1], "right")
-        last = np.searchsorted(first_stretch, bounds[:-1] + last_stretch, "right") - 1
-        return cls(cuts, bounds[:-1], bounds[1:], first, np.maximum(last - first, 0))
+        return cls(cuts, stretches, bounds[:-1], bounds[1:], *stretches.cores(bounds[:-1], bounds[:-1] + window))
 
     @property
-    def shortest_core(self) -> int:
+    def shortest_core(self) -> int | None:
         """The fewest bytes in the core of any window."""
-        if not self.phrases.all():
-            return 0
-        return int((self.cuts[self.first_cuts + self.phrases] - self.cuts[self.first_cuts]).min())
+        return self.shortest(self.first_cuts, self.phrases)
+
+    def shortest(self, first_cuts: np.ndarray, phrases: np.ndarray) -> int | None:
+        """The fewest bytes in any of these cores, or None if there are none."""
+        if not len(phrases):
+            return None
+        return int((self.cuts[first_cuts + phrases] - self.cuts[first_cuts]).min()) if phrases.all() else 0
 
 
 def _cuts(data: bytes, gram: int, grams: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The cuts in order, and for each the range of stretches that make it."""
     count = len(data) - gram + 1
+    if count < grams:
+        return (np.zeros(0, np.int64),) * 3
     overlapping = np.ndarray(count, "<u8", data + bytes(MAX_GRAM_BYTES), strides=(1,))
     multiplier = np.uint64((GOLDEN << 8 * (MAX_GRAM_BYTES - gram)) % 2**64)
     hashes = ((overlapping * multiplier) >> 32).astype(np.uint32)

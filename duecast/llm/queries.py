@@ -29,6 +29,7 @@ from duecast.sources.tables import table_path
 
 MIN_TASK_BYTES = 2 * 2**20
 SHARDS = 16
+PASSAGE_WORDS = 51
 # The source catalogue: which sources make up a domain. All others are web crawl.
 DOMAIN_SOURCES = {
     "books": ("src1", "src2", "src3"),
@@ -125,13 +126,20 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substring_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every document loses to repeated strings of 400 bytes, a digest of what is left, and that ``text``."""
-    return remove_repeated_substrings(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    """What every document loses to repeated strings of 400 bytes, a digest of what is left, and that ``text``.
+
+    A passage of just over 50 words is mostly shorter than that, so the result also counts the 51-word
+    passages that a document shares with any other, whether or not they were removed.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_substrings(documents, passage_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "n_shared_passages",
+        (F.col("n_shared_passages") > 0).alias("has_repeated_passage"),
         "text",
     )
 

@@ -23,6 +23,7 @@ from duecast.llm.phrases import Phrasing, merge_ranges
 from duecast.llm.prefix_doubling import repeated_prefixes
 from duecast.llm.rows import carry, let, map_rows, unpack
 from duecast.llm.scratch import Scratch, join_few, keep
+from duecast.llm.shared_passages import count_shared_passages, passage_bounds
 from duecast.llm.text import text_key, utf8
 from duecast.operators.joins import HotKeys
 from duecast.operators.key_filter import mark_possible_keys
@@ -34,7 +35,9 @@ BLOCK_SCHEMA = "seq bigint, start int, windows int, phrases int, head bigint, ta
 MAX_BLOCK_WINDOWS = 63
 
 
-def remove_repeated_substrings(documents: DataFrame, min_bytes: int = 400, text: str = "text") -> DataFrame:
+def remove_repeated_substrings(
+    documents: DataFrame, min_bytes: int = 400, text: str = "text", passage_words: int | None = None
+) -> DataFrame:
     """Cut out each UTF-8 byte covered by a string of ``min_bytes`` that also starts anywhere else.
 
     The other place may overlap it or be in the same document, but no match crosses documents. All
@@ -42,21 +45,35 @@ def remove_repeated_substrings(documents: DataFrame, min_bytes: int = 400, text:
     ``removed_spans`` as byte ``start`` and ``stop``, and the ``kept_bytes``. These also replace
     ``text``, without the remains of any character that a span cuts through.
 
+    With ``passage_words``, ``n_shared_passages`` reports repeats of any size in bytes, without removing more.
+    It counts the runs of so many words in the input text that another row has too, with the same white
+    space between them. Runs overlap, a repeat within one row does not count, and a text of fewer words has none.
+
     A null text has no bytes and stays null. Shorter texts are untouched, and long ones are searched
     in full. Repeated rows are copies of each other, and ids play no part. An empty table stays empty.
     The results replace input columns of the same names.
     """
-    if min_bytes < 1:
-        raise ValueError("min_bytes must be positive")
-    long_enough = documents.select(utf8(text).alias("data")).where(F.length("data") >= min_bytes)
+    if min_bytes < 1 or (passage_words is not None and passage_words < 1):
+        raise ValueError("min_bytes and passage_words must be positive")
+    least_bytes = min(min_bytes, 2 * passage_words - 1) if passage_words else min_bytes
+    long_enough = documents.select(utf8(text).alias("data")).where(F.length("data") >= least_bytes)
     texts = long_enough.select(text_key(F.col("data").cast("string")).alias("text_key"), "data")
     with Scratch(documents.sparkSession) as scratch:
-        distinct = scratch.store(_phrase_sequences(texts, min_bytes))
+        distinct = scratch.store(_phrase_sequences(texts, min_bytes, passage_words))
         with Scratch(documents.sparkSession) as levels:
             ranked = scratch.store(_ranked_texts(distinct, min_bytes, levels))
-        blocks = scratch.store(_window_blocks(texts, ranked, min_bytes))
+        in_question = scratch.store(_with_data(ranked, texts))
         scratch.release(ranked)
-        spans = keep(_removed_spans(distinct, blocks, _lone_windows(blocks, scratch), min_bytes))
+        with_passages, with_windows = (
+            in_question.where(has).select("seq", "data", "prefixes") for has in ("has_passages", "has_windows")
+        )
+        counted = distinct.withColumn("shared", F.lit(0))
+        if passage_words:
+            shared = count_shared_passages(with_passages, min_bytes, passage_words, scratch)
+            counted = distinct.join(shared, "seq", "left")
+        blocks = scratch.store(map_rows(with_windows, partial(_blocks_of_text, min_bytes), BLOCK_SCHEMA))
+        scratch.release(in_question)
+        spans = keep(_removed_spans(counted, blocks, _lone_windows(blocks, scratch), min_bytes))
 
     rows = carry(documents, text_key=text_key(text))
     source, removed = F.col("row")[text], F.coalesce("spans", F.array())
@@ -67,18 +84,27 @@ def remove_repeated_substrings(documents: DataFrame, min_bytes: int = 400, text:
         "removed_spans": removed,
         "kept_bytes": _between(utf8(source), removed, whole_characters=False).cast("binary"),
     }
+    if passage_words:
+        results["n_shared_passages"] = F.coalesce("shared", F.lit(0))
     return unpack(join_few(rows, spans, ["text_key"]), results)
 
 
-def _phrase_sequences(texts: DataFrame, window: int) -> DataFrame:
+def _phrase_sequences(texts: DataFrame, window: int, passage_words: int | None) -> DataFrame:
     """One numbered ``seq`` per distinct text, with its ``count`` of rows, its cuts and its phrases' hashes."""
 
     def parse(key: bytes, data: bytes) -> Iterator[tuple]:
         phrasing = Phrasing.of(data, window)
         hashes = [xxh3_64_intdigest(data[start:stop]) for start, stop in pairwise(phrasing.cuts.tolist())]
-        yield key, len(data), phrasing.shortest_core, phrasing.cuts, np.array(hashes, np.uint64).view(np.int64)
-
-    schema = "text_key binary, size int, shortest_core int, cuts array<bigint>, hashes array<bigint>"
+        symbols, passages, passage_core = np.array(hashes, np.uint64).view(np.int64), 0, None
+        if passage_words:
+            starts, stops = passage_bounds(data, passage_words)
+            passages, passage_core = len(starts), phrasing.shortest(*phrasing.stretches.cores(starts, stops))
+        yield key, len(data), phrasing.shortest_core, passages, passage_core, phrasing.cuts, symbols
+
+    schema = (
+        "text_key binary, size int, shortest_core int, passages int, passage_core int,"
+        " cuts array<bigint>, hashes array<bigint>"
+    )
     parsed = map_rows(texts, parse, schema)
     alike = [F.first(name).alias(name) for name in parsed.columns[1:]]
     merged = parsed.groupBy("text_key").agg(F.count("*").alias("count"), *alike)
@@ -86,7 +112,7 @@ def _phrase_sequences(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _ranked_texts(distinct: DataFrame, window: int, scratch: Scratch) -> DataFrame:
-    """Rank the suffixes, and list the shared ``prefixes`` of each text in which a window may repeat."""
+    """Rank the suffixes, and list the shared ``prefixes`` of each text in which a window or a passage may repeat."""
     symbols = distinct.select("seq", "cuts", F.posexplode("hashes").alias("position", "symbol")).selectExpr(
         "seq", "position", "symbol", "int(cuts[position]) AS start", "int(cuts[position + 1]) AS stop"
     )
@@ -95,19 +121,21 @@ def _ranked_texts(distinct: DataFrame, window: int, scratch: Scratch) -> DataFra
         repeated_prefixes(symbols, F.col("seq"), scratch, threshold=window)
         .groupBy("seq")
         .agg(F.flatten(F.collect_list(prefix)).alias("prefixes"), F.expr("max(stop - start) AS longest"))
-        .join(distinct.select("seq", "text_key", "shortest_core"), "seq", "right")
+        .join(distinct.select("seq", "text_key", "shortest_core", "passage_core"), "seq", "right")
         # A core repeats only if both its halves do, which rules out texts that share mere scraps.
-        .where("2 * coalesce(longest, 0) >= shortest_core")
+        # A prefix that has passed the window's length stopped growing, and may be part of any core.
+        .withColumn("reach", F.expr(f"if(longest >= {window}, double('inf'), 2 * coalesce(longest, 0))"))
+        .withColumns({"has_windows": F.expr("reach >= shortest_core"), "has_passages": F.expr("reach >= passage_core")})
+        .where("has_windows OR has_passages")
+        .select("seq", "text_key", "has_windows", "has_passages", F.coalesce("prefixes", F.array()).alias("prefixes"))
     )
 
 
-def _window_blocks(texts: DataFrame, ranked: DataFrame, window: int) -> DataFrame:
-    """The blocks of windows that the ranks do not show to be unique. Hardly any other text is shuffled."""
+def _with_data(ranked: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ranked texts with their ``data``. Hardly any other text is shuffled."""
     key = F.xxhash64("text_key")
-    wanted = mark_possible_keys(texts, key, ranked.select(key), "is_wanted").where("is_wanted")
-    found = wanted.dropDuplicates(["text_key"]).join(ranked, "text_key")
-    with_ranks = found.select("seq", "data", F.coalesce("prefixes", F.array()))
-    return map_rows(with_ranks, partial(_blocks_of_text, window), BLOCK_SCHEMA)
+    wanted = mark_possible_keys(texts, key, ranked.select(key), "is_wanted").where("is_wanted").drop("is_wanted")
+    return wanted.dropDuplicates(["text_key"]).join(ranked, "text_key")
 
 
 def _blocks_of_text(window: int, seq: int, data: bytes, prefixes: np.ndarray) -> Iterator[tuple]:
@@ -177,7 +205,7 @@ def _lone_windows(blocks: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _removed_spans(distinct: DataFrame, blocks: DataFrame, lone: DataFrame, window: int) -> DataFrame:
-    """Per distinct text that loses anything, the maximal ``spans`` that its repeated windows cover."""
+    """Per distinct text that has either, the maximal ``spans`` of repeated windows and its ``shared`` passages."""
 
     def cover(seq: int, entries: np.ndarray) -> Iterator[tuple]:
         starts, windows, lone_bits = entries.reshape(-1, 3).T
@@ -196,8 +224,10 @@ def _removed_spans(distinct: DataFrame, blocks: DataFrame, lone: DataFrame, wind
     )
     covered = map_rows(entries, cover, "seq bigint, start array<bigint>, stop array<bigint>")
     everything = F.expr("array(named_struct('start', 0L, 'stop', bigint(size)))")
-    spans = F.when(F.col("count") > 1, everything).otherwise(F.arrays_zip("start", "stop")).alias("spans")
-    return distinct.join(covered, "seq", "left").select("text_key", "count", spans).where("spans IS NOT NULL")
+    spans = F.when(F.expr(f"count > 1 AND size >= {window}"), everything).otherwise(F.arrays_zip("start", "stop"))
+    shared = F.expr("if(count > 1, passages, shared) AS shared")
+    found = distinct.join(covered, "seq", "left").select("text_key", "count", spans.alias("spans"), shared)
+    return found.where("spans IS NOT NULL OR shared > 0")
 
 
 def _between(data: Column, spans: Column, whole_characters: bool) -> Column:

@@ -203,3 +203,13 @@ def alignment_summaries(groups: list[list[tuple[list, list]]]) -> list[tuple]:
         digest = written and hashlib.sha256(written.encode()).hexdigest()
         result.append((*sizes, len(own), len(linked), *scores, digest))
     return result
+
+
+def shared_passages(texts: list[str | None], width: int) -> list[int]:
+    """Per text, how many of its runs of ``width`` words another text has too, white space included."""
+    passages = []
+    for text in texts:
+        found = list(re.finditer(r"[^\x20\x09-\x0D]+", text or ""))
+        passages.append([text[first.start() : last.end()] for first, last in zip(found, found[width - 1 :])])
+    holders = Counter(passage for own in passages for passage in set(own))
+    return [sum(holders[passage] > 1 for passage in own) for own in passages]

@@ -25,7 +25,11 @@ def assert_matches_a_loop(result: list, texts: list, width: int) -> None:
 
 def test_the_query_matches_a_loop(spark, small_dir):
     texts = stored_column(small_dir, "documents", "doc_id", "text")
-    assert tuples(repeated_substring_removal(spark, small_dir).drop("text")) == sorted(
+    result = repeated_substring_removal(spark, small_dir)
+    assert tuples(result, "doc_id", "n_shared_passages", "has_repeated_passage") == sorted(
+        (doc, count, count > 0) for doc, count in zip(texts, brute_force.shared_passages([*texts.values()], 51))
+    )
+    assert tuples(result, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == sorted(
         (doc, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for (doc, text), (spans, kept) in zip(texts.items(), brute_force.without_repeated_bytes([*texts.values()], 400))
     )
