@@ -123,3 +123,21 @@ def test_every_description_of_the_training_histories_gets_a_vector(spark, small_
     learned = fit_description_vectors(spark, small_dir).collect()
     assert {row.description: row.train_rows for row in learned} == uses and len(learned) == len(uses)
     assert len({tuple(row.vector) for row in learned if len(row.vector) == 4 and math.hypot(*row.vector)}) == len(uses)
+
+
+def test_a_round_with_rare_vectors_is_one_shuffle_and_one_write(spark, word_vectors, tmp_path, monkeypatch):
+    context, train_epoch, jobs = spark.sparkContext, shards.Shards.train_epoch, {}
+
+    def count_jobs(self, *arguments):
+        context.setLocalProperty("spark.jobGroup.id", group := f"{tmp_path}-{self.rounds}")
+        try:
+            return train_epoch(self, *arguments)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+            jobs[self.rounds] = len(context.statusTracker().getJobIdsForGroup(group))
+
+    monkeypatch.setattr(shards.Shards, "train_epoch", count_jobs)
+    for shard_rows in (100, 25):
+        config = Config(replace(MODEL, resident_categories=4), replace(TRAINING, epochs=1, shard_rows=shard_rows))
+        fit_on_subjects(subjects(spark, 320, 300, "id div 4"), word_vectors, config, str(tmp_path / str(shard_rows)))
+    assert jobs[4] - jobs[1] <= 3 * 2
