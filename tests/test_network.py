@@ -72,3 +72,10 @@ def test_long_partial_results_are_added_in_pieces(spark, monkeypatch):
     rows = [piece.to_pylist()[0] for slot in range(3) for piece in partial_sum(slot, np.arange(50) * slot)]
     assert max(len(row["numbers"]) for row in rows) == 4 * 8
     assert sum_partials(spark.createDataFrame(rows, PARTIAL_SCHEMA), 3, 50).tolist() == list(range(0, 150, 3))
+
+
+def test_both_directions_share_one_pass_over_time(monkeypatch):
+    (network, inputs), tanh, calls = build(1, True, "both"), np.tanh, []
+    monkeypatch.setattr(np, "tanh", lambda *values, **options: calls.append(1) or tanh(*values, **options))
+    network.forward(inputs)
+    assert len(calls) == 2 * LENGTHS.max()

@@ -14,7 +14,7 @@ from duecast.models.fitting import fit_on_examples, fit_on_subjects
 from duecast.models.model_folder import ModelFolder
 from duecast.models.risk_model import RiskModel
 from duecast.models.settings import Config, ModelSettings, TrainingSettings
-from duecast.operators.embedding import StepReader
+from duecast.operators.embedding import StepReader, TextEmbedder
 from duecast.operators.metrics import evaluate_probabilities
 from duecast.plans.training import fit_description_vectors
 from duecast.runtime import small_table
@@ -141,3 +141,12 @@ def test_a_round_with_rare_vectors_is_one_shuffle_and_one_write(spark, word_vect
         config = Config(replace(MODEL, resident_categories=4), replace(TRAINING, epochs=1, shard_rows=shard_rows))
         fit_on_subjects(subjects(spark, 320, 300, "id div 4"), word_vectors, config, str(tmp_path / str(shard_rows)))
     assert jobs[4] - jobs[1] <= 3 * 2
+
+
+def test_texts_that_are_tokenized_once_read_the_same_in_every_epoch(spark):
+    vectors = small_table(spark, [("rent", [1.0, 0.3]), ("fee", [0.1, 7.0])], "token string, vector array<float>")
+    histories = [(1, ["Rent fee rent", None, "other"]), (2, []), (3, None), (4, [" FEE "])]
+    texts, reader = small_table(spark, histories, "id int, steps array<string>"), TextEmbedder(vectors).reader
+    before, after = (rows.sort("id").toArrow()["steps"].combine_chunks() for rows in (texts, reader.tokenized(texts)))
+    assert after.to_pylist() == [[[0, 1, 0], [], []], [], [], [[1]]]
+    np.testing.assert_equal(reader(after), reader(before))
