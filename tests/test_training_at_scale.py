@@ -150,3 +150,16 @@ def test_texts_that_are_tokenized_once_read_the_same_in_every_epoch(spark):
     before, after = (rows.sort("id").toArrow()["steps"].combine_chunks() for rows in (texts, reader.tokenized(texts)))
     assert after.to_pylist() == [[[0, 1, 0], [], []], [], [], [[1]]]
     np.testing.assert_equal(reader(after), reader(before))
+
+
+def test_a_large_state_stays_on_the_executors_between_rounds(spark, word_vectors, tmp_path, monkeypatch):
+    settings = ModelSettings(recurrent_layers=0, dense_sizes=(200, 200), categories=("employer",))
+    config, rows = Config(settings, replace(TRAINING, epochs=1, shards=4, shard_rows=2)), subjects(spark, 30, 24, "id")
+    with monkeypatch.context() as patch:
+        patch.setattr(shards, "sum_partials", lambda *_: pytest.fail("A round's results were fetched"))
+        relayed = fit_on_subjects(rows, word_vectors, config, str(tmp_path / "relayed"))
+    monkeypatch.setattr(shards, "MAX_FETCHED_BYTES", math.inf)
+    fetched = fit_on_subjects(rows, word_vectors, config, str(tmp_path / "fetched"))
+    assert (relayed.history, relayed.updates) == (fetched.history, fetched.updates)
+    np.testing.assert_array_equal(relayed.network.parameters, fetched.network.parameters)
+    np.testing.assert_array_equal(relayed.moments, fetched.moments)
