@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from duecast.models.features import InputReader
 from duecast.models.settings import ModelSettings
-from duecast.operators.joins import Lookup
+from duecast.operators.joins import salted_join
 from duecast.operators.tensors import to_matrix, to_vectors
 from duecast.runtime import materialize, small_table
 
@@ -71,8 +71,8 @@ def attach(examples: DataFrame, settings: ModelSettings, table: DataFrame | None
     if table is None:
         return examples
     rows = materialize(examples.withColumn("_row", F.monotonically_increasing_id()))
-    vectors = Lookup.measure(without_moments(table))
-    found = vectors.join(_keys_used(rows, settings, "_row"), KEY, "inner")
+    # Training validates a new table every epoch, and a broadcast would fetch each of them.
+    found = salted_join(_keys_used(rows, settings, "_row"), without_moments(table).hint("merge"), KEY, "inner")
     lists = found.groupBy("_row").agg(F.collect_list(F.struct(*KEY, "state")).alias("rare"))
     return rows.join(lists, "_row", "left").drop("_row")
 

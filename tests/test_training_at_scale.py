@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecast.models import fitting, shards
+from duecast.models import fitting, rare_vectors, shards
 from duecast.models.fitting import fit_on_examples, fit_on_subjects
 from duecast.models.model_folder import ModelFolder
 from duecast.models.risk_model import RiskModel
@@ -19,7 +19,7 @@ from duecast.operators.metrics import evaluate_probabilities
 from duecast.plans.training import fit_description_vectors
 from duecast.runtime import small_table
 from tests import plain_python
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 TRAINING = TrainingSettings(epochs=2, batch_size=8, learning_rate=0.02, shards=3, shard_rows=50, sample_weights="none")
 MODEL = ModelSettings(
@@ -163,3 +163,12 @@ def test_a_large_state_stays_on_the_executors_between_rounds(spark, word_vectors
     assert (relayed.history, relayed.updates) == (fetched.history, fetched.updates)
     np.testing.assert_array_equal(relayed.network.parameters, fetched.network.parameters)
     np.testing.assert_array_equal(relayed.moments, fetched.moments)
+
+
+def test_rare_vectors_reach_their_examples_without_a_broadcast(spark):
+    table = small_table(spark, [(0, 7, [1.0, 0.0, 0.0]), (2, 7, [2.0, 0.0, 0.0])], rare_vectors.RARE_SCHEMA)
+    schema = "id int, step_categories array<array<bigint>>, categories array<bigint>"
+    examples = small_table(spark, [(1, [[7], [8], [7]], [7, 8]), (2, None, [8, 7]), (3, [], [7, 9])], schema)
+    attached = rare_vectors.attach(examples, MODEL, table)
+    assert "SortMergeJoin [column_no" in physical_plan(attached)
+    assert tuples(attached, "id", "rare.state") == [(1, [[1.0]]), (2, [[2.0]]), (3, None)]
