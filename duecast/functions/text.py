@@ -45,5 +45,10 @@ def clean_text(text: ColumnLike, lowercase: bool = True, remove_special: bool =
     return F.array_join(words(cleaned, ascii_separators=True), " ")
 
 
+def row_bytes(text: ColumnLike) -> Column:
+    """About what a row with this text and a key takes."""
+    return 16 + F.coalesce(F.octet_length(as_column(text)), F.lit(0))
+
+
 def _blanks(ascii_separators: bool) -> str:
     return WHITE_SPACE + ASCII_SEPARATORS if ascii_separators else WHITE_SPACE

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duecast.functions.text import tokens
+from duecast.functions.text import row_bytes, tokens
 from duecast.operators.joins import Lookup
+from duecast.runtime import partitions_for
 
 VOCABULARY_SIZE = 40_000
 
@@ -48,9 +49,10 @@ def tfidf_terms(
     """Each text as a sparse vector of unit length: a row per ``token`` with ``term_count`` and ``tfidf``.
 
     Rows with the same id are copies and count once. Dropping them is the only shuffle, since the
-    later steps also work by id.
+    later steps also work by id. Its partitions each take a bounded amount of text, whose tokens a task holds.
     """
-    distinct = texts.select(id_column, text).dropDuplicates([id_column])
+    by_id = texts.select(id_column, text).repartition(partitions_for(texts, row_bytes(text)), id_column)
+    distinct = by_id.dropDuplicates([id_column])
     uses = distinct.select(id_column, F.explode(tokens(text, ascii_separators)).alias("token"))
     weighted = Lookup.measure(vocabulary.select("token", "idf")).join(uses, ["token"], "inner")
     terms = weighted.groupBy(id_column, "token", "idf").agg(F.count("*").cast("int").alias("term_count"))

@@ -49,6 +49,12 @@ def no_broadcasts(set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+@pytest.fixture
+def tiny_partitions(monkeypatch):
+    """Make a few kilobytes count as all that one task may hold."""
+    monkeypatch.setattr("duecast.runtime.MAX_PARTITION_BYTES", 2000)
+
+
 def _data_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)

@@ -13,7 +13,7 @@ from duecast.operators.word_vectors import learn_word_vectors
 from duecast.plans.text import embed_descriptions, fit_word_vectors
 from tests import plain_python
 from tests.plain_python import read_rows
-from tests.support import physical_plan, tuples
+from tests.support import largest_partition_share, physical_plan, tuples
 
 
 @pytest.fixture
@@ -138,3 +138,11 @@ def test_near_vectors_belong_to_tokens_in_like_company(spark, bank_dir):
     likeness = cosines(shared_rows)
     nearest = np.nanargmax(cosines(np.array([row.vector for row in frequent])), axis=1)
     assert np.mean(likeness[np.arange(200), nearest] > np.nanmedian(likeness, axis=1)) >= 0.9
+
+
+def test_more_texts_mean_more_tfidf_tasks_and_not_larger_ones(spark, tiny_partitions):
+    vocabulary = spark.sql("VALUES ('a', 3D), ('b', 2D) AS vocabulary(token, idf)")
+    for rows in (300, 3000):
+        terms = tfidf.tfidf_terms(spark.range(rows).selectExpr("id", "'a b b' AS description"), vocabulary, "id")
+        assert rows * largest_partition_share(terms) < 150
+    assert tuples(terms.groupBy("token", "term_count", "tfidf").count()) == [("a", 1, 0.6, rows), ("b", 2, 0.8, rows)]
