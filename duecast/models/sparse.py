@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duecast.functions.sequences import length
-from duecast.functions.text import tokens
+from duecast.functions.text import row_bytes, tokens
 from duecast.models.features import descriptions, fit_history_vocabulary
 from duecast.models.losses import Loss
 from duecast.models.model_folder import ModelFolder
@@ -24,7 +24,7 @@ from duecast.models.settings import Config, ModelSettings
 from duecast.operators.joins import Lookup
 from duecast.operators.ordering import with_position
 from duecast.operators.tensors import Passes, list_lengths
-from duecast.runtime import materialize
+from duecast.runtime import materialize, partitions_for
 
 # A fit ends when a further step would move the coefficients, and so any logit, by about this little.
 TOLERANCE = 1e-5
@@ -58,11 +58,15 @@ def term_shares(subjects: DataFrame, vocabulary: Lookup, settings: ModelSettings
     """What each token of each description adds to its subject's mean vector, as ``share``.
 
     The rows have ``id``, the ``keep`` columns and those of the vocabulary. Every subject has at least one,
-    with a null share if need be. All steps work within an ``id``, so they need at most one shuffle.
+    with a null share if need be. All steps work within an ``id``, so they need at most one shuffle,
+    whose partitions each take a bounded amount of text.
     """
     own = ["id", *keep, "steps"]
     texts = F.posexplode_outer(descriptions(settings)).alias("step", "text")
-    steps = subjects.repartition("id").withColumn("steps", length("transactions")).select(*own, texts)
+    subjects = materialize(subjects.select("id", *keep, "transactions"))
+    size = F.aggregate("transactions.description", F.lit(0).cast("long"), lambda total, text: total + row_bytes(text))
+    by_id = subjects.repartition(partitions_for(subjects, size), "id")
+    steps = by_id.withColumn("steps", length("transactions")).select(*own, texts)
     uses = steps.select(*own, "step", F.explode_outer(tokens("text", settings.ascii_separators)).alias("token"))
     found = vocabulary.join(uses, ["token"]).groupBy(*own, "step", *vocabulary.table.columns)
     weighted = found.agg(F.sum("idf").alias("product"))

@@ -5,11 +5,13 @@ import numpy as np
 import pytest
 
 from duecast.jobs import prediction, training
-from duecast.models.sparse import SparseModel
+from duecast.models.settings import ModelSettings
+from duecast.models.sparse import SparseModel, term_shares
+from duecast.operators.joins import Lookup
 from duecast.plans.training import train_sparse_tfidf_model
 from duecast.sources.tables import table_path
 from tests import plain_python
-from tests.support import tuples
+from tests.support import largest_partition_share, tuples
 
 
 def mean_tfidf_vectors(histories: dict[int, list[dict]], trained: list[int], size: int) -> np.ndarray:
@@ -71,3 +73,12 @@ def test_the_jobs_train_and_apply_a_model_of_the_stated_width_and_penalty(spark,
 def test_training_needs_both_classes(spark, empty_dir):
     with pytest.raises(ValueError, match="Both classes"):
         train_sparse_tfidf_model(spark, empty_dir)
+
+
+def test_more_histories_mean_more_tasks_and_not_larger_ones(spark, tiny_partitions):
+    vocabulary = Lookup.measure(spark.sql("VALUES ('a', 3D), ('b', 4D) AS vocabulary(token, idf)"))
+    for rows in (150, 1500):
+        subjects = spark.range(rows).selectExpr("id", "array_repeat(struct('a b' AS description), 2) AS transactions")
+        shares = term_shares(subjects, vocabulary, ModelSettings(), ())
+        assert rows * largest_partition_share(shares) < 90
+    assert tuples(shares.groupBy("token", "share").count()) == [("a", 0.3, 2 * rows), ("b", 0.4, 2 * rows)]
