@@ -16,8 +16,16 @@ from pyspark.sql import functions as F
 
 from duecast.functions.dates import month_start
 from duecast.functions.sequences import ordered_list
-from duecast.functions.text import ARROW_WHITE_SPACE, ASCII_SEPARATORS, lowered, tokens, without_special, words
-from duecast.operators.joins import Lookup
+from duecast.functions.text import (
+    ARROW_WHITE_SPACE,
+    ASCII_SEPARATORS,
+    lowered,
+    row_bytes,
+    tokens,
+    without_special,
+    words,
+)
+from duecast.operators.joins import HotKeys, Lookup
 from duecast.operators.tensors import (
     POOLINGS,
     list_lengths,
@@ -28,7 +36,7 @@ from duecast.operators.tensors import (
     to_matrix,
     to_vectors,
 )
-from duecast.runtime import materialize
+from duecast.runtime import materialize, partitions_for
 
 TEXT_WIDTH = 50
 
@@ -211,21 +219,26 @@ def pool_steps(frame: DataFrame, reader: StepReader, pooling: str = "both") -> D
 def coverage_by_month(transactions: DataFrame, word_vectors: DataFrame) -> DataFrame:
     """How many of each month's tokens have a word vector, only 'lowered' and also 'cleaned'.
 
-    A description that repeats within a month is tokenized once.
+    A description that repeats within a month is tokenized once, or once per salt if it is very common.
+    Each partition takes a bounded amount of text, whose tokens a task holds.
     """
     text = F.col("text")
     variants = F.create_map(F.lit("lowered"), text, F.lit("cleaned"), without_special(text))
-    key = ["txn_month", "description", "copies", "variant"]
+    texts = transactions.select(month_start("txn_date").alias("txn_month"), "description")
+    texts = HotKeys.find(texts, texts.columns).scatter(texts, F.spark_partition_id())
+    texts = texts.withColumnRenamed("_salt", "_part")
+    key = [*texts.columns, "copies", "variant"]
     uses = (
-        transactions.groupBy(month_start("txn_date").alias("txn_month"), "description")
+        texts.repartition(partitions_for(transactions, row_bytes("description")), *texts.columns)
+        .groupBy(texts.columns)
         .agg(F.count("*").alias("copies"))
         .withColumn("text", lowered("description"))
-        .select(*key[:3], F.explode(variants).alias("variant", "text"))
+        .select(*key[:-1], F.explode(variants).alias("variant", "text"))
         .select(*key, F.posexplode_outer(words(text)).alias("place", "token"))
     )
     known = Lookup.measure(word_vectors.select("token", F.lit(True).alias("known")))
     # A text gets one cell per unknown token and one for all its known ones. No shuffle is needed
-    # for that, since the rows are still partitioned by month and description.
+    # for that, since the rows are still partitioned by month, description and salt.
     cells = (
         known.join(uses, ["token"])
         .groupBy(*key, F.expr("if(known, NULL, token) AS unknown"))

@@ -1,3 +1,4 @@
+import re
 import sys
 from collections import Counter
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from duecast.functions.text import clean_text, tokens
 from duecast.operators import tfidf
-from duecast.operators.embedding import StepReader, TextEmbedder, as_step_vectors, pool_steps
+from duecast.operators.embedding import StepReader, TextEmbedder, as_step_vectors, coverage_by_month, pool_steps
 from duecast.operators.word_vectors import learn_word_vectors
 from duecast.plans.text import embed_descriptions, fit_word_vectors
 from tests import plain_python
@@ -146,3 +147,14 @@ def test_more_texts_mean_more_tfidf_tasks_and_not_larger_ones(spark, tiny_partit
         terms = tfidf.tfidf_terms(spark.range(rows).selectExpr("id", "'a b b' AS description"), vocabulary, "id")
         assert rows * largest_partition_share(terms) < 150
     assert tuples(terms.groupBy("token", "term_count", "tfidf").count()) == [("a", 1, 0.6, rows), ("b", 2, 0.8, rows)]
+
+
+def test_coverage_spreads_text_by_its_size_and_counts_a_common_description_whole(spark, tiny_partitions):
+    ledger = spark.range(3000).selectExpr(
+        "make_timestamp_ntz(2024, 1, int(1 + id % 28), 0, 0, 0) AS txn_date",
+        "if(id % 2 = 0, 'Rent!', concat('rent ', id)) AS description",
+    )
+    coverage = coverage_by_month(ledger, spark.sql("SELECT 'rent' AS token"))
+    assert int(re.search(r"hashpartitioning\(txn_month[^)]*description[^)]*, (\d+)\)", physical_plan(coverage))[1]) > 30
+    expected = [("cleaned", 3000, 4500, 3000, 1500, 0), ("lowered", 3000, 4500, 1500, 1501, 1500)]
+    assert tuples(coverage.drop("txn_month")) == expected
