@@ -158,3 +158,19 @@ def test_coverage_spreads_text_by_its_size_and_counts_a_common_description_whole
     assert int(re.search(r"hashpartitioning\(txn_month[^)]*description[^)]*, (\d+)\)", physical_plan(coverage))[1]) > 30
     expected = [("cleaned", 3000, 4500, 3000, 1500, 0), ("lowered", 3000, 4500, 1500, 1501, 1500)]
     assert tuples(coverage.drop("txn_month")) == expected
+
+
+def test_pooling_cleans_words_as_clean_text_does(spark, embedder):
+    # These texts are made up for the test, with stray characters and separators in and between the words.
+    texts = ["A! (b)", "a\x1fb\xa0-a-", "a-b ёa", "?! ΟΔΟΣ İ", "\u200ba b\u0301\x85a ", "", None]
+    histories = spark.createDataFrame([(at, [text]) for at, text in enumerate(texts)], "id int, steps array<string>")
+    cleaned = histories.withColumn("steps", F.transform("steps", lambda text: clean_text(text)))
+    assert tuples(embedder.pool(histories, clean=True)) == tuples(embedder.pool(cleaned))
+
+
+def test_counted_texts_fit_the_same_as_their_copies(spark):
+    rows = [("a b b", 4), ("a rare c", 1), ("c a", 5), ("a b b", 2), (None, 3)]
+    counted = spark.createDataFrame(rows, "description string, copies int").coalesce(1)
+    copies = counted.selectExpr("explode(array_repeat(description, copies)) AS description")
+    for fit in (tfidf.fit_vocabulary, learn_word_vectors):
+        assert tuples(fit(counted, copies="copies")) == tuples(fit(copies))
