@@ -17,6 +17,7 @@ from duecast.models.settings import Config
 from duecast.models.sparse import SparseModel
 from duecast.models.transfer import SETTINGS_FILE
 from duecast.operators.metrics import evaluate_probabilities, score_summary
+from duecast.operators.tensors import small_batches
 from duecast.operators.transactions import standardize_columns
 from duecast.sources.files import CSV_SUFFIXES, read_data, read_parquet
 from duecast.sources.outputs import current_version, publish
@@ -190,7 +191,8 @@ def _transactions(spark: SparkSession, data: str, *also_required: str, multi_lin
 
 def _publish_predictions(predictions: DataFrame, output: str, quarantine: DataFrame | None = None) -> DataFrame:
     file_format = "csv" if output.rstrip("/").endswith(CSV_SUFFIXES) else "parquet"
-    stored = publish(predictions, output, file_format, quarantine=quarantine)
+    with small_batches(predictions.sparkSession):
+        stored = publish(predictions, output, file_format, quarantine=quarantine)
     summary = stored.agg(*score_summary("default_probability")).collect()[0]
     log.info("Wrote predictions to %s: %s", output, summary.asDict())
     return stored

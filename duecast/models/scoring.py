@@ -16,6 +16,8 @@ from duecast.operators.embedding import StepReader
 from duecast.operators.tensors import list_lengths, map_slices, to_lists, to_matrix, to_vectors
 
 SCORING_BATCH_SIZE = 256
+# A network keeps some kilobytes for every step of a batch, and most in double precision.
+STEPS_PER_BATCH, EXACT_STEPS_PER_BATCH = 16_384, 4096
 PATH_POINTS = 16
 
 
@@ -63,10 +65,12 @@ def attribute(
     def compute(inputs: Inputs, local: Network) -> list:
         exact = local.in_double_precision()
         logits = _in_batches(inputs, batch_size, lambda part: exact.forward(part)[0])
-        blank_logits = _in_batches(inputs, batch_size, lambda part: local.forward(_faded(part, 0))[0])
+        blank_logits = np.zeros(len(logits), local.parameters.dtype)
         of_steps, of_numbers = np.zeros(len(inputs.steps)), np.zeros_like(inputs.numbers)
         for rows in _similar_lengths(inputs.lengths, batch_size):
-            shares = _integrate_gradients(local, inputs.take(rows), path_points)
+            part = inputs.take(rows)
+            blank_logits[rows] = local.forward(_faded(part, 0))[0]
+            shares = _integrate_gradients(local, part, path_points)
             of_steps[inputs.step_rows(rows)], of_numbers[rows] = shares
         return [
             sigmoid(logits),
@@ -127,16 +131,18 @@ def _map_inputs(
     return map_slices(examples, [*reader.columns, "rare"], apply, outputs)
 
 
-def _similar_lengths(lengths: np.ndarray, batch_size: int) -> Iterator[np.ndarray]:
+def _similar_lengths(lengths: np.ndarray, batch_size: int, steps: int = STEPS_PER_BATCH) -> Iterator[np.ndarray]:
+    """Batches of ``batch_size`` rows, cut further into parts of about so many ``steps``."""
     if batch_size < 1:
         raise ValueError(f"A batch holds at least one example, not {batch_size}")
     order = np.argsort(lengths, kind="stable")
-    return (order[start : start + batch_size] for start in range(0, len(order), batch_size))
+    for rows in np.split(order, range(batch_size, len(order), batch_size)):
+        yield from np.split(rows, np.flatnonzero(np.diff(np.cumsum(lengths[rows]) // steps)) + 1)
 
 
 def _in_batches(inputs: Inputs, batch_size: int, apply: Callable[[Inputs], np.ndarray]) -> np.ndarray:
     """Apply a function to batches of similar length and return its rows in the input's order."""
-    batches = list(_similar_lengths(inputs.lengths, batch_size))
+    batches = list(_similar_lengths(inputs.lengths, batch_size, EXACT_STEPS_PER_BATCH))
     results = np.concatenate([apply(inputs.take(rows)) for rows in batches])
     return results[np.argsort(np.concatenate(batches))]
 

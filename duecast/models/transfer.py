@@ -11,6 +11,7 @@ from duecast.models.logistic import WEIGHT_DECAY, fit_logistic
 from duecast.models.risk_model import RiskModel
 from duecast.models.settings import Config
 from duecast.operators.balancing import class_sizes
+from duecast.operators.tensors import small_batches
 from duecast.runtime import materialize, small_table
 from duecast.sources.outputs import new_version
 from duecast.sources.storage import Storage
@@ -32,9 +33,10 @@ def fit_new_classifier(
         raise ValueError("Only the encoder of a model that reads nothing but plain text vectors can be reused")
     offered = labelled.withColumn("offer", offer_vector("scoring_date", length("transactions")))
     features = F.concat(F.col("embedding").cast("array<double>"), F.col("offer").cast("array<double>"))
-    examples = materialize(model.embed(offered, ("target", "offer")).select("target", features.alias("features")))
-    class_sizes(examples)
-    fitted = fit_logistic(examples, range(model.network.layers["d1"][0].shape[1]), weight_decay)
+    with small_batches(spark):
+        examples = materialize(model.embed(offered, ("target", "offer")).select("target", features.alias("features")))
+        class_sizes(examples)
+        fitted = fit_logistic(examples, range(model.network.layers["d1"][0].shape[1]), weight_decay)
 
     layers = [
         (name, weights.tolist(), bias.tolist())

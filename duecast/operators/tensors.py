@@ -6,21 +6,23 @@ Nothing is padded, so the work is proportional to the real steps.
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duecast.runtime import checkpoint
+from duecast.runtime import checkpoint, session_setting
 
 POOLINGS = {"max": ("max",), "avg": ("avg",), "both": ("max", "avg")}
 PARTIAL_SCHEMA = "slot bigint, piece bigint, numbers binary"
 
+ARROW_BATCH_BYTES = 4 * 2**20
 STEPS_PER_SLICE = 32_768
 SUM_FAN_IN = 16
 VALUES_PER_PIECE = 2**18
@@ -87,6 +89,11 @@ def pool(steps: np.ndarray, lengths: np.ndarray, pooling: str) -> np.ndarray:
     return np.hstack(halves)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Inside the block, actions hand Python about ``ARROW_BATCH_BYTES`` at a time, however long the histories are."""
+    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
+
+
 def map_slices(
     frame: DataFrame,
     inputs: Sequence[str],

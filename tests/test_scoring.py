@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from duecast.jobs import prediction
 from duecast.models.features import client_subjects
 from duecast.models.risk_model import RiskModel
-from duecast.models.scoring import predict_with
+from duecast.models.scoring import STEPS_PER_BATCH, predict_with
 from duecast.models.settings import ModelSettings
 from duecast.operators.embedding import StepReader
 from duecast.plans import scoring
@@ -135,3 +135,13 @@ def test_a_model_from_another_framework_gets_padded_batches(spark):
     )
     scored = predict_with(examples.coalesce(1), load_model, StepReader(2))
     assert [score for _, score in tuples(scored)] == pytest.approx(sigmoid(np.array([2, -1, 0.5])))
+
+
+def test_long_histories_are_scored_in_batches_of_bounded_steps(spark):
+    codes = [f"array(0) AS {name}" for name in ("categorical_features", "offer_features")]
+    examples = spark.range(0, 120, 1, 1).selectExpr("id", "array_repeat(1D, 550) AS steps", *codes)
+
+    def excess(lengths: np.ndarray, **_) -> np.ndarray:
+        return np.full(len(lengths), np.sign(lengths.sum() - STEPS_PER_BATCH - 550))
+
+    assert predict_with(examples, lambda: excess, StepReader(1)).where("score < 0.5").count() == 120
