@@ -29,9 +29,9 @@ from duecast.models.logistic import (
 from duecast.models.model_folder import ModelFolder
 from duecast.models.settings import ModelSettings
 from duecast.operators import balancing
-from duecast.operators.embedding import StepReader, TextEmbedder, pool_steps
+from duecast.operators.embedding import StepReader, TextEmbedder, pool_steps, pool_with_each
 from duecast.operators.splits import SEED, TRAIN, VAL, only
-from duecast.operators.tensors import POOLINGS
+from duecast.operators.tensors import POOLINGS, small_batches
 from duecast.operators.weights import with_class_weight
 from duecast.runtime import concurrently, materialize, small_table
 from duecast.sources.storage import Storage
@@ -84,11 +84,10 @@ def history_features(
 ) -> tuple[DataFrame, FeatureLayout]:
     """Features of subjects' descriptions, both plain and weighted by the vocabulary's TF-IDF."""
     plain, weighted = TextEmbedder(word_vectors), TextEmbedder(word_vectors, vocabulary)
-    texts = F.col("transactions.description")
-    once = plain.pool(subjects.select("id", *keep, texts.alias("steps"), texts.alias("texts")))
-    twice = weighted.pool(once.withColumnsRenamed({"pooled": "plain", "texts": "steps"}))
-    features = twice.select("id", *keep, F.concat("plain", "pooled").alias("features"))
-    return materialize(features), FeatureLayout(plain.width, has_tfidf=True)
+    texts = subjects.select("id", *keep, F.col("transactions.description").alias("steps"))
+    features = pool_with_each(texts, [plain, weighted]).withColumnRenamed("pooled", "features")
+    with small_batches(subjects.sparkSession):
+        return materialize(features), FeatureLayout(plain.width, has_tfidf=True)
 
 
 @dataclass(frozen=True)
@@ -133,8 +132,9 @@ def run_search(
     spark, train = examples.sparkSession, only(examples, TRAIN)
     balancing.class_sizes(train)
     choices = [(layout.positions(one.pooling, one.use_tfidf), one.weight_decay) for one in tried]
-    models = fit_logistics(train, choices, tolerance=tolerance)
-    ginis = [row["gini"] for row in evaluate_logistic(only(examples, VAL), models)]
+    with small_batches(spark):
+        models = fit_logistics(train, choices, tolerance=tolerance)
+        ginis = [row["gini"] for row in evaluate_logistic(only(examples, VAL), models)]
     best = ginis.index(max(ginis))
     settings = {**asdict(tried[best]), "val_gini": ginis[best], "features": layout.names}
     save_logistic(spark, models[best], settings, folder)

@@ -6,6 +6,7 @@ its vector, so embed after shuffling, not before.
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -230,6 +231,25 @@ def pool_steps(frame: DataFrame, reader: StepReader, pooling: str = "both") -> D
     return map_slices(frame, ["steps"], reduce, "pooled array<double>")
 
 
+def pool_with_each(frame: DataFrame, embedders: Sequence[TextEmbedder]) -> DataFrame:
+    """Replace ``steps``, a list of texts, by ``pooled``: each embedder's maxima and means, one after the other.
+
+    Small tables share one pass, since every further one costs a task another Python process and copy of the texts.
+    """
+    readers = [embedder.reader for embedder in embedders]
+
+    def reduce(batch: pa.RecordBatch) -> list[pa.Array]:
+        return [to_vectors(np.hstack([pool(*reader(batch["steps"]), "both") for reader in readers]), np.float64)]
+
+    if all(reader.word_vectors for reader in readers):
+        return map_slices(frame, ["steps"], reduce, "pooled array<double>")
+    parts = [f"_pooled{number}" for number in range(len(embedders))]
+    for part, embedder in zip(parts, embedders):
+        pooled = embedder.pool(frame.withColumn("_texts", F.col("steps")))
+        frame = pooled.withColumnsRenamed({"pooled": part, "_texts": "steps"})
+    return frame.withColumn("pooled", F.concat(*parts)).drop("steps", *parts)
+
+
 def count_texts(texts: DataFrame) -> DataFrame:
     """The distinct rows with their ``copies``, in partitions that each take a bounded amount of ``description``.
 

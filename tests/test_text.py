@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duecast.functions.text import clean_text, tokens
+from duecast.models.search import history_features
 from duecast.operators import tfidf
 from duecast.operators.embedding import StepReader, TextEmbedder, as_step_vectors, coverage_by_month, pool_steps
 from duecast.operators.word_vectors import learn_word_vectors
@@ -174,3 +175,15 @@ def test_counted_texts_fit_the_same_as_their_copies(spark):
     copies = counted.selectExpr("explode(array_repeat(description, copies)) AS description")
     for fit in (tfidf.fit_vocabulary, learn_word_vectors):
         assert tuples(fit(counted, copies="copies")) == tuples(fit(copies))
+
+
+@pytest.mark.parametrize("lookup", ["broadcast", "joined"])
+def test_plain_and_weighted_features_share_a_python_pass_if_they_can(spark, request, monkeypatch, lookup):
+    if lookup == "joined":
+        request.getfixturevalue("no_broadcasts")
+    monkeypatch.setattr("duecast.models.search.materialize", lambda frame: frame)
+    words = spark.sql("VALUES ('a', array(4F), 3D), ('b', array(8F), 1D) AS words(token, vector, idf)")
+    history = "array(struct('a b' AS description), struct('c' AS description)) AS transactions"
+    features, _ = history_features(spark.range(1).selectExpr("id", history), words.drop("idf"), words.drop("vector"))
+    assert physical_plan(features).count("MapInArrow") == 1
+    assert features.first().features == [6.0, 3.0, 5.0, 2.5]
