@@ -145,3 +145,16 @@ def test_long_histories_are_scored_in_batches_of_bounded_steps(spark):
         return np.full(len(lengths), np.sign(lengths.sum() - STEPS_PER_BATCH - 550))
 
     assert predict_with(examples, lambda: excess, StepReader(1)).where("score < 0.5").count() == 120
+
+
+def test_the_export_hands_histories_to_python_in_batches_of_bounded_bytes(spark, awkward_dir, monkeypatch):
+    def note_batch_rows(batches):
+        return (batch.append_column("batch_rows", np.full(len(batch), len(batch))) for batch in batches)
+
+    def embed(model, subjects, keep):
+        return subjects.select("id").mapInArrow(note_batch_rows, "id bigint, batch_rows bigint")
+
+    monkeypatch.setattr("duecast.operators.tensors.ARROW_BATCH_BYTES", 1)
+    monkeypatch.setattr(RiskModel, "embed", embed)
+    assert {row.batch_rows for row in scoring.export_history_embeddings(spark, awkward_dir).collect()} == {1}
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") != "1"
