@@ -128,7 +128,7 @@ def _map_inputs(
         local = LocalState(reader, network.parameters[None], batch["rare"].flatten() if reader.has_rare else None)
         return compute(local.reader(batch), Network(local.reader.architecture(), local.state[0]))
 
-    return map_slices(examples, [*reader.columns, "rare"], apply, outputs)
+    return map_slices(examples, [*reader.columns, "rare"], apply, outputs, by_length=True)
 
 
 def _similar_lengths(lengths: np.ndarray, batch_size: int, steps: int = STEPS_PER_BATCH) -> Iterator[np.ndarray]:

@@ -99,11 +99,13 @@ def map_slices(
     inputs: Sequence[str],
     compute: Callable[[pa.RecordBatch], Iterable],
     outputs: str,
+    by_length: bool = False,
 ) -> DataFrame:
     """Replace the ``inputs`` columns by the ``outputs`` that ``compute`` makes of them.
 
     Arrow batches are bounded in rows, not in steps. When ``steps`` is an input they are therefore
-    cut into slices of about ``STEPS_PER_SLICE`` steps, which bounds a task's matrices.
+    cut into slices of about ``STEPS_PER_SLICE`` steps, which bounds a task's matrices. With ``by_length``
+    a batch's rows are first put in order of length, so that the sequences of a slice end at about the same time.
     """
     kept = [field for field in frame.schema if field.name not in inputs]
     schema = StructType(kept + StructType.fromDDL(outputs).fields)
@@ -113,6 +115,8 @@ def map_slices(
         for batch in filter(len, batches):
             cuts = []
             if has_steps:
+                if by_length:
+                    batch = batch.take(np.argsort(list_lengths(batch["steps"]), kind="stable"))
                 filled = np.cumsum(list_lengths(batch["steps"])) // STEPS_PER_SLICE
                 cuts = (np.flatnonzero(np.diff(filled)) + 1).tolist()
             for start, stop in zip([0, *cuts], [*cuts, len(batch)]):

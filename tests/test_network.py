@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from duecast.models.network import Architecture, CategoryShape, Inputs, Network
-from duecast.operators.tensors import PARTIAL_SCHEMA, partial_sum, sum_partials
+from duecast.operators.tensors import PARTIAL_SCHEMA, list_lengths, map_slices, partial_sum, sum_partials
 
 LENGTHS = np.array([3, 1, 5, 3])
 
@@ -79,3 +79,13 @@ def test_both_directions_share_one_pass_over_time(monkeypatch):
     monkeypatch.setattr(np, "tanh", lambda *values, **options: calls.append(1) or tanh(*values, **options))
     network.forward(inputs)
     assert len(calls) == 2 * LENGTHS.max()
+
+
+def test_the_few_long_sequences_share_a_slice_instead_of_prolonging_all(spark):
+    def longest(batch) -> list[np.ndarray]:
+        return [list_lengths(batch["steps"]), np.full(len(batch), list_lengths(batch["steps"]).max())]
+
+    rows = spark.range(0, 5000, 1, 1).selectExpr("if(id % 500 = 0, 550, 30) AS size", "array_repeat(1, size) AS steps")
+    sliced = map_slices(rows, ["steps"], longest, "own bigint, longest bigint", by_length=True).collect()
+    assert len(sliced) == 5000 and all(row.size == row.own for row in sliced)
+    assert sum(row.longest == 550 for row in sliced) < 1100
