@@ -12,7 +12,7 @@ weight, the posterior chance that it marks the flaw, so a rare term counts for l
 import string
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
 import numpy as np
@@ -46,6 +46,7 @@ PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(s
 # Words are hashed to the lower half of the terms, and their n-grams to the upper half.
 HASH_BITS = 21
 TERMS = 2 << HASH_BITS
+TERMS_PER_STEP = 2**16
 NGRAM_BYTES = 7
 # Before any label is seen: the share of terms that mark a flaw, and how often a marker brings it about.
 MARKER_SHARE, MARKER_STRENGTH = 0.001, 0.9
@@ -55,12 +56,35 @@ MIN_RATE = 1e-6
 MIN_PRIOR_STRENGTH, MAX_PRIOR_STRENGTH = 1.0, 1e9
 
 
+@dataclass(frozen=True)
+class TermTable:
+    """A number per term, kept as a bit for each term that is ``present`` and the ``values`` of those, in order.
+
+    All other terms have zero. The full array is only made by the first lookup, which is a task's, and never sent.
+    """
+
+    present: np.ndarray
+    values: np.ndarray
+
+    def __getitem__(self, terms: np.ndarray) -> np.ndarray:
+        return self._full[terms]
+
+    def __reduce__(self) -> tuple:
+        return TermTable, (self.present, self.values)
+
+    @cached_property
+    def _full(self) -> np.ndarray:
+        full = np.zeros(TERMS, self.values.dtype)
+        full[np.flatnonzero(np.unpackbits(self.present).view(bool))] = self.values
+        return full
+
+
 @dataclass(frozen=True)
 class FlawModel:
     """A logistic model over a text's shape and the pooled weights of its terms."""
 
     shape_weights: np.ndarray
-    term_weights: np.ndarray
+    term_weights: TermTable | np.ndarray
     pooled_weights: np.ndarray
     intercept: float
     labelled_rate: float
@@ -210,7 +234,7 @@ def _fit_flaw(examples: DataFrame, number: int) -> FlawModel | None:
     if not 0 < flawed < total:
         return None
     rate = flawed / total
-    hits, seen = _term_counts(known)
+    hits, seen = _term_counts(known, total)
 
     def encode(shape: list[float], terms: np.ndarray, is_flawed: bool):
         # An example is left out of its own counts, or its rare terms would give its label away.
@@ -221,19 +245,37 @@ def _fit_flaw(examples: DataFrame, number: int) -> FlawModel | None:
     mean, spread = np.mean(features, axis=0), np.std(features, axis=0) + 0.01
     fitted = _fit_logistic(np.column_stack([(features - mean) / spread, np.ones(total)]), np.array(outcomes))
     weights = fitted[:-1] / spread
-    term_weights = _marker_chances(hits, seen, rate).astype(np.float32)
+    term_weights = _term_weights(hits, seen, rate)
     intercept = fitted[-1] - mean @ weights
     return FlawModel(weights[:SHAPE_FEATURES], term_weights, weights[SHAPE_FEATURES:], intercept, rate)
 
 
-def _term_counts(examples: DataFrame) -> np.ndarray:
-    """For every term, how many flawed examples hold it, and how many examples in all."""
+def _term_counts(examples: DataFrame, total: int) -> tuple[TermTable, TermTable]:
+    """For every term, how many flawed examples hold it, and how many of all ``total`` examples."""
+    kind, dtype = ("short", np.int16) if total <= np.iinfo(np.int16).max else ("int", np.int32)
+    counts = F.count_if("flawed").cast(kind).alias("hits"), F.count("*").cast(kind).alias("seen")
     terms = examples.select(F.explode("terms").alias("term"), "flawed")
-    counted = terms.groupBy("term").agg(F.count_if("flawed"), F.count("*")).toArrow()
-    found, hits, seen = (column.to_numpy() for column in counted.columns)
-    counts = np.zeros((2, TERMS), np.min_scalar_type(seen.max(initial=0)))
-    counts[:, found] = hits, seen
-    return counts
+    batches = terms.groupBy("term").agg(*counts).toArrow().to_batches()
+    present = np.zeros(TERMS, bool)
+    for batch in batches:
+        present[batch["term"].to_numpy()] = True
+
+    def table(name: str) -> TermTable:
+        full = np.zeros(TERMS, dtype)
+        for batch in batches:
+            full[batch["term"].to_numpy()] = batch[name].to_numpy()
+        return TermTable(np.packbits(present), full[present])
+
+    return table("hits"), table("seen")
+
+
+def _term_weights(hits: TermTable, seen: TermTable, rate: float) -> TermTable:
+    """The marker chances of the examples' terms, worked out in steps so that the arrays in between stay small."""
+    weights = np.empty(len(seen.values), np.float32)
+    for start in range(0, len(weights), TERMS_PER_STEP):
+        step = slice(start, start + TERMS_PER_STEP)
+        weights[step] = _marker_chances(hits.values[step], seen.values[step], rate)
+    return TermTable(seen.present, weights)
 
 
 def _marker_chances(hits: np.ndarray, seen: np.ndarray, rate: float) -> np.ndarray:

@@ -1,3 +1,5 @@
+import pickle
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -136,6 +138,36 @@ def test_odd_rows_and_a_flaw_without_examples(spark, no_broadcasts):
     assert classifier.classify(frame.limit(0), "source", "lang").collect() == []
 
 
+def test_the_driver_spends_no_memory_on_terms_that_no_example_has(spark):
+    corpus = documents(spark, {doc: text(doc, 30) for doc in range(30)})
+    labels = small_table(spark, [(doc, doc % 2, int(doc % 3 == 0)) for doc in range(30)], LABELS)
+    tracemalloc.start()
+    try:
+        classifier = fit_quality_classifier(corpus, labels)
+        assert classifier.classify(corpus, "source", "lang").count() == 30
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * TERMS
+    for model in classifier.models.values():
+        assert np.isfinite(model.log_odds(*describe(text(0, 30))))
+        assert len(pickle.dumps(model)) < TERMS // 4
+
+
+@pytest.mark.parametrize("words", [0, 5])
+def test_every_term_has_the_weight_of_its_counts(spark, words):
+    texts = {doc: f"{text(doc, words)} {text(doc % 6, words)} {text('all', words)} {'.' * doc}" for doc in range(300)}
+    labels = small_table(spark, [(doc, int(doc % 4 > 0), 0) for doc in texts], LABELS)
+    seen = Counter(term for doc in texts for term in describe(texts[doc])[1])
+    hits = Counter(term for doc in texts if doc % 4 == 0 for term in describe(texts[doc])[1])
+    expected = np.zeros(TERMS, np.float32)
+    for term in seen:
+        odds = 0.001 / 0.999 * 3.7 ** hits[term] * 0.1 ** (seen[term] - hits[term])
+        expected[term] = odds / (1 + odds)
+    weights = fit_quality_classifier(documents(spark, texts), labels).models["junk"].term_weights
+    np.testing.assert_allclose(weights[np.arange(TERMS)], expected, rtol=1e-6, atol=1e-15)
+
+
 def test_without_labels_everything_is_kept(spark):
     frame = documents(spark, {1: "a", 2: None})
     assert fit_quality_classifier(
